@@ -1,0 +1,37 @@
+"""What can be read off a tree ensemble: how it uses its features, and how it improves by round."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from evenhand.models.scoring import ModelSet, as_lists
+from evenhand.models.trees import TreeEnsemble
+from evenhand.operators.metrics import roc_auc
+from evenhand.runtime import spread
+
+
+def split_counts(model_features: DataFrame, tree_nodes: DataFrame) -> DataFrame:
+    """Per model and feature, ``n_splits`` and its ``importance_rank``; unused features count 0."""
+    splits = tree_nodes.groupBy("model_id", "feature_no").agg(F.expr("count(*) AS n_splits"))
+    ranking = Window.partitionBy("model_id").orderBy(F.desc("n_splits"), "feature_no")
+    return (
+        model_features.join(splits, ["model_id", "feature_no"], "left")
+        .selectExpr("model_id", "feature_no", "feature", "coalesce(n_splits, 0) AS n_splits")
+        .withColumn("importance_rank", F.row_number().over(ranking))
+    )
+
+
+def auc_by_round(records: DataFrame, models: ModelSet, label: str = "label") -> DataFrame:
+    """The exact ``auc`` of each model's first ``round_no`` trees, for all rounds in one pass."""
+
+    def staged(model: TreeEnsemble, inputs: np.ndarray) -> pa.Array:
+        return as_lists(model.staged_margins(inputs).ravel(), len(model.trees))
+
+    scores = (
+        models.for_each_model(spread(records))
+        .withColumn("margins", models.apply(staged, "array<double>"))
+        .select("model_id", label, F.posexplode("margins").alias("tree_no", "margin"))
+    )
+    curve = roc_auc(scores, ["model_id", "tree_no"], "margin", label)
+    return curve.selectExpr("model_id", "tree_no + 1 AS round_no", "auc")

@@ -1,0 +1,213 @@
+"""Local differential privacy by randomized response: adding noise, measuring it, undoing it."""
+
+import logging
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from fractions import Fraction
+from functools import reduce
+from itertools import product
+from operator import and_
+from typing import Any
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from evenhand.functions.randomness import secret_uniform
+from evenhand.functions.shapes import stacked
+from evenhand.runtime import ship_library
+
+SECRET_SETTING = "spark.evenhand.noise.secret"
+TRIAL_SECRET = "for-trials-only"
+ERROR_LIMIT_PCT = 10
+
+Domains = Mapping[str, Sequence[Any]]
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class RandomizedResponse:
+    """Noise that depends only on the secret, the column's name and the row's key.
+
+    A retry or a rerun repeats a row's answer instead of drawing a second one, which would weaken
+    its privacy. Whoever knows the secret can undo the noise.
+    """
+
+    secret: str = field(repr=False)
+    key: str = "row_id"
+
+    @classmethod
+    def from_session(cls, spark: SparkSession, key: str = "row_id") -> "RandomizedResponse":
+        """Use the secret in the session's settings, or else a public one that protects nothing."""
+        secret = spark.conf.get(SECRET_SETTING, None)
+        if not secret:
+            _log.warning("%s is not set: anyone can undo this noise", SECRET_SETTING)
+        return cls(secret or TRIAL_SECRET, key)
+
+    def draw(self, column: str) -> Column:
+        """The row's draw for a column; the truth is kept when it is below the truth probability."""
+        return secret_uniform(self.secret, column, self.key)
+
+    def bit(self, column: str, keep_one: float, keep_zero: float | None = None) -> Column:
+        """A 0/1 report of a number, where anything but 0 counts as 1 and null stays null."""
+        is_one = F.col(column) != 0
+        keep = F.when(is_one, keep_one).otherwise(keep_one if keep_zero is None else keep_zero)
+        return (is_one == (self.draw(column) < keep)).cast("int")
+
+    def answer(self, column: str, pair: Sequence[str], keep: float) -> Column:
+        """One of two answers, kept or swapped for the other; further values pass unchanged."""
+        value, (first, second) = F.col(column), pair
+        swapped = F.when(value == first, second).when(value == second, first).otherwise(value)
+        return F.when(self.draw(column) < keep, value).otherwise(swapped)
+
+    def privatize_bits(self, df: DataFrame, columns: Sequence[str], keep: float) -> DataFrame:
+        """Replace 0/1 columns by independent reports."""
+        return df.withColumns({name: self.bit(name, keep) for name in columns})
+
+    def privatize_answers(self, df: DataFrame, pairs: Domains, keep: float) -> DataFrame:
+        """Replace text columns, each with its pair of answers, by independent reports."""
+        return df.withColumns({name: self.answer(name, pair, keep) for name, pair in pairs.items()})
+
+
+def epsilon(keep_one: float, keep_zero: float | None = None) -> float:
+    """The privacy loss of one randomized answer; smaller is more private."""
+    keep_zero = keep_one if keep_zero is None else keep_zero
+    chances = ((keep_one, 1 - keep_zero), (keep_zero, 1 - keep_one))
+    return max(abs(math.log(a / b)) if a and b else math.inf if a or b else 0.0 for a, b in chances)
+
+
+def crosstab(
+    df: DataFrame, domains: Domains, by: Sequence[str] = (), total: Any | None = None
+) -> DataFrame:
+    """The count ``n`` and ``share`` of every combination of the listed values, even empty ones.
+
+    With ``total``, that label is added to each column and stands for all its values.
+    """
+    labels = {name: [*values, *([] if total is None else [total])] for name, values in domains.items()}
+    rows = []
+    for cell in cells_of(labels):
+        n = _count({name: value for name, value in cell.items() if value != total})
+        rows.append(cell | {"n": n, "share": F.try_divide(n, F.count("*"))})
+    return df.groupBy(*by).agg(stacked(rows))
+
+
+def cell_errors(df: DataFrame, domains: Domains) -> DataFrame:
+    """How noise changed each cell of a cross-tabulation.
+
+    Rows hold each column's true value under its name and the reported one as ``noised_<name>``.
+    """
+    return with_errors(df.agg(stacked(cell | _both_counts(cell) for cell in cells_of(domains))))
+
+
+def margin_errors(df: DataFrame, domains: Domains) -> DataFrame:
+    """How noise changed the total of each single value, and whether that is within the limit."""
+    margins = (
+        {"attribute": name, "category": value} | _both_counts({name: value})
+        for name, values in domains.items()
+        for value in values
+    )
+    within_limit = F.abs("error_pct") <= ERROR_LIMIT_PCT
+    return with_errors(df.agg(stacked(margins))).withColumn("within_limit", within_limit)
+
+
+def with_errors(counts: DataFrame) -> DataFrame:
+    """Add the signed difference of ``n_private`` from ``n_original``, also as a percentage."""
+    return counts.selectExpr(
+        "*",
+        "n_private - n_original AS signed_error",
+        "try_divide(100 * (n_private - n_original), n_original) AS error_pct",
+    )
+
+
+def cells_of(domains: Domains) -> list[dict[str, Any]]:
+    """Every combination of the columns' values."""
+    return [dict(zip(domains, values)) for values in product(*domains.values())]
+
+
+def _count(cell: Mapping[str, Any]) -> Column:
+    return F.count_if(_matches(cell))
+
+
+def _matches(cell: Mapping[str, Any]) -> Column:
+    return reduce(and_, (F.col(name) == value for name, value in cell.items()), F.lit(True))
+
+
+def _both_counts(cell: Mapping[str, Any]) -> dict[str, Column]:
+    noised = {f"noised_{name}": value for name, value in cell.items()}
+    return {"n_original": _count(cell), "n_private": _count(noised)}
+
+
+def truth_odds(keep: float) -> tuple[int, int]:
+    """A truth probability as whole odds, 9 to 1 for 0.9, so that corrections stay exact."""
+    share = Fraction(str(keep))
+    if not 0.5 < share <= 1:
+        raise ValueError("Noise can be undone only for a truth probability above one half")
+    return share.numerator, share.denominator - share.numerator
+
+
+def estimate_true_counts(
+    reports: DataFrame,
+    domains: Domains,
+    keep: float,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+) -> DataFrame:
+    """Undo the noise on pairs of answers, per group and cell, from the reports alone.
+
+    ``n_estimated`` and ``unbiased_share`` invert the expected flips and may be negative.
+    ``likely_share`` is the proper distribution under which the reports are most probable.
+    """
+    ship_library(reports.sparkSession)
+    cells = cells_of(domains)
+    truths, lies = truth_odds(keep)
+    channel = reduce(np.kron, [np.array([[keep, 1 - keep], [1 - keep, keep]])] * len(domains))
+    inverse = reduce(np.kron, [np.array([[truths, -lies], [-lies, truths]])] * len(domains))
+    scale = (truths - lies) ** len(domains)
+
+    @F.pandas_udf("array<double>")
+    def most_likely(counts: pd.Series) -> pd.Series:
+        return pd.Series(list(_most_likely_shares(np.stack(counts), channel)))
+
+    def estimates(place: int) -> dict[str, Column]:
+        undone = " + ".join(f"{factor} * counts[{at}]" for at, factor in enumerate(inverse[place]))
+        total = " + ".join(f"counts[{at}]" for at in range(len(cells)))
+        return {
+            "n_reported": F.expr(f"counts[{place}]"),
+            "n_estimated": F.expr(f"({undone}) / {scale}"),
+            "unbiased_share": F.expr(f"({undone}) / ({scale} * ({total}))"),
+            "_place": place,
+        }
+
+    size = F.lit(1) if weight is None else F.col(weight)
+    counts = F.array(*(F.sum(F.when(_matches(cell), size).otherwise(0)) for cell in cells))
+    return (
+        with_valid_answers(reports, domains)
+        .groupBy(*by)
+        .agg(counts.alias("counts"))
+        .where("counts[0] IS NOT NULL")
+        .withColumn("_likely", most_likely("counts"))
+        .select(*by, "_likely", stacked(cell | estimates(at) for at, cell in enumerate(cells)))
+        .withColumn("likely_share", F.get("_likely", "_place"))
+        .drop("_likely", "_place")
+    )
+
+
+def with_valid_answers(reports: DataFrame, domains: Domains) -> DataFrame:
+    """Keep the rows in which every column holds one of its listed answers."""
+    return reports.where(reduce(and_, (F.col(name).isin(*pair) for name, pair in domains.items())))
+
+
+def _most_likely_shares(counts: np.ndarray, channel: np.ndarray) -> np.ndarray:
+    """Expectation-maximization for each row of counts, until that row has settled."""
+    observed = counts / counts.sum(axis=1, keepdims=True)
+    shares = np.full(observed.shape, 1 / observed.shape[1])
+    moving = np.arange(len(shares))
+    while len(moving):
+        old = shares[moving]
+        expected = np.maximum(old @ channel, np.finfo(float).tiny)
+        shares[moving] = new = old * ((observed[moving] / expected) @ channel.T)
+        moving = moving[np.abs(new - old).max(axis=1) > 1e-9]
+    return shares
