@@ -11,7 +11,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.functions.values import quoted
@@ -56,17 +56,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize a table and, in the same pass, estimate its size in bytes from its values."""
+    """Materialize a table and estimate its size in bytes from its values."""
     parts = [f"{16 * len(df.columns)}L"]
     for name, kind in df.dtypes:
         if kind in ("string", "binary"):
             parts.append(f"coalesce(octet_length({quoted(name)}), 0)")
         elif kind.startswith("array"):
             parts.append(f"32 * coalesce(array_size({quoted(name)}), 0)")
-    row_bytes = " + ".join(parts)
-    size = Observation()
-    stored = materialize(df.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
-    return stored, size.get["bytes"] or 0
+    stored = materialize(df)
+    [(size,)] = stored.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").collect()
+    return stored, size
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
