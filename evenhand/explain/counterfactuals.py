@@ -11,15 +11,14 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenhand.explain.edits import apply_edit, current_values
 from evenhand.functions.features import EQUALS
 from evenhand.functions.predictions import prediction
 from evenhand.functions.shapes import stacked
-from evenhand.functions.values import number_as_text
-from evenhand.models.scoring import Model, ModelSet
+from evenhand.functions.values import literal, number_as_text, quoted
+from evenhand.models.scoring import Edit, Model, ModelSet
 from evenhand.operators.lookup import Lookup
 from evenhand.operators.ordering import top_rows
 from evenhand.operators.profiling import value_counts
@@ -72,7 +71,7 @@ class CounterfactualSearch:
             "column_name",
             F.expr(f"inline(if(variant_no = 1, array({undo}, {edit}), array({edit})))"),
         )
-        return apply_edit(variants, self._changeable).withColumn("prediction", prediction())
+        return _apply_edit(variants, self._changeable).withColumn("prediction", prediction())
 
     def nearest(self, max_edits: int = 3, top: int = 5) -> DataFrame:
         """Each case at ``cf_rank`` 0, then its nearest counterfactuals with the fewest edits.
@@ -108,11 +107,11 @@ class CounterfactualSearch:
         edits = (
             self._candidates.join(rows, ["model_id"])
             .where(allowed)
-            .withColumns(current_values(rows, self._changeable))
+            .withColumns(_current_values(rows, self._changeable))
             .withColumn("number", F.expr(nearest))
             .where("NOT (text <=> old_text AND number <=> old_number)")
         )
-        return apply_edit(edits, self._changeable)
+        return _apply_edit(edits, self._changeable)
 
     def _edited_further(self, rows: DataFrame) -> DataFrame:
         """One edit more; taking columns in order of name reaches each set of edits once."""
@@ -138,7 +137,7 @@ def _candidate_values(population: DataFrame, models: ModelSet, columns: Sequence
     """Per model and class of values: its lowest, its highest and its commonest value."""
     types = dict(population.dtypes)
     blank = {name: F.expr(f"CAST(NULL AS {types[name]})") for name in models.source_columns}
-    alone = apply_edit(value_counts(population, columns).withColumns(blank), columns)
+    alone = _apply_edit(value_counts(population, columns).withColumns(blank), columns)
     signature = models.apply(lambda model, inputs: pa.array(model.signatures(inputs)), "binary")
     column = Window.partitionBy("model_id", "column_name")
     return (
@@ -165,6 +164,24 @@ def _candidate_values(population: DataFrame, models: ModelSet, columns: Sequence
     )
 
 
+def _apply_edit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """In each row, set the column that ``column_name`` names to the row's ``text`` or ``number``."""
+    types, edited = dict(rows.dtypes), {}
+    for name in columns:
+        value = "text" if types[name] == "string" else "number"
+        edited[name] = F.expr(f"if(column_name = {literal(name)}, {value}, {quoted(name)})")
+    return rows.withColumns(edited)
+
+
+def _current_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """``old_text`` and ``old_number``: what the column that ``column_name`` names holds now."""
+    types, old = dict(rows.dtypes), {"old_text": "string(NULL)", "old_number": "double(NULL)"}
+    for name in columns:
+        kind = "old_text" if types[name] == "string" else "old_number"
+        old[kind] = f"if(column_name = {literal(name)}, {quoted(name)}, {old[kind]})"
+    return {kind: F.expr(sql) for kind, sql in old.items()}
+
+
 def cell_differences(
     variants: DataFrame, case: Sequence[str], key: str, columns: Sequence[str]
 ) -> DataFrame:
@@ -188,23 +205,22 @@ def cell_differences(
 
 
 def recourse(
-    records: DataFrame, models: ModelSet, columns: Sequence[str], by: Sequence[str], key: str = "row_id"
+    records: DataFrame, models: ModelSet, columns: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Per model and group, how many denied records another category in one column would pass."""
 
-    def options(model: Model):
-        listed = [f for f in model.encoder.features if f.kind == EQUALS and f.source_column in columns]
-        return F.arrays_zip(
-            F.lit([feature.source_column for feature in listed]).cast("array<string>").alias("column_name"),
-            F.lit([feature.category for feature in listed]).cast("array<string>").alias("text"),
-        )
+    def options(model: Model) -> list[Edit]:
+        return [
+            Edit(feature.source_column, literal(feature.category))
+            for feature in model.encoder.features
+            if feature.kind == EQUALS and feature.source_column in columns
+        ]
 
-    denied = models.score(models.for_each_model(spread(records))).where("p1 <= 0.5")
-    tried = apply_edit(denied.select("*", F.inline_outer(models.choose(options))), columns)
     return (
-        models.score(tried)
-        .groupBy("model_id", key, *by)
-        .agg(F.expr("count_if(p1 > 0.5) AS n_options"))
+        models.for_each_model(spread(records))
+        .withColumn("p1s", models.edited_p1(options))
+        .where("p1s[0] <= 0.5")
+        .withColumn("n_options", F.expr("size(filter(p1s, p1 -> p1 > 0.5))"))
         .groupBy("model_id", *by)
         .agg(
             F.expr("count(*) AS n_denied"),

@@ -1,6 +1,6 @@
 """Accumulated local effects (Apley and Zhu 2020) of any classifier, over all records.
 
-Each record is moved a small step along one attribute and scored again. The copies are made, scored
+Each record is moved a small step along one attribute and scored again. The moves are made, scored
 and averaged inside one stage, so only the averages are shuffled. Missing values must be null.
 """
 
@@ -9,14 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenhand.explain.edits import apply_edit
-from evenhand.models.scoring import Scorer
+from evenhand.functions.values import literal, quoted
+from evenhand.models.scoring import Edit, Scorer
 from evenhand.operators.lookup import Lookup
 from evenhand.operators.ordering import numbered, running_totals
-from evenhand.operators.profiling import as_cells, value_counts
+from evenhand.operators.profiling import value_counts
 from evenhand.runtime import spread
 
-_CURVE = ["model_id", "column_name"]
+_CURVE = ["model_id", "source_column"]
 
 
 def numeric_effects(
@@ -25,35 +25,36 @@ def numeric_effects(
     """Per model, column and quantile bin: the mean change of p1 across the bin, and its sum."""
     totals = running_totals(value_counts(records, columns), ["column_name"], ["number"])
     holds_quantile = f"(n_before + n) * {n_bins} DIV n_total > n_before * {n_bins} DIV n_total"
-    rising = Window.partitionBy("column_name").orderBy("number")
-    bins = Lookup.of(
-        totals.where(f"n_before = 0 OR {holds_quantile}")
-        .select(
-            "column_name",
-            (F.row_number().over(rising) - 1).alias("bin_no"),
-            F.lag("number").over(rising).alias("lower_edge"),
-            F.col("number").alias("upper_edge"),
-        )
-        .where("bin_no > 0")
-    )
-    moved = (
-        bins.join(as_cells(spread(records), columns, keep=records.columns), ["column_name"])
-        .where("number <= upper_edge AND (number > lower_edge OR bin_no = 1)")
-        .drop("number")
-        .selectExpr("*", "stack(2, -1, lower_edge, 1, upper_edge) AS (sign, number)")
-    )
+    found = totals.where(f"n_before = 0 OR {holds_quantile}").collect()
+    edges = [sorted(row.number for row in found if row.column_name == name) for name in columns]
+
+    bin_nos, edits = [], []
+    for at, (name, own) in enumerate(zip(columns, edges)):
+        passed = " + ".join(f"int({quoted(name)} > {literal(edge)})" for edge in own[1:])
+        bin_nos.append(f"1 + {passed or 'NULL'}")
+        edits += [
+            Edit(name, f"double(get({literal(own)}, _bin_nos[{at}] - {back}))") for back in (1, 0)
+        ]
+    rows = spread(records).withColumn("_bin_nos", F.expr(f"array({', '.join(bin_nos)})"))
     effects = (
-        scorer.score(scorer.for_each_model(apply_edit(moved, columns)))
-        .groupBy(*_CURVE, "bin_no", "lower_edge", "upper_edge")
-        .agg(F.expr("count(*) DIV 2 AS n"), F.expr("2 * avg(sign * p1) AS local_effect"))
+        _moves(rows, scorer, edits, "_bin_nos[column_no]")
+        .groupBy("model_id", "column_no", "step_no")
+        .agg(F.expr("count(*) DIV 2 AS n"), F.expr("2 * avg(rise) AS local_effect"))
+        .selectExpr(
+            "model_id",
+            f"{literal(columns)}[column_no] AS source_column",
+            "step_no AS bin_no",
+            f"double({literal(edges)}[column_no][step_no - 1]) AS lower_edge",
+            f"double({literal(edges)}[column_no][step_no]) AS upper_edge",
+            "n",
+            "local_effect",
+        )
     )
     curve = Window.partitionBy(*_CURVE)
-    middle = F.sum(F.expr("n * (accumulated - local_effect / 2)")).over(curve) / F.sum("n").over(curve)
-    return (
-        effects.withColumn("accumulated", F.sum("local_effect").over(curve.orderBy("bin_no")))
-        .withColumn("ale", F.col("accumulated") - middle)
-        .withColumnRenamed("column_name", "source_column")
-    )
+    area = F.sum(F.expr("n * (accumulated - local_effect / 2)")).over(curve)
+    return effects.withColumn(
+        "accumulated", F.sum("local_effect").over(curve.orderBy("bin_no"))
+    ).withColumn("ale", F.col("accumulated") - area / F.sum("n").over(curve))
 
 
 def categorical_effects(
@@ -66,44 +67,75 @@ def categorical_effects(
 
     Categories follow ``orders`` where it lists a column, as it should for bands, else code points.
     """
-    places = [
-        F.when(F.col("column_name") == name, F.array_position(F.lit(list(labels)), F.col("text")))
-        for name, labels in (orders or {}).items()
-    ]
-    counts = value_counts(records, columns).withColumn("place", F.coalesce(*places, F.lit(0)))
-    levels = numbered(counts, ["column_name"], ["place", "text"], "level").selectExpr(
-        "column_name", "int(level + 1) AS category_no", "text AS category", "n"
-    )
-    earlier = levels.selectExpr("column_name", "category_no + 1 AS category_no", "category AS earlier")
-    steps = Lookup.of(
-        levels.join(earlier, ["column_name", "category_no"]).selectExpr(
-            "column_name",
-            "category_no",
-            "stack(2, 1, earlier, category, -1, category, earlier) AS (sign, text, target)",
+    levels = Lookup.of(_levels(records, columns, orders or {}))
+    rows, edits = spread(records), []
+    for at, name in enumerate(columns):
+        own = levels.narrowed(
+            F.col("source_column") == name,
+            f"category AS {quoted(name)}",
+            *(f"{part} AS _{part}_{at}" for part in ("category_no", "earlier", "later")),
         )
-    )
-
-    scored = scorer.score(scorer.for_each_model(spread(records))).withColumnRenamed("p1", "own_p1")
-    cells = as_cells(scored, columns, keep=[*records.columns, "model_id", "own_p1"])
-    moved = steps.join(cells, ["column_name", "text"]).withColumn("text", F.col("target"))
+        rows = own.join(rows, [name], "left")
+        edits += [Edit(name, f"_earlier_{at}"), Edit(name, f"_later_{at}")]
+    category_nos = F.array(*(f"_category_no_{at}" for at in range(len(columns))))
     effects = (
-        scorer.score(apply_edit(moved, columns))
-        .groupBy(*_CURVE, "category_no")
-        .agg(F.expr("avg(sign * (p1 - own_p1)) AS local_effect"))
+        _moves(rows.withColumn("_nos", category_nos), scorer, edits, "_nos[column_no] + edit_no % 2")
+        .groupBy("model_id", "column_no", F.expr("step_no AS category_no"))
+        .agg(F.expr("avg(rise) AS rise"))
+        .withColumn("source_column", F.expr(f"{literal(columns)}[column_no]"))
     )
 
-    all_effects = scorer.for_each_model(levels).join(effects, [*_CURVE, "category_no"], "left")
-    curves = running_totals(
-        all_effects.fillna({"local_effect": 0.0}), _CURVE, ["category_no"], "local_effect"
-    ).withColumn("accumulated", F.expr("local_effect_before + local_effect"))
-    middles = curves.groupBy(*_CURVE).agg(F.expr("sum(n * accumulated) / sum(n) AS middle"))
-    return curves.join(middles, _CURVE).selectExpr(
-        "model_id",
-        "column_name AS source_column",
+    steps = (
+        scorer.for_each_model(levels.table)
+        .join(effects, [*_CURVE, "category_no"])
+        .withColumn("local_effect", F.expr("if(category_no = 1, 0D, rise)"))
+    )
+    curves = running_totals(steps, _CURVE, ["category_no"], "local_effect").selectExpr(
+        *_CURVE,
         "category_no",
         "category",
         "n",
         "local_effect",
-        "accumulated",
-        "accumulated - middle AS ale",
+        "local_effect_before + local_effect AS accumulated",
+    )
+    middles = curves.groupBy(*_CURVE).agg(F.expr("sum(n * accumulated) / sum(n) AS middle"))
+    return curves.join(middles, _CURVE).withColumn("ale", F.expr("accumulated - middle")).drop("middle")
+
+
+def _moves(rows: DataFrame, scorer: Scorer, edits: Sequence[Edit], step_no: str) -> DataFrame:
+    """Score a move down and a move up per column; ``rise`` is how p1 grows on the way up."""
+    return (
+        scorer.score_edits(scorer.for_each_model(rows), edits)
+        .withColumn("column_no", F.expr("shiftright(edit_no, 1)"))
+        .selectExpr(
+            "model_id",
+            "column_no",
+            f"{step_no} AS step_no",
+            "if(edit_no % 2 = 1, p1 - own_p1, own_p1 - p1) AS rise",
+        )
+        .where("step_no IS NOT NULL")
+    )
+
+
+def _levels(
+    records: DataFrame, columns: Sequence[str], orders: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """The numbered categories, each with its neighbours; at either end it is its own neighbour."""
+    places = [
+        F.when(F.col("column_name") == name, F.expr(f"array_position({literal(labels)}, text)"))
+        for name, labels in orders.items()
+    ]
+    counts = value_counts(records, columns).withColumn("place", F.coalesce(*places, F.lit(0)))
+    own, earlier, later = (f"max(text) FILTER (WHERE shift = {shift})" for shift in (0, 1, -1))
+    return (
+        numbered(counts, ["column_name"], ["place", "text"], "level")
+        .withColumn("shift", F.expr("explode(array(-1, 0, 1))"))
+        .groupBy(F.expr("column_name AS source_column"), F.expr("int(level + 1 + shift) AS category_no"))
+        .agg(
+            F.expr(f"{own} AS category"),
+            F.expr("max(n) FILTER (WHERE shift = 0) AS n"),
+            F.expr(f"coalesce({earlier}, {own}) AS earlier"),
+            F.expr(f"coalesce({later}, {own}) AS later"),
+        )
+        .where("category IS NOT NULL")
     )

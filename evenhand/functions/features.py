@@ -1,9 +1,6 @@
 """The kinds of model feature, and the value of the numeric ones."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from evenhand.functions.values import quoted
+from evenhand.functions.values import literal
 
 SCALED = "scaled"  # (value - center) / spread
 UNSCALED = "unscaled"  # the value itself
@@ -11,15 +8,15 @@ ABOVE = "above"  # 1 if the value is strictly above center
 EQUALS = "equals"  # 1 if the text is exactly the category
 
 
-def numeric_feature(column: str, kind: str, center: float | None, spread: float | None) -> Column:
-    """The feature's value. It is 0 for a missing number, and for a constant or empty column."""
-    value = f"nanvl(double({quoted(column)}), NULL)"
+def numeric_feature(source: str, kind: str, center: float | None, spread: float | None) -> str:
+    """SQL for the feature of the number ``source``: 0 if it is missing or its column constant."""
+    value = f"nanvl(double({source}), NULL)"
     if kind == UNSCALED:
         feature = value
     elif kind == SCALED:
-        feature = f"({value} - {float(center)!r}D) / {float(spread)!r}D" if spread else "0D"
+        feature = f"({value} - {literal(center)}) / {literal(spread)}" if spread else "0D"
     elif kind == ABOVE:
-        feature = "0D" if center is None else f"double({value} > {float(center)!r}D)"
+        feature = f"double({value} > {literal(center)})"
     else:
         raise ValueError(f"{kind!r} is not a kind of numeric feature")
-    return F.expr(f"coalesce({feature}, 0D)")
+    return f"coalesce({feature}, 0D)"

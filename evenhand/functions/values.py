@@ -1,7 +1,9 @@
 """Expressions on single values: missing markers, flags, bands and text."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from numbers import Integral
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,22 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str | float | Sequence | None) -> str:
+    """A constant, or a list of them, as SQL.
+
+    Long expressions are written as SQL because every Column operation is a call into the JVM. Text
+    with unusual characters is given as bytes, so no value from the data is ever read as code.
+    """
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        is_plain = re.fullmatch(r"[\w .,:<=>?/-]*", value, re.ASCII)
+        return f"'{value}'" if is_plain else f"string(X'{value.encode().hex()}')"
+    if isinstance(value, Sequence):
+        return f"array({', '.join(map(literal, value))})"
+    return str(value) if isinstance(value, Integral) else f"double('{float(value)!r}')"
+
+
 def present_text(column: str) -> Column:
     """The text, or null where it is the missing marker."""
     return F.expr(f"nullif({quoted(column)}, '{MISSING_TEXT}')")

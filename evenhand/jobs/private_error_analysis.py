@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from evenhand.explain import narration
 from evenhand.explain.tree_shapley import ranked_contributions
-from evenhand.functions.features import EQUALS
 from evenhand.functions.shapes import stacked
 from evenhand.jobs.steps import most_split_features, prepare_deliveries
 from evenhand.models.scoring import ModelSet
@@ -43,7 +42,8 @@ def private_error_analysis_job(
     scored = models.score(models.for_each_model(private.rows.where("split = 'test'")))
     tested = materialize(errors.with_mistakes(scored, LABEL))
     cohorts = errors.with_cohorts(tested, _BY)
-    features = {s.feature.name: s.value() for s in private.encoder.slots if s.feature.kind != EQUALS}
+    numeric_slots = (slot for slot in private.encoder.slots if not slot.levels)
+    features = {slot.feature.name: F.expr(slot.sql()) for slot in numeric_slots}
     first_row = tested.orderBy("row_id").limit(1)
     prompt = narration.with_prompts(first_row, models).select("row_id", "prompt", "request_json")
     complete = complete or narration.CompletionEndpoint.from_session(spark)

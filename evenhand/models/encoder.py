@@ -4,11 +4,10 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from evenhand.functions.features import EQUALS, numeric_feature
-from evenhand.functions.values import present_text
+from evenhand.functions.values import MISSING_TEXT, literal, quoted
 from evenhand.runtime import collect_at_most
 
 MAX_FEATURES = 100_000
@@ -37,13 +36,17 @@ class Slot:
     feature: Feature
     levels: dict[str, int] = field(default_factory=dict)
 
-    def value(self) -> Column:
-        """The numeric feature, or the level of the category, from 1, with 0 for any other text."""
+    def sql(self, source: str | None = None) -> str:
+        """SQL for the numeric feature, or for the category's level from 1, with 0 for other text.
+
+        ``source`` is an expression to encode in place of the feature's own column.
+        """
         feature = self.feature
+        source = source or quoted(feature.source_column)
         if feature.kind != EQUALS:
-            return numeric_feature(feature.source_column, feature.kind, feature.center, feature.spread)
-        level = F.array_position(F.lit(list(self.levels)), present_text(feature.source_column))
-        return F.coalesce(level, F.lit(0.0))
+            return numeric_feature(source, feature.kind, feature.center, feature.spread)
+        levels = literal([None if level == MISSING_TEXT else level for level in self.levels])
+        return f"coalesce(array_position({levels}, {source}), 0D)"
 
 
 class Encoder:
@@ -79,38 +82,53 @@ class Encoder:
     def names(self) -> list[str]:
         return [feature.name for feature in self.features]
 
-    def inputs(self) -> Column:
-        """The row's slots as an array of doubles."""
-        return F.array(*(slot.value() for slot in self.slots))
+    def slots_of(self, column: str) -> list[int]:
+        return [no for no, slot in enumerate(self.slots) if slot.feature.source_column == column]
+
+    def inputs_sql(self, *extras: str) -> str:
+        """SQL for an array of doubles: the row's slots, then the given numbers."""
+        return f"array({', '.join([*(slot.sql() for slot in self.slots), *extras])})"
 
     def expand(self, inputs: np.ndarray) -> np.ndarray:
         """A matrix of slots as a matrix with one column per feature."""
         values = inputs[:, self.slot_of]
         return np.where(self.level_of > 0, values == self.level_of.astype(values.dtype), values)
 
-    def nonzero_features(self) -> Column:
-        """The row's non-zero features as an array of ``(feature_no, value)``, ascending."""
+    def weighted_sums(self, inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """``expand(inputs) @ weights``, slot by slot, so that equal rows get exactly equal sums."""
+        sums = np.zeros((len(inputs), weights.shape[1]), dtype=weights.dtype)
+        for slot_no, (slot, values) in enumerate(zip(self.slots, inputs.T)):
+            own = self.slot_of == slot_no
+            if slot.levels:
+                by_level = np.zeros((len(slot.levels) + 1, weights.shape[1]), dtype=weights.dtype)
+                np.add.at(by_level, self.level_of[own], weights[own])
+                sums += by_level[values.astype(np.intp)]
+            else:
+                sums += values[:, None].astype(weights.dtype) * weights[own]
+        return sums
+
+    def sparse_sql(self) -> str:
+        """SQL for the row's non-zero features as an ascending array of ``(feature_no, value)``."""
         parts = []
         for slot_no, slot in enumerate(self.slots):
             feature_nos = np.flatnonzero(self.slot_of == slot_no)
-            value = slot.value()
             if slot.levels:
                 entries = [[] for _ in range(len(slot.levels) + 1)]
                 for no in feature_nos:
                     entries[self.level_of[no]].append(f"({no} AS feature_no, 1D AS value)")
                 by_level = ", ".join(f"array({', '.join(entry)})" for entry in entries)
-                parts.append(F.get(F.expr(f"array({by_level})"), value.cast("int")))
+                parts.append(f"array({by_level})[int({slot.sql()})]")
             else:
-                entry = F.struct(F.expr(f"{feature_nos[0]} AS feature_no"), value.alias("value"))
-                parts.append(F.array_repeat(entry, (value != 0).cast("int")))
-        return F.sort_array(F.concat(*parts))
+                entry = f"({feature_nos[0]} AS feature_no, {slot.sql()} AS value)"
+                parts.append(f"array_repeat({entry}, int({slot.sql()} != 0))")
+        return f"sort_array(concat({', '.join(parts)}))"
 
-    def unseen_columns(self, columns: Iterable[str], dropped: Mapping[str, str]) -> Column:
-        """The text columns, by name, whose present value is neither encoded nor a dropped level."""
-        known = {slot.feature.source_column: list(slot.levels) for slot in self.slots if slot.levels}
+    def unseen_sql(self, columns: Iterable[str], dropped: Mapping[str, str]) -> str:
+        """SQL for the sorted names of the columns whose text is not missing, encoded or dropped."""
         names = []
         for column in sorted(columns):
-            seen = known.get(column, []) + ([dropped[column]] if column in dropped else [])
-            value = present_text(column)
-            names.append(F.when(F.isnotnull(value) & ~value.isin(seen), column))
-        return F.array_compact(F.array(*names))
+            levels = [level for no in self.slots_of(column) for level in self.slots[no].levels]
+            seen = literal([MISSING_TEXT, dropped.get(column, MISSING_TEXT), *levels])
+            is_new = f"array_contains({seen}, {quoted(column)}) IS FALSE"
+            names.append(f"if({is_new}, {literal([column])}, array())")
+        return f"concat({', '.join(names)})"

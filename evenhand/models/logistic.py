@@ -1,42 +1,114 @@
-"""Class-balanced logistic regression on MLlib."""
+"""Class-balanced, ridge-penalized logistic regression.
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+Newton's method needs about seven passes over the rows, where L-BFGS needs over a hundred once there
+are rare categories. Its matrix grows with the square of the features, so wide models use MLlib.
+"""
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import RDD
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from evenhand.functions.randomness import DEFAULT_SEED
+from evenhand.models import shards as sharding
+from evenhand.models.encoder import Encoder
 from evenhand.operators.splits import balanced_weight, class_sizes
 
+MAX_NEWTON_FEATURES = 1024
+_CHUNK_ROWS = 4096
+_TOLERANCE = 1e-13
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """One coefficient per feature, and the value of the objective that they reach."""
+
+    encoder: Encoder
+    coefficients: np.ndarray
+    intercept: float
+    objective: float
+
+    def margins(self, inputs: np.ndarray) -> np.ndarray:
+        return self.encoder.weighted_sums(inputs, self.coefficients[:, None])[:, 0] + self.intercept
+
 
 def fit_logistic(
-    rows: DataFrame, label: str, penalty: float, tolerance: float = 1e-10
-) -> LogisticRegressionModel | None:
+    rows: DataFrame, encoder: Encoder, label: str, penalty: float, key: str = "row_id"
+) -> LogisticModel | None:
     """Minimize the class-balanced mean log loss plus ``penalty`` times the squared coefficients.
 
-    ``rows`` has the array column ``features``, which is not rescaled. The intercept is not
-    penalized. Without both classes there is no minimum, and the result is None.
+    Features are not rescaled and the intercept is not penalized. Without both classes there is no
+    minimum, and the result is None.
     """
+    if penalty <= 0:
+        raise ValueError("The penalty must be positive, as a column's indicators add up to one")
     sizes = class_sizes(rows, label)
     if not all(sizes):
         return None
-    examples = rows.select(
-        array_to_vector(F.col("features")).alias("vector"),
-        F.col(label).alias("label"),
-        balanced_weight(label, sizes).alias("weight"),
+    weight = balanced_weight(label, sizes) / sum(sizes)
+    weighted = rows.where(F.isnotnull(label)).withColumn("_weight", weight)
+    if len(encoder.features) > MAX_NEWTON_FEATURES:
+        return _fit_with_mllib(weighted, encoder, label, penalty)
+
+    extras = [label, "_weight"]
+    shards = sharding.keep(
+        sharding.as_shards(weighted, key, encoder, extras, sum(sizes), DEFAULT_SEED)
     )
-    return LogisticRegression(
-        featuresCol="vector",
-        weightCol="weight",
-        predictionCol="",
-        rawPredictionCol="",
-        regParam=2 * penalty,
-        standardization=False,
-        tol=tolerance,
-        maxIter=2000,
-    ).fit(examples)
+    try:
+        return _fit_with_newton(shards, encoder, penalty)
+    finally:
+        shards.unpersist()
+
+
+def _fit_with_newton(shards: RDD, encoder: Encoder, penalty: float) -> LogisticModel:
+    penalties = np.append(np.full(len(encoder.features), penalty), 0)
+    best, step, lowest = np.zeros_like(penalties), np.zeros_like(penalties), np.inf
+    while True:
+        tried = best - step
+        loss, gradient, hessian = sharding.total(shards, partial(_derivatives, encoder, tried))
+        objective = loss + penalties @ tried**2
+        if objective > lowest + _TOLERANCE:
+            step /= 2
+            continue
+        best, lowest, gradient = tried, objective, gradient + 2 * penalties * tried
+        step = np.linalg.solve(hessian + np.diag(2 * penalties), gradient)
+        if not gradient @ step > _TOLERANCE:
+            return LogisticModel(encoder, best[:-1], float(best[-1]), float(lowest))
+
 
+def _derivatives(encoder: Encoder, parameters: np.ndarray, shard: tuple[np.ndarray, ...]) -> list:
+    """A shard's weighted log loss with its gradient and Hessian; the intercept comes last."""
+    loss, gradient, hessian = 0.0, 0.0, 0.0
+    for start in range(0, len(shard[0]), _CHUNK_ROWS):
+        inputs, label, weight = (part[start : start + _CHUNK_ROWS] for part in shard)
+        features = np.column_stack([encoder.expand(inputs), np.ones(len(label))])
+        margin = features @ parameters
+        p1 = sharding.sigmoid(margin)
+        loss += weight @ (np.logaddexp(0, margin) - label * margin)
+        gradient += (weight * (p1 - label)) @ features
+        features *= np.sqrt(weight * p1 * (1 - p1))[:, None]
+        hessian += features.T @ features
+    return [loss, gradient, hessian]
 
-def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str = "p1") -> DataFrame:
-    """Add the model's probability of class 1 to rows that have ``features``."""
-    scored = model.transform(rows.withColumn("vector", array_to_vector(F.col("features"))))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+def _fit_with_mllib(rows: DataFrame, encoder: Encoder, label: str, penalty: float) -> LogisticModel:
+    # Parsing its stored form is the one way to build a sparse vector without a Python function.
+    sparse = f"""to_json(named_struct('type', 0, 'size', {len(encoder.features)},
+                                     'indices', entries.feature_no, 'values', entries.value))"""
+    vector = F.from_json(
+        F.expr(f"""'{{"vector":' || {sparse} || '}}'"""), StructType().add("vector", VectorUDT())
+    )
+    examples = rows.withColumn("entries", F.expr(encoder.sparse_sql())).select(
+        vector["vector"].alias("features"), F.col(label).alias("label"), "_weight"
+    )
+    fitted = LogisticRegression(
+        weightCol="_weight", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=5000
+    ).fit(examples)
+    objective = fitted.summary.objectiveHistory[-1]
+    return LogisticModel(encoder, fitted.coefficients.toArray(), fitted.intercept, objective)

@@ -1,19 +1,33 @@
-"""Applying fitted models to DataFrames: Spark encodes the rows, numpy sees them in Arrow batches."""
+"""Applying fitted models to DataFrames: Spark encodes the rows, numpy gets them in batches."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenhand.functions.values import literal, quoted
 from evenhand.models.encoder import Encoder
 from evenhand.runtime import ship_library
 
 
+class Model(Protocol):
+    encoder: Encoder
+
+    def margins(self, inputs: np.ndarray) -> np.ndarray:
+        """The log-odds of class 1 for each row of encoded inputs."""
+
+
+class Edit(NamedTuple):
+    """What if ``column`` held ``value``, a SQL expression on the row?"""
+
+    column: str
+    value: str
+
+
 class Scorer(Protocol):
     """All that the model-agnostic explainers know about one or more classifiers."""
 
@@ -23,6 +37,9 @@ class Scorer(Protocol):
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p1`` to rows that have a ``model_id`` and raw attributes."""
 
+    def score_edits(self, rows: DataFrame, edits: Sequence[Edit]) -> DataFrame:
+        """Repeat such rows per ``edit_no``, with ``p1`` under that edit alone and ``own_p1``."""
+
 
 @dataclass(frozen=True)
 class BlackBox:
@@ -34,83 +51,125 @@ class BlackBox:
     def for_each_model(self, rows: DataFrame) -> DataFrame:
         return for_each_id(rows, [self.model_id])
 
-
-class Model(Protocol):
-    encoder: Encoder
-
-    def margins(self, inputs: np.ndarray) -> np.ndarray:
-        """The log-odds of class 1 for each row of encoded inputs."""
+    def score_edits(self, rows: DataFrame, edits: Sequence[Edit]) -> DataFrame:
+        edited = {edit.column: quoted(edit.column) for edit in edits}
+        for edit_no, (column, value) in enumerate(edits):
+            edited[column] = f"if(edit_no = {edit_no}, {value}, {edited[column]})"
+        copies = self.score(rows).select(
+            *rows.columns,
+            F.expr("p1 AS own_p1"),
+            F.expr(f"explode(sequence(0, {len(edits) - 1})) AS edit_no"),
+        )
+        return self.score(copies.withColumns({name: F.expr(sql) for name, sql in edited.items()}))
 
 
 class ModelSet:
-    """Broadcast models; each row is handled by the model that its ``model_id`` names."""
+    """Broadcast models as a scorer; each row is handled by the model that ``chosen_by`` names."""
 
     def __init__(
-        self, spark: SparkSession, models: Mapping[int, Model], chosen_by: Column | None = None
+        self, spark: SparkSession, models: Mapping[int, Model], chosen_by: str = "model_id"
     ) -> None:
         if not models:
             raise ValueError("There is no model to score with")
         ship_library(spark)
         self.models = dict(models)
-        self.source_columns = sorted(
-            {feature.source_column for model in models.values() for feature in model.encoder.features}
-        )
-        self._chosen_by = F.col("model_id") if chosen_by is None else chosen_by
+        features = [feature for model in models.values() for feature in model.encoder.features]
+        self.source_columns = sorted({feature.source_column for feature in features})
+        self._chosen_by = chosen_by
         self._shared = spark.sparkContext.broadcast(self.models)
 
     def for_each_model(self, rows: DataFrame) -> DataFrame:
-        """Repeat the rows once per model, under its ``model_id``."""
         return for_each_id(rows, self.models)
 
-    def choose(self, of_model: Callable[[Model], Column]) -> Column:
-        """The expression that belongs to the row's model."""
-        return by_model_id({id_: of_model(m) for id_, m in self.models.items()}, self._chosen_by)
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``p1`` and its log-odds, ``margin``."""
+        return rows.withColumn("margin", self.margin()).withColumn("p1", _sigmoid(F.col("margin")))
 
-    @cached_property
-    def inputs(self) -> Column:
-        """The row as its model's encoder sees it."""
-        return self.choose(lambda model: model.encoder.inputs())
+    def score_edits(self, rows: DataFrame, edits: Sequence[Edit]) -> DataFrame:
+        return rows.withColumn("_p1s", self.edited_p1(lambda model: edits)).selectExpr(
+            "* EXCEPT (_p1s)",
+            "_p1s[0] AS own_p1",
+            f"posexplode(slice(_p1s, 2, {len(edits)})) AS (edit_no, p1)",
+        )
 
-    def feature_name(self, feature_no: str | Column = "feature_no") -> Column:
-        return F.get(self.choose(lambda model: F.lit(model.encoder.names)), feature_no)
+    def margin(self) -> Column:
+        return self.apply(lambda model, inputs: pa.array(model.margins(inputs)), "double")
 
-    def apply(self, kernel: Callable[[Model, np.ndarray], pa.Array], return_type: str) -> Column:
-        """A column computed by ``kernel`` from a model and a matrix of that model's inputs."""
+    def edited_p1(self, edits_of: Callable[[Model], Sequence[Edit]]) -> Column:
+        """An array of the row's own p1 and its p1 under each edit alone.
+
+        The row crosses into Python once, with only the slots that each edit changes appended.
+        """
+
+        def new_slots(model: Model) -> list[str]:
+            encoder = model.encoder
+            return [
+                encoder.slots[slot_no].sql(value)
+                for column, value in edits_of(model)
+                for slot_no in encoder.slots_of(column)
+            ]
+
+        def kernel(model: Model, values: np.ndarray) -> pa.Array:
+            start = len(model.encoder.slots)
+            inputs = np.array(values[:, :start], order="F")
+            margins = [model.margins(inputs)]
+            for edit in edits_of(model):
+                slots = model.encoder.slots_of(edit.column)
+                inputs[:, slots] = values[:, start : start + len(slots)]
+                margins.append(model.margins(inputs))
+                inputs[:, slots] = values[:, slots]
+                start += len(slots)
+            return as_lists(1 / (1 + np.exp(-np.column_stack(margins).ravel())), len(margins))
+
+        return self.apply(kernel, "array<double>", new_slots)
+
+    def apply(
+        self,
+        kernel: Callable[[Model, np.ndarray], pa.Array],
+        return_type: str,
+        extras: Callable[[Model], Sequence[str]] = lambda model: (),
+    ) -> Column:
+        """A column computed by ``kernel`` from a model and a matrix of its inputs and extras."""
         shared = self._shared
 
         @F.arrow_udf(return_type)
         def apply_models(model_ids: pa.Array, inputs: pa.Array) -> pa.Array:
-            ids, matrix = model_ids.to_numpy(), as_matrix(inputs)
+            ids = model_ids.to_numpy()
             groups = {id_: np.flatnonzero(ids == id_) for id_ in np.unique(ids).tolist()}
-            results = [kernel(shared.value[id_], matrix[rows]) for id_, rows in groups.items()]
+            results = [
+                kernel(shared.value[id_], as_matrix(inputs.take(rows)))
+                for id_, rows in groups.items()
+            ]
             return pa.concat_arrays(results).take(np.concatenate(list(groups.values())).argsort())
 
+        inputs = self.choose(lambda model: model.encoder.inputs_sql(*extras(model)))
         # The result is repeatable; the mark only keeps Spark from scoring again inside filters.
-        return apply_models.asNondeterministic()(self._chosen_by, self.inputs)
+        return apply_models.asNondeterministic()(F.expr(self._chosen_by), inputs)
 
-    def margin(self) -> Column:
-        return self.apply(lambda model, inputs: pa.array(model.margins(inputs)), "double")
+    def choose(self, sql_of: Callable[[Model], str]) -> Column:
+        """The SQL expression that belongs to the row's model."""
+        expressions = {id_: sql_of(model) for id_, model in self.models.items()}
+        return by_model_id(expressions, self._chosen_by)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin`` and ``p1`` to rows that have a ``model_id`` and raw attributes."""
-        return rows.withColumn("margin", self.margin()).withColumn("p1", _sigmoid(F.col("margin")))
+    def feature_name(self, feature_no: str | Column = "feature_no") -> Column:
+        return F.get(self.choose(lambda model: literal(model.encoder.names)), feature_no)
 
 
 def p1_of(spark: SparkSession, model: Model) -> Column:
     """One model's probability of class 1, for rows that hold its source columns."""
-    return _sigmoid(ModelSet(spark, {0: model}, chosen_by=F.lit(0)).margin())
+    return _sigmoid(ModelSet(spark, {0: model}, chosen_by="0").margin())
 
 
 def for_each_id(rows: DataFrame, model_ids: Iterable[int]) -> DataFrame:
     """Repeat the rows once for each of the ids, as ``model_id``."""
-    ids = ", ".join(f"{id_}L" for id_ in model_ids)
-    return rows.withColumn("model_id", F.expr(f"explode(CAST(array({ids}) AS array<bigint>))"))
+    ids = f"CAST({literal(list(model_ids))} AS array<bigint>)"
+    return rows.withColumn("model_id", F.expr(f"explode({ids})"))
 
 
-def by_model_id(expressions: Mapping[int, Column], model_id: Column | None = None) -> Column:
-    """The expression listed under the row's ``model_id``; null if there is none."""
-    model_id = F.col("model_id") if model_id is None else model_id
-    return F.coalesce(*(F.when(model_id == id_, value) for id_, value in expressions.items()))
+def by_model_id(expressions: Mapping[int, str], chosen_by: str = "model_id") -> Column:
+    """The SQL expression listed under the row's model; null if there is none."""
+    cases = " ".join(f"WHEN {model_id} THEN {sql}" for model_id, sql in expressions.items())
+    return F.expr(f"CASE {chosen_by} {cases} END")
 
 
 def as_matrix(arrays: pa.Array) -> np.ndarray:

@@ -66,7 +66,7 @@ def standardized(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     return {
         row.feature: F.when(
             F.isnotnull(present_number(row.feature)),
-            numeric_feature(row.feature, SCALED, row.center, row.spread),
+            F.expr(numeric_feature(quoted(row.feature), SCALED, row.center, row.spread)),
         )
         for row in figures.collect()
     }
@@ -140,8 +140,8 @@ class TableEncoder:
 
     def number(self, column: str) -> Column:
         """The feature value of a numeric column."""
-        block = self._blocks[column]
-        return numeric_feature(column, self._kinds[column], block.center, block.spread)
+        block, kind = self._blocks[column], self._kinds[column]
+        return F.expr(numeric_feature(quoted(column), kind, block.center, block.spread))
 
     def with_ones(self, rows: DataFrame, name: str = "ones") -> DataFrame:
         """Add the sparse form: the ascending positions of the indicators that are 1."""
@@ -184,7 +184,7 @@ class TableEncoder:
 
     def _vocabulary(self, column: str) -> Lookup:
         return self._lookup.narrowed(
-            lambda catalog: catalog.where(F.col("source_column") == column).selectExpr(
-                f"category AS {quoted(column)}", f"feature_no AS {quoted(f'_at_{column}')}"
-            )
+            F.col("source_column") == column,
+            f"category AS {quoted(column)}",
+            f"feature_no AS {quoted(f'_at_{column}')}",
         )

@@ -1,9 +1,9 @@
 """Joining many rows to a table of figures per key, when one key may hold most of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.runtime import materialize_and_measure
@@ -23,9 +23,9 @@ class Lookup:
     def of(cls, table: DataFrame) -> "Lookup":
         return cls(*materialize_and_measure(table))
 
-    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
-        """The lookup after a filter or projection, which cannot make it larger."""
-        return replace(self, table=narrow(self.table))
+    def narrowed(self, condition: Column, *columns: str) -> "Lookup":
+        """Some rows and columns of the table, which cannot be larger than all of it."""
+        return replace(self, table=self.table.where(condition).selectExpr(*columns))
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Attach the table's columns to ``rows``, by an inner or a left join.

@@ -7,28 +7,25 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.randomness import DEFAULT_SEED, shuffle_order
 from evenhand.functions.shapes import stacked
-from evenhand.functions.values import quoted
-
-
-def as_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and column: ``keep``, ``column_name`` and a ``text`` or a ``number``."""
-    types = dict(df.dtypes)
-    no_text, no_number = F.expr("string(NULL)"), F.expr("double(NULL)")
-    cells = []
-    for name in columns:
-        if types[name] == "string":
-            cells += [F.lit(name), F.expr(quoted(name)), no_number]
-        else:
-            cells += [F.lit(name), no_text, F.expr(f"double({quoted(name)})")]
-    return df.select(*keep, F.stack(F.lit(len(columns)), *cells).alias("column_name", "text", "number"))
+from evenhand.functions.values import literal, quoted
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], with_null: bool = False) -> DataFrame:
-    """The count ``n`` of every value of the columns, in one pass, laid out as by ``as_cells``."""
-    cells = as_cells(df, columns)
-    if not with_null:
-        cells = cells.where("text IS NOT NULL OR number IS NOT NULL")
-    return cells.groupBy("column_name", "text", "number").agg(F.expr("count(*) AS n"))
+    """Count all values of the columns in one pass: ``column_name``, ``text`` or ``number``, ``n``."""
+    types = dict(df.dtypes)
+    cells = (
+        f"{at}, {quoted(name)}, double(NULL)"
+        if types[name] == "string"
+        else f"{at}, string(NULL), double({quoted(name)})"
+        for at, name in enumerate(columns)
+    )
+    return (
+        df.selectExpr(f"stack({len(columns)}, {', '.join(cells)}) AS (column_no, text, number)")
+        .where("true" if with_null else "text IS NOT NULL OR number IS NOT NULL")
+        .groupBy("column_no", "text", "number")
+        .count()
+        .selectExpr(f"{literal(columns)}[column_no] AS column_name", "text", "number", "count AS n")
+    )
 
 
 def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

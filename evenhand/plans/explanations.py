@@ -11,8 +11,7 @@ from evenhand.explain.counterfactuals import CounterfactualSearch, cell_differen
 from evenhand.explain.local_effects import categorical_effects, numeric_effects
 from evenhand.explain.sampled_shapley import sampled_importance
 from evenhand.explain.surrogates import surrogate_weights
-from evenhand.functions.predictions import prediction
-from evenhand.functions.values import text_or_marker
+from evenhand.functions.values import literal, text_or_marker
 from evenhand.models.scoring import ModelSet
 from evenhand.operators.errors import is_surely_wrong, with_mistakes
 from evenhand.operators.lookup import Lookup
@@ -71,7 +70,7 @@ def tree_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
             *_CASE,
             models.feature_name().alias("feature"),
             "part.*",
-            models.choose(lambda model: F.lit(tree_shapley.base_value(model))).alias("base_value"),
+            models.choose(lambda model: literal(tree_shapley.base_value(model))).alias("base_value"),
             "margin",
         )
     )

@@ -86,9 +86,9 @@ def prepare_training_table(
 def apply_stored_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode raw records with each stored encoder, and name the columns it has not seen before."""
     encoders = load_encoders(read_table(spark, tables_dir, "model_features"))
-    features = by_model_id({id_: encoder.nonzero_features() for id_, encoder in encoders.items()})
+    features = by_model_id({id_: encoder.sparse_sql() for id_, encoder in encoders.items()})
     unseen = by_model_id(
-        {id_: e.unseen_columns(census.TEXT_ATTRIBUTES, DROPPED_LEVELS) for id_, e in encoders.items()}
+        {id_: e.unseen_sql(census.TEXT_ATTRIBUTES, DROPPED_LEVELS) for id_, e in encoders.items()}
     )
     return (
         for_each_id(spread(read_table(spark, tables_dir, "census_records")), encoders)

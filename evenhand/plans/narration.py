@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.explain import narration
+from evenhand.functions.values import literal
 from evenhand.models.scoring import by_model_id
 from evenhand.operators.latest import latest
 from evenhand.plans.explanations import Requests
@@ -64,5 +65,5 @@ def narration_feature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(requests, "request_id")
         .select("response_id", "request_id", "model_id", "explanation")
     )
-    known = by_model_id({model_id: F.lit(encoder.names) for model_id, encoder in encoders.items()})
+    known = by_model_id({model_id: literal(encoder.names) for model_id, encoder in encoders.items()})
     return narration.check_claims(narrations, known).drop("explanation")

@@ -76,13 +76,14 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scanned or materialized table before costly per-row work.
 
-    A table that already has enough partitions is returned as it is, without a shuffle.
+    Rows are dealt out by the first column, which should be their key. A table that already has
+    enough partitions is returned as it is, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *keys)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, df.columns[0])
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:

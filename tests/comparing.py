@@ -1,6 +1,7 @@
-"""Comparing query results with their SQL definitions in DuckDB."""
+"""Comparing query results with expected rows, SQL definitions and probabilities."""
 
 import math
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -42,3 +43,16 @@ def _close(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-10)
     return False
+
+
+def keyed(df, *key: str) -> dict:
+    """A result's rows by a key that must be unique."""
+    rows = df.collect()
+    by_key = {itemgetter(*key)(row): row for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
+def assert_binomial(hits: int, trials: int, probability: float) -> None:
+    """The count is within five standard deviations of what the probability leads one to expect."""
+    assert abs(hits - trials * probability) <= 5 * math.sqrt(trials * probability * (1 - probability))
