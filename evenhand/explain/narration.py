@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.explain.tree_shapley import strongest_contributions
+from evenhand.explain.tree_shapley import TIE_DECIMALS, strongest_contributions
 from evenhand.functions.values import stripped
 from evenhand.models.scoring import ModelSet
 from evenhand.runtime import ship_library
@@ -41,7 +41,7 @@ def with_prompts(rows: DataFrame, models: ModelSet, top: int = PROMPT_FEATURES)
     """Add the ``prompt`` on each row's strongest contributions, and its ``request_json``."""
 
     def line(entry: Column) -> Column:
-        value = entry["contribution"]
+        value = F.round(entry["contribution"], TIE_DECIMALS)
         sign = F.when(value < 0, "-").otherwise("")
         name = models.feature_name(entry["feature_no"])
         return F.format_string("- %s: %s%.4f contribution\n", name, sign, F.bround(F.abs(value), 4))

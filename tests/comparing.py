@@ -5,6 +5,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
 from evenhand.sources.tables import SCHEMAS
@@ -56,3 +57,8 @@ def keyed(df, *key: str) -> dict:
 def assert_binomial(hits: int, trials: int, probability: float) -> None:
     """The count is within five standard deviations of what the probability leads one to expect."""
     assert abs(hits - trials * probability) <= 5 * math.sqrt(trials * probability * (1 - probability))
+
+
+def rank_auc(scores: pd.Series, labels: pd.Series) -> float:
+    n_positive = labels.sum()
+    return (scores.rank()[labels == 1].mean() - (n_positive + 1) / 2) / (len(labels) - n_positive)
