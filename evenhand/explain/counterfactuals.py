@@ -7,24 +7,23 @@ stands for all the others, so the search is exact and its cost per case depends
 A *case* is a row with a ``model_id``, a key and the attributes, with null for missing ones.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from evenhand.functions.features import EQUALS
 from evenhand.functions.predictions import prediction
 from evenhand.functions.shapes import stacked
 from evenhand.functions.values import literal, number_as_text, quoted
-from evenhand.models.scoring import Edit, Model, ModelSet
+from evenhand.models.scoring import Edit, ModelSet
 from evenhand.operators.lookup import Lookup
 from evenhand.operators.ordering import top_rows
 from evenhand.operators.profiling import value_counts
-from evenhand.runtime import concurrently, materialize, spread
-
-_FLIPS = "(p1 > 0.5) != (old_p1 > 0.5)"
+from evenhand.runtime import concurrently, materialize, spread, task_count
 
 
 class CounterfactualSearch:
@@ -48,6 +47,10 @@ class CounterfactualSearch:
             lambda: materialize(scored),
             lambda: Lookup.of(_candidate_values(population, models, changeable)),
         )
+        # A model has at most one class per split and one more per column.
+        self._edits = defaultdict(list)
+        for candidate in sorted(self._candidates.table.collect(), key=lambda row: row.edit_no):
+            self._edits[candidate.model_id].append(_as_edit(candidate))
 
     def single_edits(self) -> DataFrame:
         """Per case and ``column_name``, the nearest number or else commonest value that flips.
@@ -55,7 +58,7 @@ class CounterfactualSearch:
         Rows show the edited record, ``old_text``, ``old_number``, ``text``, ``number``, ``old_p1``
         and ``p1``.
         """
-        flips = self._models.score(self._edited(spread(self._cases))).where(_FLIPS)
+        flips = self._flipping_edits(spread(self._cases, self._case))
         order = [F.expr("coalesce(abs(number - old_number), -n)"), "number", "text"]
         return top_rows(flips, [*self._case, "column_name"], order, 1, "choice").drop("choice")
 
@@ -79,52 +82,57 @@ class CounterfactualSearch:
         Only cases that no smaller number of edits can flip try one edit more, so every edit of a
         result is needed. Different sets of columns come before further values for the same set.
         """
-        unchanged = self._cases.withColumns(
+        unsolved = self._cases.withColumns(
             {"changed_columns": F.expr("CAST(array() AS array<string>)"), "distance": F.lit(0.0)}
         )
         output = [*self._columns, "cf_rank", "changed_columns", "p1"]
-        found = [unchanged.withColumns({"cf_rank": F.lit(0), "p1": F.col("old_p1")}).select(*output)]
-        unsolved, cores = unchanged, unchanged.sparkSession.sparkContext.defaultParallelism
+        found = [unsolved.selectExpr("*", "0 AS cf_rank", "old_p1 AS p1").select(*output)]
         for n_edits in range(1, max_edits + 1):
-            if unsolved.isEmpty():
-                break
-            # A few cases can fan out into many rows, so spread them after their first edit.
-            partitions = max(cores, unsolved.rdd.getNumPartitions())
-            rows = self._edited_further(unsolved).repartition(partitions, *self._columns)
-            for _ in range(n_edits - 1):
-                rows = self._edited_further(rows)
-            best = self._best(self._models.score(rows).where(_FLIPS), top)
-            found.append(materialize(best.select(*output)))
-            if n_edits < max_edits:
+            if n_edits > 1:
                 unsolved = materialize(unsolved.join(found[-1], self._case, "left_anti"))
+                if unsolved.isEmpty():
+                    break
+            rows = unsolved
+            for _ in range(n_edits - 1):
+                rows = self._extended(rows, self._made(self._candidates.join(rows, ["model_id"])))
+            # A few cases may have fanned out into many rows.
+            rows = rows.repartition(task_count(unsolved), *self._columns)
+            flips = self._extended(rows, self._flipping_edits(rows), "p1")
+            found.append(materialize(self._best(flips, top).select(*output)))
         return reduce(DataFrame.unionByName, found).withColumns(
             {"n_edits": F.size("changed_columns"), "prediction": prediction()}
         )
 
-    def _edited(self, rows: DataFrame, allowed: str = "true") -> DataFrame:
-        """The rows under every candidate edit; a number moves just far enough to enter a class."""
-        nearest = "if(old_number IS NULL, number, least(greatest(old_number, lowest), highest))"
-        edits = (
-            self._candidates.join(rows, ["model_id"])
-            .where(allowed)
-            .withColumns(_current_values(rows, self._changeable))
-            .withColumn("number", F.expr(nearest))
+    def _flipping_edits(self, rows: DataFrame) -> DataFrame:
+        """The rows under each candidate edit that turns the case's prediction around."""
+        flips = (
+            rows.withColumn("p1s", self._models.edited_p1(self._edits))
+            .select(*rows.columns, F.expr("posexplode(slice(p1s, 2, size(p1s))) AS (edit_no, p1)"))
+            .where("(p1 > 0.5) != (old_p1 > 0.5)")
+        )
+        return self._made(self._candidates.join(flips, ["model_id", "edit_no"]))
+
+    def _made(self, edits: DataFrame) -> DataFrame:
+        """Apply each row's candidate, unless the row has that value already."""
+        changes = (
+            edits.withColumns(_current_values(edits, self._changeable))
+            .withColumn("number", F.expr(_new_number("old_number", "number", "lowest", "highest")))
             .where("NOT (text <=> old_text AND number <=> old_number)")
         )
-        return _apply_edit(edits, self._changeable)
+        return _apply_edit(changes, self._changeable)
 
-    def _edited_further(self, rows: DataFrame) -> DataFrame:
-        """One edit more; taking columns in order of name reaches each set of edits once."""
+    def _extended(self, rows: DataFrame, edited: DataFrame, *keep: str) -> DataFrame:
+        """Record one edit more; taking columns in order of name reaches each set of edits once."""
         step = "coalesce(try_divide(abs(number - old_number), extent), 1 - share)"
         return (
-            self._edited(rows, "column_name > coalesce(array_max(changed_columns), '')")
+            edited.where("column_name > coalesce(array_max(changed_columns), '')")
             .withColumns(
                 {
                     "changed_columns": F.expr("array_append(changed_columns, column_name)"),
                     "distance": F.expr(f"distance + {step}"),
                 }
             )
-            .select(*rows.columns)
+            .select(*rows.columns, *keep)
         )
 
     def _best(self, flips: DataFrame, top: int) -> DataFrame:
@@ -133,12 +141,25 @@ class CounterfactualSearch:
         return top_rows(varied, self._case, ["variation", *order], top, "cf_rank")
 
 
+def _new_number(old: str, commonest: str, lowest: str, highest: str) -> str:
+    """SQL that moves a number just far enough to enter a class; a missing one takes its mode."""
+    return f"if({old} IS NULL, {commonest}, least(greatest({old}, {lowest}), {highest}))"
+
+
+def _as_edit(candidate: Row) -> Edit:
+    if candidate.text is not None:
+        return Edit(candidate.column_name, literal(candidate.text))
+    figures = map(literal, (candidate.number, candidate.lowest, candidate.highest))
+    return Edit(candidate.column_name, _new_number(quoted(candidate.column_name), *figures))
+
+
 def _candidate_values(population: DataFrame, models: ModelSet, columns: Sequence[str]) -> DataFrame:
     """Per model and class of values: its lowest, its highest and its commonest value."""
     types = dict(population.dtypes)
     blank = {name: F.expr(f"CAST(NULL AS {types[name]})") for name in models.source_columns}
     alone = _apply_edit(value_counts(population, columns).withColumns(blank), columns)
     signature = models.apply(lambda model, inputs: pa.array(model.signatures(inputs)), "binary")
+    in_model = Window.partitionBy("model_id").orderBy("column_name", "signature")
     column = Window.partitionBy("model_id", "column_name")
     return (
         models.for_each_model(alone)
@@ -152,6 +173,7 @@ def _candidate_values(population: DataFrame, models: ModelSet, columns: Sequence
         )
         .select(
             "model_id",
+            (F.row_number().over(in_model) - 1).alias("edit_no"),
             "column_name",
             "lowest",
             "highest",
@@ -208,14 +230,14 @@ def recourse(
     records: DataFrame, models: ModelSet, columns: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Per model and group, how many denied records another category in one column would pass."""
-
-    def options(model: Model) -> list[Edit]:
-        return [
+    options = {
+        model_id: [
             Edit(feature.source_column, literal(feature.category))
             for feature in model.encoder.features
             if feature.kind == EQUALS and feature.source_column in columns
         ]
-
+        for model_id, model in models.models.items()
+    }
     return (
         models.for_each_model(spread(records))
         .withColumn("p1s", models.edited_p1(options))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.values import literal, quoted
 from evenhand.models.scoring import Edit, Scorer
-from evenhand.operators.lookup import Lookup
+from evenhand.operators.lookup import ColumnLookup
 from evenhand.operators.ordering import numbered, running_totals
 from evenhand.operators.profiling import value_counts
 from evenhand.runtime import spread
@@ -67,19 +67,13 @@ def categorical_effects(
 
     Categories follow ``orders`` where it lists a column, as it should for bands, else code points.
     """
-    levels = Lookup.of(_levels(records, columns, orders or {}))
-    rows, edits = spread(records), []
-    for at, name in enumerate(columns):
-        own = levels.narrowed(
-            F.col("source_column") == name,
-            f"category AS {quoted(name)}",
-            *(f"{part} AS _{part}_{at}" for part in ("category_no", "earlier", "later")),
-        )
-        rows = own.join(rows, [name], "left")
-        edits += [Edit(name, f"_earlier_{at}"), Edit(name, f"_later_{at}")]
-    category_nos = F.array(*(f"_category_no_{at}" for at in range(len(columns))))
+    levels = ColumnLookup(_levels(records, columns, orders or {}))
+    figures = {figure: f"_{figure}_{{}}" for figure in ("category_no", "earlier", "later")}
+    rows = levels.attach(spread(records), dict(zip(columns, columns)), "category", figures)
+    rows = rows.withColumn("_nos", F.array(*(quoted(f"_category_no_{name}") for name in columns)))
+    edits = [Edit(name, quoted(f"_{to}_{name}")) for name in columns for to in ("earlier", "later")]
     effects = (
-        _moves(rows.withColumn("_nos", category_nos), scorer, edits, "_nos[column_no] + edit_no % 2")
+        _moves(rows, scorer, edits, "_nos[column_no] + edit_no % 2")
         .groupBy("model_id", "column_no", F.expr("step_no AS category_no"))
         .agg(F.expr("avg(rise) AS rise"))
         .withColumn("source_column", F.expr(f"{literal(columns)}[column_no]"))

@@ -109,7 +109,7 @@ class Encoder:
 
     def sparse_sql(self) -> str:
         """SQL for the row's non-zero features as an ascending array of ``(feature_no, value)``."""
-        parts = []
+        numbers, parts = [], []
         for slot_no, slot in enumerate(self.slots):
             feature_nos = np.flatnonzero(self.slot_of == slot_no)
             if slot.levels:
@@ -119,8 +119,9 @@ class Encoder:
                 by_level = ", ".join(f"array({', '.join(entry)})" for entry in entries)
                 parts.append(f"array({by_level})[int({slot.sql()})]")
             else:
-                entry = f"({feature_nos[0]} AS feature_no, {slot.sql()} AS value)"
-                parts.append(f"array_repeat({entry}, int({slot.sql()} != 0))")
+                numbers.append(f"({feature_nos[0]} AS feature_no, {slot.sql()} AS value)")
+        if numbers:
+            parts.append(f"filter(array({', '.join(numbers)}), entry -> entry.value != 0)")
         return f"sort_array(concat({', '.join(parts)}))"
 
     def unseen_sql(self, columns: Iterable[str], dropped: Mapping[str, str]) -> str:

@@ -86,7 +86,8 @@ class ModelSet:
         return rows.withColumn("margin", self.margin()).withColumn("p1", _sigmoid(F.col("margin")))
 
     def score_edits(self, rows: DataFrame, edits: Sequence[Edit]) -> DataFrame:
-        return rows.withColumn("_p1s", self.edited_p1(lambda model: edits)).selectExpr(
+        p1s = self.edited_p1(dict.fromkeys(self.models, edits))
+        return rows.withColumn("_p1s", p1s).selectExpr(
             "* EXCEPT (_p1s)",
             "_p1s[0] AS own_p1",
             f"posexplode(slice(_p1s, 2, {len(edits)})) AS (edit_no, p1)",
@@ -95,64 +96,63 @@ class ModelSet:
     def margin(self) -> Column:
         return self.apply(lambda model, inputs: pa.array(model.margins(inputs)), "double")
 
-    def edited_p1(self, edits_of: Callable[[Model], Sequence[Edit]]) -> Column:
-        """An array of the row's own p1 and its p1 under each edit alone.
+    def edited_p1(self, edits: Mapping[int, Sequence[Edit]]) -> Column:
+        """An array of the row's own p1 and its p1 under each of its model's edits alone.
 
         The row crosses into Python once, with only the slots that each edit changes appended.
         """
-
-        def new_slots(model: Model) -> list[str]:
+        changed, inputs_sql = {}, {}
+        for id_, model in self.models.items():
             encoder = model.encoder
-            return [
-                encoder.slots[slot_no].sql(value)
-                for column, value in edits_of(model)
-                for slot_no in encoder.slots_of(column)
-            ]
+            changed[id_] = [encoder.slots_of(edit.column) for edit in edits[id_]]
+            pairs = zip(edits[id_], changed[id_])
+            new_slots = (encoder.slots[no].sql(edit.value) for edit, slots in pairs for no in slots)
+            inputs_sql[id_] = encoder.inputs_sql(*new_slots)
 
-        def kernel(model: Model, values: np.ndarray) -> pa.Array:
+        def kernel(model_id: int, model: Model, values: np.ndarray) -> pa.Array:
             start = len(model.encoder.slots)
             inputs = np.array(values[:, :start], order="F")
             margins = [model.margins(inputs)]
-            for edit in edits_of(model):
-                slots = model.encoder.slots_of(edit.column)
+            for slots in changed[model_id]:
                 inputs[:, slots] = values[:, start : start + len(slots)]
                 margins.append(model.margins(inputs))
                 inputs[:, slots] = values[:, slots]
                 start += len(slots)
             return as_lists(1 / (1 + np.exp(-np.column_stack(margins).ravel())), len(margins))
 
-        return self.apply(kernel, "array<double>", new_slots)
+        return self._run(kernel, "array<double>", by_model_id(inputs_sql, self._chosen_by))
+
+    def apply(self, kernel: Callable[[Model, np.ndarray], pa.Array], return_type: str) -> Column:
+        """A column computed by ``kernel`` from a model and a matrix of that model's inputs."""
+        return self._run(lambda _, model, inputs: kernel(model, inputs), return_type, self.inputs())
+
+    def inputs(self) -> Column:
+        """The row as its model's encoder sees it."""
+        return self.choose(lambda model: model.encoder.inputs_sql())
+
+    def choose(self, sql_of: Callable[[Model], str]) -> Column:
+        """The SQL expression that belongs to the row's model."""
+        expressions = {id_: sql_of(model) for id_, model in self.models.items()}
+        return by_model_id(expressions, self._chosen_by)
+
+    def feature_name(self, feature_no: str | Column = "feature_no") -> Column:
+        return F.get(self.choose(lambda model: literal(model.encoder.names)), feature_no)
 
-    def apply(
-        self,
-        kernel: Callable[[Model, np.ndarray], pa.Array],
-        return_type: str,
-        extras: Callable[[Model], Sequence[str]] = lambda model: (),
-    ) -> Column:
-        """A column computed by ``kernel`` from a model and a matrix of its inputs and extras."""
+    def _run(self, kernel: Callable[..., pa.Array], return_type: str, values: Column) -> Column:
         shared = self._shared
 
         @F.arrow_udf(return_type)
-        def apply_models(model_ids: pa.Array, inputs: pa.Array) -> pa.Array:
+        def apply_models(model_ids: pa.Array, arrays: pa.Array) -> pa.Array:
             ids = model_ids.to_numpy()
             groups = {id_: np.flatnonzero(ids == id_) for id_ in np.unique(ids).tolist()}
             results = [
-                kernel(shared.value[id_], as_matrix(inputs.take(rows)))
+                kernel(id_, shared.value[id_], as_matrix(arrays.take(rows)))
                 for id_, rows in groups.items()
             ]
             return pa.concat_arrays(results).take(np.concatenate(list(groups.values())).argsort())
 
-        inputs = self.choose(lambda model: model.encoder.inputs_sql(*extras(model)))
         # The result is repeatable; the mark only keeps Spark from scoring again inside filters.
-        return apply_models.asNondeterministic()(F.expr(self._chosen_by), inputs)
-
-    def choose(self, sql_of: Callable[[Model], str]) -> Column:
-        """The SQL expression that belongs to the row's model."""
-        expressions = {id_: sql_of(model) for id_, model in self.models.items()}
-        return by_model_id(expressions, self._chosen_by)
-
-    def feature_name(self, feature_no: str | Column = "feature_no") -> Column:
-        return F.get(self.choose(lambda model: literal(model.encoder.names)), feature_no)
+        return apply_models.asNondeterministic()(F.expr(self._chosen_by), values)
 
 
 def p1_of(spark: SparkSession, model: Model) -> Column:

@@ -120,13 +120,24 @@ class Forest:
         return self.values.take(self.leaves(binned) + np.arange(n_trees) * width)
 
     def margins(self, binned: np.ndarray) -> np.ndarray:
-        """The sum over the trees, worked out in chunks that fit the processor's cache."""
+        """Each row's sum over the trees."""
         margins = np.zeros(binned.shape[1])
-        step = max(_CELLS_PER_CHUNK // max(len(self), 1), 1)
-        for start in range(0, len(margins), step):
-            margins[start : start + step] = self.steps(binned[:, start : start + step]).sum(axis=1)
+        for rows in self._chunks(binned):
+            margins[rows] = self.steps(binned[:, rows]).sum(axis=1)
         return margins
 
+    def staged_margins(self, binned: np.ndarray) -> np.ndarray:
+        """Each row's sum over the first tree, the first two, and so on."""
+        staged = np.empty((binned.shape[1], len(self)), order="F")
+        for rows in self._chunks(binned):
+            staged[rows] = self.steps(binned[:, rows]).cumsum(axis=1)
+        return staged
+
+    def _chunks(self, binned: np.ndarray) -> Iterator[slice]:
+        """Runs of rows whose masks fit the processor's cache."""
+        step = max(_CELLS_PER_CHUNK // max(len(self), 1), 1)
+        return (slice(start, start + step) for start in range(0, binned.shape[1], step))
+
 
 def common_bits(masks: np.ndarray, binned: np.ndarray) -> np.ndarray:
     """Per row, the AND of the rows of ``masks`` that its bins select."""
@@ -157,8 +168,7 @@ class TreeEnsemble:
         return self._forest.margins(self.bins.of(inputs))
 
     def staged_margins(self, inputs: np.ndarray) -> np.ndarray:
-        """Each row's margin after the first tree, the first two, and so on."""
-        return self._forest.steps(self.bins.of(inputs)).cumsum(axis=1)
+        return self._forest.staged_margins(self.bins.of(inputs))
 
     def signatures(self, inputs: np.ndarray) -> list[bytes]:
         """Each row's way at every split; no tree can tell rows with one signature apart."""

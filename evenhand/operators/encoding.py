@@ -1,7 +1,7 @@
 """Fitting a feature catalog on a table, and encoding and decoding rows with it.
 
-The catalog stays a DataFrame and categories are looked up by joins, so nothing here limits the
-size of a vocabulary. :class:`evenhand.models.encoder.Encoder` is the form a model carries along.
+The catalog stays a DataFrame, so nothing here limits the size of a vocabulary.
+:class:`evenhand.models.encoder.Encoder` is the form of it that a model carries along.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.features import ABOVE, EQUALS, SCALED, numeric_feature
 from evenhand.functions.shapes import stacked
-from evenhand.functions.values import present_number, quoted
-from evenhand.operators.lookup import Lookup
+from evenhand.functions.values import literal, present_number, quoted
+from evenhand.operators.lookup import ColumnLookup
 from evenhand.operators.ordering import numbered
 from evenhand.operators.profiling import value_counts
 
@@ -125,7 +125,7 @@ class TableEncoder:
     def __init__(self, catalog: DataFrame, encodings: Sequence[Encoding]) -> None:
         self._kinds = {encoding.column: encoding.kind for encoding in encodings}
         self._categorical = [column for column, kind in self._kinds.items() if kind == EQUALS]
-        self._lookup = Lookup.of(catalog)
+        self._lookup = ColumnLookup(catalog)
         self.catalog = self._lookup.table
         layout = self.catalog.groupBy("source_column").agg(
             F.min("feature_no"), F.count("*"), F.max("center"), F.max("spread")
@@ -156,35 +156,32 @@ class TableEncoder:
             if self._kinds[column] != EQUALS:
                 parts.append(F.array(self.number(column)))
                 continue
-            at, last = quoted(f"_at_{column}"), block.offset + block.width - 1
-            one_hot = f"array_repeat(0D, {at} - {block.offset}), array(1D), array_repeat(0D, {last} - {at})"
-            parts.append(F.expr(f"coalesce(concat({one_hot}), array_repeat(0D, {block.width}))"))
+            # Each column's indicators are a window on one constant array with a 1 in the middle.
+            zeros = f"array_repeat(0D, {block.width})"
+            start = f"coalesce({block.offset + block.width + 1} - {quoted(f'_at_{column}')}, 1)"
+            parts.append(F.expr(f"slice({zeros} || array(1D) || {zeros}, {start}, {block.width})"))
         return self._with_positions(rows).select(*rows.columns, F.concat(*parts).alias(name))
 
     def decode(self, vectors: DataFrame, name: str = "features") -> DataFrame:
         """Add the columns that the dense vectors stand for; an ``above`` flag stays a flag."""
+        spans = [(self._blocks[c].offset, self._blocks[c].width) for c in self._categorical]
+        found = f"array_position(slice({quoted(name)}, span[0] + 1, span[1]), 1D)"
+        ones = f"""transform(CAST({literal(spans)} AS array<array<int>>),
+                             span -> int({found}) + span[0] - 1)"""
         values = {}
         for column, block in self._blocks.items():
             if self._kinds[column] == EQUALS:
-                found = f"array_position(slice({quoted(name)}, {block.offset + 1}, {block.width}), 1D)"
-                values[f"_at_{column}"] = F.expr(f"int(nullif({found}, 0)) + {block.offset - 1}")
+                # Without a 1 this is the position before the block, which matches no category of it.
+                values[f"_at_{column}"] = F.get("_ones", self._categorical.index(column))
             elif self._kinds[column] == SCALED:
                 values[column] = F.get(name, block.offset) * block.spread + block.center
             else:
                 values[column] = F.get(name, block.offset)
-        rows = vectors.withColumns(values)
-        for column in self._categorical:
-            rows = self._vocabulary(column).join(rows, [f"_at_{column}"], "left")
+        on = {column: f"_at_{column}" for column in self._categorical}
+        rows = vectors.withColumn("_ones", F.expr(ones)).withColumns(values)
+        rows = self._lookup.attach(rows, on, "feature_no", {"category": "{}"})
         return rows.select(*vectors.columns, *self._blocks)
 
     def _with_positions(self, rows: DataFrame) -> DataFrame:
-        for column in self._categorical:
-            rows = self._vocabulary(column).join(rows, [column], "left")
-        return rows
-
-    def _vocabulary(self, column: str) -> Lookup:
-        return self._lookup.narrowed(
-            F.col("source_column") == column,
-            f"category AS {quoted(column)}",
-            f"feature_no AS {quoted(f'_at_{column}')}",
-        )
+        on = {column: column for column in self._categorical}
+        return self._lookup.attach(rows, on, "category", {"feature_no": "_at_{}"})

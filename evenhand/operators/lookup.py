@@ -1,13 +1,15 @@
-"""Joining many rows to a table of figures per key, when one key may hold most of the rows."""
+"""Giving many rows the figures of their key, when one key may hold most of the rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenhand.functions.values import literal, quoted
 from evenhand.runtime import materialize_and_measure
 
+INLINE_BYTES = 64 * 2**10
 BROADCAST_BYTES = 32 * 2**20
 SALTS = 64
 
@@ -23,18 +25,62 @@ class Lookup:
     def of(cls, table: DataFrame) -> "Lookup":
         return cls(*materialize_and_measure(table))
 
-    def narrowed(self, condition: Column, *columns: str) -> "Lookup":
-        """Some rows and columns of the table, which cannot be larger than all of it."""
-        return replace(self, table=self.table.where(condition).selectExpr(*columns))
-
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Attach the table's columns to ``rows``, by an inner or a left join.
 
-        A small table is broadcast. A larger one is copied ``SALTS`` times and each row picks a
-        copy by its own hash, which spreads a hot key over many tasks.
+        A small table is broadcast; a larger one is joined with its hot keys salted.
         """
         if self.size <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), list(on), how)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, on, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join in which the rows of a hot key are spread over ``SALTS`` copies of its match.
+
+    A sketch finds every key that holds more than one row in ``4 * SALTS``. Other keys are not
+    copied, so the table hardly grows.
+    """
+    key = F.xxhash64(*on)
+    [hot_keys] = rows.select(key.alias("key")).freqItems(["key"], 1 / (4 * SALTS)).first()
+    n_salts = F.when(key.isin(hot_keys), SALTS).otherwise(1)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+class ColumnLookup:
+    """Figures on the values of several columns, told apart by ``source_column``.
+
+    Vocabularies are mostly tiny, and are then written into the plan as constants, so that looking
+    up many columns needs no joins. Their size is not limited, though: larger ones are joined.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table, self._size = materialize_and_measure(table)
+        self._rows = self.table.collect() if self._size <= INLINE_BYTES else None
+
+    def attach(
+        self, rows: DataFrame, on: Mapping[str, str], key: str, figures: Mapping[str, str]
+    ) -> DataFrame:
+        """Add figures for each source column in ``on``; they are null where nothing matches.
+
+        ``on`` maps a source column to the column of ``rows`` that must equal the table's ``key``.
+        ``figures`` maps columns of the table to new names, where ``{}`` is the source column.
+        """
+        types, inlined = dict(self.table.dtypes), {}
+        for source, column in on.items():
+            names = {figure: name.format(source) for figure, name in figures.items()}
+            if self._rows is None:
+                own = self.table.where(F.col("source_column") == source).select(key, *names)
+                lookup = Lookup(own.toDF(column, *names.values()), self._size)
+                rows = lookup.join(rows, [column], "left")
+                continue
+            entries = [row for row in self._rows if row.source_column == source]
+            keys, *values = (
+                f"CAST({literal([row[field] for row in entries])} AS array<{types[field]}>)"
+                for field in (key, *names)
+            )
+            place = f"int(array_position({keys}, {quoted(column)})) - 1"
+            inlined |= {name: f"get({own}, {place})" for name, own in zip(names.values(), values)}
+        return rows.withColumns({name: F.expr(sql) for name, sql in inlined.items()})

@@ -28,9 +28,9 @@ def assign_splits(
 ) -> DataFrame:
     """Add ``split``: per stratum, exactly the given shares (rounded up) go to test and to val.
 
-    Rows are ordered by a hash of their unique key, and each stratum is cut at two places. Counts
-    per hash bucket tell which bucket holds each cut, and only those buckets are ranked. The table
-    itself is never sorted or shuffled: its split is a comparison with the two cuts.
+    Rows are ordered by a 64-bit hash of their unique key, and each stratum is cut at two places.
+    Counts per hash bucket tell which bucket holds each cut, and only those buckets are ranked. The
+    table itself is never sorted or shuffled: its split is a comparison with the two cuts.
     """
     stratum = F.lit(0) if stratify_by is None else F.col(stratify_by)
     order = shuffle_order(seed, "split", key)
@@ -38,7 +38,6 @@ def assign_splits(
         stratum.alias("stratum"),
         F.shiftright(order, 64 - _BUCKET_BITS).alias("bucket"),
         order.alias("order"),
-        F.col(key).alias("key"),
     )
 
     sizes = defaultdict(dict)
@@ -56,15 +55,13 @@ def assign_splits(
                 cuts.append((split, value, *_locate(buckets, n_rows - 1)))
 
     near_cuts = shuffled.where(F.col("bucket").isin([bucket for _, _, bucket, _ in cuts]))
-    ranked = numbered(near_cuts, ["stratum", "bucket"], ["order", "key"], "rank")
+    ranked = numbered(near_cuts, ["stratum", "bucket"], ["order"], "rank")
     at_cuts = ranked.where(F.col("rank").isin([rank for *_, rank in cuts])).collect()
-    last_rows = {(row["stratum"], row["bucket"], row["rank"]): row for row in at_cuts}
-
-    choices = []
-    for split, value, bucket, rank in cuts:
-        last = last_rows[value, bucket, rank]
-        up_to_cut = (order < last["order"]) | ((order == last["order"]) & (F.col(key) <= last["key"]))
-        choices.append(F.when(stratum.eqNullSafe(value) & up_to_cut, split))
+    orders = {(row["stratum"], row["bucket"], row["rank"]): row["order"] for row in at_cuts}
+    choices = (
+        F.when(F.equal_null(stratum, F.lit(value)) & (order <= orders[value, bucket, rank]), split)
+        for split, value, bucket, rank in cuts
+    )
     return df.withColumn("split", F.coalesce(*choices, F.lit("train")))
 
 

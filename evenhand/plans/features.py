@@ -79,7 +79,9 @@ def prepare_training_table(
         return rows.withColumn("class_weight", balanced_weight("income_class", sizes))
 
     encoder, rows = concurrently(spark, fit_encoder, split_and_weigh)
-    table = encoder.with_vector(rows).select("row_id", "income_class", "split", "class_weight", "features")
+    # The writer needs rows in order of split, and they are far cheaper to sort without vectors.
+    vectors = encoder.with_vector(rows.sortWithinPartitions("split"))
+    table = vectors.select("row_id", "income_class", "split", "class_weight", "features")
     return outputs.write("training_table", table, partition_by=["split"])
 
 

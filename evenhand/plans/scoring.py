@@ -9,8 +9,9 @@ from evenhand import census
 from evenhand.census import TRUTH_PROBABILITY
 from evenhand.functions.aggregates import parity
 from evenhand.functions.predictions import confidence, prediction
-from evenhand.models import inspection
+from evenhand.models.importance import split_counts
 from evenhand.models.scoring import Model, ModelSet, as_lists
+from evenhand.models.staged_auc import auc_by_round
 from evenhand.operators.metrics import early_stopping
 from evenhand.operators.privacy import RandomizedResponse, truth_odds
 from evenhand.plans.cleaning import dedup_census
@@ -36,7 +37,7 @@ def batch_score_records(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def split_count_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank each stored model's features by how often its trees split on them."""
-    return inspection.split_counts(
+    return split_counts(
         read_table(spark, tables_dir, "model_features"), read_table(spark, tables_dir, "tree_nodes")
     )
 
@@ -44,7 +45,7 @@ def split_count_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def auc_early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each stored model's exact AUC after every round, and where early stopping would cut."""
     records = read_table(spark, tables_dir, "census_records").withColumn("label", census.income_label())
-    curve = inspection.auc_by_round(records.where("label IS NOT NULL"), stored_models(spark, tables_dir))
+    curve = auc_by_round(records.where("label IS NOT NULL"), stored_models(spark, tables_dir))
     return early_stopping(curve, ["model_id"])
 
 

@@ -5,7 +5,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
@@ -76,14 +76,21 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Give every core a share of a scanned or materialized table before costly per-row work.
 
-    Rows are dealt out by the first column, which should be their key. A table that already has
-    enough partitions is returned as it is, without a shuffle.
+    Rows are dealt out by ``keys``, or else by the first column. A table that already has enough
+    partitions is returned as it is, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, df.columns[0])
+    tasks = task_count(df)
+    if tasks == df.rdd.getNumPartitions():
+        return df
+    return df.repartition(tasks, *(keys or df.columns[:1]))
+
+
+def task_count(df: DataFrame) -> int:
+    """The partitions of a scanned or materialized table, but at least one per core."""
+    return max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -26,6 +26,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in files.listStatus(location)]
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        files, location = self._resolve()
+        return files.getContentSummary(location).getLength()
+
     def create_file(self, name: str, content: bytes) -> str:
         """Write a new small file and return its full address."""
         files, location = (self / name)._resolve()

@@ -15,9 +15,13 @@ from pyspark.sql.types import StructType
 
 from evenhand.runtime import concurrently, shared_folder
 from evenhand.sources.folders import Folder
+from evenhand.sources.tables import small_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
+MIN_PARTS_TO_MERGE = 16
+MAX_PARTS = 512
+
 
 class Outputs:
     """The named tables of one job.
@@ -68,21 +72,14 @@ class BatchTable:
 
     ``merge`` reduces rows with one key to a single row of the same schema, for example by keeping
     the latest or by adding counts; it must be associative. That makes adding a batch an upsert
-    that costs only as much as the batch: rows are merged on reading, and every ``compact_every``
-    batches the merged table is stored as a snapshot. Without ``merge`` batches are appended.
+    that costs only as much as the batch: rows are merged on reading, and now and then the merged
+    table is stored as a snapshot. Without ``merge`` batches are appended.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        schema: str | StructType,
-        merge: Merge | None = None,
-        compact_every: int = 16,
-    ) -> None:
+    def __init__(self, folder: Folder, schema: str | StructType, merge: Merge | None = None):
         self._spark = folder.spark
         self._schema = schema
         self._merge = merge
-        self._compact_every = compact_every
         self._batches = _NumberedFolders(folder, "batch")
         self._snapshots = _NumberedFolders(folder, "snapshot")
 
@@ -96,7 +93,7 @@ class BatchTable:
         if parts and batch_no <= max(parts):
             return
         self._batches.save(batch_no, rows.write.format("parquet"))
-        if self._merge is not None and len(parts) >= self._compact_every:
+        if self._merge is not None and self._needs_snapshot(parts):
             self._snapshots.save(batch_no, self.read().write.format("parquet"))
 
     def add_next(self, rows: DataFrame) -> None:
@@ -112,9 +109,16 @@ class BatchTable:
         """The stored rows, optionally as they were before a batch; filter them, then merge."""
         paths = self._parts(before).values()
         if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def _needs_snapshot(self, parts: dict[int, str]) -> bool:
+        """Waiting until a table has grown by half keeps all rewriting in proportion to its size."""
+        if len(parts) < MIN_PARTS_TO_MERGE:
+            return False
+        base, *batches = (Folder(self._spark, parts[number]).size() for number in sorted(parts))
+        return 2 * sum(batches) >= base or len(parts) >= MAX_PARTS
+
     def _parts(self, before: int | None = None) -> dict[int, str]:
         """The newest snapshot and the batches after it."""
         snapshots = self._snapshots.finished(before=before)

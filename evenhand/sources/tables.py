@@ -60,8 +60,10 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     )
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """Fitted values as a DataFrame. Going through Arrow spares its readers a Python worker."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -1,13 +1,14 @@
 """Monitors of deployed models and of arriving private reports.
 
-Repeats are dropped in the stream's state. Each batch is then reduced per record before it meets the
-census, so a record that is scored all day is one row in the join.
+Each batch is reduced per record before it meets the census, so a record that is scored all day is
+one row in the join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand import census
+from evenhand.census import PRIVATE_ANSWERS, TRUTH_PROBABILITY
 from evenhand.functions.aggregates import CONFUSION_COLUMNS, parity, quality
 from evenhand.functions.predictions import confidence, is_probability, prediction
 from evenhand.functions.values import utc_date
@@ -17,54 +18,59 @@ from evenhand.plans.score_log import current_labels, current_scores, labelled_up
 from evenhand.runtime import concurrently
 from evenhand.sources.outputs import Merge, Outputs
 from evenhand.sources.tables import read_table, stream_table
-from evenhand.streaming.running import for_each_batch
+from evenhand.streaming.running import for_each_batch, upsert_first_arrivals
 
 
-def stream_daily_fairness(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_fairness(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follow each deployed model's fairness by sex, day by day, over all the scores it serves."""
-    outputs, cell = Outputs(spark, output_dir), ("model_id", "score_day", "privileged", "prediction")
-    table = outputs.batch_table(
-        "daily_outcomes",
-        "model_id bigint, score_day date, privileged int, prediction int, count bigint",
-        _adding_counts(*cell),
-    )
     records = read_table(spark, tables_dir, "census_records")
     groups = records.select("row_id", census.male_flag().alias("privileged")).dropna()
-
-    def count_outcomes(batch: DataFrame, batch_no: int) -> None:
-        per_record = batch.groupBy("row_id", "model_id", "score_day", "prediction").count()
-        table.add(batch_no, _adding_counts(*cell)(per_record.join(groups, "row_id")))
-
-    scores = _valid_scores(spark, tables_dir).dropDuplicates(["score_id"])
-    outcomes = scores.select(
-        "row_id", "model_id", utc_date("scored_at").alias("score_day"), prediction().alias("prediction")
+    merge = _adding_counts("model_id", "score_day", "privileged", "prediction")
+
+    def count_outcomes(scores: DataFrame) -> DataFrame:
+        per_record = scores.groupBy("row_id", "model_id", "score_day", "prediction").count()
+        return merge(per_record.join(groups, "row_id"))
+
+    served = _valid_scores(spark, tables_dir).select(
+        "score_id",
+        "row_id",
+        "model_id",
+        utc_date("scored_at").alias("score_day"),
+        prediction().alias("prediction"),
     )
-    for_each_batch(outcomes, outputs, "daily_outcomes", count_outcomes)
-    return table.read().groupBy("model_id", "score_day").agg(*parity(weight="count"))
+    counts = upsert_first_arrivals(
+        served, "score_id", count_outcomes, merge, Outputs(spark, output_dir), "daily_outcomes"
+    )
+    return counts.groupBy("model_id", "score_day").agg(*parity(weight="count"))
 
 
-def stream_private_crosstab(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_private_crosstab(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep daily age-by-sex counts of the randomized reports, with estimates of the true counts."""
-    outputs, cell = Outputs(spark, output_dir), ("report_day", "age_band", "sex")
-    table = outputs.batch_table(
-        "daily_reports", "report_day date, age_band string, sex string, count bigint", _adding_counts(*cell)
-    )
-    reports = (
-        with_valid_answers(stream_table(spark, tables_dir, "private_reports"), census.PRIVATE_ANSWERS)
-        .dropDuplicates(["row_id"])
-        .select(utc_date("reported_at").alias("report_day"), "age_band", "sex")
-    )
-    for_each_batch(reports, outputs, "daily_reports", lambda batch, no: table.add(no, batch.groupBy(*cell).count()))
-    estimates = estimate_true_counts(
-        table.read(), census.PRIVATE_ANSWERS, census.TRUTH_PROBABILITY, ["report_day"], weight="count"
+    cell = ("report_day", *PRIVATE_ANSWERS)
+    reports = with_valid_answers(stream_table(spark, tables_dir, "private_reports"), PRIVATE_ANSWERS)
+    counts = upsert_first_arrivals(
+        reports.withColumn("report_day", utc_date("reported_at")).select("row_id", *cell),
+        "row_id",
+        lambda fresh: fresh.groupBy(*cell).count(),
+        _adding_counts(*cell),
+        Outputs(spark, output_dir),
+        "daily_reports",
     )
-    return estimates.select(*cell, "n_reported", "n_estimated")
+    return estimate_true_counts(
+        counts, PRIVATE_ANSWERS, TRUTH_PROBABILITY, ["report_day"], weight="count"
+    ).select(*cell, "n_reported", "n_estimated")
 
 
 def stream_confident_error_alerts(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep one alert per model and person that was served a wrong score with over 95% confidence."""
+    """Keep one alert per model and person who was served a wrong score with over 95% confidence."""
+    records = read_table(spark, tables_dir, "census_records")
+    labels = records.select("row_id", census.income_label().alias("label"))
 
     def merge(alerts: DataFrame) -> DataFrame:
         return alerts.groupBy("model_id", "row_id", "label").agg(
@@ -74,12 +80,9 @@ def stream_confident_error_alerts(
             F.expr("max(max_confidence) AS max_confidence"),
         )
 
-    # Each confident score is the alert that it would be if the record had the opposite label.
-    suspects = (
-        _valid_scores(spark, tables_dir)
-        .where(confidence() > CONFIDENT_LEVEL)
-        .dropDuplicates(["score_id"])
-        .select(
+    def raise_alerts(scores: DataFrame) -> DataFrame:
+        # Each confident score is the alert that it would be if the record had the other label.
+        suspects = scores.select(
             "model_id",
             "row_id",
             (1 - prediction()).alias("label"),
@@ -88,16 +91,12 @@ def stream_confident_error_alerts(
             F.expr("scored_at AS last_at"),
             confidence().alias("max_confidence"),
         )
-    )
-    outputs = Outputs(spark, output_dir)
-    table = outputs.batch_table("alerts", suspects.schema, merge)
-    labels = read_table(spark, tables_dir, "census_records").select("row_id", census.income_label().alias("label"))
+        return merge(suspects).join(labels, ["row_id", "label"])
 
-    def raise_alerts(batch: DataFrame, batch_no: int) -> None:
-        table.add(batch_no, merge(batch).join(labels, ["row_id", "label"]))
-
-    for_each_batch(suspects, outputs, "alerts", raise_alerts)
-    return table.read()
+    confident = _valid_scores(spark, tables_dir).where(confidence() > CONFIDENT_LEVEL)
+    return upsert_first_arrivals(
+        confident, "score_id", raise_alerts, merge, Outputs(spark, output_dir), "alerts"
+    )
 
 
 def stream_late_label_accuracy(
@@ -108,42 +107,41 @@ def stream_late_label_accuracy(
     For the records that a batch touches, the cells they were in are counted down and the cells
     they are in now are counted up. All other records are left alone.
     """
-    outputs, cell = Outputs(spark, output_dir), ("model_id", "label", "prediction")
-    scores = _valid_scores(spark, tables_dir).drop("holdout")
+    outputs, merge = Outputs(spark, output_dir), _adding_counts("model_id", "label", "prediction")
+    scores = _valid_scores(spark, tables_dir)
     labels = labelled_updates(stream_table(spark, tables_dir, "label_updates"))
     stored_scores = outputs.batch_table("latest_scores", scores.schema, current_scores)
     stored_labels = outputs.batch_table("latest_labels", labels.schema, current_labels)
     counts = outputs.batch_table(
-        "confusion_counts", "model_id bigint, label int, prediction int, count bigint", _adding_counts(*cell)
+        "confusion_counts", "model_id bigint, label int, prediction int, count bigint", merge
     )
 
-    def cells(some_scores: DataFrame, some_labels: DataFrame, sign: int) -> DataFrame:
-        pairs = current_scores(some_scores).join(current_labels(some_labels), "row_id")
-        return pairs.select("model_id", "label", prediction().alias("prediction"), F.lit(sign).alias("count"))
-
-    def update(batch: DataFrame, batch_no: int) -> None:
-        new_scores, new_labels = batch.select(*scores.columns), batch.select(*labels.columns)
-        touched = batch.select("row_id").distinct()
-        old_scores, old_labels = (
-            table.unmerged(before=batch_no).join(touched, "row_id", "left_semi")
+    def cells(touched: DataFrame, before: int, sign: int) -> DataFrame:
+        own_scores, own_labels = (
+            table.unmerged(before).join(touched, "row_id", "left_semi")
             for table in (stored_scores, stored_labels)
         )
-        now = cells(new_scores.unionByName(old_scores), new_labels.unionByName(old_labels), 1)
-        changes = _adding_counts(*cell)(now.unionByName(cells(old_scores, old_labels, -1)))
+        pairs = current_scores(own_scores).join(current_labels(own_labels), "row_id")
+        return pairs.withColumns({"prediction": prediction(), "count": F.lit(sign)})
+
+    def update(batch: DataFrame, batch_no: int) -> None:
         concurrently(
             spark,
-            lambda: counts.add(batch_no, changes),
-            lambda: stored_scores.add(batch_no, current_scores(new_scores)),
-            lambda: stored_labels.add(batch_no, current_labels(new_labels)),
+            lambda: stored_scores.add(batch_no, current_scores(batch.select(*scores.columns))),
+            lambda: stored_labels.add(batch_no, current_labels(batch.select(*labels.columns))),
         )
+        touched = batch.select("row_id").distinct()
+        moves = cells(touched, batch_no, -1).unionByName(cells(touched, batch_no + 1, 1))
+        counts.add(batch_no, merge(moves))
 
-    for_each_batch(scores.unionByName(labels, allowMissingColumns=True), outputs, "confusion_counts", update)
+    both = scores.unionByName(labels, allowMissingColumns=True)
+    for_each_batch(both, outputs, "confusion_counts", update)
     per_model = counts.read().groupBy("model_id").agg(*quality(weight="count"))
     return per_model.select("model_id", "n", *CONFUSION_COLUMNS, "accuracy")
 
 
 def _valid_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, "score_log").where(is_probability())
+    return stream_table(spark, tables_dir, "score_log").where(is_probability()).drop("holdout")
 
 
 def _adding_counts(*keys: str) -> Merge:

@@ -6,6 +6,7 @@ from evenhand import census
 from evenhand.operators.cleaning import deduplicate
 from evenhand.operators.privacy import RandomizedResponse
 from evenhand.plans.scoring import predictions
+from evenhand.runtime import concurrently, spread
 from evenhand.sources import deliveries
 from evenhand.sources.outputs import Outputs
 from evenhand.sources.stored_models import stored_models
@@ -25,13 +26,18 @@ def stream_ingest_deliveries(
         return deduplicate(rows, "line_id", census.CONTENT_FIELDS, copies="n_copies")
 
     outputs = Outputs(spark, output_dir)
-    lines = deliveries.check_lines(stream_table(spark, tables_dir, "census_lines"))
+    lines = stream_table(spark, tables_dir, "census_lines")
     quarantine = outputs.batch_table("quarantine", deliveries.QUARANTINE_SCHEMA)
-    table = outputs.batch_table("distinct_records", distinct_records(lines).schema, merge)
+    schema = distinct_records(deliveries.check_lines(lines)).schema
+    table = outputs.batch_table("distinct_records", schema, merge)
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
-        quarantine.add(batch_no, deliveries.rejected_lines(batch))
-        table.add(batch_no, distinct_records(batch))
+        checked = deliveries.check_lines(spread(batch))
+        concurrently(
+            spark,
+            lambda: quarantine.add(batch_no, deliveries.rejected_lines(checked)),
+            lambda: table.add(batch_no, distinct_records(checked)),
+        )
 
     for_each_batch(lines, outputs, "distinct_records", ingest)
     return table.read()

@@ -1,18 +1,17 @@
 """Running a stream over all that has arrived, so that the next run continues where it ended.
 
-Rows may come any time late, so no stream here has a watermark. State is therefore kept in RocksDB,
-off the heap, unless the session names another store.
+Rows and their repeats may come any time late, so no watermark could ever clear a state store. What
+a stream must remember is kept in stored tables instead, where it burdens no executor.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from evenhand.sources.outputs import Outputs
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from evenhand.runtime import concurrently, materialize
+from evenhand.sources.outputs import Merge, Outputs
 
 
 def append_to_table(stream: DataFrame, outputs: Outputs, name: str) -> DataFrame:
@@ -25,27 +24,43 @@ def append_to_table(stream: DataFrame, outputs: Outputs, name: str) -> DataFrame
 def for_each_batch(
     stream: DataFrame, outputs: Outputs, name: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
-    """Hand each batch and its number to ``handle``, which must ignore a number it has seen."""
+    """Hand each batch and its number to ``handle``; after a stop the last batch may come again."""
+    _catch_up(stream.writeStream.foreachBatch(handle), outputs, name)
+
+
+def upsert_first_arrivals(
+    stream: DataFrame,
+    key: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    merge: Merge,
+    outputs: Outputs,
+    name: str,
+) -> DataFrame:
+    """Keep a table of merged summaries in which rows with one key, all copies, count once.
+
+    Copies within a batch collapse before the shuffle. Earlier keys are read only within the range
+    of the batch's own, which lets Parquet skip most of them when keys rise with time.
+    """
+    table = outputs.batch_table(name, summarize(stream).schema, merge)
+    seen = outputs.batch_table(f"{name}_keys", stream.select(key).schema, lambda keys: keys.sort(key))
 
-    def handle_whole(batch: DataFrame, batch_no: int) -> None:
-        # State is saved only when a batch is read to its end, even one that is being replayed.
-        batch.persist().count()
-        try:
-            handle(batch, batch_no)
-        finally:
-            batch.unpersist()
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        fresh = batch.distinct()
+        if batch_no > 0:
+            lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+            earlier = seen.unmerged(before=batch_no).where(F.col(key).between(lowest, highest))
+            fresh = fresh.join(earlier, key, "left_anti")
+        fresh = materialize(fresh)
+        concurrently(
+            outputs.spark,
+            lambda: table.add(batch_no, summarize(fresh)),
+            lambda: seen.add(batch_no, fresh.select(key)),
+        )
 
-    _catch_up(stream.writeStream.foreachBatch(handle_whole), outputs, name)
+    for_each_batch(stream, outputs, name, upsert)
+    return table.read()
 
 
 def _catch_up(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
-    settings = outputs.spark.conf
-    writer = writer.option("checkpointLocation", (outputs.folder / f"{name}_progress").path)
-    chosen = settings.get(_STATE_STORE_SETTING, None)
-    settings.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-    try:
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        if chosen is None:
-            settings.unset(_STATE_STORE_SETTING)
-    query.awaitTermination()
+    progress = (outputs.folder / f"{name}_progress").path
+    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()

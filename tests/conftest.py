@@ -55,6 +55,7 @@ def odd_tables(world, tmp_path_factory) -> str:
 def either_size(request, monkeypatch):
     """Run a test twice: as it is, and with every table treated as too large for one task."""
     if request.param == "large":
+        monkeypatch.setattr(lookup, "INLINE_BYTES", -1)
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
         monkeypatch.setattr(ordering, "SINGLE_TASK_BYTES", -1)
         settings = request.getfixturevalue("spark").conf

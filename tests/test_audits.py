@@ -5,12 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from evenhand.models import staged_auc
 from evenhand.operators import errors, fairness, metrics
 from evenhand.plans.errors import approx_confident_threshold
 from evenhand.plans.fairness import fairness_confidence_intervals
 from evenhand.plans.score_log import audit_table
+from evenhand.plans.scoring import auc_early_stopping
 from tests import brute_force
-from tests.comparing import keyed
+from tests.comparing import assert_same_rows, keyed
 
 
 def outcomes(spark, rows):
@@ -57,6 +59,12 @@ def test_auc_counts_ties_as_half_across_ranges(spark, either_size):
     assert found == {"mixed": approx(brute_force.auc(scores, labels)), "one class": None}
 
 
+def test_auc_by_round_is_the_same_in_many_ranges(spark, odd_tables, monkeypatch):
+    in_one_range = auc_early_stopping(spark, odd_tables).toArrow()
+    monkeypatch.setattr(staged_auc, "RANGE_ROWS", 20)
+    assert_same_rows(auc_early_stopping(spark, odd_tables).toArrow(), in_one_range)
+
+
 def test_early_stopping_does_not_look_past_its_patience(spark):
     curves = {
         "stops": [0.6, 0.7, 0.7, 0.65, 0.9],

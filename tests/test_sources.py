@@ -95,10 +95,12 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     assert outputs.read("table").count() == 5
 
 
-def test_batches_count_once_through_failures_and_snapshots(spark, tmp_path):
+def test_batches_count_once_through_failures_and_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("evenhand.sources.outputs.MIN_PARTS_TO_MERGE", 2)
+
     def table() -> BatchTable:
         folder = Outputs(spark, str(tmp_path)).folder
-        return BatchTable(folder, "id long", lambda rows: rows.selectExpr("sum(id) AS id"), 2)
+        return BatchTable(folder, "id long", lambda rows: rows.selectExpr("sum(id) AS id"))
 
     for no in range(6):
         batch = spark.range(10**no, 10**no + 1)

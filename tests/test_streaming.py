@@ -56,6 +56,8 @@ def test_shuffled_batches_with_a_replay(spark, world, odd_tables, tmp_path, one_
     ("name", "column_of_failing_write"),
     [
         ("stream_ingest_deliveries", "n_copies"),
+        ("stream_daily_fairness", "count"),
+        ("stream_daily_fairness", "score_id"),
         ("stream_late_label_accuracy", "count"),
         ("stream_late_label_accuracy", "score_id"),
     ],
