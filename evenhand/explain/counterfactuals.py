@@ -156,7 +156,8 @@ def _as_edit(candidate: Row) -> Edit:
 def _candidate_values(population: DataFrame, models: ModelSet, columns: Sequence[str]) -> DataFrame:
     """Per model and class of values: its lowest, its highest and its commonest value."""
     types = dict(population.dtypes)
-    blank = {name: F.expr(f"CAST(NULL AS {types[name]})") for name in models.source_columns}
+    needed = (*models.source_columns, *columns)
+    blank = {name: F.expr(f"CAST(NULL AS {types[name]})") for name in needed}
     alone = _apply_edit(value_counts(population, columns).withColumns(blank), columns)
     signature = models.apply(lambda model, inputs: pa.array(model.signatures(inputs)), "binary")
     in_model = Window.partitionBy("model_id").orderBy("column_name", "signature")

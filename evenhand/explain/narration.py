@@ -34,7 +34,7 @@ URL_SETTING = "spark.evenhand.completion.url"
 Complete = Callable[[str], tuple[int, str]]
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_CLAIM = r"(?md)^- ([^:\n]+): -?[0-9]+(?:\.[0-9]+)? contribution$"
+_CLAIM = r"(?md)^- ([^:\n]+): (-?[0-9]+(?:\.[0-9]+)?) contribution$"
 
 
 def with_prompts(rows: DataFrame, models: ModelSet, top: int = PROMPT_FEATURES) -> DataFrame:
@@ -139,6 +139,21 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def claims(narrations: DataFrame) -> DataFrame:
+    """One row per contribution that an ``explanation`` states: its number, feature and value."""
+    features, values = (
+        F.regexp_extract_all("explanation", F.lit(_CLAIM), group).alias(name)
+        for group, name in ((1, "feature"), (2, "value"))
+    )
+    listed = F.posexplode(F.arrays_zip(features, values)).alias("place", "claim")
+    return narrations.select("*", listed).selectExpr(
+        "* EXCEPT (explanation, place, claim)",
+        "place + 1 AS claim_no",
+        "claim.feature",
+        "double(claim.value) AS claimed",
+    )
+
+
 def check_claims(narrations: DataFrame, known_features: Column) -> DataFrame:
     """Count the contributions that each ``explanation`` claims, and flag invented ones."""
     return (

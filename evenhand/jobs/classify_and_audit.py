@@ -9,6 +9,7 @@ from evenhand.operators.splits import class_distribution
 from evenhand.plans.training import LABEL, model_tables
 from evenhand.runtime import concurrently
 from evenhand.sources.outputs import Outputs
+from evenhand.sources.stored_models import network_table
 
 
 def classify_and_audit_job(
@@ -16,8 +17,8 @@ def classify_and_audit_job(
 ) -> DataFrame:
     """Compare boosted trees with an adversarially debiased network, in quality and fairness by sex.
 
-    Also stores the quarantine, the missing values, the split sizes, the trees with their twenty
-    most used features, both models' predictions and their classification reports.
+    Also stores the quarantine, the missing values, the split sizes, both models with their
+    predictions and classification reports, and the twenty features that the trees use most.
     """
     outputs = Outputs(spark, output_dir)
     data = prepare_deliveries(spark, tables_dir, outputs, drop_levels=False).grouped(F.col("sex_male"))
@@ -36,6 +37,7 @@ def classify_and_audit_job(
     tree_tables = model_tables(spark, trees)
     return outputs.write_all(
         **tree_tables,
+        network_parameters=network_table(spark, debiased),
         top_features=most_split_features(tree_tables, 20),
         classification_reports=classification_report(predictions, ["model", "split"], LABEL),
         audit=audit(predictions, "model", "split"),

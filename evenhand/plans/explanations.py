@@ -21,6 +21,7 @@ from evenhand.sources.stored_models import stored_models
 from evenhand.sources.tables import read_table
 
 _CASE = ["model_id", "row_id"]
+_COUNTERFACTUAL = (*census.ATTRIBUTES, "changed_columns", "n_edits", "p1", "prediction")
 
 
 @dataclass(frozen=True)
@@ -115,11 +116,9 @@ def shap_gap_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
 def confident_error_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show which attributes pushed each model's confident mistakes towards the wrong class."""
     models = stored_models(spark, tables_dir)
-    records = spread(read_table(spark, tables_dir, "census_records")).withColumn("label", census.income_label())
-    scored = with_mistakes(models.score(models.for_each_model(records.where("label IS NOT NULL"))))
     pushes = f"transform(contributions, c -> round(if(label = 0, c, -c), {tree_shapley.TIE_DECIMALS}))"
     mistakes = (
-        scored.where(is_surely_wrong())
+        _confident_errors(spark, tables_dir, models)
         .withColumn("contributions", tree_shapley.attribute_contributions(models))
         .withColumn("pushes", F.expr(pushes))
         .withColumns(
@@ -139,6 +138,22 @@ def confident_error_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def confident_error_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Explain every confident mistake of each stored model by a local linear surrogate."""
+    models, records = stored_models(spark, tables_dir), _attributes(spark, tables_dir)
+    cases = _confident_errors(spark, tables_dir, models)
+    weights = surrogate_weights(cases, records, models, census.ATTRIBUTES)
+    return weights.select(*_CASE, "weight_rank", "label", "source_column", "weight")
+
+
+def confident_error_counterfactuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every confident mistake, find the nearest records that the model would get right."""
+    models, records = stored_models(spark, tables_dir), _attributes(spark, tables_dir)
+    cases = _confident_errors(spark, tables_dir, models)
+    found = CounterfactualSearch(cases, records, models, census.CHANGEABLE_ATTRIBUTES).nearest()
+    return found.select(*_CASE, "cf_rank", "label", *_COUNTERFACTUAL)
+
+
 def ale_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trace how each numeric attribute moves each stored model's probability."""
     return numeric_effects(
@@ -166,9 +181,8 @@ def local_surrogate_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counterfactual_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find a few nearby records that get the other decision, never changing sex or race."""
     requests = Requests.read(spark, tables_dir)
-    shown = (*census.ATTRIBUTES, "changed_columns", "n_edits", "p1", "prediction")
-    found = requests.answer(requests.search().nearest(), "cf_rank", *shown)
-    return found.select("request_id", "cf_rank", *_CASE, *shown)
+    found = requests.answer(requests.search().nearest(), "cf_rank", *_COUNTERFACTUAL)
+    return found.select("request_id", "cf_rank", *_CASE, *_COUNTERFACTUAL)
 
 
 def single_edit_counterfactuals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,3 +217,10 @@ def recourse_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, tables_dir).select("row_id", *census.ATTRIBUTES)
+
+
+def _confident_errors(spark: SparkSession, tables_dir: str, models: ModelSet) -> DataFrame:
+    """The cases that a stored model gets wrong with over 95% confidence, with their labels."""
+    records = spread(read_records(spark, tables_dir)).withColumn("label", census.income_label())
+    scored = with_mistakes(models.score(models.for_each_model(records.where("label IS NOT NULL"))))
+    return scored.where(is_surely_wrong()).select(*_CASE, "label", *census.ATTRIBUTES)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.explain import narration
+from evenhand.explain.tree_shapley import feature_contributions
 from evenhand.functions.values import literal
 from evenhand.models.scoring import by_model_id
 from evenhand.operators.latest import latest
@@ -67,3 +68,31 @@ def narration_feature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     known = by_model_id({model_id: literal(encoder.names) for model_id, encoder in encoders.items()})
     return narration.check_claims(narrations, known).drop("explanation")
+
+
+def narration_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set every contribution that a narration states beside the true one, with a verdict."""
+    requests = Requests.read(spark, tables_dir)
+    models = requests.models
+    names = models.choose(lambda model: literal(model.encoder.names))
+    explained = requests.cases().withColumn("parts", feature_contributions(models))
+    truths = requests.answer(explained, "parts.contribution AS contributions")
+    narrations = parse_completions(spark, tables_dir).where("outcome = 'ok'")
+    place = F.array_position(names, F.col("feature")).cast("int")
+    return (
+        narration.claims(narrations.join(truths, "request_id"))
+        .withColumn("actual", F.get("contributions", place - 1))
+        .selectExpr(
+            "response_id",
+            "claim_no",
+            "request_id",
+            "feature",
+            "claimed",
+            "actual",
+            """CASE WHEN actual IS NULL THEN 'unknown_feature'
+                    WHEN abs(claimed - actual) <= 0.0001 THEN 'faithful'
+                    WHEN claimed * round(actual, 12) < 0 THEN 'wrong_sign'
+                    ELSE 'wrong_size'
+               END AS verdict""",
+        )
+    )

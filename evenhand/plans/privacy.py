@@ -31,7 +31,7 @@ def private_copy(flagged: DataFrame, noise: RandomizedResponse, keep: float = TR
 
 def write_distortion(outputs: Outputs, flagged: DataFrame, noise: RandomizedResponse) -> None:
     """Store the true and private cross-tabulations with their errors, and the verdict on them."""
-    both = flagged.withColumns({f"noised_{flag}": noise.bit(flag, TRUTH_PROBABILITY) for flag in FLAGS})
+    both = _with_noised_flags(flagged, noise)
     _, margins = concurrently(
         outputs.spark,
         lambda: outputs.write("crosstab_cells", privacy.cell_errors(both, _FLAG_VALUES)),
@@ -70,6 +70,13 @@ def publish_private_table(
     return stored
 
 
+def release_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show, before anything is published, how the release would change each flag's totals."""
+    flagged = CleanCensus.read(spark, tables_dir).with_flags()
+    both = _with_noised_flags(flagged, RandomizedResponse.from_session(spark))
+    return privacy.margin_errors(both, _FLAG_VALUES)
+
+
 def randomized_response_bits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Protect two yes/no attributes, one of them with unequal truth probabilities for 1 and 0."""
     noise = RandomizedResponse.from_session(spark)
@@ -260,6 +267,11 @@ def proxy_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _with_noised_flags(flagged: DataFrame, noise: RandomizedResponse) -> DataFrame:
+    noised = {f"noised_{flag}": noise.bit(flag, TRUTH_PROBABILITY) for flag in FLAGS}
+    return flagged.withColumns(noised)
+
+
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "private_reports").select("row_id", "age_band", "sex").distinct()
 

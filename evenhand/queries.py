@@ -76,6 +76,7 @@ _ALL = (
     fairness.fairness_confidence_intervals,
     fairness.model_prediction_changes,
     privacy.publish_private_table,
+    privacy.release_distortion,
     privacy.true_attribute_audit,
     privacy.noise_corrected_fairness,
     privacy.proxy_leakage,
@@ -102,6 +103,8 @@ _ALL = (
     explanations.model_agnostic_global_shap,
     explanations.shap_gap_by_sex,
     explanations.confident_error_shap,
+    explanations.confident_error_surrogates,
+    explanations.confident_error_counterfactuals,
     explanations.ale_numeric,
     explanations.ale_categorical,
     explanations.local_surrogate_weights,
@@ -113,6 +116,7 @@ _ALL = (
     narration.explanation_prompts,
     narration.parse_completions,
     narration.narration_feature_check,
+    narration.narration_value_check,
     records.stream_ingest_deliveries,
     records.stream_score_records,
     records.stream_privatize_records,

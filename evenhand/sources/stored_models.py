@@ -1,11 +1,13 @@
-"""Models as tables: ``model_features`` holds their encoders and ``tree_nodes`` their trees."""
+"""Models as tables: one of encoders, and one of tree nodes or of network parameters."""
 
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import astuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from evenhand.models.adversarial import Network
 from evenhand.models.encoder import MAX_FEATURES, Encoder, Feature
 from evenhand.models.scoring import ModelSet
 from evenhand.models.trees import Node, TreeEnsemble
@@ -71,3 +73,17 @@ def nodes_table(spark: SparkSession, model: TreeEnsemble, model_id: int = 0) ->
             children = (numbers.get(node.left, -1), numbers.get(node.right, -1))
             rows.append((model_id, tree_no, node_no, *split, *children, node.value, node.cover))
     return small_table(spark, rows, SCHEMAS["tree_nodes"])
+
+
+def network_table(spark: SparkSession, model: Network, model_id: int = 0) -> DataFrame:
+    """A network's parameters as one row."""
+    row = (model_id, model.parameters)
+    return small_table(spark, [row], "model_id bigint, parameters array<float>")
+
+
+def load_networks(model_features: DataFrame, parameters: DataFrame) -> dict[int, Network]:
+    encoders = load_encoders(model_features)
+    return {
+        row.model_id: Network(encoders[row.model_id], np.array(row.parameters, dtype=np.float32))
+        for row in collect_at_most(parameters, len(encoders), "networks, one per encoder")
+    }

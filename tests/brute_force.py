@@ -32,6 +32,16 @@ def answerable_requests(world: dict) -> list[tuple[int, "PlainModel", dict]]:
     ]
 
 
+def confident_errors(world: dict) -> dict[tuple[int, int], tuple["PlainModel", dict]]:
+    """By model_id and row_id, where a model gives the wrong class more than 95%."""
+    return {
+        (model_id, row_id): (model, person)
+        for model_id, model in PlainModel.all_of(world).items()
+        for row_id, person in people(world).items()
+        if person["income"] and abs(model.p1(person) - (">50K" in person["income"])) > 0.95
+    }
+
+
 def auc(scores, labels) -> float:
     positives = [score for score, label in zip(scores, labels) if label == 1]
     negatives = [score for score, label in zip(scores, labels) if label == 0]

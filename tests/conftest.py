@@ -51,6 +51,18 @@ def odd_tables(world, tmp_path_factory) -> str:
     return odd_world.write_tables(tmp_path_factory.mktemp("odd"), **world)
 
 
+@pytest.fixture(scope="session")
+def bold_world(world) -> dict[str, list[dict]]:
+    """The same tables, with models that are often more than 95% sure."""
+    bolder = [node | {"leaf_value": 3 * node["leaf_value"]} for node in world["tree_nodes"]]
+    return world | {"tree_nodes": bolder}
+
+
+@pytest.fixture(scope="session")
+def bold_tables(bold_world, tmp_path_factory) -> str:
+    return odd_world.write_tables(tmp_path_factory.mktemp("bold"), **bold_world)
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request, monkeypatch):
     """Run a test twice: as it is, and with every table treated as too large for one task."""

@@ -8,8 +8,14 @@ from pytest import approx
 
 from evenhand import census
 from evenhand.plans import explanations
-from tests.brute_force import PlainModel, answerable_requests, column_counts, people
-from tests.comparing import keyed
+from tests.brute_force import (
+    PlainModel,
+    answerable_requests,
+    column_counts,
+    confident_errors,
+    people,
+)
+from tests.comparing import assert_same_rows, keyed
 from tests.odd_world import START, rows_of, write_tables
 
 
@@ -84,6 +90,23 @@ def test_search_finds_valid_counterfactuals_with_the_fewest_edits(spark, world,
     assert not found
 
 
+@pytest.mark.parametrize(
+    ("for_errors", "for_requests"),
+    [
+        (explanations.confident_error_counterfactuals, explanations.counterfactual_search),
+        (explanations.confident_error_surrogates, explanations.local_surrogate_weights),
+    ],
+)
+def test_confident_errors_are_explained_as_if_requested(
+    spark, bold_world, tmp_path, for_errors, for_requests
+):
+    cases = enumerate(confident_errors(bold_world))
+    requests = rows_of("explain_requests", ((no, row, model, START) for no, (model, row) in cases))
+    tables = write_tables(tmp_path, **bold_world | {"explain_requests": requests})
+    expected = for_requests(spark, tables).drop("request_id")
+    assert_same_rows(for_errors(spark, tables).select(expected.columns).toArrow(), expected.toArrow())
+
+
 @pytest.mark.parametrize("edits_needed", [2, 3, 4])
 def test_search_goes_up_to_three_edits(spark, world, tmp_path, edits_needed):
     features = [row for row in world["model_features"] if row["model_id"] == 7]

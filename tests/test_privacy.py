@@ -70,6 +70,7 @@ def test_release_and_sweep_describe_the_same_flips(spark, medium_tables, tmp_pat
     assert_binomial((flipped["age_binary"] & flipped["sex_male"]).sum(), len(clean), 0.01)
     outputs = Outputs(spark, str(tmp_path))
     margins = keyed(outputs.read("crosstab_margins"), "attribute", "category")
+    assert set(privacy.release_distortion(spark, medium_tables).collect()) == set(margins.values())
     swept = privacy.truth_probability_sweep(spark, medium_tables)
     sweep = keyed(swept, "truth_pct", "attribute", "flag_value")
     for flag, value in product(truth, (0, 1)):

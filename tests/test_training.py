@@ -17,7 +17,13 @@ from evenhand.models.scoring import p1_of
 from evenhand.plans import features, training
 from evenhand.plans.cleaning import clean_census
 from evenhand.sources.outputs import Outputs
-from evenhand.sources.stored_models import load_ensembles, nodes_table
+from evenhand.sources.stored_models import (
+    features_table,
+    load_ensembles,
+    load_networks,
+    network_table,
+    nodes_table,
+)
 from tests.comparing import assert_binomial, keyed, rank_auc
 
 TOY_ENCODER = Encoder(
@@ -88,6 +94,16 @@ def test_fits_survive_one_class_and_hardly_any_rows(spark, toy, condition):
     assert ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_a_stored_network_scores_as_before(spark, toy):
+    [network] = fit_networks(toy.where("split = 'train'"), TOY_ENCODER, "y", "y", [0.0])
+    [loaded] = load_networks(
+        features_table(spark, TOY_ENCODER), network_table(spark, network)
+    ).values()
+    scores = {"before": p1_of(spark, network), "after": p1_of(spark, loaded)}
+    test = toy.where("split = 'test'").withColumns(scores).toPandas()
+    assert test.before.equals(test.after) and rank_auc(test.after, test.y) > 0.95
+
+
 def test_boosted_trees_stop_early_and_can_be_loaded_again(spark, medium_tables, tmp_path):
     rows = training.train_boosted_trees(spark, medium_tables, str(tmp_path)).toPandas()
     test, val = rows[rows.split == "test"], rows[rows.split == "val"]
