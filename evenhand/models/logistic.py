@@ -67,11 +67,25 @@ def fit_logistic(
 
 
 def _fit_with_newton(shards: RDD, encoder: Encoder, penalty: float) -> LogisticModel:
+    def derivatives(parameters: np.ndarray, shard: tuple[np.ndarray, ...]) -> list:
+        """A shard's weighted log loss with its gradient and Hessian; the intercept comes last."""
+        loss, gradient, hessian = 0.0, 0.0, 0.0
+        for start in range(0, len(shard[0]), _CHUNK_ROWS):
+            inputs, label, weight = (part[start : start + _CHUNK_ROWS] for part in shard)
+            features = np.column_stack([encoder.expand(inputs), np.ones(len(label))])
+            margin = features @ parameters
+            p1 = sharding.sigmoid(margin)
+            loss += weight @ (np.logaddexp(0, margin) - label * margin)
+            gradient += (weight * (p1 - label)) @ features
+            features *= np.sqrt(weight * p1 * (1 - p1))[:, None]
+            hessian += features.T @ features
+        return [loss, gradient, hessian]
+
     penalties = np.append(np.full(len(encoder.features), penalty), 0)
     best, step, lowest = np.zeros_like(penalties), np.zeros_like(penalties), np.inf
     while True:
         tried = best - step
-        loss, gradient, hessian = sharding.total(shards, partial(_derivatives, encoder, tried))
+        loss, gradient, hessian = sharding.total(shards, partial(derivatives, tried))
         objective = loss + penalties @ tried**2
         if objective > lowest + _TOLERANCE:
             step /= 2
@@ -82,21 +96,6 @@ def _fit_with_newton(shards: RDD, encoder: Encoder, penalty: float) -> LogisticM
             return LogisticModel(encoder, best[:-1], float(best[-1]), float(lowest))
 
 
-def _derivatives(encoder: Encoder, parameters: np.ndarray, shard: tuple[np.ndarray, ...]) -> list:
-    """A shard's weighted log loss with its gradient and Hessian; the intercept comes last."""
-    loss, gradient, hessian = 0.0, 0.0, 0.0
-    for start in range(0, len(shard[0]), _CHUNK_ROWS):
-        inputs, label, weight = (part[start : start + _CHUNK_ROWS] for part in shard)
-        features = np.column_stack([encoder.expand(inputs), np.ones(len(label))])
-        margin = features @ parameters
-        p1 = sharding.sigmoid(margin)
-        loss += weight @ (np.logaddexp(0, margin) - label * margin)
-        gradient += (weight * (p1 - label)) @ features
-        features *= np.sqrt(weight * p1 * (1 - p1))[:, None]
-        hessian += features.T @ features
-    return [loss, gradient, hessian]
-
-
 def _fit_with_mllib(rows: DataFrame, encoder: Encoder, label: str, penalty: float) -> LogisticModel:
     # Parsing its stored form is the one way to build a sparse vector without a Python function.
     sparse = f"""to_json(named_struct('type', 0, 'size', {len(encoder.features)},

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenhand.functions.randomness import DEFAULT_SEED, shuffle_order
+from evenhand.functions.randomness import DEFAULT_SEED, shuffle_order, uniform
 from evenhand.functions.shapes import stacked
 from evenhand.functions.values import literal, quoted
 
@@ -72,14 +72,27 @@ def sketch_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(stacked(sketches(name) for name in columns))
 
 
-def random_rows(df: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED, purpose: str = "sample") -> DataFrame:
-    """``n`` different rows, drawn uniformly from the whole table and the same for one seed."""
+def random_rows(
+    df: DataFrame,
+    key: str,
+    n: int,
+    out_of: int | None = None,
+    seed: int = DEFAULT_SEED,
+    purpose: str = "sample",
+) -> DataFrame:
+    """``n`` different rows, drawn uniformly from the whole table and the same for one seed.
+
+    For a large ``n`` give the table's size as ``out_of``. Tasks then leave out the rows whose draw
+    is far too high to be among the ``n`` lowest, instead of each sending ``n`` rows on.
+    """
+    if out_of:
+        df = df.where(uniform(seed, purpose, key) < (2 * n + 100) / out_of)
     return df.orderBy(shuffle_order(seed, purpose, key), key).limit(n)
 
 
 def preview(df: DataFrame, key: str, n: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """The ``n`` rows with the smallest keys (kind ``first``) and ``n`` others (kind ``random``)."""
     first = df.orderBy(key).limit(n).withColumn("kind", F.lit("first"))
-    drawn = random_rows(df, key, n, seed).withColumn("kind", F.lit("random"))
+    drawn = random_rows(df, key, n, seed=seed).withColumn("kind", F.lit("random"))
     position = F.row_number().over(Window.partitionBy("kind").orderBy(key))
     return first.unionByName(drawn).select("kind", position.alias("position"), *df.columns)

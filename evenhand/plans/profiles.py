@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenhand import census
 from evenhand.operators.profiling import null_profile, preview, sketch_profile
 from evenhand.plans.cleaning import read_records
+from evenhand.runtime import spread
 from evenhand.sources.tables import read_table
 
 
@@ -15,7 +16,7 @@ def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_census_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate every field's distinct values and its median or mode, in one scan."""
-    return sketch_profile(read_records(spark, tables_dir), census.FIELDS)
+    return sketch_profile(spread(read_records(spark, tables_dir)), census.FIELDS)
 
 
 def preview_records(spark: SparkSession, tables_dir: str) -> DataFrame:

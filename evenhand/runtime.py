@@ -12,7 +12,6 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from evenhand.functions.values import quoted
 from evenhand.sources.folders import Folder

@@ -55,7 +55,7 @@ def test_trees_ignore_test_labels_and_the_number_of_shards(spark, toy, monkeypat
     assert len(fitted.validation_auc) <= 70
     assert rank_auc(test.p1, test.y) > 0.95
 
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 1200)
+    monkeypatch.setattr(shards, "MAX_TASK_ROWS", 1200)
     spoiled = toy.withColumn("y", F.expr("if(split = 'test', 1 - y, y)")).repartition(3)
     again = fit_boosted_trees(spoiled, TOY_ENCODER, "y", settings=settings)
     assert nodes_table(spark, again.model).collect() == nodes_table(spark, fitted.model).collect()
