@@ -4,6 +4,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from evenhand.queries import QUERIES
 from evenhand.runtime import build_session
 from evenhand.sources.deliveries import read_delivery_files
@@ -55,5 +57,5 @@ def _import_files(arguments: argparse.Namespace) -> None:
     lines.write.parquet(f"{arguments.tables}/census_lines.parquet")
 
 
-def _session(arguments: argparse.Namespace):
+def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(**dict(setting.split("=", 1) for setting in arguments.conf))

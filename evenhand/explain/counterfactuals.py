@@ -188,7 +188,7 @@ def _candidate_values(population: DataFrame, models: ModelSet, columns: Sequence
 
 
 def _apply_edit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """In each row, set the column that ``column_name`` names to the row's ``text`` or ``number``."""
+    """In each row, set the column that ``column_name`` names to its ``text`` or ``number``."""
     types, edited = dict(rows.dtypes), {}
     for name in columns:
         value = "text" if types[name] == "string" else "number"
@@ -214,7 +214,10 @@ def cell_differences(
     """
     types = dict(variants.dtypes)
     cells = stacked(
-        {"column_name": name, "cell": F.col(name) if types[name] == "string" else number_as_text(name)}
+        {
+            "column_name": name,
+            "cell": F.col(name) if types[name] == "string" else number_as_text(name),
+        }
         for name in columns
     )
     own_name = F.col(key).cast("string")

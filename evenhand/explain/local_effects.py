@@ -93,7 +93,7 @@ def categorical_effects(
         "local_effect_before + local_effect AS accumulated",
     )
     middles = curves.groupBy(*_CURVE).agg(F.expr("sum(n * accumulated) / sum(n) AS middle"))
-    return curves.join(middles, _CURVE).withColumn("ale", F.expr("accumulated - middle")).drop("middle")
+    return curves.join(middles, _CURVE).selectExpr(*curves.columns, "accumulated - middle AS ale")
 
 
 def _moves(rows: DataFrame, scorer: Scorer, edits: Sequence[Edit], step_no: str) -> DataFrame:
@@ -124,7 +124,9 @@ def _levels(
     return (
         numbered(counts, ["column_name"], ["place", "text"], "level")
         .withColumn("shift", F.expr("explode(array(-1, 0, 1))"))
-        .groupBy(F.expr("column_name AS source_column"), F.expr("int(level + 1 + shift) AS category_no"))
+        .groupBy(
+            F.expr("column_name AS source_column"), F.expr("int(level + 1 + shift) AS category_no")
+        )
         .agg(
             F.expr(f"{own} AS category"),
             F.expr("max(n) FILTER (WHERE shift = 0) AS n"),

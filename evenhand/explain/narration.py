@@ -115,7 +115,7 @@ def narrate(prompts: DataFrame, complete: Complete | None, calls_per_task: int =
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Add the ``outcome`` of each ``http_status`` and ``body``, and its ``explanation`` if ``ok``."""
+    """Add the ``outcome`` of each ``http_status`` and ``body``, and any ``explanation``."""
     # Spark's parsers ignore whatever follows a JSON value. In a list that ends with the body's own
     # digest, which it cannot contain, they have to read all of it.
     digest = F.md5("body")
@@ -158,7 +158,10 @@ def check_claims(narrations: DataFrame, known_features: Column) -> DataFrame:
     """Count the contributions that each ``explanation`` claims, and flag invented ones."""
     return (
         narrations.withColumns(
-            {"_claims": F.regexp_extract_all("explanation", F.lit(_CLAIM)), "_known": known_features}
+            {
+                "_claims": F.regexp_extract_all("explanation", F.lit(_CLAIM)),
+                "_known": known_features,
+            }
         )
         .withColumn("_unknown", F.expr("filter(_claims, name -> NOT array_contains(_known, name))"))
         .selectExpr(

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenhand.functions.randomness import DEFAULT_SEED, shuffle_order, uniform
-from evenhand.functions.values import quoted
-from evenhand.models.scoring import Scorer, as_lists, as_matrix
+from evenhand.functions.values import literal, quoted
+from evenhand.models.scoring import Scorer, as_lists, as_matrix, split_by_model
 from evenhand.operators.ordering import quantile_of_totals, running_totals
 from evenhand.operators.profiling import value_counts
 from evenhand.runtime import ship_library
@@ -31,7 +31,7 @@ def surrogate_weights(
     n_copies: int = 5000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """For each case, the attributes with the largest slopes: ``weight_rank``, ``source_column``, ``weight``.
+    """Each case's largest slopes, as rows of ``weight_rank``, ``source_column`` and ``weight``.
 
     A case has a ``model_id`` and the attributes, with null for missing ones. A slope tells how much
     higher p1 is among copies that match the case in that attribute: by equal text, or by a number
@@ -47,7 +47,12 @@ def surrogate_weights(
     copies = _draw_copies(totals, attributes, texts, n_copies, seed)
     scored = scorer.score(scorer.for_each_model(copies))
     table = scored.select("model_id", "copy_no", "p1", classes.alias("classes")).toArrow()
-    shared = spark.sparkContext.broadcast(_by_model(table.sort_by("copy_no")))
+    shared = spark.sparkContext.broadcast(
+        {
+            model_id: (as_matrix(own["classes"]).T.copy(), own["p1"].to_numpy())
+            for model_id, own in split_by_model(table.sort_by("copy_no"))
+        }
+    )
 
     @F.arrow_udf("array<double>")
     def slopes(model_ids: pa.Array, own: pa.Array) -> pa.Array:
@@ -81,7 +86,8 @@ def _match_classes(totals: DataFrame, attributes: Sequence[str], texts: set[str]
     def class_of(name: str) -> str:
         if name in texts:
             return f"xxhash64({quoted(name)})"
-        passed = [f"bigint({quoted(name)} > {edge!r}D)" for edge in quartiles.get(name, [0.0])]
+        edges = quartiles.get(name, [0.0])
+        passed = (f"bigint({quoted(name)} > {literal(edge)})" for edge in edges)
         return f"coalesce({' + '.join(passed)}, -1)"
 
     return F.expr(f"array({', '.join(map(class_of, attributes))})")
@@ -92,31 +98,23 @@ def _draw_copies(
 ) -> DataFrame:
     """Give each value its share of the draws, then shuffle every column's draws on their own."""
     offset = uniform(seed, "offset", "column_name")
-    first, stop = (
-        F.ceil(F.expr(f"({rank}) / n_total * {n_copies}") - offset) for rank in ("n_before", "n_before + n")
-    )
-    shuffled = Window.partitionBy("column_name").orderBy(shuffle_order(seed, "copy", "column_name", "draw"))
-    cells = (
-        F.max(F.when(F.col("column_name") == name, F.col("text" if name in texts else "number"))).alias(name)
-        for name in attributes
-    )
+    first = F.ceil(F.expr(f"n_before / n_total * {n_copies}") - offset)
+    stop = F.ceil(F.expr(f"(n_before + n) / n_total * {n_copies}") - offset)
+    lot = shuffle_order(seed, "copy", "column_name", "draw")
+
+    def cell(name: str) -> Column:
+        value = "text" if name in texts else "number"
+        return F.expr(f"max(if(column_name = {literal(name)}, {value}, NULL)) AS {quoted(name)}")
+
     return (
         totals.where(first < stop)
         .withColumn("draw", F.explode(F.sequence(first, stop - 1)))
-        .withColumn("copy_no", F.row_number().over(shuffled))
+        .withColumn("copy_no", F.row_number().over(Window.partitionBy("column_name").orderBy(lot)))
         .groupBy("copy_no")
-        .agg(*cells)
+        .agg(*map(cell, attributes))
     )
 
 
-def _by_model(copies: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    ids, by_model = copies["model_id"].to_numpy(), {}
-    for model_id in np.unique(ids).tolist():
-        own = copies.filter(ids == model_id)
-        by_model[model_id] = as_matrix(own["classes"].combine_chunks()).T.copy(), own["p1"].to_numpy()
-    return by_model
-
-
 def _ridge_slopes(classes: np.ndarray, p1: np.ndarray, case: np.ndarray) -> np.ndarray:
     """Weighted ridge regression of p1 on the match indicators, with a free intercept."""
     matches = (classes == case[:, None]).astype(float)

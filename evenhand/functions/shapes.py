@@ -13,5 +13,7 @@ def stacked(rows: Iterable[Mapping[str, Any]]) -> Column:
     Inside ``agg`` the expressions may be aggregates. That gives a report a fixed set of rows,
     with zeros for the cells that no input row falls in.
     """
-    structs = (F.named_struct(*(F.lit(part) for cell in row.items() for part in cell)) for row in rows)
+    structs = (
+        F.named_struct(*(F.lit(part) for cell in row.items() for part in cell)) for row in rows
+    )
     return F.inline(F.array(*structs))

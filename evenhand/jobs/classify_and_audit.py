@@ -21,7 +21,8 @@ def classify_and_audit_job(
     predictions and classification reports, and the twenty features that the trees use most.
     """
     outputs = Outputs(spark, output_dir)
-    data = prepare_deliveries(spark, tables_dir, outputs, drop_levels=False).grouped(F.col("sex_male"))
+    prepared = prepare_deliveries(spark, tables_dir, outputs, drop_levels=False)
+    data = prepared.grouped(F.col("sex_male"))
     trees, (debiased,), _ = concurrently(
         spark,
         data.fit_trees,

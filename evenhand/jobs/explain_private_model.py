@@ -41,19 +41,21 @@ def explain_private_model_job(
     importance, and the surrogate weights and counterfactuals of its first confident error.
     """
     outputs, noise = Outputs(spark, output_dir), RandomizedResponse.from_session(spark, _KEY)
-    plain = assign_splits(_readable_rows(spark, tables_dir, outputs), _KEY)
-    privatize = partial(noise.privatize_answers, pairs=census.PRIVATE_ANSWERS, keep=census.TRUTH_PROBABILITY)
-    plain_trees, private_trees = concurrently(spark, partial(_fit, plain), partial(_fit, privatize(plain)))
 
-    with_plain_p1 = plain.withColumn("plain_p1", p1_of(spark, plain_trees.model))
-    scored = privatize(with_plain_p1).withColumn("p1", p1_of(spark, private_trees.model))
-    is_confident_error = F.expr("split = 'test'") & is_surely_wrong()
-    rows = materialize(with_mistakes(scored).withColumn("confident_error", is_confident_error))
+    def privatized(rows: DataFrame) -> DataFrame:
+        return noise.privatize_answers(rows, census.PRIVATE_ANSWERS, census.TRUTH_PROBABILITY)
 
-    models = ModelSet(spark, {0: private_trees.model})
-    train, test = rows.where("split = 'train'").select(_KEY, *BANDED_ATTRIBUTES), rows.where("split = 'test'")
-    first_error = rows.where("confident_error").orderBy(_KEY).limit(1).select(*train.columns)
-    case = materialize(models.for_each_model(first_error))
+    plain = assign_splits(_readable_rows(spark, tables_dir, outputs), _KEY)
+    plain_trees, private_trees = concurrently(
+        spark, partial(_fit, plain), partial(_fit, privatized(plain))
+    )
+    rows = materialize(
+        plain.withColumn("plain_p1", p1_of(spark, plain_trees.model))
+        .transform(privatized)
+        .withColumn("p1", p1_of(spark, private_trees.model))
+        .transform(with_mistakes)
+        .withColumn("confident_error", F.expr("split = 'test'") & is_surely_wrong())
+    )
     predictions = rows.selectExpr(
         _KEY,
         "label",
@@ -64,7 +66,8 @@ def explain_private_model_job(
         "p1 AS private_p1",
         "confident_error",
     )
-    stored, *_ = concurrently(
+    test = rows.where("split = 'test'")
+    stored, _ = concurrently(
         spark,
         lambda: outputs.write_all(
             **model_tables(spark, plain_trees, "plain_"),
@@ -72,14 +75,8 @@ def explain_private_model_job(
             predictions=predictions,
             test_quality=test.agg(*quality()),
             confusion_matrix=confusion_matrix(test, []),
-            shapley_importance=global_importance(train, models),
         ),
-        lambda: outputs.write("numeric_effects", numeric_effects(train, models, BANDED_NUMBERS)),
-        lambda: outputs.write(
-            "categorical_effects", categorical_effects(train, models, BANDED_CATEGORIES, _BAND_ORDERS)
-        ),
-        lambda: outputs.write("surrogate_weights", surrogate_weights(case, train, models, BANDED_ATTRIBUTES)),
-        lambda: _write_counterfactuals(outputs, CounterfactualSearch(case, train, models, _CHANGEABLE, _KEY)),
+        lambda: _write_explanations(outputs, rows, ModelSet(spark, {0: private_trees.model})),
     )
     return stored["predictions"]
 
@@ -100,7 +97,25 @@ def _fit(rows: DataFrame) -> BoostedTrees:
     return fit_boosted_trees(rows, encoder, "label", _KEY)
 
 
-def _write_counterfactuals(outputs: Outputs, search: CounterfactualSearch) -> None:
-    variants = outputs.write("counterfactuals", search.nearest()).withColumnRenamed("cf_rank", "variant_no")
+def _write_explanations(outputs: Outputs, rows: DataFrame, models: ModelSet) -> None:
+    """Explain the model over the training rows, and on its first confident error if it has one."""
+    train = rows.where("split = 'train'").select(_KEY, *BANDED_ATTRIBUTES)
+    first_error = rows.where("confident_error").orderBy(_KEY).limit(1).select(*train.columns)
+    case = materialize(models.for_each_model(first_error))
+    numeric, categorical, weights, counterfactuals = concurrently(
+        outputs.spark,
+        lambda: numeric_effects(train, models, BANDED_NUMBERS),
+        lambda: categorical_effects(train, models, BANDED_CATEGORIES, _BAND_ORDERS),
+        lambda: surrogate_weights(case, train, models, BANDED_ATTRIBUTES),
+        lambda: CounterfactualSearch(case, train, models, _CHANGEABLE, _KEY).nearest(),
+    )
+    variants = counterfactuals.withColumnRenamed("cf_rank", "variant_no")
     cells = cell_differences(variants, [_KEY], _KEY, [*BANDED_ATTRIBUTES, "prediction"])
-    outputs.write("counterfactual_cells", cells)
+    outputs.write_all(
+        shapley_importance=global_importance(train, models),
+        numeric_effects=numeric,
+        categorical_effects=categorical,
+        surrogate_weights=weights,
+        counterfactuals=counterfactuals,
+        counterfactual_cells=cells,
+    )

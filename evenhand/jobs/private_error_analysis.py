@@ -27,7 +27,7 @@ def private_error_analysis_job(
     output_dir: str | None = None,
     complete: narration.Complete | None = None,
 ) -> DataFrame:
-    """Train trees on privatized data and report on their test errors, in four sections of five rows.
+    """Train trees on privatized data and report on their test errors, in four short sections.
 
     Also stores the model, the predictions, the confident errors with their change flags, the
     confidence histograms, and the prompt and narration of the first test row. ``complete`` defaults
@@ -53,7 +53,9 @@ def private_error_analysis_job(
         lambda: outputs.write_all(
             **tree_tables,
             predictions=tested.select("row_id", LABEL, "p1", "prediction", "confidence", "wrong"),
-            confident_errors=_with_change_flags(cohorts.where("cohort = 'confident_error'"), data.rows),
+            confident_errors=_with_change_flags(
+                cohorts.where("cohort = 'confident_error'"), data.rows
+            ),
             top_features=most_split_features(tree_tables, 10),
             divergence=errors.divergent_features(cohorts, _BY, features, _SECTION_ROWS),
             contributions=ranked_contributions(first_row, models, ["row_id"], _SECTION_ROWS),
@@ -66,7 +68,9 @@ def private_error_analysis_job(
         "summary": _summary(stored["predictions"], stored["confident_errors"]),
         "importance": stored["top_features"].select("importance_rank", "feature", "n_splits"),
         "divergence": stored["divergence"].select("divergence_rank", "feature", "divergence"),
-        "contribution": stored["contributions"].select("contribution_rank", "feature", "contribution"),
+        "contribution": stored["contributions"].select(
+            "contribution_rank", "feature", "contribution"
+        ),
     }
     return outputs.write("report", _report(spark, sections))
 

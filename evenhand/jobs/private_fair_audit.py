@@ -48,7 +48,9 @@ def private_fair_audit_job(
     predictions = outputs.write("predictions", reduce(DataFrame.unionByName, each_model))
 
     tested = predictions.where("split = 'test'")
-    on_own_copy = tested.withColumn("attributes", F.expr("if(startswith(model, 'private'), 'noised', 'true')"))
+    on_own_copy = tested.withColumn(
+        "attributes", F.expr("if(startswith(model, 'private'), 'noised', 'true')")
+    )
     on_true_groups = (
         tested.where("model = 'private_debiased'")
         .drop("privileged")

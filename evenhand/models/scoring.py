@@ -6,6 +6,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,9 +173,15 @@ def by_model_id(expressions: Mapping[int, str], chosen_by: str = "model_id") ->
     return F.expr(f"CASE {chosen_by} {cases} END")
 
 
-def as_matrix(arrays: pa.Array) -> np.ndarray:
+def split_by_model(table: pa.Table) -> Iterable[tuple[int, pa.Table]]:
+    """Each ``model_id`` of an Arrow table with its rows."""
+    ids = table["model_id"].to_numpy()
+    return ((id_, table.filter(ids == id_)) for id_ in np.unique(ids).tolist())
+
+
+def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Arrow lists of one length as the rows of a matrix."""
-    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+    return pc.list_flatten(arrays).to_numpy().reshape(len(arrays), -1)
 
 
 def as_lists(values: np.ndarray | pa.Array, length: int) -> pa.Array:

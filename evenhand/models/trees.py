@@ -153,9 +153,13 @@ class TreeEnsemble:
     def __init__(self, encoder: Encoder, trees: Sequence[Node]) -> None:
         self.encoder = encoder
         self.trees = list(trees)
-        self.splits = {(n.feature_no, n.threshold) for t in trees for n in t.walk() if not n.is_leaf}
+        self.splits = {
+            (n.feature_no, n.threshold) for t in trees for n in t.walk() if not n.is_leaf
+        }
         if unknown := {no for no, _ in self.splits if not 0 <= no < len(encoder.features)}:
-            raise ValueError(f"The trees split on features that the encoder lacks: {sorted(unknown)}")
+            raise ValueError(
+                f"The trees split on features that the encoder lacks: {sorted(unknown)}"
+            )
         if any(_depth(tree) > MAX_DEPTH for tree in trees):
             raise ValueError(f"Trees may be at most {MAX_DEPTH} splits deep")
         cuts = [[] for _ in encoder.slots]

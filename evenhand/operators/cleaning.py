@@ -14,7 +14,9 @@ def missing_as_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn NaN and the text ``?`` into null, so that there is one way to be missing."""
     types = dict(df.dtypes)
     present = {"string": present_text, "double": present_number, "float": present_number}
-    return df.withColumns({name: present[types[name]](name) for name in columns if types[name] in present})
+    return df.withColumns(
+        {name: present[types[name]](name) for name in columns if types[name] in present}
+    )
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:

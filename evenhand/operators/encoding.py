@@ -60,7 +60,7 @@ def fit_catalog(df: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
 
 
 def standardized(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """Each column's z-score by the mean and population deviation it has in ``df``; missing is null."""
+    """Each column's z-score by its mean and population deviation in ``df``; missing is null."""
     present = df.withColumns({name: present_number(name) for name in columns})
     figures = present.agg(stacked(_numeric_figures(Encoding(name, SCALED)) for name in columns))
     return {
@@ -171,7 +171,7 @@ class TableEncoder:
         values = {}
         for column, block in self._blocks.items():
             if self._kinds[column] == EQUALS:
-                # Without a 1 this is the position before the block, which matches no category of it.
+                # Without a 1 this is the position before the block, which matches nothing in it.
                 values[f"_at_{column}"] = F.get("_ones", self._categorical.index(column))
             elif self._kinds[column] == SCALED:
                 values[column] = F.get(name, block.offset) * block.spread + block.center

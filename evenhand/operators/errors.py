@@ -25,7 +25,11 @@ CONFIDENT_LEVEL = 0.95
 def with_mistakes(df: DataFrame, label: str = "label") -> DataFrame:
     """Add ``prediction``, ``confidence`` and ``wrong`` to rows that have ``p1`` and a label."""
     return df.withColumns(
-        {"prediction": prediction(), "confidence": confidence(), "wrong": prediction() != F.col(label)}
+        {
+            "prediction": prediction(),
+            "confidence": confidence(),
+            "wrong": prediction() != F.col(label),
+        }
     )
 
 
@@ -40,14 +44,16 @@ def confident_thresholds(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_cohorts(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``threshold`` and ``cohort``: ``correct``, ``confident_error``, or null for other errors."""
-    cohort = "CASE WHEN NOT wrong THEN 'correct' WHEN confidence >= threshold THEN 'confident_error' END"
+    """Add ``threshold`` and ``cohort``: ``correct``, ``confident_error``, or else null."""
+    cohort = (
+        "CASE WHEN NOT wrong THEN 'correct' WHEN confidence >= threshold THEN 'confident_error' END"
+    )
     thresholds = Lookup.of(confident_thresholds(df, by))
     return thresholds.join(df, by, "left").withColumn("cohort", F.expr(cohort))
 
 
 def sketched_thresholds(df: DataFrame, by: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """The threshold within ``1 / accuracy`` in rank, and the exact number of errors that reach it."""
+    """The threshold within ``1 / accuracy`` in rank, and exactly how many errors reach it."""
     errors = df.where("wrong")
     estimate = F.percentile_approx("confidence", CONFIDENT_QUANTILE, accuracy)
     thresholds = Lookup.of(errors.groupBy(*by).agg(estimate.alias("threshold")))
@@ -68,15 +74,17 @@ def confidence_histogram(df: DataFrame, by: Sequence[str], bins: int = 20) -> Da
     widening = "if(min(confidence) = max(confidence), 0.5D, 0D)"
     ranges = Lookup.of(
         df.groupBy(*cohorts).agg(
-            F.expr(f"min(confidence) - {widening} AS lo"), F.expr(f"max(confidence) + {widening} AS hi")
+            F.expr(f"min(confidence) - {widening} AS lo"),
+            F.expr(f"max(confidence) + {widening} AS hi"),
         )
     )
     bin_no = f"least(1 + int(floor(({bins} * (confidence - lo)) / (hi - lo))), {bins})"
+    counts = ({"bin_no": no, "n": F.expr(f"count_if(bin_no = {no})")} for no in range(1, bins + 1))
     return (
         ranges.join(df, cohorts)
         .withColumn("bin_no", F.expr(bin_no))
         .groupBy(*cohorts, "lo", "hi")
-        .agg(stacked({"bin_no": no, "n": F.expr(f"count_if(bin_no = {no})")} for no in range(1, bins + 1)))
+        .agg(stacked(counts))
         .join(confident_thresholds(df, by), list(by), "left")
         .selectExpr(
             *map(quoted, by),
@@ -93,7 +101,9 @@ def confidence_histogram(df: DataFrame, by: Sequence[str], bins: int = 20) -> Da
 def describe_cohorts(df: DataFrame, by: Sequence[str], features: Mapping[str, Column]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each feature per cohort."""
     groups = [*by, "cohort", "feature"]
-    cells = stacked({"feature": name, "value": value.cast("double")} for name, value in features.items())
+    cells = stacked(
+        {"feature": name, "value": value.cast("double")} for name, value in features.items()
+    )
     values = df.where("cohort IS NOT NULL").select(*by, "cohort", cells)
     moments = values.groupBy(*groups).agg(
         F.expr("count(value) AS n"),
@@ -112,7 +122,7 @@ def divergent_features(
     df: DataFrame, by: Sequence[str], features: Mapping[str, Column], top: int = 5
 ) -> DataFrame:
     """The features whose means differ most between confident errors and correct rows."""
-    in_errors, in_correct = (F.expr(f"cohort = '{name}'") for name in ("confident_error", "correct"))
+    in_errors, in_correct = F.expr("cohort = 'confident_error'"), F.expr("cohort = 'correct'")
     means = (
         {
             "feature_no": feature_no,
@@ -135,7 +145,9 @@ def divergent_features(
     )
 
 
-def error_slices(df: DataFrame, by: Sequence[str], columns: Sequence[str], top: int = 20) -> DataFrame:
+def error_slices(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], top: int = 20
+) -> DataFrame:
     """The slices on two text columns that hold the most errors beyond their share of the rows.
 
     Rows that agree in all the columns are counted together before they fan out to their slices.
@@ -159,7 +171,8 @@ def error_slices(df: DataFrame, by: Sequence[str], columns: Sequence[str], top:
     fan_out = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_a, value_a, column_b, value_b)"
     identity = ["column_a", "value_a", "column_b", "value_b"]
     slices = (
-        spread(profiles).select(*by, "n", "n_errors", F.expr(fan_out))
+        spread(profiles, names)
+        .select(*by, "n", "n_errors", F.expr(fan_out))
         .groupBy(*by, *identity)
         .agg(F.expr("sum(n) AS n"), F.expr("sum(n_errors) AS n_errors"))
     )

@@ -13,7 +13,9 @@ from evenhand.functions.values import quoted
 def confusion_matrix(df: DataFrame, by: Sequence[str], label: str = "label") -> DataFrame:
     """Four rows per group, one for each pair of ``label`` and ``prediction``, with its count."""
     cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
-    rows = ({"label": truth, "prediction": guess, "n": F.col(n)} for n, (truth, guess) in cells.items())
+    rows = (
+        {"label": truth, "prediction": guess, "n": F.col(n)} for n, (truth, guess) in cells.items()
+    )
     return df.groupBy(*by).agg(*quality(label)).select(*by, stacked(rows))
 
 

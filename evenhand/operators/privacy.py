@@ -86,7 +86,9 @@ def crosstab(
 
     With ``total``, that label is added to each column and stands for all its values.
     """
-    labels = {name: [*values, *([] if total is None else [total])] for name, values in domains.items()}
+    labels = {
+        name: [*values, *([] if total is None else [total])] for name, values in domains.items()
+    }
     rows = []
     for cell in cells_of(labels):
         n = _count({name: value for name, value in cell.items() if value != total})

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenhand.functions.randomness import DEFAULT_SEED, shuffle_order, uniform
+from evenhand.functions.randomness import DEFAULT_SEED, uniform
 from evenhand.functions.shapes import stacked
 from evenhand.functions.values import literal, quoted
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], with_null: bool = False) -> DataFrame:
-    """Count all values of the columns in one pass: ``column_name``, ``text`` or ``number``, ``n``."""
+    """Count the columns' values in one pass: ``column_name``, ``text`` or ``number``, ``n``."""
     types = dict(df.dtypes)
     cells = (
         f"{at}, {quoted(name)}, double(NULL)"
@@ -55,7 +55,8 @@ def sketch_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         value = quoted(name)
         if types[name] == "string":
             # When no value is frequent enough for the sketch to list it, any value is as good.
-            mode = f"coalesce(get(approx_top_k({value}, 2, 4096) FILTER (WHERE {value} IS NOT NULL), 0).item, min({value}))"
+            frequent = f"approx_top_k({value}, 2, 4096) FILTER (WHERE {value} IS NOT NULL)"
+            mode = f"coalesce(get({frequent}, 0).item, min({value}))"
             median, identity = "double(NULL)", value
         else:
             median = f"double(approx_percentile({value}, 0.5, 2000))"
@@ -85,9 +86,10 @@ def random_rows(
     For a large ``n`` give the table's size as ``out_of``. Tasks then leave out the rows whose draw
     is far too high to be among the ``n`` lowest, instead of each sending ``n`` rows on.
     """
+    draw = uniform(seed, purpose, key)
     if out_of:
-        df = df.where(uniform(seed, purpose, key) < (2 * n + 100) / out_of)
-    return df.orderBy(shuffle_order(seed, purpose, key), key).limit(n)
+        df = df.where(draw < (2 * n + 100) / out_of)
+    return df.orderBy(draw, key).limit(n)
 
 
 def preview(df: DataFrame, key: str, n: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -42,7 +42,7 @@ def assign_splits(
 
     sizes = defaultdict(dict)
     counts = shuffled.groupBy("stratum", "bucket").count()
-    for value, bucket, n in collect_at_most(counts, MAX_STRATA << _BUCKET_BITS, "buckets of strata"):
+    for value, bucket, n in collect_at_most(counts, MAX_STRATA << _BUCKET_BITS, "stratum buckets"):
         sizes[value][bucket] = n
 
     cuts = []
@@ -94,7 +94,8 @@ def class_distribution(df: DataFrame, label: str = "label") -> DataFrame:
 
 def class_sizes(df: DataFrame, label: str) -> tuple[int, int]:
     """The number of rows labelled 0 and of rows labelled 1."""
-    return tuple(df.selectExpr(*(f"count_if({quoted(label)} = {value})" for value in (0, 1))).first())
+    counts = (f"count_if({quoted(label)} = {value})" for value in (0, 1))
+    return tuple(df.selectExpr(*counts).first())
 
 
 def balanced_weight(label: str, sizes: tuple[int, int]) -> Column:

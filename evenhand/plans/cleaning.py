@@ -36,9 +36,8 @@ class CleanCensus:
         Duplicates go first, so rows that become equal only by labelling or filling all stay.
         """
         distinct = cleaning.deduplicate(records, "row_id", census.CONTENT_FIELDS)
-        labelled = materialize(
-            distinct.select("row_id", *census.ATTRIBUTES, census.income_label().alias("income_class"))
-        )
+        label = census.income_label().alias("income_class")
+        labelled = materialize(distinct.select("row_id", *census.ATTRIBUTES, label))
         fitted = cleaning.fit_fill_values(
             labelled, [*census.TEXT_ATTRIBUTES, "income_class"], census.NUMERIC_ATTRIBUTES
         )
@@ -48,18 +47,22 @@ class CleanCensus:
         return cls(cleaning.fill_missing(labelled, fill_values), fill_values)
 
     @classmethod
-    def read(cls, spark: SparkSession, tables_dir: str, outputs: Outputs | None = None) -> "CleanCensus":
+    def read(
+        cls, spark: SparkSession, tables_dir: str, outputs: Outputs | None = None
+    ) -> "CleanCensus":
         return cls.of(read_records(spark, tables_dir), outputs)
 
     @property
     def median_age(self) -> float | None:
-        """Filling gaps with a median does not move it, so the fill value is the median of all rows."""
+        """The median of all rows; filling gaps with a median does not move it."""
         return self.fill_values.get("age")
 
     def with_flags(self) -> DataFrame:
-        """The rows with the sensitive 0/1 flags ``age_binary`` (above the median) and ``sex_male``."""
+        """The rows with the 0/1 flags ``age_binary`` (above the median) and ``sex_male``."""
         flags = {"age_binary": above_flag("age", self.median_age), "sex_male": census.male_flag()}
-        return self.rows.withColumns({name: F.coalesce(flag, F.lit(0)) for name, flag in flags.items()})
+        return self.rows.withColumns(
+            {name: F.coalesce(flag, F.lit(0)) for name, flag in flags.items()}
+        )
 
 
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,8 +71,9 @@ def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def banded(records: DataFrame, key: str) -> DataFrame:
-    """The readable form of complete records: bands for age and hours, and no sex in relationship."""
-    label = F.when(F.col("income") == census.HIGH_INCOME, 1).when(F.col("income") == census.LOW_INCOME, 0)
+    """The readable form of complete records: banded age and hours, and no sex in relationship."""
+    income = F.col("income")
+    label = F.when(income == census.HIGH_INCOME, 1).when(income == census.LOW_INCOME, 0)
     return records.withColumns(
         {
             "age_band": census.AGE_BANDS.of("age"),

@@ -18,13 +18,16 @@ _MISTAKE = ("model_id", "row_id", "label", "prediction", "p1", "confidence", "wr
 
 def confident_errors_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List each model's mistakes that are in the top quarter of confidence among its mistakes."""
-    confident = errors.with_cohorts(_mistakes(spark, tables_dir), _BY).where("cohort = 'confident_error'")
+    mistakes = errors.with_cohorts(_mistakes(spark, tables_dir), _BY)
+    confident = mistakes.where("cohort = 'confident_error'")
     return confident.select("model_id", "row_id", "label", "prediction", "confidence", "threshold")
 
 
 def confident_errors_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the mistakes made with over 95% confidence, count them and mark each model's first."""
-    sure = materialize(audited_rows(spark, tables_dir).where(errors.is_surely_wrong()).select(*_MISTAKE))
+    sure = materialize(
+        audited_rows(spark, tables_dir).where(errors.is_surely_wrong()).select(*_MISTAKE)
+    )
     totals = sure.groupBy(*_BY).agg(
         F.expr("count(*) AS n_confident_errors"), F.expr("min(row_id) AS first_id")
     )
@@ -107,9 +110,12 @@ def _cohorts(spark: SparkSession, tables_dir: str) -> list:
 
     def rows() -> DataFrame:
         audited = audited_rows(spark, tables_dir, census.SCALED_ATTRIBUTES, age_flag=True)
-        return errors.with_cohorts(materialize(audited.drop("holdout", "p1", "label", "prediction")), _BY)
+        narrow = audited.drop("holdout", "p1", "label", "prediction")
+        return errors.with_cohorts(materialize(narrow), _BY)
 
-    return concurrently(spark, rows, lambda: compared_features(read_table(spark, tables_dir, "census_records")))
+    return concurrently(
+        spark, rows, lambda: compared_features(read_table(spark, tables_dir, "census_records"))
+    )
 
 
 def _change_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each model's accuracy, and its precision, recall and F1 for high incomes."""
-    return audited_rows(spark, tables_dir).groupBy(*_BY).agg(*quality()).select(*_BY, "n", *QUALITY_COLUMNS)
+    measured = audited_rows(spark, tables_dir).groupBy(*_BY).agg(*quality())
+    return measured.select(*_BY, "n", *QUALITY_COLUMNS)
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:

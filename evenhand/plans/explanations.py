@@ -52,7 +52,9 @@ class Requests:
         return Lookup.of(results.selectExpr(*_CASE, *columns)).join(self.rows, _CASE)
 
     def search(self) -> CounterfactualSearch:
-        return CounterfactualSearch(self.cases(), self.records, self.models, census.CHANGEABLE_ATTRIBUTES)
+        return CounterfactualSearch(
+            self.cases(), self.records, self.models, census.CHANGEABLE_ATTRIBUTES
+        )
 
 
 def tree_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +64,7 @@ def tree_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
     explained = requests.cases().withColumns(
         {"parts": tree_shapley.feature_contributions(models), "margin": models.margin()}
     )
+    base_value = models.choose(lambda model: literal(tree_shapley.base_value(model)))
     return (
         requests.answer(explained, "parts", "margin")
         .select("*", F.posexplode("parts").alias("feature_no", "part"))
@@ -71,7 +74,7 @@ def tree_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
             *_CASE,
             models.feature_name().alias("feature"),
             "part.*",
-            models.choose(lambda model: literal(tree_shapley.base_value(model))).alias("base_value"),
+            base_value.alias("base_value"),
             "margin",
         )
     )
@@ -92,13 +95,15 @@ def global_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_agnostic_global_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate each attribute's global Shapley importance from probabilities alone."""
-    return sampled_importance(_attributes(spark, tables_dir), stored_models(spark, tables_dir), census.ATTRIBUTES)
+    return sampled_importance(
+        _attributes(spark, tables_dir), stored_models(spark, tables_dir), census.ATTRIBUTES
+    )
 
 
 def shap_gap_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Break the gap in mean margin between men and everyone else down by attribute."""
     models = stored_models(spark, tables_dir)
-    records = spread(read_table(spark, tables_dir, "census_records")).withColumn("male", census.male_flag())
+    records = spread(read_records(spark, tables_dir)).withColumn("male", census.male_flag())
     rows = models.for_each_model(records.where("male IS NOT NULL"))
     means = tree_shapley.by_attribute(
         rows.withColumn("contributions", tree_shapley.attribute_contributions(models)),
@@ -116,7 +121,9 @@ def shap_gap_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
 def confident_error_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show which attributes pushed each model's confident mistakes towards the wrong class."""
     models = stored_models(spark, tables_dir)
-    pushes = f"transform(contributions, c -> round(if(label = 0, c, -c), {tree_shapley.TIE_DECIMALS}))"
+    pushes = (
+        f"transform(contributions, c -> round(if(label = 0, c, -c), {tree_shapley.TIE_DECIMALS}))"
+    )
     mistakes = (
         _confident_errors(spark, tables_dir, models)
         .withColumn("contributions", tree_shapley.attribute_contributions(models))
@@ -205,14 +212,18 @@ def counterfactual_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = Requests.read(spark, tables_dir)
     variants = requests.search().single_edit_variants()
     cells = cell_differences(variants, _CASE, "row_id", [*census.ATTRIBUTES, "prediction"])
-    return requests.answer(cells, "variant_no", "column_name", "variant_name", "cell", "changed").drop(*_CASE)
+    return requests.answer(
+        cells, "variant_no", "column_name", "variant_name", "cell", "changed"
+    ).drop(*_CASE)
 
 
 def recourse_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare, by sex and race, how many denied people a single change of job would help."""
     groups = {name: text_or_marker(name) for name in ("sex", "race")}
     records = read_table(spark, tables_dir, "census_records").withColumns(groups)
-    return recourse(records, stored_models(spark, tables_dir), ["workclass", "occupation"], list(groups))
+    return recourse(
+        records, stored_models(spark, tables_dir), ["workclass", "occupation"], list(groups)
+    )
 
 
 def _attributes(spark: SparkSession, tables_dir: str) -> DataFrame:

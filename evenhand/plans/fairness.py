@@ -1,6 +1,6 @@
 """Fairness audits of the labels and of the deployed models."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenhand import census
@@ -21,13 +21,18 @@ def fairness_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fairness_intersectional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure the same between men above the median age and everyone else."""
-    rows = audited_rows(spark, tables_dir, age_flag=True).withColumn("privileged", census.older_male_flag())
+    audited = audited_rows(spark, tables_dir, age_flag=True)
+    rows = audited.withColumn("privileged", census.older_male_flag())
     return fairness.group_parity(rows, ["model_id", "holdout"])
 
 
 def label_bias_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how unequal the true labels already are, by sex, by age and by both."""
-    groups = {"sex": F.col("sex_male"), "age": F.col("age_binary"), "sex_age": census.older_male_flag()}
+    groups = {
+        "sex": F.col("sex_male"),
+        "age": F.col("age_binary"),
+        "sex_age": census.older_male_flag(),
+    }
     rows = CleanCensus.read(spark, tables_dir).with_flags()
     return fairness.parity_by_grouping(rows, [], "protected", groups, outcome="income_class")
 
@@ -56,17 +61,25 @@ def group_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
 
-    def gap(rate: str):
+    def gap(rate: str) -> Column:
         privileged_rate = F.max(F.when(census.older_male_flag() == 1, F.col(rate)))
         return F.col(rate) - privileged_rate.over(Window.partitionBy("model_id"))
 
-    return rates.withColumns({"tpr_gap": gap("true_positive_rate"), "fpr_gap": gap("false_positive_rate")})
+    return rates.withColumns(
+        {"tpr_gap": gap("true_positive_rate"), "fpr_gap": gap("false_positive_rate")}
+    )
 
 
 def fairness_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trace quality and fairness by sex over the decision thresholds from 1% to 99%."""
     return fairness.threshold_sweep(_by_sex(audited_rows(spark, tables_dir)), ["model_id"]).select(
-        "model_id", "threshold_pct", "n_predicted", "accuracy", "precision", "recall", *DISPARITY_COLUMNS
+        "model_id",
+        "threshold_pct",
+        "n_predicted",
+        "accuracy",
+        "precision",
+        "recall",
+        *DISPARITY_COLUMNS,
     )
 
 
@@ -78,7 +91,9 @@ def fairness_confidence_intervals(spark: SparkSession, tables_dir: str) -> DataF
 def mitigation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare each debiased model with its baseline, for the group that it was debiased for."""
     registry = read_table(spark, tables_dir, "model_registry")
-    pairs = registry.where("debiased_for != 'none'").select("model_id", "baseline_id", "debiased_for")
+    pairs = registry.where("debiased_for != 'none'").select(
+        "model_id", "baseline_id", "debiased_for"
+    )
     privileged = F.when(F.expr("debiased_for = 'sex'"), F.col("sex_male")).when(
         F.expr("debiased_for = 'sex_age'"), census.older_male_flag()
     )
@@ -92,7 +107,9 @@ def mitigation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where("privileged IS NOT NULL")
     )
     by = ("model_id", "stage", "baseline_id", "debiased_for")
-    return fairness.quality_and_parity(rows, by).select(*by, "n", *QUALITY_COLUMNS, *DISPARITY_COLUMNS)
+    return fairness.quality_and_parity(rows, by).select(
+        *by, "n", *QUALITY_COLUMNS, *DISPARITY_COLUMNS
+    )
 
 
 def model_prediction_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

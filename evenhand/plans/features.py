@@ -7,7 +7,12 @@ from evenhand import census
 from evenhand.functions.features import ABOVE, EQUALS, SCALED, UNSCALED
 from evenhand.models.scoring import by_model_id, for_each_id
 from evenhand.operators.encoding import Encoding, TableEncoder, fit_catalog
-from evenhand.operators.splits import assign_splits, balanced_weight, class_distribution, class_sizes
+from evenhand.operators.splits import (
+    assign_splits,
+    balanced_weight,
+    class_distribution,
+    class_sizes,
+)
 from evenhand.plans.cleaning import (
     BANDED_ATTRIBUTES,
     BANDED_CATEGORIES,
@@ -39,14 +44,18 @@ def census_encodings(median_age: float | None, drop_levels: bool = True) -> list
     ]
 
 
-def feature_catalog(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_catalog(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and store the encoder of the cleaned census: names, scaling figures and vocabularies."""
     clean = CleanCensus.read(spark, tables_dir)
     catalog = fit_catalog(clean.rows, census_encodings(clean.median_age))
     return Outputs(spark, output_dir).write("feature_catalog", catalog)
 
 
-def encode_features(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def encode_features(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Encode the cleaned records in sparse form, and store the catalog that names the positions."""
     clean = CleanCensus.read(spark, tables_dir)
     encoder = TableEncoder.fit(clean.rows, census_encodings(clean.median_age))
@@ -117,7 +126,8 @@ def encode_decode_binned_table(
         class_names=small_table(spark, class_names, "label int, class_name string"),
     )
     vectors = encoder.with_vector(spread(rows), "encoded").select("row_id", "encoded")
-    whole = {name: F.expr(f"bigint({name})") for name in BANDED_NUMBERS} | {"label": F.expr("int(label)")}
+    whole = {name: F.expr(f"bigint({name})") for name in BANDED_NUMBERS}
+    whole["label"] = F.expr("int(label)")
     decoded = encoder.decode(vectors, "encoded").withColumns(whole)
     return decoded.select("row_id", "encoded", *BANDED_ATTRIBUTES, "label")
 
@@ -125,8 +135,8 @@ def encode_decode_binned_table(
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the labelled records 60/20/20, with exact counts in each class."""
     records = read_table(spark, tables_dir, "census_records")
-    labelled = records.select("row_id", census.income_label().alias("label")).where("label IS NOT NULL")
-    return assign_splits(labelled, "row_id", "label")
+    labels = records.select("row_id", census.income_label().alias("label"))
+    return assign_splits(labels.where("label IS NOT NULL"), "row_id", "label")
 
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:

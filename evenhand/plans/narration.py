@@ -14,7 +14,8 @@ from evenhand.sources.stored_models import load_encoders
 from evenhand.sources.tables import read_table
 
 _NARRATIONS_SCHEMA = (
-    "request_id bigint, model_id bigint, row_id bigint, attempt int, outcome string, explanation string"
+    "request_id bigint, model_id bigint, row_id bigint, "
+    "attempt int, outcome string, explanation string"
 )
 
 
@@ -40,33 +41,39 @@ def narrate_explanations(
     table = Outputs(spark, output_dir).batch_table(
         "narrations", _NARRATIONS_SCHEMA, lambda rows: latest(rows, ["request_id"], ["attempt"])
     )
-    pending, attempt = explanation_prompts(spark, tables_dir), (table.last_batch() or 0) + 1
-    pending = pending.join(table.unmerged().where("outcome = 'ok'"), "request_id", "left_anti")
+    attempt, answered = (table.last_batch() or 0) + 1, table.unmerged().where("outcome = 'ok'")
+    pending = explanation_prompts(spark, tables_dir).join(answered, "request_id", "left_anti")
     narrated = narration.narrate(
         pending.repartition(spark.sparkContext.defaultParallelism, "request_id"),
         complete or narration.CompletionEndpoint.from_session(spark),
     )
-    table.add(attempt, narrated.drop("prompt", "request_json").withColumn("attempt", F.lit(attempt)))
+    table.add(
+        attempt, narrated.drop("prompt", "request_json").withColumn("attempt", F.lit(attempt))
+    )
     return table.read()
 
 
 def parse_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the narration from each logged reply, with null and a reason for every failure."""
-    replies = read_table(spark, tables_dir, "completion_log")
-    return narration.parse_replies(replies).select("response_id", "request_id", "outcome", "explanation").distinct()
+    parsed = narration.parse_replies(read_table(spark, tables_dir, "completion_log"))
+    return parsed.select("response_id", "request_id", "outcome", "explanation").distinct()
 
 
 def narration_feature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag narrations that cite features the model lacks, or more than the prompt held."""
     encoders = load_encoders(read_table(spark, tables_dir, "model_features"))
-    requests = read_table(spark, tables_dir, "explain_requests").where(F.col("model_id").isin(*encoders))
+    requests = read_table(spark, tables_dir, "explain_requests").where(
+        F.col("model_id").isin(*encoders)
+    )
     narrations = (
         parse_completions(spark, tables_dir)
         .where("outcome = 'ok'")
         .join(requests, "request_id")
         .select("response_id", "request_id", "model_id", "explanation")
     )
-    known = by_model_id({model_id: literal(encoder.names) for model_id, encoder in encoders.items()})
+    known = by_model_id(
+        {model_id: literal(encoder.names) for model_id, encoder in encoders.items()}
+    )
     return narration.check_claims(narrations, known).drop("explanation")
 
 

@@ -24,7 +24,9 @@ UNPROTECTED_ATTRIBUTES = tuple(name for name in census.ATTRIBUTES if name not in
 _FLAG_VALUES = {flag: (0, 1) for flag in FLAGS}
 
 
-def private_copy(flagged: DataFrame, noise: RandomizedResponse, keep: float = TRUTH_PROBABILITY) -> DataFrame:
+def private_copy(
+    flagged: DataFrame, noise: RandomizedResponse, keep: float = TRUTH_PROBABILITY
+) -> DataFrame:
     """Cleaned rows with both sensitive flags randomized, and without true age or sex."""
     return noise.privatize_bits(flagged, FLAGS, keep).drop("age", "sex")
 
@@ -38,13 +40,14 @@ def write_distortion(outputs: Outputs, flagged: DataFrame, noise: RandomizedResp
         lambda: outputs.write("crosstab_margins", privacy.margin_errors(both, _FLAG_VALUES)),
     )
     verdict = margins.selectExpr(
-        "max(abs(error_pct)) AS largest_error_pct", "every(within_limit <=> true) AS all_within_limit"
+        "max(abs(error_pct)) AS largest_error_pct",
+        "every(within_limit <=> true) AS all_within_limit",
     )
     outputs.write("crosstab_verdict", verdict)
 
 
 def answer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per person with a record and a report: the true answers, and the ``noised_`` ones they sent."""
+    """Per person with a record and a report: the true answers, and the ``noised_`` ones sent."""
     is_aged = above_flag("age", census.AGE_BANDS.edges[1])
     true_band = F.get(F.lit(list(census.AGE_BANDS.labels)), is_aged).alias("age_band")
     truth = read_table(spark, tables_dir, "census_records").select("row_id", true_band, "sex")
@@ -61,7 +64,9 @@ def publish_private_table(
     """
     outputs, noise = Outputs(spark, output_dir), RandomizedResponse.from_session(spark)
     flagged = CleanCensus.read(spark, tables_dir).with_flags()
-    released = private_copy(flagged, noise).select("row_id", *FLAGS, *UNPROTECTED_ATTRIBUTES, "income_class")
+    released = private_copy(flagged, noise).select(
+        "row_id", *FLAGS, *UNPROTECTED_ATTRIBUTES, "income_class"
+    )
     stored, _ = concurrently(
         spark,
         lambda: outputs.write("private_census", released),
@@ -80,7 +85,10 @@ def release_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def randomized_response_bits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Protect two yes/no attributes, one of them with unequal truth probabilities for 1 and 0."""
     noise = RandomizedResponse.from_session(spark)
-    truth = {"male_true": census.male_flag(), "gain_true": (present_number("capital_gain") != 0).cast("int")}
+    truth = {
+        "male_true": census.male_flag(),
+        "gain_true": (present_number("capital_gain") != 0).cast("int"),
+    }
     return (
         read_table(spark, tables_dir, "census_records")
         .withColumns(truth)
@@ -97,12 +105,15 @@ def randomized_response_bits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def randomized_response_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Make a private copy of the banded table by swapping age bands and sexes at random."""
     noise = RandomizedResponse.from_session(spark)
-    return noise.privatize_answers(bin_complete_records(spark, tables_dir), PRIVATE_ANSWERS, TRUTH_PROBABILITY)
+    return noise.privatize_answers(
+        bin_complete_records(spark, tables_dir), PRIVATE_ANSWERS, TRUTH_PROBABILITY
+    )
 
 
 def age_sex_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-tabulate age and sex in the cleaned census, with totals, before any noise."""
-    rows = CleanCensus.read(spark, tables_dir).with_flags().selectExpr(
+    flagged = CleanCensus.read(spark, tables_dir).with_flags()
+    rows = flagged.selectExpr(
         "if(age_binary = 1, 'older', 'younger') AS age_group",
         "if(sex_male = 1, 'male', 'not_male') AS sex_group",
     )
@@ -164,9 +175,9 @@ def estimate_true_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "census_records")
     occupations = records.select("row_id", text_or_marker("occupation").alias("occupation"))
     reports = _reports(spark, tables_dir).join(occupations, "row_id")
-    return privacy.estimate_true_counts(reports, PRIVATE_ANSWERS, TRUTH_PROBABILITY, ["occupation"]).drop(
-        "n_estimated"
-    )
+    return privacy.estimate_true_counts(
+        reports, PRIVATE_ANSWERS, TRUTH_PROBABILITY, ["occupation"]
+    ).drop("n_estimated")
 
 
 def true_attribute_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +209,8 @@ def noise_corrected_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def corrected_rate(own: str, other: str) -> str:
         size = f"({truths} * n_{own} - {lies} * n_{other})"
-        return f"if({size} > 0, ({truths} * positive_{own} - {lies} * positive_{other}) / {size}, NULL)"
+        positives = f"({truths} * positive_{own} - {lies} * positive_{other})"
+        return f"if({size} > 0, {positives} / {size}, NULL)"
 
     return counts.selectExpr(
         "*",
@@ -217,7 +229,9 @@ def privacy_utility_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     design = ["model_type", "debiased_for"]
     plain = registry.where("trained_on = 'plain'").selectExpr("model_id AS baseline_id", *design)
     pairs = registry.where("trained_on = 'private'").select("model_id", *design).join(plain, design)
-    audited = audited_rows(spark, tables_dir).select("model_id", "row_id", "holdout", "label", "prediction")
+    audited = audited_rows(spark, tables_dir).select(
+        "model_id", "row_id", "holdout", "label", "prediction"
+    )
     metrics = stacked(
         {
             "metric": metric,
@@ -247,7 +261,9 @@ def proxy_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_value = (
         privacy.with_valid_answers(records, {"sex": census.SEXES})
         .withColumn("relationship_merged", recoded("relationship", census.UNISEX_RELATIONSHIPS))
-        .select("sex", stacked({"column_name": name, "value": text_or_marker(name)} for name in proxies))
+        .select(
+            "sex", stacked({"column_name": name, "value": text_or_marker(name)} for name in proxies)
+        )
         .groupBy("column_name", "value")
         .agg(F.expr("count_if(sex = 'Male') AS men"), F.expr("count_if(sex = 'Female') AS women"))
     )
@@ -261,7 +277,9 @@ def proxy_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.expr("sum(men + women) AS n"),
             F.expr("count_if(men + women > 0) AS n_values"),
             F.expr("try_divide(sum(greatest(men, women)), sum(men + women)) AS guess_accuracy"),
-            F.expr("try_divide(greatest(sum(men), sum(women)), sum(men + women)) AS baseline_accuracy"),
+            F.expr(
+                "try_divide(greatest(sum(men), sum(women)), sum(men + women)) AS baseline_accuracy"
+            ),
             F.expr(f"sum(if({exposed}, men + women, 0)) AS n_exposed"),
         )
     )
@@ -273,7 +291,8 @@ def _with_noised_flags(flagged: DataFrame, noise: RandomizedResponse) -> DataFra
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "private_reports").select("row_id", "age_band", "sex").distinct()
+    reports = read_table(spark, tables_dir, "private_reports")
+    return reports.select("row_id", "age_band", "sex").distinct()
 
 
 def _valid_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

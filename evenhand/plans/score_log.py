@@ -27,7 +27,9 @@ def current_labels(updates: DataFrame) -> DataFrame:
 
 
 def labelled_updates(updates: DataFrame) -> DataFrame:
-    return updates.select("row_id", "update_id", "confirmed_at", census.income_label().alias("label"))
+    return updates.select(
+        "row_id", "update_id", "confirmed_at", census.income_label().alias("label")
+    )
 
 
 def audited_rows(
@@ -42,7 +44,8 @@ def audited_rows(
     if age_flag:
         flags.append(above_flag("age", median(records, "age")).alias("age_binary"))
     truth = records.select("row_id", census.income_label().alias("label"), *flags, *attributes)
-    scores = current_scores(read_table(spark, tables_dir, "score_log")).drop("score_id", "scored_at")
+    log = read_table(spark, tables_dir, "score_log")
+    scores = current_scores(log).drop("score_id", "scored_at")
     return with_mistakes(scores.join(truth.where("label IS NOT NULL"), "row_id"))
 
 
@@ -62,18 +65,24 @@ def audit_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def validate_score_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_score_log(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Account for every logged score, and quarantine the invalid, unmatched and unlabelled ones."""
     log = read_table(spark, tables_dir, "score_log")
     records = read_table(spark, tables_dir, "census_records")
     incomes = records.select("row_id", F.isnotnull(census.income_label()).alias("labelled"))
     reason = "CASE WHEN labelled IS NULL THEN 'unknown_row' WHEN NOT labelled THEN 'no_label' END"
     current = materialize(
-        current_scores(log).join(incomes, "row_id", "left").selectExpr(*log.columns, f"{reason} AS reason")
+        current_scores(log)
+        .join(incomes, "row_id", "left")
+        .selectExpr(*log.columns, f"{reason} AS reason")
     )
     is_invalid = ~is_probability().eqNullSafe(True)
     invalid = log.where(is_invalid).distinct().withColumn("reason", F.lit("bad_p1"))
-    Outputs(spark, output_dir).write("quarantine", invalid.unionByName(current.where("reason IS NOT NULL")))
+    Outputs(spark, output_dir).write(
+        "quarantine", invalid.unionByName(current.where("reason IS NOT NULL"))
+    )
 
     arrivals = (
         log.groupBy("score_id", "model_id", is_invalid.alias("invalid"))
@@ -118,17 +127,22 @@ def upsert_current_scores(
     A batch is numbered by the highest score_id it covers. A later run therefore starts right after
     the last finished batch, whether the run before it stopped early or the log has grown since.
     """
-    table = Outputs(spark, output_dir).batch_table("current_scores", SCHEMAS["score_log"], current_scores)
+    table = Outputs(spark, output_dir).batch_table(
+        "current_scores", SCHEMAS["score_log"], current_scores
+    )
     pending = read_table(spark, tables_dir, "score_log")
     if (done := table.last_batch()) is not None:
         pending = pending.where(F.col("score_id") > done)
     first, last = pending.agg(F.min("score_id"), F.max("score_id")).first()
     if first is not None:
-        ends = sorted({first - 1 + (last - first + 1) * no // n_batches for no in range(n_batches + 1)})
+        ends = sorted(
+            {first - 1 + (last - first + 1) * no // n_batches for no in range(n_batches + 1)}
+        )
         for after, end in zip(ends, ends[1:]):
             table.add(end, current_scores(pending.where(F.col("score_id").between(after + 1, end))))
-    return table.read().select(
-        "model_id", "row_id", "score_id", "holdout", "p1", prediction().alias("prediction"), "scored_at"
+    current = table.read().withColumn("prediction", prediction())
+    return current.select(
+        "model_id", "row_id", "score_id", "holdout", "p1", "prediction", "scored_at"
     )
 
 
@@ -138,16 +152,22 @@ _LABELS_SCHEMA = (
 )
 
 
-def merge_label_updates(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the census labels as ground truth, and merge confirmed and corrected incomes into it."""
+def merge_label_updates(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the census labels as ground truth, and merge confirmed and corrected incomes in."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("row_id").agg(F.max("record").alias("record"), F.max("winner").alias("winner"))
+        return rows.groupBy("row_id").agg(
+            F.max("record").alias("record"), F.max("winner").alias("winner")
+        )
 
     records = read_table(spark, tables_dir, "census_records")
     winners = current_labels(labelled_updates(read_table(spark, tables_dir, "label_updates")))
     table = Outputs(spark, output_dir).batch_table("labels", _LABELS_SCHEMA, merge)
-    table.add_next(records.select("row_id", F.struct(census.income_label().alias("label")).alias("record")))
+    table.add_next(
+        records.select("row_id", F.struct(census.income_label().alias("label")).alias("record"))
+    )
     table.add_next(winners.selectExpr("row_id", "struct(confirmed_at, update_id, label) AS winner"))
     return table.read().selectExpr(
         "row_id",

@@ -22,12 +22,14 @@ from evenhand.sources.tables import read_table
 
 
 def predictions(records: DataFrame, models: ModelSet) -> DataFrame:
-    """Every record under every model, with ``margin``, ``p1``, ``prediction`` and ``confidence``."""
+    """Every record under every model, with its margin, p1, prediction and confidence."""
     scored = models.score(models.for_each_model(records))
     return scored.withColumns({"prediction": prediction(), "confidence": confidence()})
 
 
-def batch_score_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def batch_score_records(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score every raw record with each stored model, and store the predictions by model."""
     records = spread(read_table(spark, tables_dir, "census_records"))
     scored = predictions(records, stored_models(spark, tables_dir))
@@ -44,8 +46,9 @@ def split_count_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def auc_early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each stored model's exact AUC after every round, and where early stopping would cut."""
-    records = read_table(spark, tables_dir, "census_records").withColumn("label", census.income_label())
-    curve = auc_by_round(records.where("label IS NOT NULL"), stored_models(spark, tables_dir))
+    records = read_table(spark, tables_dir, "census_records")
+    labelled = records.withColumn("label", census.income_label()).where("label IS NOT NULL")
+    curve = auc_by_round(labelled, stored_models(spark, tables_dir))
     return early_stopping(curve, ["model_id"])
 
 
@@ -80,14 +83,17 @@ def score_noise_and_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def noise_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find, for every record, how likely noise on its age and sex flags is to change a prediction."""
+    """Find, per record, how likely noise on its age and sex flags is to change a prediction."""
     models = stored_models(spark, tables_dir)
     records = spread(read_table(spark, tables_dir, "census_records"))
-    known = records.where(F.expr("NOT isnan(age) AND age IS NOT NULL") & F.isnotnull(census.male_flag()))
+    known = records.where(
+        F.expr("NOT isnan(age) AND age IS NOT NULL") & F.isnotnull(census.male_flag())
+    )
     truths, lies = truth_odds(TRUTH_PROBABILITY)
     chances = {"age": truths * lies, "sex": truths * lies, "both": lies * lies}
     changes = " + ".join(
-        f"if((p1_{flip}_flipped > 0.5) != (p1 > 0.5), {chance}, 0)" for flip, chance in chances.items()
+        f"if((p1_{flip}_flipped > 0.5) != (p1 > 0.5), {chance}, 0)"
+        for flip, chance in chances.items()
     )
     names = ["p1", *(f"p1_{flip}_flipped" for flip in chances)]
     return (

@@ -51,7 +51,9 @@ def stream_private_crosstab(
 ) -> DataFrame:
     """Keep daily age-by-sex counts of the randomized reports, with estimates of the true counts."""
     cell = ("report_day", *PRIVATE_ANSWERS)
-    reports = with_valid_answers(stream_table(spark, tables_dir, "private_reports"), PRIVATE_ANSWERS)
+    reports = with_valid_answers(
+        stream_table(spark, tables_dir, "private_reports"), PRIVATE_ANSWERS
+    )
     counts = upsert_first_arrivals(
         reports.withColumn("report_day", utc_date("reported_at")).select("row_id", *cell),
         "row_id",

@@ -43,9 +43,13 @@ def stream_ingest_deliveries(
     return table.read()
 
 
-def stream_score_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_records(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score records with the stored models as they arrive, and append the predictions."""
-    scored = predictions(stream_table(spark, tables_dir, "census_records"), stored_models(spark, tables_dir))
+    scored = predictions(
+        stream_table(spark, tables_dir, "census_records"), stored_models(spark, tables_dir)
+    )
     rows = scored.select("model_id", "row_id", "recorded_at", "p1", "prediction", "confidence")
     return append_to_table(rows, Outputs(spark, output_dir), "served_predictions")
 

@@ -42,7 +42,9 @@ def upsert_first_arrivals(
     of the batch's own, which lets Parquet skip most of them when keys rise with time.
     """
     table = outputs.batch_table(name, summarize(stream).schema, merge)
-    seen = outputs.batch_table(f"{name}_keys", stream.select(key).schema, lambda keys: keys.sort(key))
+    seen = outputs.batch_table(
+        f"{name}_keys", stream.select(key).schema, lambda keys: keys.sort(key)
+    )
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         fresh = batch.distinct()
@@ -62,5 +64,5 @@ def upsert_first_arrivals(
 
 
 def _catch_up(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
-    progress = (outputs.folder / f"{name}_progress").path
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    writer.option("checkpointLocation", (outputs.folder / f"{name}_progress").path)
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -20,7 +20,9 @@ def people(world: dict) -> dict[int, dict]:
 
 
 def column_counts(world: dict, column: str) -> Counter:
-    return Counter(person[column] for person in people(world).values() if person[column] is not None)
+    return Counter(
+        person[column] for person in people(world).values() if person[column] is not None
+    )
 
 
 def answerable_requests(world: dict) -> list[tuple[int, "PlainModel", dict]]:
@@ -76,7 +78,7 @@ class PlainModel:
         return float(source == feature["category"])
 
     def worth(self, tree: dict, person: dict, known=None, node_no: int = 0) -> float:
-        """A tree's expected leaf when only the ``known`` features, or else all, follow the person."""
+        """A tree's expected leaf when only the ``known`` features, or all, follow the person."""
         node = tree[node_no]
         if node["feature_no"] < 0:
             return node["leaf_value"]
@@ -101,7 +103,9 @@ class PlainModel:
         values = [0.0] * len(self.features)
         for tree in self.trees.values():
             used = {node["feature_no"] for node in tree.values()} - {-1}
-            subsets = [frozenset(s) for size in range(len(used) + 1) for s in combinations(used, size)]
+            subsets = [
+                frozenset(s) for size in range(len(used) + 1) for s in combinations(used, size)
+            ]
             worths = {subset: self.worth(tree, person, subset) for subset in subsets}
             for subset in subsets:
                 for feature_no in used - subset:

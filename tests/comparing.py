@@ -17,7 +17,8 @@ def run_sql(sql: str, tables_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(tables_dir) / f"{name}.parquet"
             if path.exists():
-                db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                db.read_parquet(str(files)).create_view(name)
         return db.sql(sql).to_arrow_table()
 
 
@@ -56,7 +57,8 @@ def keyed(df, *key: str) -> dict:
 
 def assert_binomial(hits: int, trials: int, probability: float) -> None:
     """The count is within five standard deviations of what the probability leads one to expect."""
-    assert abs(hits - trials * probability) <= 5 * math.sqrt(trials * probability * (1 - probability))
+    deviation = math.sqrt(trials * probability * (1 - probability))
+    assert abs(hits - trials * probability) <= 5 * deviation
 
 
 def rank_auc(scores: pd.Series, labels: pd.Series) -> float:

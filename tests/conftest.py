@@ -64,12 +64,13 @@ def bold_tables(bold_world, tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["small", "large"])
-def either_size(request, monkeypatch):
+def either_size(request, spark, monkeypatch):
     """Run a test twice: as it is, and with every table treated as too large for one task."""
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
     if request.param == "large":
         monkeypatch.setattr(lookup, "INLINE_BYTES", -1)
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
         monkeypatch.setattr(ordering, "SINGLE_TASK_BYTES", -1)
-        settings = request.getfixturevalue("spark").conf
-        settings.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        request.addfinalizer(lambda: settings.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+        spark.conf.set(coalescing, "false")
+    yield
+    spark.conf.unset(coalescing)

@@ -137,7 +137,10 @@ def _records(draw: random.Random) -> list[dict]:
 
     people = [{field: value(field) for field in census.FIELDS} for _ in range(110)]
     people += [people[0] | {"fnlwgt": float(weight)} for weight in range(25)]
-    people += [dict.fromkeys(census.FIELDS), dict.fromkeys(census.FIELDS) | {"age": NAN, "sex": "?"}]
+    people += [
+        dict.fromkeys(census.FIELDS),
+        dict.fromkeys(census.FIELDS) | {"age": NAN, "sex": "?"},
+    ]
     return [
         {"row_id": FIRST_ID + no, **person, "recorded_at": START + timedelta(minutes=no)}
         for no, person in enumerate(people)
@@ -155,16 +158,24 @@ def _lines(records: list[dict]) -> list[dict]:
 
     good = "39,Owner,7,School,9,Unwed,Clerk,Wife,North,Female,0,0,40,Velmora,<=50K"
     broken = ["", "   ", "\t", good[:20], good + ",", good + good, "=" * 20_000, ",".join(HEADER)]
-    broken += [good.replace("39", number) for number in ("-3", "3.50", "3.5", "3.", "1e3", " 3", "")]
+    broken += [
+        good.replace("39", number) for number in ("-3", "3.50", "3.5", "3.", "1e3", " 3", "")
+    ]
     files = {
-        "a/first.csv": [",".join(HEADER), *broken, good.replace("39", '"39"').replace("Clerk", '""')],
+        "a/first.csv": [
+            ",".join(HEADER),
+            *broken,
+            good.replace("39", '"39"').replace("Clerk", '""'),
+        ],
         "a/only_header.csv": [",".join(HEADER)],
         "b.csv/second.data": [line.replace(",", ", ") for line in broken],
     }
     for record in records:
         files["a/first.csv"].append(",".join(text(record[name], True) for name in census.FIELDS))
         files["b.csv/second.data"].append(", ".join(text(record[f], False) for f in census.FIELDS))
-    lines = [(name, no, line) for name, own in files.items() for no, line in enumerate(own, start=1)]
+    lines = [
+        (name, no, line) for name, own in files.items() for no, line in enumerate(own, start=1)
+    ]
     return rows_of("census_lines", ((FIRST_ID - id_, *line) for id_, line in enumerate(lines)))
 
 
@@ -198,7 +209,9 @@ def _trees(draw: random.Random, model_id: int, features: list[dict]) -> list[dic
             if levels_left:
                 feature, threshold = draw.choice(usable), 0.5
                 if feature["kind"] == "scaled":
-                    threshold = (draw.choice(VALUES[feature["source_column"]]) - feature["center"]) / 8
+                    threshold = (
+                        draw.choice(VALUES[feature["source_column"]]) - feature["center"]
+                    ) / 8
                 left, right = grow(levels_left - 1), grow(draw.randrange(levels_left))
                 split = (feature["feature_no"], threshold, left[0], right[0])
                 nodes[node_no] = (*split, 0.0, left[1] + right[1])
@@ -216,7 +229,9 @@ def _replies() -> list[tuple]:
     claims = "- sex_Male: -0.25 contribution\n- Sex_Male: 1 contribution\n- a: b: 1 contribution"
     bodies = [
         body(f" \r\n{claims}\n- age_binary: 1. contribution ", "second"),
-        body("- z: 1 contribution\r\n- y: 2 contribution\n- y: 3 contribution\n- a: 0 contribution"),
+        body(
+            "- z: 1 contribution\r\n- y: 2 contribution\n- y: 3 contribution\n- a: 0 contribution"
+        ),
         body("- age_binary: 0.1 contribution\n" * 6),
         body("- age_binary: 0.1 contribution\n" * 5),
         body(" \n"),
@@ -235,5 +250,6 @@ def _replies() -> list[tuple]:
         "",
         None,
     ]
-    replies = [(200, text) for text in bodies * 3] + [(None, None), (400, bodies[0]), (399, bodies[0])]
+    replies = [(200, text) for text in bodies * 3]
+    replies += [(None, None), (400, bodies[0]), (399, bodies[0])]
     return [(no, no % 40 * 2, *reply, START) for no, reply in enumerate(replies)]

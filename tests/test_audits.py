@@ -93,7 +93,10 @@ def test_sketched_threshold_is_near_the_upper_quartile(spark, medium_tables):
     assert set(rows) == set(wrong.model_id)
     for model_id, row in rows.items():
         confidence = wrong.confidence[wrong.model_id == model_id]
-        assert (row.n_errors, row.n_confident) == (len(confidence), (confidence >= row.threshold).sum())
+        assert (row.n_errors, row.n_confident) == (
+            len(confidence),
+            (confidence >= row.threshold).sum(),
+        )
         assert (confidence < row.threshold).sum() <= 0.751 * row.n_errors + 1
         assert (confidence > row.threshold).sum() <= 0.251 * row.n_errors + 1
 
@@ -110,7 +113,9 @@ def test_intervals_agree_with_resampling_the_rows(spark, medium_tables):
     resampled = [measure(draw.choice(rows, len(rows))) for _ in range(1500)]
     found = keyed(fairness_confidence_intervals(spark, medium_tables), "model_id", "metric")
     names = ("accuracy", "disparate_impact", "parity_difference")
-    for name, exact, low, high in zip(names, measure(rows), *np.quantile(resampled, [0.025, 0.975], 0)):
+    for name, exact, low, high in zip(
+        names, measure(rows), *np.quantile(resampled, [0.025, 0.975], 0)
+    ):
         row = found[1, name]
         assert (row.n, row.estimate) == (len(rows), approx(exact))
         assert (row.lower_end, row.upper_end) == approx((low, high), abs=(high - low) / 10)

@@ -104,7 +104,9 @@ def test_confident_errors_are_explained_as_if_requested(
     requests = rows_of("explain_requests", ((no, row, model, START) for no, (model, row) in cases))
     tables = write_tables(tmp_path, **bold_world | {"explain_requests": requests})
     expected = for_requests(spark, tables).drop("request_id")
-    assert_same_rows(for_errors(spark, tables).select(expected.columns).toArrow(), expected.toArrow())
+    assert_same_rows(
+        for_errors(spark, tables).select(expected.columns).toArrow(), expected.toArrow()
+    )
 
 
 @pytest.mark.parametrize("edits_needed", [2, 3, 4])
@@ -136,7 +138,9 @@ def test_recourse_counts_the_jobs_that_would_help(spark, world, odd_tables):
         jobs = [f for f in model.features if f["source_column"] in ("workclass", "occupation")]
         for person in people(world).values():
             if model.p1(person) <= 0.5:
-                working = sum(model.flips(person, **{j["source_column"]: j["category"]}) for j in jobs)
+                working = sum(
+                    model.flips(person, **{j["source_column"]: j["category"]}) for j in jobs
+                )
                 options[model_id, person["sex"] or "?", person["race"] or "?"].append(working)
 
     rows = keyed(explanations.recourse_by_group(spark, odd_tables), "model_id", "sex", "race")

@@ -37,9 +37,12 @@ def test_debiasing_moves_the_audit_towards_parity(run, stored):
     assert abs(debiased.parity_difference) < abs(trees.parity_difference) / 2
 
     assert len(stored("predictions")) == sum(row.n for row in rows.values())
-    assert stored("split_sizes").set_index(["split", "income_class"]).n["test", 1] == trees.n_positive
+    split_sizes = stored("split_sizes").set_index(["split", "income_class"]).n
+    assert split_sizes["test", 1] == trees.n_positive
     assert "sex_Female" in set(stored("model_features").feature)
-    sizes = [len(stored(name)) for name in ("top_features", "missing_values", "classification_reports")]
+    sizes = [
+        len(stored(name)) for name in ("top_features", "missing_values", "classification_reports")
+    ]
     assert sizes == [20, 15, 12]
     assert set(stored("quarantine").reason) == {"wrong_width", "bad_number"}
 
@@ -50,9 +53,13 @@ def test_private_models_are_audited_on_noised_and_true_groups(run, stored):
     for row in rows.values():
         assert_sound(row)
     assert rows["private_debiased", "noised"][2:12] == rows["private_debiased", "true"][2:12]
-    assert rows["trees", "true"].accuracy == approx(rows["private_trees", "noised"].accuracy, abs=0.03)
+    assert rows["trees", "true"].accuracy == approx(
+        rows["private_trees", "noised"].accuracy, abs=0.03
+    )
     for prefix, groups in (("", "true"), ("private_", "noised")):
-        gaps = [abs(rows[prefix + model, groups].parity_difference) for model in ("debiased", "trees")]
+        gaps = [
+            abs(rows[prefix + model, groups].parity_difference) for model in ("debiased", "trees")
+        ]
         assert gaps == sorted(gaps)
 
     private = stored("private_census")
@@ -69,7 +76,9 @@ def test_error_analysis_report_agrees_with_its_tables(run, stored):
 
     predictions, confident = stored("predictions"), stored("confident_errors")
     wrong = predictions[predictions.wrong]
-    assert set(confident.row_id) == set(wrong.row_id[wrong.confidence >= wrong.confidence.quantile(0.75)])
+    assert set(confident.row_id) == set(
+        wrong.row_id[wrong.confidence >= wrong.confidence.quantile(0.75)]
+    )
     assert sections.pop("summary").to_dict() == approx(
         {"test_rows": len(predictions), "errors": len(wrong), "confident_errors": len(confident)}
         | {flag: confident[flag].mean() for flag in ("age_changed", "sex_changed")}
@@ -80,7 +89,9 @@ def test_error_analysis_report_agrees_with_its_tables(run, stored):
     [narration] = stored("narration").itertuples()
     assert (narration.row_id, narration.explanation) == (predictions.row_id.min(), None)
     prompt = json.loads(narration.request_json)["prompt"]
-    assert all(f"- {name}: {value:.4f} " in prompt for name, value in sections["contribution"].items())
+    assert all(
+        f"- {name}: {value:.4f} " in prompt for name, value in sections["contribution"].items()
+    )
 
 
 def test_private_model_is_explained_globally_and_locally(run, stored):
@@ -91,7 +102,11 @@ def test_private_model_is_explained_globally_and_locally(run, stored):
     assert rows.confident_error.equals(surely_wrong & (rows.split == "test"))
     assert stored("confusion_matrix").n.sum() == stored("test_quality").n[0] == len(test)
 
-    effects = {name for kind in ("numeric", "categorical") for name in stored(f"{kind}_effects").source_column}
+    effects = {
+        name
+        for kind in ("numeric", "categorical")
+        for name in stored(f"{kind}_effects").source_column
+    }
     assert effects == set(stored("shapley_importance").source_column) == set(BANDED_ATTRIBUTES)
     first_error = rows.line_id[rows.confident_error].min()
     assert list(stored("surrogate_weights").line_id) == [first_error] * 10

@@ -65,7 +65,9 @@ def test_categorical_effects(spark, world, odd_tables, either_size):
 
 def test_effects_of_a_linear_black_box_are_its_slopes(spark):
     table = [(no, float(no), 1.0, None, ["low", "mid", "high"][no % 3]) for no in range(21)]
-    records = spark.createDataFrame(table, "id long, x double, flat double, empty double, band string")
+    records = spark.createDataFrame(
+        table, "id long, x double, flat double, empty double, band string"
+    )
     p1 = F.expr("0.01D * x + 0.1D * array_position(array('low', 'mid', 'high'), band)")
     box = BlackBox(lambda rows: rows.withColumn("p1", p1))
 

@@ -3,16 +3,21 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from pytest import approx
 
 from evenhand.operators import lookup
-from evenhand.operators.lookup import Lookup
+from evenhand.operators.lookup import Lookup, salted_join
 from evenhand.operators.ordering import median, numbered, quantiles, running_totals
 from tests.comparing import keyed
 
 
 def test_running_totals_restart_in_each_group(spark, either_size):
-    rows = [(group, at, at % 7) for group, size in (("a", 300), (None, 9), ("b", 1)) for at in range(size)]
+    rows = [
+        (group, at, at % 7)
+        for group, size in (("a", 300), (None, 9), ("b", 1))
+        for at in range(size)
+    ]
     random.Random(1).shuffle(rows)
     table = spark.createDataFrame(rows, "name string, at int, n long")
     totals = keyed(running_totals(table, ["name"], ["at"]), "name", "at")
@@ -40,7 +45,9 @@ def test_quantiles_interpolate_like_numpy(spark, either_size):
     table = spark.createDataFrame([*rows, ("empty", None)], "name string, value double")
     levels = {"low": 0.0, "q25": 0.25, "q50": 0.5, "q90": 0.9, "high": 1.0}
     found = {row.name: row[1:] for row in quantiles(table, ["name"], "value", levels).collect()}
-    assert found == {name: approx(np.quantile(own, [*levels.values()])) for name, own in groups.items()}
+    assert found == {
+        name: approx(np.quantile(own, [*levels.values()])) for name, own in groups.items()
+    }
 
 
 def test_median_skips_missing_values(spark):
@@ -59,6 +66,17 @@ def test_lookup_keeps_every_row_of_a_hot_key(spark, either_size):
         assert row.figure == (row.key * 10 if row.key in range(5) else None)
 
 
+def test_a_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "20")
+    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(rows, session.range(30_000).toDF("key"), ["key"], "inner")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 3_000
+
+
 def test_lookup_asks_for_a_broadcast_only_below_its_limit(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 10_000)
     for length, is_hinted in ((10, True), (10_000, False)):

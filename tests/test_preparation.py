@@ -11,7 +11,7 @@ from evenhand import census
 from evenhand.functions.features import ABOVE, EQUALS, SCALED
 from evenhand.operators.cleaning import fill_missing, fit_fill_values, load_fill_values
 from evenhand.operators.encoding import Encoding, TableEncoder
-from evenhand.operators.profiling import sketch_profile
+from evenhand.operators.profiling import random_rows, sketch_profile
 from evenhand.operators.splits import assign_splits
 from evenhand.plans import cleaning, features, profiles
 from evenhand.sources.outputs import Outputs
@@ -43,9 +43,21 @@ def test_cleaning_drops_duplicates_before_it_fills(spark, tmp_path):
 
 
 def test_vectors_decode_to_their_rows(spark, either_size):
-    rows = [(0, "b", 1.0, 0.1, 20.0, None), (1, "a", 2.0, 0.1, 30.0, None), (2, None, 3.0, 0.1, 40.0, None)]
-    table = spark.createDataFrame(rows, "id long, word string, x double, flat double, age double, no string")
-    kinds = [("word", EQUALS), ("no", EQUALS), ("x", SCALED), ("flat", SCALED), ("age", ABOVE, 30.0)]
+    rows = [
+        (0, "b", 1.0, 0.1, 20.0, None),
+        (1, "a", 2.0, 0.1, 30.0, None),
+        (2, None, 3.0, 0.1, 40.0, None),
+    ]
+    table = spark.createDataFrame(
+        rows, "id long, word string, x double, flat double, age double, no string"
+    )
+    kinds = [
+        ("word", EQUALS),
+        ("no", EQUALS),
+        ("x", SCALED),
+        ("flat", SCALED),
+        ("age", ABOVE, 30.0),
+    ]
     encoder = TableEncoder.fit(table, [Encoding(*kind) for kind in kinds])
     vectors = encoder.with_vector(table).select("id", "features")
     z = math.sqrt(1.5)
@@ -59,7 +71,9 @@ def test_vectors_decode_to_their_rows(spark, either_size):
 
 
 def test_splits_have_exact_sizes_in_any_layout(spark, either_size):
-    table = spark.range(103).selectExpr("id", "CASE WHEN id < 75 THEN 0 WHEN id < 100 THEN 1 END AS y")
+    table = spark.range(103).selectExpr(
+        "id", "CASE WHEN id < 75 THEN 0 WHEN id < 100 THEN 1 END AS y"
+    )
     rows = assign_splits(table, "id", "y").collect()
     sizes = Counter((row.y, row.split) for row in rows)
     by_label = [[sizes[y, split] for split in ("train", "val", "test")] for y in (0, 1, None)]
@@ -80,29 +94,43 @@ def test_splits_of_the_census_are_exact_and_unrelated_to_the_key(spark, medium_t
 
 
 def test_training_table_is_weighted_and_replaced_by_a_rerun(spark, odd_tables, tmp_path):
-    first, second = (features.prepare_training_table(spark, odd_tables, str(tmp_path)) for _ in range(2))
+    first, second = (
+        features.prepare_training_table(spark, odd_tables, str(tmp_path)) for _ in range(2)
+    )
     rows, outputs = keyed(second, "row_id"), Outputs(spark, str(tmp_path))
     assert keyed(first, "row_id") == rows
     assert outputs.read("training_table").count() == len(rows)
     assert len(list(tmp_path.glob("training_table/version_000002_*/split=*"))) == 3
 
     train = Counter(row.income_class for row in rows.values() if row.split == "train")
-    assert all(row.class_weight == train.total() / (2 * train[row.income_class]) for row in rows.values())
+    assert all(
+        row.class_weight == train.total() / (2 * train[row.income_class]) for row in rows.values()
+    )
     n_features = outputs.read("feature_catalog").count()
     for sparse in features.encode_features(spark, odd_tables).collect():
         indicators = (float(at in sparse.ones) for at in range(4, n_features - 1))
-        assert rows.pop(sparse.row_id).features == approx([*sparse[1:5], *indicators, sparse.age_binary])
+        assert rows.pop(sparse.row_id).features == approx(
+            [*sparse[1:5], *indicators, sparse.age_binary]
+        )
     assert not rows
 
 
 def test_preview_shows_the_first_and_some_random_records(spark, world, odd_tables):
     ids = sorted(record["row_id"] for record in world["census_records"])
     rows = keyed(profiles.preview_records(spark, odd_tables), "kind", "position")
-    first, drawn = ([rows.pop((kind, at)).row_id for at in range(1, 6)] for kind in ("first", "random"))
+    first, drawn = (
+        [rows.pop((kind, at)).row_id for at in range(1, 6)] for kind in ("first", "random")
+    )
     assert first == ids[:5] != drawn == sorted(set(drawn) & set(ids))
     assert not rows
 
 
+def test_knowing_the_size_of_a_table_does_not_change_its_sample(spark):
+    table = spark.range(20_000)
+    sample = random_rows(table, "id", 300).collect()
+    assert random_rows(table, "id", 300, out_of=20_000).collect() == sample
+
+
 def test_sketched_profile_is_within_its_errors(spark, medium_tables):
     records = pd.read_parquet(f"{medium_tables}/census_records.parquet").replace("?", np.nan)
     rows = keyed(profiles.approx_census_profile(spark, medium_tables), "column_name")
@@ -112,13 +140,16 @@ def test_sketched_profile_is_within_its_errors(spark, medium_tables):
         assert row.n_present == len(values)
         assert row.n_distinct == approx(values.nunique(), rel=0.03)
         if name in census.NUMERIC_FIELDS:
-            assert max((values < row.median_value).mean(), (values > row.median_value).mean()) <= 0.502
+            assert (values < row.median_value).mean() <= 0.502
+            assert (values > row.median_value).mean() <= 0.502
         else:
             assert row.mode_value == values.mode()[0]
 
 
 def test_sketched_profile_of_unique_and_of_absent_values(spark):
-    table = spark.range(50_000).selectExpr("string(id) AS a", "string(NULL) AS b", "double(NULL) AS c")
+    table = spark.range(50_000).selectExpr(
+        "string(id) AS a", "string(NULL) AS b", "double(NULL) AS c"
+    )
     rows = keyed(sketch_profile(table, table.columns), "column_name")
     assert int(rows["a"].mode_value) in range(50_000)
     assert rows["b"][1:] == rows["c"][1:] == (0, 0, None, None)

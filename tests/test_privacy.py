@@ -39,7 +39,12 @@ def test_epsilon_is_that_of_the_more_telling_answer():
 
 def test_bits_are_kept_with_their_own_probabilities(spark, medium_tables):
     rows = privacy.randomized_response_bits(spark, medium_tables).toPandas()
-    for name, truth, keep in (("male", 1, 0.75), ("male", 0, 0.75), ("gain", 1, 0.9), ("gain", 0, 0.75)):
+    for name, truth, keep in (
+        ("male", 1, 0.75),
+        ("male", 0, 0.75),
+        ("gain", 1, 0.9),
+        ("gain", 0, 0.75),
+    ):
         true, reported = rows[f"{name}_true"], rows[f"{name}_reported"]
         assert_binomial((reported[true == truth] == truth).sum(), (true == truth).sum(), keep)
         assert true.isna().any() and true.isna().equals(reported.isna())
@@ -55,7 +60,9 @@ def test_only_the_paired_answers_are_swapped(spark, medium_tables):
     for name, pair in census.PRIVATE_ANSWERS.items():
         assert set(true[name][swapped[name]]) == set(noised[name][swapped[name]]) == set(pair)
         for answer in pair:
-            assert_binomial(swapped[name][true[name] == answer].sum(), (true[name] == answer).sum(), 0.1)
+            assert_binomial(
+                swapped[name][true[name] == answer].sum(), (true[name] == answer).sum(), 0.1
+            )
     assert_binomial((swapped.sex & swapped.age_band).sum(), len(true), 0.01)
 
 
@@ -93,12 +100,21 @@ def test_release_and_sweep_describe_the_same_flips(spark, medium_tables, tmp_pat
 
 def test_likely_shares_maximize_the_likelihood(spark):
     cells = list(product(*census.PRIVATE_ANSWERS.values()))
-    reported = [(30, 20, 25, 25), (1, 0, 0, 0), (81, 9, 9, 1), (5, 0, 0, 3), (9, 1, 0, 0), (50, 2, 7, 1)]
+    reported = [
+        (30, 20, 25, 25),
+        (1, 0, 0, 0),
+        (81, 9, 9, 1),
+        (5, 0, 0, 3),
+        (9, 1, 0, 0),
+        (50, 2, 7, 1),
+    ]
     rows = [(no, *cell, n) for no, counts in enumerate(reported) for cell, n in zip(cells, counts)]
     table = spark.createDataFrame(rows, "no int, age_band string, sex string, n long")
     estimates = estimate_true_counts(table, census.PRIVATE_ANSWERS, 0.9, ["no"], weight="n")
     found = keyed(estimates, "no", "age_band", "sex")
-    channel = np.array([[0.81, 0.09, 0.09, 0.01][a ^ b] for a in range(4) for b in range(4)]).reshape(4, 4)
+    channel = np.array(
+        [[0.81, 0.09, 0.09, 0.01][a ^ b] for a in range(4) for b in range(4)]
+    ).reshape(4, 4)
     for no, counts in enumerate(reported):
         observed = np.array(counts) / sum(counts)
         unbiased, likely = np.array([found[no, *cell][-2:] for cell in cells]).T

@@ -20,7 +20,9 @@ def test_bad_lines_are_quarantined_with_place_and_reason(spark, tmp_path):
     texts = ["age,income", LINE, "", LINE + ",", LINE.replace("39", "old"), ",".join(HEADER)]
     lines = rows_of("census_lines", ((no, "x.csv", no, text) for no, text in enumerate(texts, 1)))
     output_dir = str(tmp_path / "out")
-    typed = ingestion.ingest_typed_csv(spark, write_tables(tmp_path, census_lines=lines), output_dir)
+    typed = ingestion.ingest_typed_csv(
+        spark, write_tables(tmp_path, census_lines=lines), output_dir
+    )
     assert typed.select("line_id", "age", "sex").collect() == [(2, 39.0, "Female")]
     quarantine = Outputs(spark, output_dir).read("quarantine").where("file_name = 'x.csv'")
     assert dict(quarantine.select("line_no", "reason").collect()) == {
@@ -76,7 +78,9 @@ def test_csv_files_must_exist_and_fit_the_schema(spark, tmp_path):
 def test_trees_that_need_an_unknown_feature_are_refused(spark, world, tmp_path):
     features = [row for row in world["model_features"] if row["feature_no"] < 3]
     with pytest.raises(ValueError, match="encoder lacks"):
-        scoring.batch_score_records(spark, write_tables(tmp_path, **world | {"model_features": features}))
+        scoring.batch_score_records(
+            spark, write_tables(tmp_path, **world | {"model_features": features})
+        )
 
 
 def failing(df):

@@ -31,7 +31,9 @@ def one_file_per_batch(spark):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_batches_with_a_replay(spark, world, odd_tables, tmp_path, one_file_per_batch, name):
+def test_shuffled_batches_with_a_replay(
+    spark, world, odd_tables, tmp_path, one_file_per_batch, name
+):
     query, output_dir = QUERIES[name], tmp_path / "out"
     streamed = {t: random.Random(5).sample(world[t], len(world[t])) for t in STREAMED_TABLES[name]}
     tables = write_tables(tmp_path, **{t: rows for t, rows in world.items() if t not in streamed})
@@ -42,7 +44,7 @@ def test_shuffled_batches_with_a_replay(spark, world, odd_tables, tmp_path, one_
     deliver(0)
     deliver(1)
     query(spark, tables, str(output_dir))
-    # Without its commit record, the second batch looks as if the job stopped right after writing it.
+    # Without its commit record, it looks as if the job stopped right after writing batch 1.
     records = list(output_dir.glob("*_progress/commits/*1*"))
     assert records
     for record in records:
@@ -84,7 +86,8 @@ def test_broken_lines_of_a_stream_are_quarantined(spark, odd_tables, tmp_path):
     quarantine = Outputs(spark, str(tmp_path)).batch_table("quarantine", "reason string").read()
     files = QUERIES["validate_delivered_files"](spark, odd_tables).collect()
     assert dict(quarantine.groupBy("reason").count().collect()) == {
-        reason: sum(file[f"n_{reason}"] for file in files) for reason in ("wrong_width", "bad_number")
+        reason: sum(file[f"n_{reason}"] for file in files)
+        for reason in ("wrong_width", "bad_number")
     }
 
 

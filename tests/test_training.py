@@ -51,7 +51,7 @@ def parity_gap(rows: pd.DataFrame, p1: str, group: str) -> float:
 def test_trees_ignore_test_labels_and_the_number_of_shards(spark, toy, monkeypatch):
     settings = BoostingSettings(max_rounds=70)
     fitted = fit_boosted_trees(toy, TOY_ENCODER, "y", settings=settings)
-    test = toy.where("split = 'test'").select("y", p1_of(spark, fitted.model).alias("p1")).toPandas()
+    test = toy.where("split = 'test'").withColumn("p1", p1_of(spark, fitted.model)).toPandas()
     assert len(fitted.validation_auc) <= 70
     assert rank_auc(test.p1, test.y) > 0.95
 
@@ -61,10 +61,25 @@ def test_trees_ignore_test_labels_and_the_number_of_shards(spark, toy, monkeypat
     assert nodes_table(spark, again.model).collect() == nodes_table(spark, fitted.model).collect()
 
 
+def test_a_fit_that_loses_its_cached_shards_gives_the_same_trees(spark, toy, monkeypatch):
+    settings = BoostingSettings(max_rounds=40)
+    undisturbed = fit_boosted_trees(toy, TOY_ENCODER, "y", settings=settings)
+    total = shards.total
+
+    def total_after_a_loss(cached, summarize):
+        assert cached.isCheckpointed() and not cached.isLocallyCheckpointed()
+        return total(cached.unpersist(blocking=True), summarize)
+
+    monkeypatch.setattr(shards, "total", total_after_a_loss)
+    disturbed = fit_boosted_trees(toy, TOY_ENCODER, "y", settings=settings)
+    assert disturbed.validation_auc == undisturbed.validation_auc
+
+
 def test_leaves_take_newton_steps_on_all_training_rows(spark, toy):
     settings = replace(BoostingSettings(), max_rounds=12, max_leaves=5)
     model = fit_boosted_trees(toy, TOY_ENCODER, "y", settings=settings).model
-    train = toy.where("split = 'train'").selectExpr("y", f"{TOY_ENCODER.inputs_sql()} AS inputs").toPandas()
+    encoded = toy.withColumn("inputs", F.expr(TOY_ENCODER.inputs_sql()))
+    train = encoded.where("split = 'train'").toPandas()
     label, inputs = train.y.to_numpy(), np.stack(train.inputs)
     weight, values = len(label) / (2 * np.bincount(label))[label], TOY_ENCODER.expand(inputs)
     margins = np.column_stack([np.zeros(len(label)), model.staged_margins(inputs)])

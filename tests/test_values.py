@@ -8,7 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from evenhand import census
-from evenhand.functions.values import Bands, contains_flag, literal, number_as_text, stripped, utc_date
+from evenhand.functions.values import (
+    Bands,
+    contains_flag,
+    literal,
+    number_as_text,
+    stripped,
+    utc_date,
+)
 
 
 def evaluate(spark, values, kind: str, expression) -> list:
@@ -20,7 +27,7 @@ def evaluate(spark, values, kind: str, expression) -> list:
 @given(st.lists(st.text()), st.lists(st.floats(allow_nan=False)))
 def test_literals_give_back_their_values(spark, texts, numbers):
     texts = [*texts, "it's", "a\\b", "${env:HOME}", "--", "/* :name ?", None]
-    assert list(spark.range(1).selectExpr(literal(texts), literal(numbers)).first()) == [texts, numbers]
+    assert spark.range(1).selectExpr(literal(texts), literal(numbers)).first() == (texts, numbers)
 
 
 def test_bands_are_closed_on_the_right(spark):
@@ -33,7 +40,8 @@ def test_bands_are_closed_on_the_right(spark):
 
 def test_a_missing_income_has_no_label(spark):
     incomes = [">50K", ">50K.", "<=50K", ">50k", "?", None]
-    assert evaluate(spark, incomes, "string", contains_flag("x", ">50K")) == [1, 1, 0, 0, None, None]
+    labels = evaluate(spark, incomes, "string", contains_flag("x", ">50K"))
+    assert labels == [1, 1, 0, 0, None, None]
 
 
 def test_whole_numbers_are_written_in_full(spark):
