@@ -39,8 +39,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(arguments: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+    print("\n".join(f"{name}: {purpose}" for name, purpose in purposes.items()))
 
 
 def _run(arguments: argparse.Namespace) -> None:

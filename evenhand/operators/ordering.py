@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenhand.functions.values import present_number, quoted
 from evenhand.runtime import materialize, materialize_and_measure
 
-SINGLE_TASK_BYTES = 64 * 2**20
+SINGLE_TASK_BYTES = 8 * 2**20
 
 
 def running_totals(

@@ -1,5 +1,6 @@
 """The two prepared forms of the census: cleaned for training, and banded for reading."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +31,23 @@ class CleanCensus:
     fill_values: dict[str, str | float]
 
     @classmethod
-    def of(cls, records: DataFrame, outputs: Outputs | None = None) -> "CleanCensus":
+    def of(
+        cls,
+        records: DataFrame,
+        outputs: Outputs | None = None,
+        attributes: Sequence[str] = census.ATTRIBUTES,
+    ) -> "CleanCensus":
         """Clean records whose missing values are null; ``outputs`` gets the ``fill_values``.
 
-        Duplicates go first, so rows that become equal only by labelling or filling all stay.
+        Duplicates go first, so rows that become equal only by labelling or filling all stay. They
+        are found on all fields, whichever ``attributes`` are kept afterwards.
         """
         distinct = cleaning.deduplicate(records, "row_id", census.CONTENT_FIELDS)
         label = census.income_label().alias("income_class")
-        labelled = materialize(distinct.select("row_id", *census.ATTRIBUTES, label))
-        fitted = cleaning.fit_fill_values(
-            labelled, [*census.TEXT_ATTRIBUTES, "income_class"], census.NUMERIC_ATTRIBUTES
-        )
+        labelled = materialize(distinct.select("row_id", *attributes, label))
+        texts = [name for name in attributes if name in census.TEXT_ATTRIBUTES]
+        numbers = [name for name in attributes if name in census.NUMERIC_ATTRIBUTES]
+        fitted = cleaning.fit_fill_values(labelled, [*texts, "income_class"], numbers)
         if outputs is not None:
             fitted = outputs.write("fill_values", fitted)
         fill_values = cleaning.load_fill_values(fitted)
@@ -70,6 +77,11 @@ def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.missing_as_null(read_table(spark, tables_dir, "census_records"), census.FIELDS)
 
 
+def read_clean_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned records' label and sensitive flags, without cleaning their other attributes."""
+    return CleanCensus.of(read_records(spark, tables_dir), attributes=("age", "sex")).with_flags()
+
+
 def banded(records: DataFrame, key: str) -> DataFrame:
     """The readable form of complete records: banded age and hours, and no sex in relationship."""
     income = F.col("income")

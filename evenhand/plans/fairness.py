@@ -8,7 +8,7 @@ from evenhand.functions.aggregates import DISPARITY_COLUMNS, QUALITY_COLUMNS, qu
 from evenhand.functions.shapes import stacked
 from evenhand.operators import fairness
 from evenhand.operators.comparison import with_baseline
-from evenhand.plans.cleaning import CleanCensus
+from evenhand.plans.cleaning import read_clean_flags
 from evenhand.plans.score_log import audited_rows
 from evenhand.runtime import materialize
 from evenhand.sources.tables import read_table
@@ -33,7 +33,7 @@ def label_bias_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "age": F.col("age_binary"),
         "sex_age": census.older_male_flag(),
     }
-    rows = CleanCensus.read(spark, tables_dir).with_flags()
+    rows = read_clean_flags(spark, tables_dir)
     return fairness.parity_by_grouping(rows, [], "protected", groups, outcome="income_class")
 
 

@@ -8,6 +8,7 @@ from evenhand.explain.tree_shapley import feature_contributions
 from evenhand.functions.values import literal
 from evenhand.models.scoring import by_model_id
 from evenhand.operators.latest import latest
+from evenhand.operators.lookup import Lookup
 from evenhand.plans.explanations import Requests
 from evenhand.sources.outputs import Outputs
 from evenhand.sources.stored_models import load_encoders
@@ -62,14 +63,9 @@ def parse_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def narration_feature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag narrations that cite features the model lacks, or more than the prompt held."""
     encoders = load_encoders(read_table(spark, tables_dir, "model_features"))
-    requests = read_table(spark, tables_dir, "explain_requests").where(
-        F.col("model_id").isin(*encoders)
-    )
-    narrations = (
-        parse_completions(spark, tables_dir)
-        .where("outcome = 'ok'")
-        .join(requests, "request_id")
-        .select("response_id", "request_id", "model_id", "explanation")
+    requests = read_table(spark, tables_dir, "explain_requests").select("request_id", "model_id")
+    narrations = _narrations_with(
+        spark, tables_dir, requests.where(F.col("model_id").isin(*encoders))
     )
     known = by_model_id(
         {model_id: literal(encoder.names) for model_id, encoder in encoders.items()}
@@ -84,10 +80,9 @@ def narration_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = models.choose(lambda model: literal(model.encoder.names))
     explained = requests.cases().withColumn("parts", feature_contributions(models))
     truths = requests.answer(explained, "parts.contribution AS contributions")
-    narrations = parse_completions(spark, tables_dir).where("outcome = 'ok'")
     place = F.array_position(names, F.col("feature")).cast("int")
     return (
-        narration.claims(narrations.join(truths, "request_id"))
+        narration.claims(_narrations_with(spark, tables_dir, truths))
         .withColumn("actual", F.get("contributions", place - 1))
         .selectExpr(
             "response_id",
@@ -103,3 +98,10 @@ def narration_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                END AS verdict""",
         )
     )
+
+
+def _narrations_with(spark: SparkSession, tables_dir: str, per_request: DataFrame) -> DataFrame:
+    """The usable narrations, each with its request's row; a request may have very many replies."""
+    narrations = parse_completions(spark, tables_dir).where("outcome = 'ok'")
+    joined = Lookup.of(per_request).join(narrations, ["request_id"])
+    return joined.select("response_id", *per_request.columns, "explanation")

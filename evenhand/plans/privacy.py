@@ -13,7 +13,7 @@ from evenhand.operators import privacy
 from evenhand.operators.comparison import with_baseline
 from evenhand.operators.fairness import parity_by_grouping
 from evenhand.operators.privacy import RandomizedResponse
-from evenhand.plans.cleaning import CleanCensus, bin_complete_records
+from evenhand.plans.cleaning import CleanCensus, bin_complete_records, read_clean_flags
 from evenhand.plans.score_log import audited_rows, current_scores
 from evenhand.runtime import concurrently, materialize
 from evenhand.sources.outputs import Outputs
@@ -77,7 +77,7 @@ def publish_private_table(
 
 def release_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show, before anything is published, how the release would change each flag's totals."""
-    flagged = CleanCensus.read(spark, tables_dir).with_flags()
+    flagged = read_clean_flags(spark, tables_dir)
     both = _with_noised_flags(flagged, RandomizedResponse.from_session(spark))
     return privacy.margin_errors(both, _FLAG_VALUES)
 
@@ -112,7 +112,7 @@ def randomized_response_labels(spark: SparkSession, tables_dir: str) -> DataFram
 
 def age_sex_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-tabulate age and sex in the cleaned census, with totals, before any noise."""
-    flagged = CleanCensus.read(spark, tables_dir).with_flags()
+    flagged = read_clean_flags(spark, tables_dir)
     rows = flagged.selectExpr(
         "if(age_binary = 1, 'older', 'younger') AS age_group",
         "if(sex_male = 1, 'male', 'not_male') AS sex_group",
@@ -142,7 +142,7 @@ def truth_probability_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         {"attribute": flag, "truth": F.col(flag), "draw_pct": F.floor(noise.draw(flag) * 100)}
         for flag in FLAGS
     )
-    flagged = CleanCensus.read(spark, tables_dir).with_flags()
+    flagged = read_clean_flags(spark, tables_dir)
     counts = flagged.select(cells).groupBy("attribute", "truth", "draw_pct").count()
     grid = small_table(
         spark,

@@ -1,6 +1,9 @@
 """The end-to-end jobs, their stored tables, and the command line."""
 
 import json
+import re
+import runpy
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -133,3 +136,18 @@ def test_command_line_imports_files_and_runs_a_query(spark, world, tmp_path, sto
     assert list(stored("result").n_lines) == [len(lines)]
     printed = capsys.readouterr().out
     assert "n_wrong_width" in printed and all(f"{name}: " in printed for name in QUERIES)
+
+
+def test_the_readme_example_runs_on_another_table(spark, tmp_path, capsys):
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    example = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)[-1]
+    loans = spark.range(20_000).selectExpr(
+        "id AS loan_id",
+        "id % 97 AS amount",
+        "if(id % 2 = 0, 'north', 'south') AS region",
+        "int(amount < if(region = 'north', 60, 30)) AS repaid",
+    )
+    (tmp_path / "example.py").write_text(example)
+    runpy.run_path(str(tmp_path / "example.py"), {"spark": spark, "loans": loans})
+    printed = capsys.readouterr().out
+    assert "disparate_impact" in printed and "importance_rank" in printed
