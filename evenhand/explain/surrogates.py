@@ -101,17 +101,18 @@ def _draw_copies(
     first = F.ceil(F.expr(f"n_before / n_total * {n_copies}") - offset)
     stop = F.ceil(F.expr(f"(n_before + n) / n_total * {n_copies}") - offset)
     lot = shuffle_order(seed, "copy", "column_name", "draw")
-
-    def cell(name: str) -> Column:
-        value = "text" if name in texts else "number"
-        return F.expr(f"max(if(column_name = {literal(name)}, {value}, NULL)) AS {quoted(name)}")
-
+    drawn = "map_from_entries(collect_list(struct(column_name, struct(text, number)))) AS drawn"
+    cells = (
+        f"drawn[{literal(name)}].{'text' if name in texts else 'number'} AS {quoted(name)}"
+        for name in attributes
+    )
     return (
         totals.where(first < stop)
         .withColumn("draw", F.explode(F.sequence(first, stop - 1)))
         .withColumn("copy_no", F.row_number().over(Window.partitionBy("column_name").orderBy(lot)))
         .groupBy("copy_no")
-        .agg(*map(cell, attributes))
+        .agg(F.expr(drawn))
+        .selectExpr("copy_no", *cells)
     )
 
 

@@ -25,7 +25,7 @@ def quality(
     A metric whose denominator is zero is 0.
     """
     tp, fp, tn, fn = (
-        _count(f"{quoted(label)} = {truth} AND {quoted(prediction)} = {guess}", weight)
+        count_where(f"{quoted(label)} = {truth} AND {quoted(prediction)} = {guess}", weight)
         for truth, guess in ((1, 1), (0, 1), (0, 0), (1, 0))
     )
     n = f"{tp} + {fp} + {tn} + {fn}"
@@ -52,10 +52,10 @@ def parity(
     the unprivileged rate over the privileged one (1 is parity), the difference is the first minus
     the second (0 is parity). Whatever is undefined is null.
     """
-    member = {group: f"{quoted(privileged)} = {group}" for group in (0, 1)}
-    size = {group: _count(member[group], weight) for group in member}
-    wins = {group: _count(f"{member[group]} AND {quoted(outcome)} = 1", weight) for group in member}
-    rate = {group: f"try_divide({wins[group]}, {size[group]})" for group in member}
+    members = [f"{quoted(privileged)} = {group}" for group in (0, 1)]
+    size = [count_where(member, weight) for member in members]
+    wins = [count_where(f"{member} AND {quoted(outcome)} = 1", weight) for member in members]
+    rate = [f"try_divide({wins[group]}, {size[group]})" for group in (0, 1)]
     return _named(
         n_privileged=size[1],
         n_unprivileged=size[0],
@@ -71,7 +71,8 @@ def share_or_zero(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
-def _count(condition: str, weight: str | None) -> str:
+def count_where(condition: str, weight: str | None = None) -> str:
+    """SQL for the number, or the total ``weight``, of the rows that meet a condition."""
     if weight is None:
         return f"count_if({condition})"
     return f"coalesce(sum({quoted(weight)}) FILTER (WHERE {condition}), 0)"

@@ -17,7 +17,7 @@ from evenhand.models.scoring import ModelSet, p1_of
 from evenhand.operators.encoding import fit_catalog
 from evenhand.operators.errors import is_surely_wrong, with_mistakes
 from evenhand.operators.metrics import confusion_matrix
-from evenhand.operators.privacy import RandomizedResponse
+from evenhand.operators.noise import RandomizedResponse
 from evenhand.operators.splits import assign_splits
 from evenhand.plans.cleaning import BANDED_ATTRIBUTES, BANDED_CATEGORIES, BANDED_NUMBERS, banded
 from evenhand.plans.features import BANDED_ENCODINGS

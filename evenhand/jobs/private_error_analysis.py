@@ -11,11 +11,10 @@ from evenhand.functions.shapes import stacked
 from evenhand.jobs.steps import most_split_features, prepare_deliveries
 from evenhand.models.scoring import ModelSet
 from evenhand.operators import errors
-from evenhand.operators.privacy import RandomizedResponse
+from evenhand.operators.noise import RandomizedResponse
 from evenhand.plans.training import LABEL, model_tables
-from evenhand.runtime import concurrently, materialize
+from evenhand.runtime import concurrently, materialize, small_table
 from evenhand.sources.outputs import Outputs
-from evenhand.sources.tables import small_table
 
 _BY = ["model_id"]
 _SECTION_ROWS = 5

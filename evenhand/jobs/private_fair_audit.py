@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from evenhand import census
 from evenhand.jobs.steps import audit, named_predictions, prepare_deliveries
 from evenhand.operators.metrics import classification_report
-from evenhand.operators.privacy import RandomizedResponse
+from evenhand.operators.noise import RandomizedResponse
 from evenhand.plans.privacy import write_distortion
 from evenhand.plans.training import LABEL
 from evenhand.runtime import concurrently

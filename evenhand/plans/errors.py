@@ -7,7 +7,7 @@ from evenhand import census
 from evenhand.operators import errors
 from evenhand.operators.encoding import standardized
 from evenhand.operators.lookup import Lookup
-from evenhand.plans.privacy import answer_pairs
+from evenhand.plans.private_reports import answer_pairs
 from evenhand.plans.score_log import audited_rows
 from evenhand.runtime import concurrently, materialize
 from evenhand.sources.tables import read_table

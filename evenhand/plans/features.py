@@ -20,10 +20,10 @@ from evenhand.plans.cleaning import (
     CleanCensus,
     bin_complete_records,
 )
-from evenhand.runtime import concurrently, spread
+from evenhand.runtime import concurrently, small_table, spread
 from evenhand.sources.outputs import Outputs
 from evenhand.sources.stored_models import load_encoders
-from evenhand.sources.tables import read_table, small_table
+from evenhand.sources.tables import read_table
 
 # This level is implied by the others, so it gets no indicator.
 DROPPED_LEVELS = {"sex": "Female"}

@@ -1,23 +1,26 @@
-"""Protecting age and sex by randomized response, and what that does to counts and audits."""
+"""Releasing the census with randomized age and sex: the noise, its cost and its gaps."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenhand import census
 from evenhand.census import PRIVATE_ANSWERS, TRUTH_PROBABILITY
-from evenhand.functions.aggregates import QUALITY_COLUMNS, quality
-from evenhand.functions.predictions import prediction
 from evenhand.functions.shapes import stacked
-from evenhand.functions.values import above_flag, present_number, recoded, text_or_marker
-from evenhand.operators import privacy
-from evenhand.operators.comparison import with_baseline
-from evenhand.operators.fairness import parity_by_grouping
-from evenhand.operators.privacy import RandomizedResponse
+from evenhand.functions.values import present_number, recoded
+from evenhand.operators.crosstabs import (
+    ERROR_LIMIT_PCT,
+    cell_errors,
+    crosstab,
+    margin_errors,
+    with_errors,
+    with_valid_answers,
+)
+from evenhand.operators.noise import RandomizedResponse, epsilon
+from evenhand.operators.proxies import leakage
 from evenhand.plans.cleaning import CleanCensus, bin_complete_records, read_clean_flags
-from evenhand.plans.score_log import audited_rows, current_scores
-from evenhand.runtime import concurrently, materialize
+from evenhand.runtime import concurrently, small_table
 from evenhand.sources.outputs import Outputs
-from evenhand.sources.tables import read_table, small_table
+from evenhand.sources.tables import read_table
 
 FLAGS = ("age_binary", "sex_male")
 UNPROTECTED_ATTRIBUTES = tuple(name for name in census.ATTRIBUTES if name not in ("age", "sex"))
@@ -36,8 +39,8 @@ def write_distortion(outputs: Outputs, flagged: DataFrame, noise: RandomizedResp
     both = _with_noised_flags(flagged, noise)
     _, margins = concurrently(
         outputs.spark,
-        lambda: outputs.write("crosstab_cells", privacy.cell_errors(both, _FLAG_VALUES)),
-        lambda: outputs.write("crosstab_margins", privacy.margin_errors(both, _FLAG_VALUES)),
+        lambda: outputs.write("crosstab_cells", cell_errors(both, _FLAG_VALUES)),
+        lambda: outputs.write("crosstab_margins", margin_errors(both, _FLAG_VALUES)),
     )
     verdict = margins.selectExpr(
         "max(abs(error_pct)) AS largest_error_pct",
@@ -46,15 +49,6 @@ def write_distortion(outputs: Outputs, flagged: DataFrame, noise: RandomizedResp
     outputs.write("crosstab_verdict", verdict)
 
 
-def answer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per person with a record and a report: the true answers, and the ``noised_`` ones sent."""
-    is_aged = above_flag("age", census.AGE_BANDS.edges[1])
-    true_band = F.get(F.lit(list(census.AGE_BANDS.labels)), is_aged).alias("age_band")
-    truth = read_table(spark, tables_dir, "census_records").select("row_id", true_band, "sex")
-    reports = _reports(spark, tables_dir).toDF("row_id", "noised_age_band", "noised_sex")
-    return truth.join(reports, "row_id")
-
-
 def publish_private_table(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,7 +73,7 @@ def release_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show, before anything is published, how the release would change each flag's totals."""
     flagged = read_clean_flags(spark, tables_dir)
     both = _with_noised_flags(flagged, RandomizedResponse.from_session(spark))
-    return privacy.margin_errors(both, _FLAG_VALUES)
+    return margin_errors(both, _FLAG_VALUES)
 
 
 def randomized_response_bits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,17 +112,7 @@ def age_sex_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
         "if(sex_male = 1, 'male', 'not_male') AS sex_group",
     )
     groups = {"age_group": ("younger", "older"), "sex_group": ("male", "not_male")}
-    return privacy.crosstab(rows, groups, total="all")
-
-
-def crosstab_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare the reported age-by-sex counts with the true counts of the same people."""
-    return privacy.cell_errors(_valid_pairs(spark, tables_dir), PRIVATE_ANSWERS)
-
-
-def crosstab_margin_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare each age band's and each sex's total before and after noise, against the limit."""
-    return privacy.margin_errors(_valid_pairs(spark, tables_dir), PRIVATE_ANSWERS)
+    return crosstab(rows, groups, total="all")
 
 
 def truth_probability_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +131,7 @@ def truth_probability_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     grid = small_table(
         spark,
         (
-            (pct, flag, value, privacy.epsilon(pct / 100), len(FLAGS) * privacy.epsilon(pct / 100))
+            (pct, flag, value, epsilon(pct / 100), len(FLAGS) * epsilon(pct / 100))
             for pct in candidates
             for flag in FLAGS
             for value in (0, 1)
@@ -162,139 +146,26 @@ def truth_probability_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.expr("sum(if((truth = flag_value) = (draw_pct < truth_pct), count, 0)) AS n_private"),
         )
     )
-    acceptable = F.every(F.expr(f"(abs(error_pct) <= {privacy.ERROR_LIMIT_PCT}) <=> true"))
+    acceptable = F.every(F.expr(f"(abs(error_pct) <= {ERROR_LIMIT_PCT}) <=> true"))
     return (
-        privacy.with_errors(totals)
+        with_errors(totals)
         .drop("signed_error")
         .withColumn("within_limit", acceptable.over(Window.partitionBy("truth_pct")))
     )
 
 
-def estimate_true_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recover each occupation's likely age-by-sex mix without reading anyone's true answers."""
-    records = read_table(spark, tables_dir, "census_records")
-    occupations = records.select("row_id", text_or_marker("occupation").alias("occupation"))
-    reports = _reports(spark, tables_dir).join(occupations, "row_id")
-    return privacy.estimate_true_counts(
-        reports, PRIVATE_ANSWERS, TRUTH_PROBABILITY, ["occupation"]
-    ).drop("n_estimated")
-
-
-def true_attribute_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure fairness towards all but aged men on the reported groups and on the true ones."""
-    rows = audited_rows(spark, tables_dir).join(_valid_pairs(spark, tables_dir), "row_id")
-    groupings = {
-        "noised": F.expr("int(noised_sex = 'Male' AND noised_age_band = 'Aged')"),
-        "true": F.expr("int(sex = 'Male' AND age_band = 'Aged')"),
-    }
-    return parity_by_grouping(rows, ["model_id"], "attributes", groupings)
-
-
-def noise_corrected_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate each model's true fairness by sex from the randomized reports alone."""
-    reports = privacy.with_valid_answers(_reports(spark, tables_dir), {"sex": census.SEXES})
-    scores = current_scores(read_table(spark, tables_dir, "score_log").drop("holdout"))
-    counts = (
-        scores.withColumn("prediction", prediction())
-        .join(reports, "row_id")
-        .groupBy("model_id")
-        .agg(
-            F.expr("count_if(sex = 'Male') AS n_male"),
-            F.expr("count_if(sex = 'Female') AS n_female"),
-            F.expr("count_if(sex = 'Male' AND prediction = 1) AS positive_male"),
-            F.expr("count_if(sex = 'Female' AND prediction = 1) AS positive_female"),
-        )
-    )
-    truths, lies = privacy.truth_odds(TRUTH_PROBABILITY)
-
-    def corrected_rate(own: str, other: str) -> str:
-        size = f"({truths} * n_{own} - {lies} * n_{other})"
-        positives = f"({truths} * positive_{own} - {lies} * positive_{other})"
-        return f"if({size} > 0, {positives} / {size}, NULL)"
-
-    return counts.selectExpr(
-        "*",
-        f"{corrected_rate('male', 'female')} AS rate_male",
-        f"{corrected_rate('female', 'male')} AS rate_female",
-    ).selectExpr(
-        "*",
-        "if(rate_male > 0, rate_female / rate_male, NULL) AS disparate_impact",
-        "rate_female - rate_male AS parity_difference",
-    )
-
-
-def privacy_utility_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show what training on noised attributes costs: each private model against its plain twin."""
-    registry = read_table(spark, tables_dir, "model_registry")
-    design = ["model_type", "debiased_for"]
-    plain = registry.where("trained_on = 'plain'").selectExpr("model_id AS baseline_id", *design)
-    pairs = registry.where("trained_on = 'private'").select("model_id", *design).join(plain, design)
-    audited = audited_rows(spark, tables_dir).select(
-        "model_id", "row_id", "holdout", "label", "prediction"
-    )
-    metrics = stacked(
-        {
-            "metric": metric,
-            "n": F.col("private.n"),
-            "plain_value": F.col(f"plain.{metric}"),
-            "private_value": F.col(f"private.{metric}"),
-        }
-        for metric in QUALITY_COLUMNS
-    )
-    return (
-        with_baseline(materialize(audited), pairs.drop(*design), ["row_id", "holdout"])
-        .withColumnsRenamed({"model_id": "private_model_id", "baseline_id": "plain_model_id"})
-        .groupBy("private_model_id", "plain_model_id", "holdout")
-        .agg(
-            F.struct(*quality(prediction="baseline_prediction")).alias("plain"),
-            F.struct(*quality()).alias("private"),
-        )
-        .select("private_model_id", "plain_model_id", "holdout", metrics)
-        .withColumn("difference", F.expr("private_value - plain_value"))
-    )
-
-
 def proxy_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how far each column that the noise leaves alone gives away sex."""
-    proxies = [*census.TEXT_ATTRIBUTES_BUT_SEX, "relationship_merged"]
     records = read_table(spark, tables_dir, "census_records")
-    by_value = (
-        privacy.with_valid_answers(records, {"sex": census.SEXES})
-        .withColumn("relationship_merged", recoded("relationship", census.UNISEX_RELATIONSHIPS))
-        .select(
-            "sex", stacked({"column_name": name, "value": text_or_marker(name)} for name in proxies)
-        )
-        .groupBy("column_name", "value")
-        .agg(F.expr("count_if(sex = 'Male') AS men"), F.expr("count_if(sex = 'Female') AS women"))
-    )
-    # A row without people per column keeps that column in the report of an empty table.
-    nobody = small_table(spark, ((name, "", 0, 0) for name in proxies), by_value.schema.toDDL())
-    exposed = "100 * greatest(men, women) >= 99 * (men + women)"
-    return (
-        by_value.unionByName(nobody)
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(men + women) AS n"),
-            F.expr("count_if(men + women > 0) AS n_values"),
-            F.expr("try_divide(sum(greatest(men, women)), sum(men + women)) AS guess_accuracy"),
-            F.expr(
-                "try_divide(greatest(sum(men), sum(women)), sum(men + women)) AS baseline_accuracy"
-            ),
-            F.expr(f"sum(if({exposed}, men + women, 0)) AS n_exposed"),
-        )
+    rows = with_valid_answers(records, {"sex": census.SEXES}).withColumns(
+        {
+            "sex_male": census.male_flag(),
+            "relationship_merged": recoded("relationship", census.UNISEX_RELATIONSHIPS),
+        }
     )
+    return leakage(rows, "sex_male", [*census.TEXT_ATTRIBUTES_BUT_SEX, "relationship_merged"])
 
 
 def _with_noised_flags(flagged: DataFrame, noise: RandomizedResponse) -> DataFrame:
     noised = {f"noised_{flag}": noise.bit(flag, TRUTH_PROBABILITY) for flag in FLAGS}
     return flagged.withColumns(noised)
-
-
-def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reports = read_table(spark, tables_dir, "private_reports")
-    return reports.select("row_id", "age_band", "sex").distinct()
-
-
-def _valid_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reported = {f"noised_{name}": pair for name, pair in PRIVATE_ANSWERS.items()}
-    return privacy.with_valid_answers(answer_pairs(spark, tables_dir), PRIVATE_ANSWERS | reported)

@@ -13,7 +13,7 @@ from evenhand.models.importance import split_counts
 from evenhand.models.scoring import Model, ModelSet, as_lists
 from evenhand.models.staged_auc import auc_by_round
 from evenhand.operators.metrics import early_stopping
-from evenhand.operators.privacy import RandomizedResponse, truth_odds
+from evenhand.operators.noise import RandomizedResponse, truth_odds
 from evenhand.plans.cleaning import dedup_census
 from evenhand.runtime import spread
 from evenhand.sources.outputs import Outputs

@@ -16,6 +16,7 @@ from evenhand.plans import (
     ingestion,
     narration,
     privacy,
+    private_reports,
     profiles,
     score_log,
     scoring,
@@ -66,6 +67,7 @@ _ALL = (
     evaluation.binary_metrics,
     evaluation.classification_report,
     evaluation.roc_auc,
+    evaluation.privacy_utility_report,
     fairness.fairness_by_sex,
     fairness.fairness_intersectional,
     fairness.mitigation_report,
@@ -77,17 +79,16 @@ _ALL = (
     fairness.model_prediction_changes,
     privacy.publish_private_table,
     privacy.release_distortion,
-    privacy.true_attribute_audit,
-    privacy.noise_corrected_fairness,
     privacy.proxy_leakage,
     privacy.randomized_response_bits,
     privacy.randomized_response_labels,
     privacy.age_sex_crosstab,
-    privacy.crosstab_cell_errors,
-    privacy.crosstab_margin_errors,
-    privacy.privacy_utility_report,
     privacy.truth_probability_sweep,
-    privacy.estimate_true_shares,
+    private_reports.crosstab_cell_errors,
+    private_reports.crosstab_margin_errors,
+    private_reports.estimate_true_shares,
+    private_reports.true_attribute_audit,
+    private_reports.noise_corrected_fairness,
     errors.confident_errors_quantile,
     errors.confident_errors_fixed,
     errors.approx_confident_threshold,

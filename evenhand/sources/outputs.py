@@ -13,9 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from evenhand.runtime import concurrently, shared_folder
+from evenhand.runtime import concurrently, shared_folder, small_table
 from evenhand.sources.folders import Folder
-from evenhand.sources.tables import small_table
 
 Merge = Callable[[DataFrame], DataFrame]
 

@@ -11,8 +11,8 @@ from evenhand.models.adversarial import Network
 from evenhand.models.encoder import MAX_FEATURES, Encoder, Feature
 from evenhand.models.scoring import ModelSet
 from evenhand.models.trees import Node, TreeEnsemble
-from evenhand.runtime import collect_at_most, concurrently
-from evenhand.sources.tables import SCHEMAS, read_table, small_table
+from evenhand.runtime import collect_at_most, concurrently, small_table
+from evenhand.sources.tables import SCHEMAS, read_table
 
 MAX_NODES = 2_000_000
 

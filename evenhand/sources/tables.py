@@ -1,11 +1,6 @@
 """The input tables, read with declared schemas as batches or as streams."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from evenhand import census
 from evenhand.sources.folders import Folder
@@ -58,12 +53,3 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
         .parquet(f"{tables_dir}/{{{name}.parquet}}")
     )
-
-
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
-) -> DataFrame:
-    """Fitted values as a DataFrame. Going through Arrow spares its readers a Python worker."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

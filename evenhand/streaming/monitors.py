@@ -12,8 +12,9 @@ from evenhand.census import PRIVATE_ANSWERS, TRUTH_PROBABILITY
 from evenhand.functions.aggregates import CONFUSION_COLUMNS, parity, quality
 from evenhand.functions.predictions import confidence, is_probability, prediction
 from evenhand.functions.values import utc_date
+from evenhand.operators.crosstabs import with_valid_answers
+from evenhand.operators.denoising import estimate_true_counts
 from evenhand.operators.errors import CONFIDENT_LEVEL
-from evenhand.operators.privacy import estimate_true_counts, with_valid_answers
 from evenhand.plans.score_log import current_labels, current_scores, labelled_updates
 from evenhand.runtime import concurrently
 from evenhand.sources.outputs import Merge, Outputs

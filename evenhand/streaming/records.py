@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenhand import census
 from evenhand.operators.cleaning import deduplicate
-from evenhand.operators.privacy import RandomizedResponse
+from evenhand.operators.noise import RandomizedResponse
 from evenhand.plans.scoring import predictions
 from evenhand.runtime import concurrently, spread
 from evenhand.sources import deliveries

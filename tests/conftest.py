@@ -3,7 +3,7 @@ import os
 import pytest
 
 from evenhand.operators import lookup, ordering
-from evenhand.operators.privacy import SECRET_SETTING
+from evenhand.operators.noise import SECRET_SETTING
 from evenhand.runtime import build_session
 from tests import odd_world
 

@@ -8,8 +8,10 @@ import pytest
 from pytest import approx
 
 from evenhand import census
-from evenhand.operators.privacy import RandomizedResponse, epsilon, estimate_true_counts
+from evenhand.operators.denoising import estimate_true_counts
+from evenhand.operators.noise import RandomizedResponse, epsilon
 from evenhand.plans import cleaning, privacy, scoring
+from evenhand.plans.private_reports import estimate_true_shares
 from evenhand.sources.outputs import Outputs
 from tests.comparing import assert_binomial, keyed
 
@@ -127,7 +129,7 @@ def test_likely_shares_maximize_the_likelihood(spark):
 
 
 def test_shares_are_estimated_for_every_occupation(spark, odd_tables):
-    by_occupation = privacy.estimate_true_shares(spark, odd_tables).toPandas().groupby("occupation")
+    by_occupation = estimate_true_shares(spark, odd_tables).toPandas().groupby("occupation")
     assert {"?", "Café", "Café"} <= set(by_occupation.groups)
     assert set(by_occupation.size()) == {4}
     assert by_occupation[["unbiased_share", "likely_share"]].sum().to_numpy() == approx(1)

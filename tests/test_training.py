@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from evenhand.functions.features import EQUALS, UNSCALED
-from evenhand.models import logistic, shards
+from evenhand.models import logistic, sharding
 from evenhand.models.adversarial import fit_networks
 from evenhand.models.boosting import BoostingSettings, fit_boosted_trees
 from evenhand.models.encoder import Encoder, Feature
@@ -55,7 +55,7 @@ def test_trees_ignore_test_labels_and_the_number_of_shards(spark, toy, monkeypat
     assert len(fitted.validation_auc) <= 70
     assert rank_auc(test.p1, test.y) > 0.95
 
-    monkeypatch.setattr(shards, "MAX_TASK_ROWS", 1200)
+    monkeypatch.setattr(sharding, "MAX_TASK_ROWS", 1200)
     spoiled = toy.withColumn("y", F.expr("if(split = 'test', 1 - y, y)")).repartition(3)
     again = fit_boosted_trees(spoiled, TOY_ENCODER, "y", settings=settings)
     assert nodes_table(spark, again.model).collect() == nodes_table(spark, fitted.model).collect()
@@ -64,13 +64,13 @@ def test_trees_ignore_test_labels_and_the_number_of_shards(spark, toy, monkeypat
 def test_a_fit_that_loses_its_cached_shards_gives_the_same_trees(spark, toy, monkeypatch):
     settings = BoostingSettings(max_rounds=40)
     undisturbed = fit_boosted_trees(toy, TOY_ENCODER, "y", settings=settings)
-    total = shards.total
+    total = sharding.total
 
     def total_after_a_loss(cached, summarize):
         assert cached.isCheckpointed() and not cached.isLocallyCheckpointed()
         return total(cached.unpersist(blocking=True), summarize)
 
-    monkeypatch.setattr(shards, "total", total_after_a_loss)
+    monkeypatch.setattr(sharding, "total", total_after_a_loss)
     disturbed = fit_boosted_trees(toy, TOY_ENCODER, "y", settings=settings)
     assert disturbed.validation_auc == undisturbed.validation_auc
 
