@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenhand.functions.randomness import DEFAULT_SEED
-from evenhand.models import sharding, shards
+from evenhand.models import sharding
 from evenhand.models.encoder import Encoder
 from evenhand.operators.splits import balanced_weight, class_sizes
 
