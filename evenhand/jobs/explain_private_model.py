@@ -22,7 +22,7 @@ from evenhand.operators.splits import assign_splits
 from evenhand.plans.cleaning import BANDED_ATTRIBUTES, BANDED_CATEGORIES, BANDED_NUMBERS, banded
 from evenhand.plans.features import BANDED_ENCODINGS
 from evenhand.plans.training import model_tables
-from evenhand.runtime import concurrently, materialize, spread
+from evenhand.runtime import concurrently, materialize, materialize_as_parquet, spread
 from evenhand.sources import deliveries
 from evenhand.sources.outputs import Outputs
 from evenhand.sources.tables import read_table
@@ -49,7 +49,7 @@ def explain_private_model_job(
     plain_trees, private_trees = concurrently(
         spark, partial(_fit, plain), partial(_fit, privatized(plain))
     )
-    rows = materialize(
+    rows = materialize_as_parquet(
         plain.withColumn("plain_p1", p1_of(spark, plain_trees.model))
         .transform(privatized)
         .withColumn("p1", p1_of(spark, private_trees.model))
@@ -84,9 +84,10 @@ def explain_private_model_job(
 def _readable_rows(spark: SparkSession, tables_dir: str, outputs: Outputs) -> DataFrame:
     lines = deliveries.lines_of(read_table(spark, tables_dir, "census_lines"), "data")
     checked = deliveries.with_integers(deliveries.cut_lines(spread(lines)))
+    usable = banded(checked.where("status = 'complete'"), _KEY).dropna()
     rows, _ = concurrently(
         spark,
-        lambda: materialize(banded(checked.where("status = 'complete'"), _KEY).dropna()),
+        lambda: materialize_as_parquet(usable),
         lambda: outputs.write("quarantine", deliveries.rejected_lines(checked)),
     )
     return rows

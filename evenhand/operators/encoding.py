@@ -5,7 +5,7 @@ The catalog stays a DataFrame, so nothing here limits the size of a vocabulary.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from evenhand.functions.features import ABOVE, EQUALS, SCALED, numeric_feature
 from evenhand.functions.shapes import stacked
 from evenhand.functions.values import literal, present_number, quoted
+from evenhand.operators.cleaning import missing_as_null
 from evenhand.operators.lookup import ColumnLookup
-from evenhand.operators.ordering import numbered
+from evenhand.operators.ordering import median, numbered
 from evenhand.operators.profiling import value_counts
 
 CATALOG_COLUMNS = (
@@ -34,7 +35,8 @@ CATALOG_COLUMNS = (
 class Encoding:
     """How one column becomes features; the kinds are those of ``functions.features``.
 
-    ``cutoff`` belongs to kind ``above``. ``dropped`` is a category that gets no indicator.
+    ``cutoff`` belongs to kind ``above`` and defaults to the column's exact median. ``dropped`` is
+    a category that gets no indicator.
     """
 
     column: str
@@ -45,6 +47,11 @@ class Encoding:
 
 def fit_catalog(df: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
     """One row per feature, numbered in the order of ``encodings`` and then by category."""
+    df = missing_as_null(df, [encoding.column for encoding in encodings])
+    encodings = [
+        replace(e, cutoff=median(df, e.column)) if e.kind == ABOVE and e.cutoff is None else e
+        for e in encodings
+    ]
     parts = []
     if categorical := [encoding for encoding in encodings if encoding.kind == EQUALS]:
         parts.append(_categories(df, categorical))
@@ -61,7 +68,7 @@ def fit_catalog(df: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
 
 def standardized(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Each column's z-score by its mean and population deviation in ``df``; missing is null."""
-    present = df.withColumns({name: present_number(name) for name in columns})
+    present = missing_as_null(df, columns)
     figures = present.agg(stacked(_numeric_figures(Encoding(name, SCALED)) for name in columns))
     return {
         row.feature: F.when(

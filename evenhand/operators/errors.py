@@ -108,7 +108,7 @@ def describe_cohorts(df: DataFrame, by: Sequence[str], features: Mapping[str, Co
     moments = values.groupBy(*groups).agg(
         F.expr("count(value) AS n"),
         F.expr("avg(value) AS mean"),
-        F.expr("stddev_samp(value) AS sd"),
+        F.expr("stddev_samp(value) * int(min(value) < max(value)) AS sd"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
     )

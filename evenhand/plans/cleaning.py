@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from evenhand import census
 from evenhand.functions.values import above_flag, recoded
 from evenhand.operators import cleaning
-from evenhand.runtime import materialize
+from evenhand.runtime import materialize_as_parquet
 from evenhand.sources.deliveries import READABLE_FIELDS
 from evenhand.sources.outputs import Outputs
 from evenhand.sources.tables import read_table
@@ -44,7 +44,7 @@ class CleanCensus:
         """
         distinct = cleaning.deduplicate(records, "row_id", census.CONTENT_FIELDS)
         label = census.income_label().alias("income_class")
-        labelled = materialize(distinct.select("row_id", *attributes, label))
+        labelled = materialize_as_parquet(distinct.select("row_id", *attributes, label))
         texts = [name for name in attributes if name in census.TEXT_ATTRIBUTES]
         numbers = [name for name in attributes if name in census.NUMERIC_ATTRIBUTES]
         fitted = cleaning.fit_fill_values(labelled, [*texts, "income_class"], numbers)

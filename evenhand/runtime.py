@@ -57,6 +57,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_parquet(df: DataFrame) -> DataFrame:
+    """The same for a wide table that is read often: it is far smaller, and readers skip columns."""
+    path = (shared_folder(df.sparkSession) / f"scratch-{uuid.uuid4().hex}").path
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_and_measure(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialize a table and estimate its size in bytes from its values."""
     parts = [f"{16 * len(df.columns)}L"]

@@ -4,6 +4,10 @@ import math
 from itertools import accumulate
 from statistics import fmean
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -76,3 +80,20 @@ def test_effects_of_a_linear_black_box_are_its_slopes(spark):
     ordered = categorical_effects(records, box, ["band"], {"band": ["low", "mid", "high"]})
     effects = {row.category: row.ale for row in ordered.collect()}
     assert effects == approx({"low": -0.1, "mid": 0, "high": 0.1})
+
+
+def test_an_mllib_pipeline_can_be_explained(spark):
+    records = spark.range(200).selectExpr("id", "double(id % 20) AS up", "double(id % 7) AS down")
+    assembler = VectorAssembler(inputCols=["up", "down"], outputCol="features")
+    stages = [assembler, LogisticRegression(maxIter=5)]
+    fitted = Pipeline(stages=stages).fit(records.withColumn("label", F.expr("int(up > 3 * down)")))
+
+    def score(rows):
+        p1 = vector_to_array(F.col("probability"))[1]
+        return fitted.transform(rows).select(*rows.columns, p1.alias("p1"))
+
+    effects = numeric_effects(records, BlackBox(score), ["up", "down"]).collect()
+    assert {(row.source_column, row.local_effect > 0) for row in effects} == {
+        ("up", True),
+        ("down", False),
+    }

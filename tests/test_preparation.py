@@ -10,7 +10,7 @@ from pytest import approx
 from evenhand import census
 from evenhand.functions.features import ABOVE, EQUALS, SCALED
 from evenhand.operators.cleaning import fill_missing, fit_fill_values, load_fill_values
-from evenhand.operators.encoding import Encoding, TableEncoder
+from evenhand.operators.encoding import Encoding, TableEncoder, fit_catalog
 from evenhand.operators.profiling import random_rows, sketch_profile
 from evenhand.operators.splits import assign_splits
 from evenhand.plans import cleaning, features, profiles
@@ -70,6 +70,18 @@ def test_vectors_decode_to_their_rows(spark, either_size):
     assert sorted(decoded.collect()) == [approx((*row[:4], None)) for row in rows]
 
 
+def test_a_catalog_is_fitted_on_present_values_only(spark):
+    rows = [("?", 1.0), ("a", 2.0), ("a", 3.0), (None, 4.0), ("b", float("nan")), ("b", None)]
+    table = spark.createDataFrame(rows, "word string, x double").selectExpr("*", "x AS y")
+    encodings = [Encoding("x", SCALED), Encoding("word", EQUALS, dropped="b"), Encoding("y", ABOVE)]
+    catalog = fit_catalog(table, encodings).orderBy("feature_no")
+    assert catalog.select("feature", "center", "spread", "n_ones").collect() == [
+        ("x", 2.5, approx(math.sqrt(1.25)), None),
+        ("word_a", None, None, 2),
+        ("y_binary", 2.5, None, 2),
+    ]
+
+
 def test_splits_have_exact_sizes_in_any_layout(spark, either_size):
     table = spark.range(103).selectExpr(
         "id", "CASE WHEN id < 75 THEN 0 WHEN id < 100 THEN 1 END AS y"
