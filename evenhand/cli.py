@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from evenhand.census import FIELDS
 from evenhand.queries import QUERIES
 from evenhand.runtime import build_session
-from evenhand.sources.deliveries import read_delivery_files
+from evenhand.sources.deliveries import check_lines, read_delivery_files, typed_records
 from evenhand.sources.outputs import Outputs
+from evenhand.sources.tables import read_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("import-files", help="make census_lines from .csv and .data files")
     load.add_argument("files", help="a file, or a folder of files")
+    load.add_argument("--records", action="store_true", help="also make census_records of them")
     load.set_defaults(command=_import_files)
 
     for command in (run, load):
@@ -49,12 +52,16 @@ def _run(arguments: argparse.Namespace) -> None:
     result = query(spark, arguments.tables, **({"output_dir": arguments.output} if stores else {}))
     if arguments.output is not None:
         result = Outputs(spark, arguments.output).write("result", result)
-    result.show(arguments.show, truncate=60)
+    result.orderBy(*result.columns).show(arguments.show, truncate=60)
 
 
 def _import_files(arguments: argparse.Namespace) -> None:
-    lines = read_delivery_files(_session(arguments), arguments.files)
-    lines.write.parquet(f"{arguments.tables}/census_lines.parquet")
+    spark, tables_dir = _session(arguments), arguments.tables
+    read_delivery_files(spark, arguments.files).write.parquet(f"{tables_dir}/census_lines.parquet")
+    if arguments.records:
+        typed = typed_records(check_lines(read_table(spark, tables_dir, "census_lines")))
+        records = typed.selectExpr("line_id AS row_id", *FIELDS, "now() AS recorded_at")
+        records.write.parquet(f"{tables_dir}/census_records.parquet")
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:

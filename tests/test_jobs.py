@@ -130,10 +130,12 @@ def test_command_line_imports_files_and_runs_a_query(spark, world, tmp_path, sto
     (tmp_path / "first.csv").write_text("\n".join(lines), encoding="utf-8")
     tables = ["--tables", str(tmp_path / "tables")]
     zone = ["--conf", f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"]
-    cli.main(["import-files", str(tmp_path / "first.csv"), *tables, *zone])
+    cli.main(["import-files", str(tmp_path / "first.csv"), *tables, *zone, "--records"])
     cli.main(["run", "validate_delivered_files", *tables, *zone, "--output", str(tmp_path)])
     cli.main(["list"])
-    assert list(stored("result").n_lines) == [len(lines)]
+    [file] = stored("result").itertuples()
+    profile = QUERIES["missing_value_profile"](spark, tables[1]).first()
+    assert (file.n_lines, profile.n_rows) == (len(lines), file.n_complete + file.n_incomplete)
     printed = capsys.readouterr().out
     assert "n_wrong_width" in printed and all(f"{name}: " in printed for name in QUERIES)
 
