@@ -26,6 +26,7 @@ def sql_definition(name: str) -> str:
 
 
 def has_sql_definition(name: str) -> bool:
+    """Whether SQL states this result; it cannot for trained models or random draws."""
     return any(file.is_file() for file in _candidates(name))
 
 

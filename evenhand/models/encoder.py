@@ -83,6 +83,7 @@ class Encoder:
         return [feature.name for feature in self.features]
 
     def slots_of(self, column: str) -> list[int]:
+        """The slots that are computed from a raw column."""
         return [no for no, slot in enumerate(self.slots) if slot.feature.source_column == column]
 
     def inputs_sql(self, *extras: str) -> str:

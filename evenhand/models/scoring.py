@@ -16,6 +16,8 @@ from evenhand.runtime import ship_library
 
 
 class Model(Protocol):
+    """A fitted classifier: trees, a network or a logistic model."""
+
     encoder: Encoder
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
@@ -95,6 +97,7 @@ class ModelSet:
         )
 
     def margin(self) -> Column:
+        """The row's log-odds of class 1 under its model."""
         return self.apply(lambda model, inputs: pa.array(model.margins(inputs)), "double")
 
     def edited_p1(self, edits: Mapping[int, Sequence[Edit]]) -> Column:
@@ -137,6 +140,7 @@ class ModelSet:
         return by_model_id(expressions, self._chosen_by)
 
     def feature_name(self, feature_no: str | Column = "feature_no") -> Column:
+        """The name that the row's model has for a feature number."""
         return F.get(self.choose(lambda model: literal(model.encoder.names)), feature_no)
 
     def _run(self, kernel: Callable[..., pa.Array], return_type: str, values: Column) -> Column:

@@ -172,6 +172,7 @@ class TreeEnsemble:
         return self._forest.margins(self.bins.of(inputs))
 
     def staged_margins(self, inputs: np.ndarray) -> np.ndarray:
+        """Each row's margin (first axis) after every boosting round."""
         return self._forest.staged_margins(self.bins.of(inputs))
 
     def signatures(self, inputs: np.ndarray) -> list[bytes]:

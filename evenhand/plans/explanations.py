@@ -52,6 +52,7 @@ class Requests:
         return Lookup.of(results.selectExpr(*_CASE, *columns)).join(self.rows, _CASE)
 
     def search(self) -> CounterfactualSearch:
+        """A counterfactual search over all cases, with values from the whole census."""
         return CounterfactualSearch(
             self.cases(), self.records, self.models, census.CHANGEABLE_ATTRIBUTES
         )

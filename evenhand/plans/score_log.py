@@ -27,6 +27,7 @@ def current_labels(updates: DataFrame) -> DataFrame:
 
 
 def labelled_updates(updates: DataFrame) -> DataFrame:
+    """Label updates with their income as a 0/1 ``label``."""
     return updates.select(
         "row_id", "update_id", "confirmed_at", census.income_label().alias("label")
     )

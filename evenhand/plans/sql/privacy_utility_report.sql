@@ -1,6 +1,7 @@
 -- uses: audit_table
 WITH paired AS (
-    SELECT noised.model_id AS private_model_id, plain.model_id AS plain_model_id, a.holdout, a.label,
+    SELECT noised.model_id AS private_model_id, plain.model_id AS plain_model_id,
+           a.holdout, a.label,
            unnest([true, false]) AS is_private, unnest([a.prediction, b.prediction]) AS prediction
     FROM model_registry AS noised
     JOIN model_registry AS plain USING (model_type, debiased_for)

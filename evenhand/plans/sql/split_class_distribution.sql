@@ -1,6 +1,7 @@
 -- uses: present_records
 WITH classes AS (
-    SELECT label, count(row_id) AS size, ceil(size / 5) AS n_test, ceil((size - n_test) / 4) AS n_val
+    SELECT label, count(row_id) AS size,
+           ceil(size / 5) AS n_test, ceil((size - n_test) / 4) AS n_val
     FROM (VALUES (0), (1)) AS labels(label) LEFT JOIN present_records USING (label)
     GROUP BY label
 ), cells AS (

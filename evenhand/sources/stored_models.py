@@ -24,6 +24,7 @@ def stored_models(spark: SparkSession, tables_dir: str) -> ModelSet:
 
 
 def load_encoders(model_features: DataFrame) -> dict[int, Encoder]:
+    """The encoders by model_id; their features must be numbered from 0 without gaps."""
     features = defaultdict(dict)
     for row in collect_at_most(model_features, MAX_FEATURES, "stored features"):
         features[row.model_id][row.feature_no] = Feature.from_row(row)
@@ -82,6 +83,7 @@ def network_table(spark: SparkSession, model: Network, model_id: int = 0) -> Dat
 
 
 def load_networks(model_features: DataFrame, parameters: DataFrame) -> dict[int, Network]:
+    """The networks by model_id, from :func:`features_table` and :func:`network_table`."""
     encoders = load_encoders(model_features)
     return {
         row.model_id: Network(encoders[row.model_id], np.array(row.parameters, dtype=np.float32))
