@@ -91,6 +91,8 @@ def _is_iban(value: Column) -> Column:
     return remainder == 1
 
 
+_CARD_ISSUERS = r"^(?:4[0-9]|5[1-5]|3[47]|6[05])(?:[\x20-]?[0-9]){13,14}$"
+_CARD_CUES = "amex card carte karte mastercard tarjeta visa".split()
 _PHONE_CUES = "call fax mobile phone tel telefon telephone teléfono téléphone".split()
 
 RECOGNIZERS = (
@@ -113,10 +115,10 @@ RECOGNIZERS = (
     Recognizer(
         "card",
         r"[0-9](?:[\x20-]?+[0-9])++",
-        cues="amex card carte karte mastercard tarjeta visa".split(),
+        cues=_CARD_CUES,
         base=lambda value: _passes_luhn(value, 16),
         well_formed=lambda value: _passes_luhn(value, 15),
-        listed=r"^(?:4[0-9]|5[1-5]|3[47]|6[05])(?:[\x20-]?[0-9]){13,14}$",
+        listed=_CARD_ISSUERS,
     ),
     Recognizer(
         "phone",
@@ -126,11 +128,20 @@ RECOGNIZERS = (
         well_formed=_has_phone_length,
         listed=r"^\+(?:1|33|34|44|49)[\x20(.-]",
     ),
+    # The greedy patterns above run on into a number that follows; these two have fixed shapes.
+    Recognizer(
+        "card",
+        r"(?<![0-9])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+        cues=_CARD_CUES,
+        well_formed=lambda value: _passes_luhn(value, 16),
+        listed=_CARD_ISSUERS,
+    ),
     Recognizer(
         "phone",
-        r"(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
+        r"(?<![0-9])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])"
+        r"[0-9]{3}[.-][0-9]{4}(?![0-9])",
         cues=_PHONE_CUES,
-        well_formed=lambda value: _digits(value).rlike("^[2-9]..[2-9]"),
+        well_formed=lambda value: value.startswith("+") | _digits(value).rlike("^[2-9]..[2-9]"),
     ),
     Recognizer(
         "national_id",

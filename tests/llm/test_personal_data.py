@@ -81,6 +81,8 @@ def test_the_classifier_adds_spans_and_spares_lookalikes(spark, classifier, trai
         "ssn: 219-09-9999, iban DE89 3704 0044 0532 0130 00": "ssn: [NATIONAL_ID], iban [IBAN]",
         "lives at 12 Sample Street, card 378282246310005": "lives at [STREET], card [CARD]",
         "😀 a@b.example, +1 (212) 555-0134 😀 10.0.0.1": "😀 [EMAIL], [PHONE] 😀 [IP]",
+        "4111111111111111 4111111111111111": "[CARD] [CARD]",
+        "+1 (212) 555-0134 192.168.10.10": "[PHONE] [IP]",
         "me@10.0.0.1 overlaps": "[EMAIL] overlaps",
     }
     harmless = [
