@@ -41,7 +41,9 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     A sketch finds every key that holds more than one row in ``4 * SALTS``. Other keys are not
     copied, so the table hardly grows.
     """
-    key = F.xxhash64(*on)
+    # Equal numbers of different types hash differently, so both sides hash the common type.
+    common = rows.select(*on).union(table.select(*on)).schema
+    key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
     [hot_keys] = rows.select(key.alias("key")).freqItems(["key"], 1 / (4 * SALTS)).first()
     n_salts = F.when(key.isin(hot_keys), SALTS).otherwise(1)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from evenhand.functions.values import quoted
 from evenhand.sources.folders import Folder
@@ -66,17 +66,23 @@ def materialize_as_parquet(df: DataFrame) -> DataFrame:
 
 def materialize_and_measure(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialize a table and estimate its size in bytes from its values."""
-    parts = [f"{16 * len(df.columns)}L"]
-    for name, kind in df.dtypes:
-        if kind in ("string", "binary"):
-            parts.append(f"coalesce(octet_length({quoted(name)}), 0)")
-        elif kind.startswith("array"):
-            parts.append(f"32 * coalesce(array_size({quoted(name)}), 0)")
+    parts = [_size_sql(quoted(field.name), field.dataType) for field in df.schema]
     stored = materialize(df)
     [(size,)] = stored.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").collect()
     return stored, size
 
 
+def _size_sql(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = (_size_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["16L", *fields])
+    if isinstance(kind, ArrayType):
+        return f"16L + 32L * coalesce(array_size({value}), 0)"
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    return "16L"
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect fitted state, and fail instead of running out of memory if there is too much."""
     rows = df.limit(limit + 1).collect()

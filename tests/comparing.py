@@ -1,6 +1,7 @@
 """Comparing query results with expected rows, SQL definitions and probabilities."""
 
 import math
+from contextlib import contextmanager
 from operator import itemgetter
 from pathlib import Path
 
@@ -64,3 +65,21 @@ def assert_binomial(hits: int, trials: int, probability: float) -> None:
 def rank_auc(scores: pd.Series, labels: pd.Series) -> float:
     n_positive = labels.sum()
     return (scores.rank()[labels == 1].mean() - (n_positive + 1) / 2) / (len(labels) - n_positive)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def setting(spark, name: str, value: str):
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
