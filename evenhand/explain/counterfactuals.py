@@ -7,23 +7,28 @@ stands for all the others, so the search is exact and its cost per case depends
 A *case* is a row with a ``model_id``, a key and the attributes, with null for missing ones.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from evenhand.explain import edits
+from evenhand.explain.edit_search import EditSearch
 from evenhand.functions.features import EQUALS
 from evenhand.functions.predictions import prediction
 from evenhand.functions.shapes import stacked
-from evenhand.functions.values import literal, number_as_text, quoted
-from evenhand.models.scoring import Edit, ModelSet
+from evenhand.functions.values import literal, number_as_text
+from evenhand.models.scoring import Edit, ModelSet, as_lists, inputs_of, split_by_model
+from evenhand.models.trees import TreeEnsemble
 from evenhand.operators.lookup import Lookup
 from evenhand.operators.ordering import top_rows
 from evenhand.operators.profiling import value_counts
-from evenhand.runtime import concurrently, materialize, spread, task_count
+from evenhand.runtime import concurrently, materialize, spread
 
 
 class CounterfactualSearch:
@@ -48,9 +53,13 @@ class CounterfactualSearch:
             lambda: Lookup.of(_candidate_values(population, models, changeable)),
         )
         # A model has at most one class per split and one more per column.
-        self._edits = defaultdict(list)
-        for candidate in sorted(self._candidates.table.collect(), key=lambda row: row.edit_no):
-            self._edits[candidate.model_id].append(_as_edit(candidate))
+        listed = sorted(self._candidates.table.collect(), key=lambda row: row.edit_no)
+        self._searches = cases.sparkSession.sparkContext.broadcast(
+            {
+                model_id: _edit_search(model, [row for row in listed if row.model_id == model_id])
+                for model_id, model in models.models.items()
+            }
+        )
 
     def single_edits(self) -> DataFrame:
         """Per case and ``column_name``, the nearest number or else commonest value that flips.
@@ -58,23 +67,23 @@ class CounterfactualSearch:
         Rows show the edited record, ``old_text``, ``old_number``, ``text``, ``number``, ``old_p1``
         and ``p1``.
         """
-        flips = self._flipping_edits(spread(self._cases, self._case))
+        flips = self._made(self._flips(spread(self._cases, self._case), 1), 0)
         order = [F.expr("coalesce(abs(number - old_number), -n)"), "number", "text"]
         return top_rows(flips, [*self._case, "column_name"], order, 1, "choice").drop("choice")
 
     def single_edit_variants(self) -> DataFrame:
         """Cases that one edit can flip as ``variant_no`` 0, then under each such edit by column."""
         by_column = Window.partitionBy(*self._case).orderBy("column_name")
-        edits = self.single_edits().withColumn("variant_no", F.row_number().over(by_column))
+        singles = self.single_edits().withColumn("variant_no", F.row_number().over(by_column))
         # The first edit also yields the record itself, by being undone.
         edit = "struct(variant_no, text, number, p1)"
         undo = "struct(0 AS variant_no, old_text AS text, old_number AS number, old_p1 AS p1)"
-        variants = edits.select(
+        variants = singles.select(
             *self._columns,
             "column_name",
             F.expr(f"inline(if(variant_no = 1, array({undo}, {edit}), array({edit})))"),
         )
-        return _apply_edit(variants, self._changeable).withColumn("prediction", prediction())
+        return edits.apply_edit(variants, self._changeable).withColumn("prediction", prediction())
 
     def nearest(self, max_edits: int = 3, top: int = 5) -> DataFrame:
         """Each case at ``cf_rank`` 0, then its nearest counterfactuals with the fewest edits.
@@ -82,9 +91,7 @@ class CounterfactualSearch:
         Only cases that no smaller number of edits can flip try one edit more, so every edit of a
         result is needed. Different sets of columns come before further values for the same set.
         """
-        unsolved = self._cases.withColumns(
-            {"changed_columns": F.expr("CAST(array() AS array<string>)"), "distance": F.lit(0.0)}
-        )
+        unsolved = edits.unedited(self._cases)
         output = [*self._columns, "cf_rank", "changed_columns", "p1"]
         found = [unsolved.selectExpr("*", "0 AS cf_rank", "old_p1 AS p1").select(*output)]
         for n_edits in range(1, max_edits + 1):
@@ -92,65 +99,49 @@ class CounterfactualSearch:
                 unsolved = materialize(unsolved.join(found[-1], self._case, "left_anti"))
                 if unsolved.isEmpty():
                     break
-            rows = unsolved
-            for _ in range(n_edits - 1):
-                rows = self._extended(rows, self._made(self._candidates.join(rows, ["model_id"])))
-            # A few cases may have fanned out into many rows.
-            rows = rows.repartition(task_count(unsolved), *self._columns)
-            flips = self._extended(rows, self._flipping_edits(rows), "p1")
-            found.append(materialize(self._best(flips, top).select(*output)))
+            flips = self._flipping_sets(spread(unsolved, self._case), n_edits)
+            best = edits.varied_best(flips, self._case, ["distance", *self._changeable], top)
+            found.append(materialize(best.select(*output)))
         return reduce(DataFrame.unionByName, found).withColumns(
             {"n_edits": F.size("changed_columns"), "prediction": prediction()}
         )
 
-    def _flipping_edits(self, rows: DataFrame) -> DataFrame:
-        """The rows under each candidate edit that turns the case's prediction around."""
-        flips = (
-            rows.withColumn("p1s", self._models.edited_p1(self._edits))
-            .select(*rows.columns, F.expr("posexplode(slice(p1s, 2, size(p1s))) AS (edit_no, p1)"))
-            .where("(p1 > 0.5) != (old_p1 > 0.5)")
-        )
-        return self._made(self._candidates.join(flips, ["model_id", "edit_no"]))
+    def _flips(self, cases: DataFrame, n_edits: int) -> DataFrame:
+        """Repeat each case for every set of ``edit_nos`` that flips it, with the new ``p1``."""
+        searches = self._searches
 
-    def _made(self, edits: DataFrame) -> DataFrame:
-        """Apply each row's candidate, unless the row has that value already."""
-        changes = (
-            edits.withColumns(_current_values(edits, self._changeable))
-            .withColumn("number", F.expr(_new_number("old_number", "number", "lowest", "highest")))
-            .where("NOT (text <=> old_text AND number <=> old_number)")
-        )
-        return _apply_edit(changes, self._changeable)
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for model_id, rows in chain.from_iterable(map(split_by_model, batches)):
+                own, records = searches.value[model_id], rows.drop_columns("_inputs")
+                for at, edit_nos, p1 in own.flips(inputs_of(own.model, rows["_inputs"]), n_edits):
+                    added = [as_lists(edit_nos.ravel(), n_edits), pa.array(p1)]
+                    yield pa.record_batch([*records.take(at).columns, *added], schema.names)
 
-    def _extended(self, rows: DataFrame, edited: DataFrame, *keep: str) -> DataFrame:
-        """Record one edit more; taking columns in order of name reaches each set of edits once."""
-        step = "coalesce(try_divide(abs(number - old_number), extent), 1 - share)"
-        return (
-            edited.where("column_name > coalesce(array_max(changed_columns), '')")
-            .withColumns(
-                {
-                    "changed_columns": F.expr("array_append(changed_columns, column_name)"),
-                    "distance": F.expr(f"distance + {step}"),
-                }
-            )
-            .select(*rows.columns, *keep)
-        )
+        schema = StructType([*cases.schema, *StructType.fromDDL("edit_nos array<long>, p1 double")])
+        return cases.withColumn("_inputs", self._models.inputs()).mapInArrow(search, schema)
 
-    def _best(self, flips: DataFrame, top: int) -> DataFrame:
-        order = ["distance", *self._changeable]
-        varied = top_rows(flips, [*self._case, "changed_columns"], order, top, "variation")
-        return top_rows(varied, self._case, ["variation", *order], top, "cf_rank")
+    def _flipping_sets(self, cases: DataFrame, n_edits: int) -> DataFrame:
+        """The same with all their edits made and recorded."""
+        rows = self._flips(cases, n_edits)
+        for place in range(n_edits):
+            rows = edits.record_edit(self._made(rows, place)).select(*rows.columns)
+        return rows
 
+    def _made(self, flips: DataFrame, place: int) -> DataFrame:
+        """Make one of each row's edits.
 
-def _new_number(old: str, commonest: str, lowest: str, highest: str) -> str:
-    """SQL that moves a number just far enough to enter a class; a missing one takes its mode."""
-    return f"if({old} IS NULL, {commonest}, least(greatest({old}, {lowest}), {highest}))"
+        A number moves just far enough to enter its class; a missing one takes the class's mode.
+        """
+        chosen = flips.withColumn("edit_no", F.col("edit_nos")[place])
+        rows = self._candidates.join(chosen, ["model_id", "edit_no"])
+        number = "if(old_number IS NULL, number, least(greatest(old_number, lowest), highest))"
+        rows = edits.with_old_value(rows, self._changeable).withColumn("number", F.expr(number))
+        return edits.apply_edit(rows, self._changeable)
 
 
-def _as_edit(candidate: Row) -> Edit:
-    if candidate.text is not None:
-        return Edit(candidate.column_name, literal(candidate.text))
-    figures = map(literal, (candidate.number, candidate.lowest, candidate.highest))
-    return Edit(candidate.column_name, _new_number(quoted(candidate.column_name), *figures))
+def _edit_search(model: TreeEnsemble, candidates: list[Row]) -> EditSearch:
+    sent = np.array([row.inputs for row in candidates]).reshape(-1, len(model.encoder.slots))
+    return EditSearch(model, [row.column_name for row in candidates], model.encoder.inputs_of(sent))
 
 
 def _candidate_values(population: DataFrame, models: ModelSet, columns: Sequence[str]) -> DataFrame:
@@ -158,18 +149,18 @@ def _candidate_values(population: DataFrame, models: ModelSet, columns: Sequence
     types = dict(population.dtypes)
     needed = (*models.source_columns, *columns)
     blank = {name: F.expr(f"CAST(NULL AS {types[name]})") for name in needed}
-    alone = _apply_edit(value_counts(population, columns).withColumns(blank), columns)
+    alone = edits.apply_edit(value_counts(population, columns).withColumns(blank), columns)
     signature = models.apply(lambda model, inputs: pa.array(model.signatures(inputs)), "binary")
     in_model = Window.partitionBy("model_id").orderBy("column_name", "signature")
     column = Window.partitionBy("model_id", "column_name")
     return (
         models.for_each_model(alone)
-        .withColumn("signature", signature)
+        .withColumns({"signature": signature, "inputs": models.inputs()})
         .groupBy("model_id", "column_name", "signature")
         .agg(
             F.expr("min(number) AS lowest"),
             F.expr("max(number) AS highest"),
-            F.expr("min(struct(-n, text, number, n)) AS commonest"),
+            F.expr("min(struct(-n, text, number, n, inputs)) AS commonest"),
             F.expr("sum(n) AS n_class"),
         )
         .select(
@@ -181,30 +172,13 @@ def _candidate_values(population: DataFrame, models: ModelSet, columns: Sequence
             "commonest.text",
             "commonest.number",
             "commonest.n",
+            "commonest.inputs",
             (F.max("highest").over(column) - F.min("lowest").over(column)).alias("extent"),
             (F.col("commonest.n") / F.sum("n_class").over(column)).alias("share"),
         )
     )
 
 
-def _apply_edit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """In each row, set the column that ``column_name`` names to its ``text`` or ``number``."""
-    types, edited = dict(rows.dtypes), {}
-    for name in columns:
-        value = "text" if types[name] == "string" else "number"
-        edited[name] = F.expr(f"if(column_name = {literal(name)}, {value}, {quoted(name)})")
-    return rows.withColumns(edited)
-
-
-def _current_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """``old_text`` and ``old_number``: what the column that ``column_name`` names holds now."""
-    types, old = dict(rows.dtypes), {"old_text": "string(NULL)", "old_number": "double(NULL)"}
-    for name in columns:
-        kind = "old_text" if types[name] == "string" else "old_number"
-        old[kind] = f"if(column_name = {literal(name)}, {quoted(name)}, {old[kind]})"
-    return {kind: F.expr(sql) for kind, sql in old.items()}
-
-
 def cell_differences(
     variants: DataFrame, case: Sequence[str], key: str, columns: Sequence[str]
 ) -> DataFrame:

@@ -30,7 +30,8 @@ TEMPERATURE = 0.7
 
 URL_SETTING = "spark.evenhand.completion.url"
 
-# Takes a request as JSON and gives the HTTP status and body; raises OSError if no reply comes.
+# Takes a request as JSON and gives the HTTP status and body; raises OSError if no reply comes,
+# or ValueError if the reply cannot be read.
 Complete = Callable[[str], tuple[int, str]]
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -43,8 +44,8 @@ def with_prompts(rows: DataFrame, models: ModelSet, top: int = PROMPT_FEATURES)
     def line(entry: Column) -> Column:
         value = F.round(entry["contribution"], TIE_DECIMALS)
         sign = F.when(value < 0, "-").otherwise("")
-        name = models.feature_name(entry["feature_no"])
-        return F.format_string("- %s: %s%.4f contribution\n", name, sign, F.bround(F.abs(value), 4))
+        size = F.bround(F.abs(value), 4)
+        return F.format_string("- %s: %s%.4f contribution\n", entry["feature"], sign, size)
 
     prompt = F.concat(F.lit(PROMPT_OPENING), F.array_join(F.transform("_strongest", line), ""))
     request = F.struct(
@@ -103,6 +104,8 @@ def narrate(prompts: DataFrame, complete: Complete | None, calls_per_task: int =
             return complete(request_json)
         except OSError:
             return None, None
+        except ValueError:
+            return http.client.OK.value, None
 
     @F.pandas_udf("http_status int, body string")
     def send(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -122,8 +125,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     listed = F.concat(F.lit("["), "body", F.lit(',"'), digest, F.lit('"]'))
     is_json = F.get(F.from_json(listed, "array<string>", _STRICT_JSON), 1).eqNullSafe(digest)
 
-    first_choice = F.get(F.from_json("body", "choices array<variant>")["choices"], 0)
-    text = F.try_variant_get(first_choice, "$.text", "variant")
+    # Only the text becomes a variant, since that type refuses repeated keys wherever they are. The
+    # path lookup tells a choice that is an object from a string that merely spells one.
+    first_choice = F.get(F.from_json("body", "choices array<string>")["choices"], 0)
+    has_text = F.get_json_object("body", "$.choices[0].text").isNotNull()
+    text = F.when(has_text, F.from_json(first_choice, "text variant")["text"])
     outcome = (
         F.when(F.expr("http_status IS NULL"), "no_reply")
         .when(F.expr("http_status >= 400"), "bad_status")
@@ -140,7 +146,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 
 def claims(narrations: DataFrame) -> DataFrame:
-    """One row per contribution that an ``explanation`` states: its number, feature and value."""
+    """One row per contribution that an ``explanation`` states, with its ``decimals``."""
     features, values = (
         F.regexp_extract_all("explanation", F.lit(_CLAIM), group).alias(name)
         for group, name in ((1, "feature"), (2, "value"))
@@ -151,6 +157,7 @@ def claims(narrations: DataFrame) -> DataFrame:
         "place + 1 AS claim_no",
         "claim.feature",
         "double(claim.value) AS claimed",
+        "length(split_part(claim.value, '.', 2)) AS decimals",
     )
 
 

@@ -1,16 +1,26 @@
 """The fitted encoder that travels with a model."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from xxhash import xxh64_intdigest
 
 from evenhand.functions.features import EQUALS, numeric_feature
-from evenhand.functions.values import MISSING_TEXT, literal, quoted
+from evenhand.functions.values import MISSING_TEXT, quoted
 from evenhand.runtime import collect_at_most
 
-MAX_FEATURES = 100_000
+MAX_FEATURES_SETTING = "spark.evenhand.model.maxFeatures"
+DEFAULT_MAX_FEATURES = 2_000_000
+_SPARK_HASH_SEED = 42
+_BITS_BEYOND_DOUBLE = 11
+
+
+def max_features(spark: SparkSession) -> int:
+    """How many features one model may have. Models are broadcast, so their size is checked."""
+    return int(spark.conf.get(MAX_FEATURES_SETTING, str(DEFAULT_MAX_FEATURES)))
 
 
 @dataclass(frozen=True)
@@ -37,7 +47,7 @@ class Slot:
     levels: dict[str, int] = field(default_factory=dict)
 
     def sql(self, source: str | None = None) -> str:
-        """SQL for the numeric feature, or for the category's level from 1, with 0 for other text.
+        """SQL for the numeric feature, or for a hash of the text; no vocabulary enters a plan.
 
         ``source`` is an expression to encode in place of the feature's own column.
         """
@@ -45,12 +55,30 @@ class Slot:
         source = source or quoted(feature.source_column)
         if feature.kind != EQUALS:
             return numeric_feature(source, feature.kind, feature.center, feature.spread)
-        levels = literal([None if level == MISSING_TEXT else level for level in self.levels])
-        return f"coalesce(array_position({levels}, {source}), 0D)"
+        text = f"coalesce(string({source}), '{MISSING_TEXT}')"
+        return f"double(shiftrightunsigned(xxhash64({text}), {_BITS_BEYOND_DOUBLE}))"
+
+    def values_of(self, sent: np.ndarray) -> np.ndarray:
+        """Results of :meth:`sql` as inputs: a hash becomes a level from 1, or 0 for other text."""
+        if not self.levels:
+            return sent
+        hashes, levels = self._levels_by_hash
+        places = np.searchsorted(hashes, sent)
+        return np.where(hashes[places] == sent, levels[places], 0.0)
+
+    @cached_property
+    def _levels_by_hash(self) -> np.ndarray:
+        known = {np.inf: 0}
+        for category, level in self.levels.items():
+            if category not in (None, MISSING_TEXT):
+                own = xxh64_intdigest(category.encode(), _SPARK_HASH_SEED) >> _BITS_BEYOND_DOUBLE
+                if known.setdefault(own, level) != level:
+                    raise ValueError(f"The category {category!r} has the hash of another")
+        return np.array(sorted(known.items())).T.copy()
 
 
 class Encoder:
-    """Turns raw columns into a model's input with native expressions.
+    """Turns raw columns into a model's input.
 
     The input has one slot per numeric feature and one per text column, rather than one per
     category, which keeps the rows that are cached for training or sent to Python short.
@@ -75,7 +103,7 @@ class Encoder:
     @classmethod
     def from_catalog(cls, catalog: DataFrame) -> "Encoder":
         """Load a fitted or stored feature catalog."""
-        rows = collect_at_most(catalog, MAX_FEATURES, "features for one model")
+        rows = collect_at_most(catalog, max_features(catalog.sparkSession), "features in one model")
         return cls(map(Feature.from_row, sorted(rows, key=lambda row: row.feature_no)))
 
     @property
@@ -90,13 +118,28 @@ class Encoder:
         """SQL for an array of doubles: the row's slots, then the given numbers."""
         return f"array({', '.join([*(slot.sql() for slot in self.slots), *extras])})"
 
-    def expand(self, inputs: np.ndarray) -> np.ndarray:
-        """A matrix of slots as a matrix with one column per feature."""
-        values = inputs[:, self.slot_of]
-        return np.where(self.level_of > 0, values == self.level_of.astype(values.dtype), values)
+    def inputs_of(self, sent: np.ndarray) -> np.ndarray:
+        """Rows of :meth:`inputs_sql` as inputs; numbers after the slots stay as they are."""
+        inputs = np.array(sent, order="F")
+        for slot_no, slot in enumerate(self.slots):
+            inputs[:, slot_no] = slot.values_of(inputs[:, slot_no])
+        return inputs
+
+    def expand(self, inputs: np.ndarray, feature_nos: Sequence[int] | slice) -> np.ndarray:
+        """A matrix of slots as a matrix with one column for each of the given features."""
+        values, levels = inputs[:, self.slot_of[feature_nos]], self.level_of[feature_nos]
+        return np.where(levels > 0, values == levels.astype(values.dtype), values)
+
+    def present_in(self, inputs: np.ndarray) -> np.ndarray:
+        """The numeric features, and those of the categories that occur in the rows."""
+        firsts = np.cumsum([0, *(len(slot.levels) + 1 for slot in self.slots)])
+        texts = [no for no, slot in enumerate(self.slots) if slot.levels]
+        occurs = np.zeros(firsts[-1], bool)
+        occurs[firsts[:-1]] = occurs[inputs[:, texts].astype(np.intp) + firsts[texts]] = True
+        return np.flatnonzero(occurs[firsts[self.slot_of] + self.level_of])
 
     def weighted_sums(self, inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """``expand(inputs) @ weights``, slot by slot, so that equal rows get exactly equal sums."""
+        """All features times ``weights``, slot by slot, so that equal rows get equal sums."""
         sums = np.zeros((len(inputs), weights.shape[1]), dtype=weights.dtype)
         for slot_no, (slot, values) in enumerate(zip(self.slots, inputs.T)):
             own = self.slot_of == slot_no
@@ -107,30 +150,3 @@ class Encoder:
             else:
                 sums += values[:, None].astype(weights.dtype) * weights[own]
         return sums
-
-    def sparse_sql(self) -> str:
-        """SQL for the row's non-zero features as an ascending array of ``(feature_no, value)``."""
-        numbers, parts = [], []
-        for slot_no, slot in enumerate(self.slots):
-            feature_nos = np.flatnonzero(self.slot_of == slot_no)
-            if slot.levels:
-                entries = [[] for _ in range(len(slot.levels) + 1)]
-                for no in feature_nos:
-                    entries[self.level_of[no]].append(f"({no} AS feature_no, 1D AS value)")
-                by_level = ", ".join(f"array({', '.join(entry)})" for entry in entries)
-                parts.append(f"array({by_level})[int({slot.sql()})]")
-            else:
-                numbers.append(f"({feature_nos[0]} AS feature_no, {slot.sql()} AS value)")
-        if numbers:
-            parts.append(f"filter(array({', '.join(numbers)}), entry -> entry.value != 0)")
-        return f"sort_array(concat({', '.join(parts)}))"
-
-    def unseen_sql(self, columns: Iterable[str], dropped: Mapping[str, str]) -> str:
-        """SQL for the sorted names of the columns whose text is not missing, encoded or dropped."""
-        names = []
-        for column in sorted(columns):
-            levels = [level for no in self.slots_of(column) for level in self.slots[no].levels]
-            seen = literal([MISSING_TEXT, dropped.get(column, MISSING_TEXT), *levels])
-            is_new = f"array_contains({seen}, {quoted(column)}) IS FALSE"
-            names.append(f"if({is_new}, {literal([column])}, array())")
-        return f"concat({', '.join(names)})"

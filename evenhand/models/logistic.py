@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
@@ -18,10 +19,12 @@ from pyspark.sql.types import StructType
 from evenhand.functions.randomness import DEFAULT_SEED
 from evenhand.models import sharding
 from evenhand.models.encoder import Encoder
+from evenhand.models.scoring import ModelSet
 from evenhand.operators.splits import balanced_weight, class_sizes
 
 MAX_NEWTON_FEATURES = 1024
 _CHUNK_ROWS = 4096
+_SPARSE_ROWS = 128
 _TOLERANCE = 1e-13
 
 
@@ -72,7 +75,7 @@ def _fit_with_newton(shards: RDD, encoder: Encoder, penalty: float) -> LogisticM
         loss, gradient, hessian = 0.0, 0.0, 0.0
         for start in range(0, len(shard[0]), _CHUNK_ROWS):
             inputs, label, weight = (part[start : start + _CHUNK_ROWS] for part in shard)
-            features = np.column_stack([encoder.expand(inputs), np.ones(len(label))])
+            features = np.column_stack([encoder.expand(inputs, slice(None)), np.ones(len(label))])
             margin = features @ parameters
             p1 = sharding.sigmoid(margin)
             loss += weight @ (np.logaddexp(0, margin) - label * margin)
@@ -96,6 +99,20 @@ def _fit_with_newton(shards: RDD, encoder: Encoder, penalty: float) -> LogisticM
             return LogisticModel(encoder, best[:-1], float(best[-1]), float(lowest))
 
 
+def _sparse_rows(model: LogisticModel, inputs: np.ndarray) -> pa.Array:
+    """Each row's non-zero features in ascending order."""
+    parts = []
+    for start in range(0, len(inputs), _SPARSE_ROWS):
+        some = inputs[start : start + _SPARSE_ROWS]
+        present = model.encoder.present_in(some)
+        values = model.encoder.expand(some, present)
+        rows, places = np.nonzero(values)
+        fields = [present[places], values[rows, places]]
+        entries = pa.StructArray.from_arrays(fields, ["feature_no", "value"])
+        parts.append(pa.ListArray.from_arrays(np.searchsorted(rows, range(len(some) + 1)), entries))
+    return pa.concat_arrays(parts)
+
+
 def _fit_with_mllib(rows: DataFrame, encoder: Encoder, label: str, penalty: float) -> LogisticModel:
     # Parsing its stored form is the one way to build a sparse vector without a Python function.
     sparse = f"""to_json(named_struct('type', 0, 'size', {len(encoder.features)},
@@ -103,7 +120,11 @@ def _fit_with_mllib(rows: DataFrame, encoder: Encoder, label: str, penalty: floa
     vector = F.from_json(
         F.expr(f"""'{{"vector":' || {sparse} || '}}'"""), StructType().add("vector", VectorUDT())
     )
-    examples = rows.withColumn("entries", F.expr(encoder.sparse_sql())).select(
+    unfitted = LogisticModel(encoder, np.zeros(len(encoder.features)), 0.0, np.inf)
+    entries = ModelSet(rows.sparkSession, {0: unfitted}, chosen_by="0").apply(
+        _sparse_rows, "array<struct<feature_no bigint, value double>>"
+    )
+    examples = rows.withColumn("entries", entries).select(
         vector["vector"].alias("features"), F.col(label).alias("label"), "_weight"
     )
     fitted = LogisticRegression(

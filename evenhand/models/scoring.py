@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.values import literal, quoted
 from evenhand.models.encoder import Encoder
-from evenhand.runtime import ship_library
+from evenhand.runtime import ship_library, small_table
 
 
 class Model(Protocol):
@@ -60,10 +60,12 @@ class BlackBox:
             edited[column] = f"if(edit_no = {edit_no}, {value}, {edited[column]})"
         copies = self.score(rows).select(
             *rows.columns,
+            F.struct(*rows.columns).alias("_unedited"),
             F.expr("p1 AS own_p1"),
             F.expr(f"explode(sequence(0, {len(edits) - 1})) AS edit_no"),
         )
-        return self.score(copies.withColumns({name: F.expr(sql) for name, sql in edited.items()}))
+        scored = self.score(copies.withColumns({name: F.expr(sql) for name, sql in edited.items()}))
+        return scored.select("_unedited.*", "own_p1", "edit_no", "p1")
 
 
 class ModelSet:
@@ -78,6 +80,7 @@ class ModelSet:
         self.models = dict(models)
         features = [feature for model in models.values() for feature in model.encoder.features]
         self.source_columns = sorted({feature.source_column for feature in features})
+        self._spark = spark
         self._chosen_by = chosen_by
         self._shared = spark.sparkContext.broadcast(self.models)
 
@@ -118,7 +121,8 @@ class ModelSet:
             inputs = np.array(values[:, :start], order="F")
             margins = [model.margins(inputs)]
             for slots in changed[model_id]:
-                inputs[:, slots] = values[:, start : start + len(slots)]
+                for at, slot_no in enumerate(slots, start):
+                    inputs[:, slot_no] = model.encoder.slots[slot_no].values_of(values[:, at])
                 margins.append(model.margins(inputs))
                 inputs[:, slots] = values[:, slots]
                 start += len(slots)
@@ -131,7 +135,7 @@ class ModelSet:
         return self._run(lambda _, model, inputs: kernel(model, inputs), return_type, self.inputs())
 
     def inputs(self) -> Column:
-        """The row as its model's encoder sees it."""
+        """The row as it is sent to its model."""
         return self.choose(lambda model: model.encoder.inputs_sql())
 
     def choose(self, sql_of: Callable[[Model], str]) -> Column:
@@ -139,9 +143,14 @@ class ModelSet:
         expressions = {id_: sql_of(model) for id_, model in self.models.items()}
         return by_model_id(expressions, self._chosen_by)
 
-    def feature_name(self, feature_no: str | Column = "feature_no") -> Column:
-        """The name that the row's model has for a feature number."""
-        return F.get(self.choose(lambda model: literal(model.encoder.names)), feature_no)
+    def feature_names(self) -> DataFrame:
+        """The ``feature`` that each ``model_id`` has under each ``feature_no``."""
+        names = (
+            (id_, *feature)
+            for id_, model in self.models.items()
+            for feature in enumerate(model.encoder.names)
+        )
+        return small_table(self._spark, names, "model_id bigint, feature_no int, feature string")
 
     def _run(self, kernel: Callable[..., pa.Array], return_type: str, values: Column) -> Column:
         shared = self._shared
@@ -151,7 +160,7 @@ class ModelSet:
             ids = model_ids.to_numpy()
             groups = {id_: np.flatnonzero(ids == id_) for id_ in np.unique(ids).tolist()}
             results = [
-                kernel(id_, shared.value[id_], as_matrix(arrays.take(rows)))
+                kernel(id_, shared.value[id_], inputs_of(shared.value[id_], arrays.take(rows)))
                 for id_, rows in groups.items()
             ]
             return pa.concat_arrays(results).take(np.concatenate(list(groups.values())).argsort())
@@ -183,6 +192,11 @@ def split_by_model(table: pa.Table) -> Iterable[tuple[int, pa.Table]]:
     return ((id_, table.filter(ids == id_)) for id_ in np.unique(ids).tolist())
 
 
+def inputs_of(model: Model, arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Values of :meth:`ModelSet.inputs` as the matrix that the model takes."""
+    return model.encoder.inputs_of(as_matrix(arrays))
+
+
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Arrow lists of one length as the rows of a matrix."""
     return pc.list_flatten(arrays).to_numpy().reshape(len(arrays), -1)

@@ -13,7 +13,6 @@ import numpy as np
 from evenhand.models.encoder import Encoder
 
 MAX_DEPTH = 6
-MAX_LEAVES = 2**MAX_DEPTH
 _CELLS_PER_CHUNK = 2**15
 
 
@@ -44,12 +43,16 @@ class Node:
 
 
 class Bins:
-    """Numbers the bins of all slots in one sequence: a bin per level, or per gap between cuts."""
+    """Numbers the bins of all slots in one sequence.
+
+    A numeric slot has a bin per gap between its cuts. The cuts of a text slot are the levels that
+    get a bin of their own; all other levels share its first bin.
+    """
 
     def __init__(self, encoder: Encoder, cuts: Sequence[Sequence[float]]) -> None:
         self.encoder = encoder
         self.tops = [
-            np.arange(len(slot.levels) + 1.0) if slot.levels else np.append(np.unique(own), np.inf)
+            np.unique(np.append(own, 0.0 if slot.levels else np.inf))
             for slot, own in zip(encoder.slots, cuts)
         ]
         starts = np.cumsum([0, *map(len, self.tops)]).tolist()
@@ -59,11 +62,28 @@ class Bins:
     def of(self, inputs: np.ndarray) -> np.ndarray:
         """The bin of every slot (first axis) and row (second axis)."""
         bins = np.empty(inputs.shape[::-1], dtype=np.min_scalar_type(self.size))
-        for slot_no, (slot, values) in enumerate(zip(self.encoder.slots, inputs.T)):
-            within = values if slot.levels else np.searchsorted(self.tops[slot_no], values)
+        for slot_no, (slot, tops) in enumerate(zip(self.encoder.slots, self.tops)):
+            if slot.levels:
+                by_level = np.zeros(len(slot.levels) + 1, np.intp)
+                by_level[tops.astype(np.intp)] = np.arange(len(tops))
+                within = by_level[inputs[:, slot_no].astype(np.intp)]
+            else:
+                within = np.searchsorted(tops, inputs[:, slot_no])
             bins[slot_no] = within + self.spans[slot_no].start
         return bins
 
+    def splits(self) -> list[tuple[int, float] | None]:
+        """Per bin, the feature and threshold that cut after it or single out its category."""
+        places = zip(self.encoder.slot_of.tolist(), self.encoder.level_of.tolist())
+        feature_nos = {place: feature_no for feature_no, place in enumerate(places)}
+        splits = []
+        for slot_no, (slot, tops) in enumerate(zip(self.encoder.slots, self.tops)):
+            if slot.levels:
+                splits += [None, *((feature_nos[slot_no, top], 0.5) for top in tops[1:].tolist())]
+            else:
+                splits += [*((feature_nos[slot_no, 0], top) for top in tops[:-1].tolist()), None]
+        return splits
+
     def going_left(self, feature_no: int, threshold: float) -> tuple[slice, np.ndarray]:
         """The bins of the feature's slot, and which of them a split sends left."""
         slot_no, level = self.encoder.slot_of[feature_no], self.encoder.level_of[feature_no]
@@ -139,6 +159,25 @@ class Forest:
         return (slice(start, start + step) for start in range(0, binned.shape[1], step))
 
 
+class BoundingForest(Forest):
+    """Bounds the margins of rows of which only some slots are given, from above or from below.
+
+    Such a row can reach several leaves of a tree. With the leaves in order of value, the lowest bit
+    that is left is the most extreme of them.
+    """
+
+    def __init__(self, forest: Forest, upper: bool) -> None:
+        order = np.argsort(-forest.values if upper else forest.values, axis=1)
+        self.values = np.take_along_axis(forest.values, order, axis=1)
+        self.masks = np.zeros_like(forest.masks)
+        for new_bit, old_bits in enumerate(order.T.astype(forest.masks.dtype)):
+            self.masks |= (forest.masks >> old_bits & 1) << new_bit
+
+    def leaves(self, binned: np.ndarray) -> np.ndarray:
+        bits = common_bits(self.masks, binned)
+        return np.bitwise_count(~bits & (bits - 1))
+
+
 def common_bits(masks: np.ndarray, binned: np.ndarray) -> np.ndarray:
     """Per row, the AND of the rows of ``masks`` that its bins select."""
     bits = masks.take(binned[0], axis=0)
@@ -164,21 +203,21 @@ class TreeEnsemble:
             raise ValueError(f"Trees may be at most {MAX_DEPTH} splits deep")
         cuts = [[] for _ in encoder.slots]
         for feature_no, threshold in self.splits:
-            cuts[encoder.slot_of[feature_no]].append(threshold)
+            cuts[encoder.slot_of[feature_no]].append(encoder.level_of[feature_no] or threshold)
         self.bins = Bins(encoder, cuts)
-        self._forest = Forest(self.bins, [LeafMasks(self.bins, tree) for tree in trees])
+        self.forest = Forest(self.bins, [LeafMasks(self.bins, tree) for tree in trees])
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
-        return self._forest.margins(self.bins.of(inputs))
+        return self.forest.margins(self.bins.of(inputs))
 
     def staged_margins(self, inputs: np.ndarray) -> np.ndarray:
         """Each row's margin (first axis) after every boosting round."""
-        return self._forest.staged_margins(self.bins.of(inputs))
+        return self.forest.staged_margins(self.bins.of(inputs))
 
     def signatures(self, inputs: np.ndarray) -> list[bytes]:
         """Each row's way at every split; no tree can tell rows with one signature apart."""
         splits = sorted(self.splits)
-        values = self.encoder.expand(inputs)[:, [feature_no for feature_no, _ in splits]]
+        values = self.encoder.expand(inputs, [feature_no for feature_no, _ in splits])
         ways = np.packbits(values <= [threshold for _, threshold in splits], axis=1)
         return [row.tobytes() for row in ways]
 

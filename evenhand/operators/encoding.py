@@ -4,7 +4,7 @@ The catalog stays a DataFrame, so nothing here limits the size of a vocabulary.
 :class:`evenhand.models.encoder.Encoder` is the form of it that a model carries along.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.features import ABOVE, EQUALS, SCALED, numeric_feature
 from evenhand.functions.shapes import stacked
-from evenhand.functions.values import literal, present_number, quoted
+from evenhand.functions.values import MISSING_TEXT, literal, present_number, quoted
 from evenhand.operators.cleaning import missing_as_null
 from evenhand.operators.lookup import ColumnLookup
 from evenhand.operators.ordering import median, numbered
@@ -79,6 +79,46 @@ def standardized(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     }
 
 
+def apply_catalogs(
+    rows: DataFrame, catalogs: DataFrame, texts: Sequence[str], dropped: Mapping[str, str]
+) -> DataFrame:
+    """Repeat the rows for each ``model_id`` of stored catalogs, and encode them without refitting.
+
+    Adds the non-zero ``features`` as ascending (feature_no, value), and ``unseen_columns``: those
+    of the text columns whose value is neither missing, nor in the catalog, nor the dropped level.
+    """
+    is_text = F.col("kind") == EQUALS
+    number = F.struct("feature_no", "source_column", "kind", "center", "spread")
+    numbers = catalogs.groupBy("model_id").agg(F.collect_list(F.when(~is_text, number))).collect()
+    indicators = ColumnLookup(
+        catalogs.where(is_text & (F.col("category") != MISSING_TEXT))
+        .groupBy("source_column", "category")
+        .agg(F.collect_list(F.array("model_id", "feature_no")).alias("uses"))
+    )
+    found = indicators.attach(rows, dict(zip(texts, texts)), "category", {"uses": "_uses_{}"})
+    model_ids = f"CAST({literal([model_id for model_id, _ in numbers])} AS array<bigint>)"
+
+    def entry(feature_no: int, source: str, *figures) -> str:
+        return f"({feature_no} AS feature_no, {numeric_feature(quoted(source), *figures)} AS value)"
+
+    parts, unseen = [], []
+    for model_id, own in numbers:
+        entries = f"array((0 AS feature_no, 0D AS value){''.join(', ' + entry(*f) for f in own)})"
+        parts.append(f"if(model_id = {model_id}, filter({entries}, e -> e.value != 0), array())")
+    for name in sorted(texts):
+        uses = f"filter(coalesce({quoted(f'_uses_{name}')}, array()), use -> use[0] = model_id)"
+        parts.append(f"transform({uses}, use -> (int(use[1]) AS feature_no, 1D AS value))")
+        expected = literal([MISSING_TEXT, dropped.get(name, MISSING_TEXT)])
+        is_new = f"size({uses}) = 0 AND NOT array_contains({expected}, {quoted(name)})"
+        unseen.append(f"if({is_new}, {literal([name])}, array())")
+    return found.withColumn("model_id", F.expr(f"explode({model_ids})")).select(
+        "model_id",
+        *rows.columns,
+        F.expr(f"sort_array(concat({', '.join(parts)})) AS features"),
+        F.expr(f"concat({', '.join(unseen)}) AS unseen_columns"),
+    )
+
+
 def _categories(df: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
     kept = df.withColumns(
         {e.column: F.nullif(e.column, F.lit(e.dropped)) for e in encodings if e.dropped is not None}

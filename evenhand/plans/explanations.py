@@ -1,5 +1,6 @@
 """Explanations of the stored models: for requested predictions, and over the whole census."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,15 +8,18 @@ from pyspark.sql import functions as F
 
 from evenhand import census
 from evenhand.explain import tree_shapley
+from evenhand.explain.beam_counterfactuals import beam_counterfactuals
 from evenhand.explain.counterfactuals import CounterfactualSearch, cell_differences, recourse
 from evenhand.explain.local_effects import categorical_effects, numeric_effects
 from evenhand.explain.sampled_shapley import sampled_importance
 from evenhand.explain.surrogates import surrogate_weights
 from evenhand.functions.values import literal, text_or_marker
-from evenhand.models.scoring import ModelSet
+from evenhand.models.scoring import BlackBox, ModelSet
+from evenhand.operators.cleaning import fill_missing
 from evenhand.operators.errors import is_surely_wrong, with_mistakes
 from evenhand.operators.lookup import Lookup
-from evenhand.plans.cleaning import read_records
+from evenhand.plans.cleaning import CleanCensus, read_records
+from evenhand.plans.training import models_without_trees
 from evenhand.runtime import spread
 from evenhand.sources.stored_models import stored_models
 from evenhand.sources.tables import read_table
@@ -66,18 +70,12 @@ def tree_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
         {"parts": tree_shapley.feature_contributions(models), "margin": models.margin()}
     )
     base_value = models.choose(lambda model: literal(tree_shapley.base_value(model)))
-    return (
-        requests.answer(explained, "parts", "margin")
-        .select("*", F.posexplode("parts").alias("feature_no", "part"))
-        .select(
-            "request_id",
-            "feature_no",
-            *_CASE,
-            models.feature_name().alias("feature"),
-            "part.*",
-            base_value.alias("base_value"),
-            "margin",
-        )
+    parts = requests.answer(explained, "parts", "margin").select(
+        "*", F.posexplode("parts").alias("feature_no", "part")
+    )
+    named = Lookup.of(models.feature_names()).join(parts.drop("parts"), ["model_id", "feature_no"])
+    return named.withColumn("base_value", base_value).select(
+        "request_id", "feature_no", *_CASE, "feature", "part.*", "base_value", "margin"
     )
 
 
@@ -193,6 +191,28 @@ def counterfactual_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("request_id", "cf_rank", *_CASE, *_COUNTERFACTUAL)
 
 
+def model_agnostic_counterfactuals(
+    spark: SparkSession, tables_dir: str, classifier: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Find counterfactuals for every requested record from a model's probabilities alone.
+
+    The logistic model and the debiased network are fitted and explained, or else ``classifier``,
+    any function that adds ``p1`` to rows of attributes. Missing attributes are filled first.
+    """
+    clean = CleanCensus.read(spark, tables_dir)
+    if classifier is None:
+        models = models_without_trees(clean)
+        names, scorer = list(models), ModelSet(spark, dict(enumerate(models.values())))
+    else:
+        names, scorer = ["supplied"], BlackBox(classifier)
+    asked = read_table(spark, tables_dir, "explain_requests").select("row_id").distinct()
+    population = _attributes(spark, tables_dir)
+    records = fill_missing(population.join(asked, "row_id"), clean.fill_values)
+    found = beam_counterfactuals(records, population, scorer, census.CHANGEABLE_ATTRIBUTES)
+    model = F.lit(names)[F.col("model_id")].alias("model")
+    return found.select(model, "row_id", "cf_rank", *_COUNTERFACTUAL)
+
+
 def single_edit_counterfactuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find, per request and changeable attribute, the smallest change that flips the decision."""
     requests = Requests.read(spark, tables_dir)

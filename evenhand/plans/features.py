@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from evenhand import census
 from evenhand.functions.features import ABOVE, EQUALS, SCALED, UNSCALED
-from evenhand.models.scoring import by_model_id, for_each_id
-from evenhand.operators.encoding import Encoding, TableEncoder, fit_catalog
+from evenhand.operators.encoding import Encoding, TableEncoder, apply_catalogs, fit_catalog
 from evenhand.operators.splits import (
     assign_splits,
     balanced_weight,
@@ -22,7 +21,6 @@ from evenhand.plans.cleaning import (
 )
 from evenhand.runtime import concurrently, small_table, spread
 from evenhand.sources.outputs import Outputs
-from evenhand.sources.stored_models import load_encoders
 from evenhand.sources.tables import read_table
 
 # This level is implied by the others, so it gets no indicator.
@@ -96,21 +94,14 @@ def prepare_training_table(
 
 def apply_stored_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode raw records with each stored encoder, and name the columns it has not seen before."""
-    encoders = load_encoders(read_table(spark, tables_dir, "model_features"))
-    features = by_model_id({id_: encoder.sparse_sql() for id_, encoder in encoders.items()})
-    unseen = by_model_id(
-        {id_: e.unseen_sql(census.TEXT_ATTRIBUTES, DROPPED_LEVELS) for id_, e in encoders.items()}
-    )
-    return (
-        for_each_id(spread(read_table(spark, tables_dir, "census_records")), encoders)
-        .withColumns({"features": features, "unseen_columns": unseen})
-        .selectExpr(
-            "model_id",
-            "row_id",
-            "features.feature_no AS feature_nos",
-            "features.value AS feature_values",
-            "unseen_columns",
-        )
+    records = spread(read_table(spark, tables_dir, "census_records"))
+    catalogs = read_table(spark, tables_dir, "model_features")
+    return apply_catalogs(records, catalogs, census.TEXT_ATTRIBUTES, DROPPED_LEVELS).selectExpr(
+        "model_id",
+        "row_id",
+        "features.feature_no AS feature_nos",
+        "features.value AS feature_values",
+        "unseen_columns",
     )
 
 

@@ -8,12 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from evenhand.models.adversarial import Network
-from evenhand.models.encoder import MAX_FEATURES, Encoder, Feature
+from evenhand.models.encoder import Encoder, Feature, max_features
 from evenhand.models.scoring import ModelSet
 from evenhand.models.trees import Node, TreeEnsemble
 from evenhand.runtime import collect_at_most, concurrently, small_table
 from evenhand.sources.tables import SCHEMAS, read_table
 
+MAX_MODELS = 64
 MAX_NODES = 2_000_000
 
 
@@ -25,8 +26,13 @@ def stored_models(spark: SparkSession, tables_dir: str) -> ModelSet:
 
 def load_encoders(model_features: DataFrame) -> dict[int, Encoder]:
     """The encoders by model_id; their features must be numbered from 0 without gaps."""
-    features = defaultdict(dict)
-    for row in collect_at_most(model_features, MAX_FEATURES, "stored features"):
+    features, limit = defaultdict(dict), max_features(model_features.sparkSession)
+    rows = model_features.limit(limit + 1).collect()
+    if len(rows) > limit:
+        ids = collect_at_most(model_features.select("model_id").distinct(), MAX_MODELS, "models")
+        each = (model_features.where(model_features.model_id == id_) for (id_,) in ids)
+        rows = [row for own in each for row in collect_at_most(own, limit, "features in one model")]
+    for row in rows:
         features[row.model_id][row.feature_no] = Feature.from_row(row)
     for model_id, numbered in features.items():
         if sorted(numbered) != list(range(len(numbered))):

@@ -3,11 +3,21 @@
 from collections import defaultdict
 from itertools import combinations, product
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from evenhand import census
+from evenhand.explain.beam_counterfactuals import beam_counterfactuals
+from evenhand.explain.edit_search import EditSearch
+from evenhand.models.scoring import BlackBox
+from evenhand.models.trees import Forest
 from evenhand.plans import explanations
+from evenhand.plans.cleaning import CleanCensus
+from evenhand.plans.training import models_without_trees
+from evenhand.sources.stored_models import stored_models
+from evenhand.sources.tables import read_table
 from tests.brute_force import (
     PlainModel,
     answerable_requests,
@@ -148,3 +158,83 @@ def test_recourse_counts_the_jobs_that_would_help(spark, world, odd_tables):
     for group, working in options.items():
         n, helped = len(working), sum(map(bool, working))
         assert rows[group][3:] == approx((n, helped, helped / n, sum(working) / n))
+
+
+def encoded(model, rows) -> np.ndarray:
+    sent = [own for (own,) in rows.selectExpr(model.encoder.inputs_sql()).collect()]
+    return model.encoder.inputs_of(np.array(sent))
+
+
+def test_bounds_spare_most_scorings_and_lose_no_flip(spark, small_tables, monkeypatch):
+    model = min(stored_models(spark, small_tables).models.items())[1]
+    inputs = encoded(model, read_table(spark, small_tables, "census_records"))
+    edits = [
+        (name, slot, row)
+        for name in sorted(census.CHANGEABLE_ATTRIBUTES)
+        for slot in model.encoder.slots_of(name)
+        for row in np.unique(model.bins.of(inputs)[slot], return_index=True)[1]
+    ]
+    names, slots, rows = map(np.array, zip(*edits))
+    search = EditSearch(model, names, inputs[rows])
+    hardest_first = (inputs[[at]] for at in np.argsort(-np.abs(model.margins(inputs))))
+    case = next(c for c in hardest_first if not any(search.flips(c, 2)) and any(search.flips(c, 3)))
+
+    triples = np.array(list(combinations(range(len(edits)), 3)))
+    triples = triples[np.diff(slots[triples]).all(axis=1)]
+    everything = np.repeat(case, len(triples), axis=0)
+    np.put_along_axis(everything, slots[triples], inputs[rows, slots][triples], axis=1)
+    expected = triples[(model.margins(everything) > 0) != (model.margins(case) > 0)]
+
+    margins, scorings = Forest.margins, []
+    monkeypatch.setattr(Forest, "margins", lambda f, b: scorings.append(len(b.T)) or margins(f, b))
+    found = np.concatenate([edit_nos for _, edit_nos, _ in search.flips(case, 3)])
+    assert sorted(found.tolist()) == expected.tolist() and 5 * sum(scorings) < len(triples)
+
+
+@pytest.mark.parametrize("edits_needed", [1, 2, 3, 4])
+def test_any_classifier_gets_counterfactuals(spark, edits_needed):
+    rows = [(0, 0.0, 0.0, "x", None, "f"), (1, 5.0, 9.0, *"yzm"), (2, 9.0, 5.0, *"yzm")]
+    table = spark.createDataFrame(rows, ["row_id", "a", "b", "c", "d", "sex"])
+    points = "int(a > 1) + int(b > 1) + int(c = 'y') + int(d <=> 'z') + 9 * int(sex = 'm')"
+    p1 = F.expr(f"0.505D + ({points} - {edits_needed}) / 99")
+    box = BlackBox(lambda df: df.withColumn("p1", p1))
+    found = beam_counterfactuals(table.where("row_id = 0"), table, box, list("abcd"))
+    record, *others = found.orderBy("cf_rank").collect()
+    assert record[1:7] == rows[0] and len({row[1:7] for row in others}) == len(others)
+    assert bool(others) == (edits_needed <= 3)
+    for rank, row in enumerate(others, start=1):
+        assert row.changed_columns == [name for name in "abcd" if row[name] != record[name]]
+        assert (row.cf_rank, row.n_edits, row.prediction, row.sex) == (rank, edits_needed, 1, "f")
+
+
+def test_models_without_trees_get_nearly_every_single_edit(spark, medium_tables):
+    found = explanations.model_agnostic_counterfactuals(spark, medium_tables).toArrow()
+    population = read_table(spark, medium_tables, "census_records")
+    occurring = {name: set(values) for name, values in population.toPandas().items()}
+    clean = CleanCensus.read(spark, medium_tables)
+    for name, model in models_without_trees(clean).items():
+        own = spark.createDataFrame(found).where(F.col("model") == name).sort("row_id", "cf_rank")
+        rows, inputs = own.toPandas(), encoded(model, own)
+        assert rows.p1.to_numpy() == approx(1 / (1 + np.exp(-model.margins(inputs))))
+        firsts = rows.index - rows.cf_rank
+        assert (rows.prediction != rows.prediction[firsts].to_numpy()).equals(rows.cf_rank > 0)
+
+        records, values = inputs[rows.cf_rank == 0], encoded(model, clean.rows)
+        flippable = np.zeros(len(records), bool)
+        for column in census.ATTRIBUTES:
+            [slot] = model.encoder.slots_of(column)
+            changed = rows[column] != list(rows[column][firsts])
+            assert changed.equals(rows.changed_columns.map(lambda names: column in names))
+            assert set(rows[column][changed]) <= occurring[column]
+            undone = inputs[changed]
+            undone[:, slot] = inputs[firsts[changed], slot]
+            assert ((model.margins(undone) > 0) != rows.prediction[changed]).all()
+            if column in census.FIXED_ATTRIBUTES:
+                assert not changed.any()
+                continue
+            edited = records.copy()
+            for value in np.unique(values[:, slot]):
+                edited[:, slot] = value
+                flippable |= (model.margins(edited) > 0) != (model.margins(records) > 0)
+        n_edits = rows.groupby("row_id").n_edits.max()
+        assert (n_edits[flippable] == 1).mean() >= 0.98 and (n_edits > 0).mean() >= 0.98

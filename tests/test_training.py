@@ -1,6 +1,7 @@
 """Trained models, judged on held-out rows and against independent fits."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -8,23 +9,26 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from evenhand.explain.tree_shapley import global_importance, ranked_contributions
 from evenhand.functions.features import EQUALS, UNSCALED
 from evenhand.models import logistic, sharding
-from evenhand.models.adversarial import fit_networks
+from evenhand.models.adversarial import NetworkSettings, fit_networks
 from evenhand.models.boosting import BoostingSettings, fit_boosted_trees
-from evenhand.models.encoder import Encoder, Feature
-from evenhand.models.scoring import p1_of
+from evenhand.models.encoder import MAX_FEATURES_SETTING, Encoder, Feature
+from evenhand.models.scoring import ModelSet, p1_of
+from evenhand.operators.encoding import Encoding, fit_catalog
 from evenhand.plans import features, training
 from evenhand.plans.cleaning import clean_census
 from evenhand.sources.outputs import Outputs
 from evenhand.sources.stored_models import (
     features_table,
+    load_encoders,
     load_ensembles,
     load_networks,
     network_table,
     nodes_table,
 )
-from tests.comparing import assert_binomial, keyed, rank_auc
+from tests.comparing import assert_binomial, keyed, plan_of, rank_auc, setting
 
 TOY_ENCODER = Encoder(
     [Feature("x", "x", UNSCALED), *(Feature(f"kind_{k}", "kind", EQUALS, k) for k in "abc")]
@@ -55,7 +59,7 @@ def test_trees_ignore_test_labels_and_the_number_of_shards(spark, toy, monkeypat
     assert len(fitted.validation_auc) <= 70
     assert rank_auc(test.p1, test.y) > 0.95
 
-    monkeypatch.setattr(sharding, "MAX_TASK_ROWS", 1200)
+    monkeypatch.setattr(sharding, "as_shards", partial(sharding.as_shards, shard_rows=1200))
     spoiled = toy.withColumn("y", F.expr("if(split = 'test', 1 - y, y)")).repartition(3)
     again = fit_boosted_trees(spoiled, TOY_ENCODER, "y", settings=settings)
     assert nodes_table(spark, again.model).collect() == nodes_table(spark, fitted.model).collect()
@@ -64,12 +68,15 @@ def test_trees_ignore_test_labels_and_the_number_of_shards(spark, toy, monkeypat
 def test_a_fit_that_loses_its_cached_shards_gives_the_same_trees(spark, toy, monkeypatch):
     settings = BoostingSettings(max_rounds=40)
     undisturbed = fit_boosted_trees(toy, TOY_ENCODER, "y", settings=settings)
-    total = sharding.total
+    keep, total, kept = sharding.keep, sharding.total, []
 
     def total_after_a_loss(cached, summarize):
-        assert cached.isCheckpointed() and not cached.isLocallyCheckpointed()
+        [bins] = kept
+        assert bins.isCheckpointed() and not bins.isLocallyCheckpointed()
+        bins.unpersist(blocking=True)
         return total(cached.unpersist(blocking=True), summarize)
 
+    monkeypatch.setattr(sharding, "keep", lambda shards: kept.append(shards) or keep(shards))
     monkeypatch.setattr(sharding, "total", total_after_a_loss)
     disturbed = fit_boosted_trees(toy, TOY_ENCODER, "y", settings=settings)
     assert disturbed.validation_auc == undisturbed.validation_auc
@@ -80,15 +87,16 @@ def test_leaves_take_newton_steps_on_all_training_rows(spark, toy):
     model = fit_boosted_trees(toy, TOY_ENCODER, "y", settings=settings).model
     encoded = toy.withColumn("inputs", F.expr(TOY_ENCODER.inputs_sql()))
     train = encoded.where("split = 'train'").toPandas()
-    label, inputs = train.y.to_numpy(), np.stack(train.inputs)
-    weight, values = len(label) / (2 * np.bincount(label))[label], TOY_ENCODER.expand(inputs)
+    label, inputs = train.y.to_numpy(), TOY_ENCODER.inputs_of(np.stack(train.inputs))
+    weight = len(label) / (2 * np.bincount(label))[label]
+    values = TOY_ENCODER.expand(inputs, slice(None))
     margins = np.column_stack([np.zeros(len(label)), model.staged_margins(inputs)])
 
     def check(node, rows: np.ndarray, p1: np.ndarray) -> None:
         assert node.cover == rows.sum() >= 20
         if node.is_leaf:
             step = (weight * (label - p1))[rows].sum() / (weight * p1 * (1 - p1))[rows].sum()
-            assert node.value == approx(0.05 * step, rel=0.15, abs=1e-3)
+            assert node.value == approx(0.05 * step, rel=1e-3, abs=1e-5)
         else:
             left = values[:, node.feature_no] <= node.threshold
             check(node.left, rows & left, p1)
@@ -136,6 +144,73 @@ def test_boosted_trees_stop_early_and_can_be_loaded_again(spark, medium_tables,
     rescored = clean_census(spark, medium_tables).select("row_id", p1_of(spark, model))
     assert dict(rescored.collect()) == approx(dict(zip(rows.row_id, rows.p1)))
 
+    sent = clean_census(spark, medium_tables).selectExpr("row_id", model.encoder.inputs_sql())
+    inputs = model.encoder.inputs_of(np.stack(val.row_id.map(dict(sent.collect()))))
+    staged = pd.DataFrame(model.staged_margins(inputs), val.index)
+    exact = [rank_auc(margins, val.income_class) for _, margins in staged.items()]
+    assert exact == approx(list(curve[:best_round]), abs=1e-12)
+    assert np.argmax(exact) + 1 == best_round
+
+
+def test_trees_learn_a_small_group(spark):
+    rows = spark.range(30_000).selectExpr(
+        "id AS row_id",
+        "double(pmod(xxhash64(id), 1000)) AS x",
+        "if(id < 150, 'c', 'a') AS kind",
+        "int(kind = 'c' OR x + pmod(xxhash64(id, 1), 400) > 950) AS y",
+        "array('train', 'train', 'train', 'val', 'test')[int(id % 5)] AS split",
+    )
+    settings = BoostingSettings(max_rounds=15)
+    model = fit_boosted_trees(rows, TOY_ENCODER, "y", settings=settings).model
+    group = rows.where("split = 'test' AND kind = 'c'").select(p1_of(spark, model)).collect()
+    assert len(group) == 30 and all(p1 > 0.5 for (p1,) in group)
+
+
+def test_a_network_does_not_depend_on_the_cluster(spark, toy, monkeypatch):
+    def probabilities(n_tasks: int, arrow_rows: int) -> np.ndarray:
+        monkeypatch.setattr(sharding, "task_count", lambda *_: n_tasks)
+        rows = toy.withColumn("group", F.expr("int(kind = 'a')")).repartition(n_tasks)
+        settings = NetworkSettings(shard_rows=1000)
+        with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(arrow_rows)):
+            [network] = fit_networks(rows, TOY_ENCODER, "y", "group", settings=settings)
+        return toy.select(p1_of(spark, network)).toPandas().to_numpy()
+
+    assert probabilities(2, 10_000) == approx(probabilities(8, 77), abs=1e-5)
+
+
+def test_twenty_thousand_categories_stay_out_of_the_plans(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id AS row_id",
+        "double(id % 7) AS x",
+        "concat('category ', if(id % 2 = 0, id, id % 10)) AS kind",
+        "int(id % 10 = 3) AS y",
+        "if(id % 3 = 0, 'val', 'train') AS split",
+    )
+    catalog = fit_catalog(rows, [Encoding("x", UNSCALED), Encoding("kind", EQUALS)])
+    encoder = Encoder.from_catalog(catalog)
+    trees = fit_boosted_trees(rows, encoder, "y", settings=BoostingSettings(patience=2)).model
+    brief = NetworkSettings(hidden_units=8, epochs=3, learning_rate=0.02)
+    [network] = fit_networks(rows, encoder, "y", "y", [0.0], settings=brief)
+    assert len(encoder.features) == 20_006 and trees.bins.size < 20
+    for model in (trees, network, logistic.fit_logistic(rows, encoder, "y", 0.005)):
+        scored = rows.select("y", p1_of(spark, model).alias("p1")).toPandas()
+        assert rank_auc(scored.p1, scored.y) > 0.99
+
+    models = ModelSet(spark, {0: trees})
+    importance = global_importance(rows, models)
+    strongest = ranked_contributions(models.for_each_model(rows), models, ["row_id"], top=1)
+    assert dict(importance.select("importance_rank", "source_column").collect())[1] == "kind"
+    assert strongest.select("feature").distinct().collect() == [("kind_category 3",)]
+    assert all(len(plan_of(result)) < 20_000 for result in (importance, strongest))
+
+
+def test_the_feature_limit_is_a_setting_and_holds_per_model(spark):
+    both = features_table(spark, TOY_ENCODER, 1).union(features_table(spark, TOY_ENCODER, 2))
+    with setting(spark, MAX_FEATURES_SETTING, "4"):
+        assert [own.names for own in load_encoders(both).values()] == [TOY_ENCODER.names] * 2
+    with setting(spark, MAX_FEATURES_SETTING, "3"), pytest.raises(ValueError, match="one model"):
+        load_encoders(both)
+
 
 def test_newton_and_mllib_reach_the_same_logistic_model(toy, monkeypatch):
     newton = logistic.fit_logistic(toy, TOY_ENCODER, "y", 0.005)
