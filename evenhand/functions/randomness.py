@@ -23,10 +23,10 @@ def uniform(seed: int, purpose: str, *keys: str | Column) -> Column:
     return F.shiftrightunsigned(shuffle_order(seed, purpose, *keys), 11) / float(2**53)
 
 
-def secret_uniform(secret: str, purpose: str, key: str) -> Column:
+def secret_uniform(secret: Column, purpose: str, key: str) -> Column:
     """A uniform draw from [0, 1) per key that cannot be predicted without ``secret``.
 
     Privacy noise needs a cryptographic hash: whoever can repeat the draws can undo the noise.
     """
-    digest = F.sha2(F.concat(F.lit(f"{secret}:{purpose}:"), F.col(key).cast("string")), 256)
+    digest = F.sha2(F.concat(secret, F.lit(f":{purpose}:"), F.col(key).cast("string")), 256)
     return F.conv(F.substring(digest, 1, 12), 16, 10).cast("bigint") / float(2**48)

@@ -1,7 +1,7 @@
 """Local differential privacy by randomized response (Warner 1965)."""
 
-import logging
 import math
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.randomness import secret_uniform
 from evenhand.operators.crosstabs import Domains
+from evenhand.runtime import small_table
 
 SECRET_SETTING = "spark.evenhand.noise.secret"
-TRIAL_SECRET = "for-trials-only"
-
-_log = logging.getLogger(__name__)
+SECRET_VARIABLE = "EVENHAND_NOISE_SECRET"
 
 
 @dataclass(frozen=True)
@@ -31,20 +30,25 @@ class RandomizedResponse:
 
     @classmethod
     def from_session(cls, spark: SparkSession, key: str = "row_id") -> "RandomizedResponse":
-        """Use the secret in the session's settings, or else a public one that protects nothing."""
-        secret = spark.conf.get(SECRET_SETTING, None)
+        """Use the secret in the session's settings, or else in the environment; one must exist."""
+        secret = spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
         if not secret:
-            _log.warning("%s is not set: anyone can undo this noise", SECRET_SETTING)
-        return cls(secret or TRIAL_SECRET, key)
+            raise ValueError(f"Noise needs a secret: set {SECRET_SETTING} or {SECRET_VARIABLE}")
+        return cls(secret, key)
 
     def draw(self, column: str) -> Column:
         """The row's draw for a column; the truth is kept when it is below the truth probability."""
-        return secret_uniform(self.secret, column, self.key)
+        # Plans and event logs show constants, but not the rows of a table.
+        hidden = small_table(SparkSession.active(), [(self.secret,)], "secret string").scalar()
+        return secret_uniform(hidden, column, self.key)
 
     def bit(self, column: str, keep_one: float, keep_zero: float | None = None) -> Column:
         """A 0/1 report of a number, where anything but 0 counts as 1 and null stays null."""
+        keep_zero = keep_one if keep_zero is None else keep_zero
+        if not (0 <= keep_one <= 1 and 0 <= keep_zero <= 1):
+            raise ValueError("A truth probability must lie between 0 and 1")
         is_one = F.col(column) != 0
-        keep = F.when(is_one, keep_one).otherwise(keep_one if keep_zero is None else keep_zero)
+        keep = F.when(is_one, keep_one).otherwise(keep_zero)
         return (is_one == (self.draw(column) < keep)).cast("int")
 
     def answer(self, column: str, pair: Sequence[str], keep: float) -> Column:
@@ -53,9 +57,11 @@ class RandomizedResponse:
         swapped = F.when(value == first, second).when(value == second, first).otherwise(value)
         return F.when(self.draw(column) < keep, value).otherwise(swapped)
 
-    def privatize_bits(self, df: DataFrame, columns: Sequence[str], keep: float) -> DataFrame:
+    def privatize_bits(
+        self, df: DataFrame, columns: Sequence[str], keep_one: float, keep_zero: float | None = None
+    ) -> DataFrame:
         """Replace 0/1 columns by independent reports."""
-        return df.withColumns({name: self.bit(name, keep) for name in columns})
+        return df.withColumns({name: self.bit(name, keep_one, keep_zero) for name in columns})
 
     def privatize_answers(self, df: DataFrame, pairs: Domains, keep: float) -> DataFrame:
         """Replace text columns, each with its pair of answers, by independent reports."""

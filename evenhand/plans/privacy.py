@@ -28,15 +28,27 @@ _FLAG_VALUES = {flag: (0, 1) for flag in FLAGS}
 
 
 def private_copy(
-    flagged: DataFrame, noise: RandomizedResponse, keep: float = TRUTH_PROBABILITY
+    flagged: DataFrame,
+    noise: RandomizedResponse,
+    keep_one: float = TRUTH_PROBABILITY,
+    keep_zero: float | None = None,
 ) -> DataFrame:
-    """Cleaned rows with both sensitive flags randomized, and without true age or sex."""
-    return noise.privatize_bits(flagged, FLAGS, keep).drop("age", "sex")
+    """Cleaned rows with both sensitive flags randomized, and without true age or sex.
+
+    A 1 stays with probability ``keep_one``, and a 0 with ``keep_zero``, by default the same.
+    """
+    return noise.privatize_bits(flagged, FLAGS, keep_one, keep_zero).drop("age", "sex")
 
 
-def write_distortion(outputs: Outputs, flagged: DataFrame, noise: RandomizedResponse) -> None:
+def write_distortion(
+    outputs: Outputs,
+    flagged: DataFrame,
+    noise: RandomizedResponse,
+    keep_one: float = TRUTH_PROBABILITY,
+    keep_zero: float | None = None,
+) -> None:
     """Store the true and private cross-tabulations with their errors, and the verdict on them."""
-    both = _with_noised_flags(flagged, noise)
+    both = _with_noised_flags(flagged, noise, keep_one, keep_zero)
     _, margins = concurrently(
         outputs.spark,
         lambda: outputs.write("crosstab_cells", cell_errors(both, _FLAG_VALUES)),
@@ -49,30 +61,57 @@ def write_distortion(outputs: Outputs, flagged: DataFrame, noise: RandomizedResp
     outputs.write("crosstab_verdict", verdict)
 
 
-def publish_private_table(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+def releasable(rows: DataFrame) -> DataFrame:
+    """The columns that a release holds."""
+    return rows.select("row_id", *FLAGS, *UNPROTECTED_ATTRIBUTES, "income_class")
+
+
+def release(
+    outputs: Outputs,
+    flagged: DataFrame,
+    noise: RandomizedResponse,
+    keep_one: float,
+    keep_zero: float | None,
 ) -> DataFrame:
-    """Release the cleaned census with randomized age and sex flags, and report the distortion.
+    """Store and return ``private_census``, beside its ``noise_levels`` and its distortion.
 
-    Only ``private_census`` is meant for release; the reports beside it hold true counts.
+    Only those two tables are meant for release; the reports on the distortion hold true counts.
     """
-    outputs, noise = Outputs(spark, output_dir), RandomizedResponse.from_session(spark)
-    flagged = CleanCensus.read(spark, tables_dir).with_flags()
-    released = private_copy(flagged, noise).select(
-        "row_id", *FLAGS, *UNPROTECTED_ATTRIBUTES, "income_class"
-    )
+    private = releasable(private_copy(flagged, noise, keep_one, keep_zero))
+    levels = (keep_one, keep_one if keep_zero is None else keep_zero, epsilon(keep_one, keep_zero))
+    schema = "keep_one double, keep_zero double, epsilon double"
     stored, _ = concurrently(
-        spark,
-        lambda: outputs.write("private_census", released),
-        lambda: write_distortion(outputs, flagged, noise),
+        outputs.spark,
+        lambda: outputs.write_all(
+            private_census=private, noise_levels=small_table(outputs.spark, [levels], schema)
+        ),
+        lambda: write_distortion(outputs, flagged, noise, keep_one, keep_zero),
     )
-    return stored
+    return stored["private_census"]
 
 
-def release_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_private_table(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    keep_one: float = TRUTH_PROBABILITY,
+    keep_zero: float | None = None,
+) -> DataFrame:
+    """Release the cleaned census with randomized age and sex flags, and report the distortion."""
+    outputs, noise = Outputs(spark, output_dir), RandomizedResponse.from_session(spark)
+    flagged = CleanCensus.read(spark, tables_dir).with_flags()
+    return release(outputs, flagged, noise, keep_one, keep_zero)
+
+
+def release_distortion(
+    spark: SparkSession,
+    tables_dir: str,
+    keep_one: float = TRUTH_PROBABILITY,
+    keep_zero: float | None = None,
+) -> DataFrame:
     """Show, before anything is published, how the release would change each flag's totals."""
-    flagged = read_clean_flags(spark, tables_dir)
-    both = _with_noised_flags(flagged, RandomizedResponse.from_session(spark))
+    noise = RandomizedResponse.from_session(spark)
+    both = _with_noised_flags(read_clean_flags(spark, tables_dir), noise, keep_one, keep_zero)
     return margin_errors(both, _FLAG_VALUES)
 
 
@@ -166,6 +205,8 @@ def proxy_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leakage(rows, "sex_male", [*census.TEXT_ATTRIBUTES_BUT_SEX, "relationship_merged"])
 
 
-def _with_noised_flags(flagged: DataFrame, noise: RandomizedResponse) -> DataFrame:
-    noised = {f"noised_{flag}": noise.bit(flag, TRUTH_PROBABILITY) for flag in FLAGS}
+def _with_noised_flags(
+    flagged: DataFrame, noise: RandomizedResponse, keep_one: float, keep_zero: float | None
+) -> DataFrame:
+    noised = {f"noised_{flag}": noise.bit(flag, keep_one, keep_zero) for flag in FLAGS}
     return flagged.withColumns(noised)

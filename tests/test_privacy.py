@@ -9,11 +9,11 @@ from pytest import approx
 
 from evenhand import census
 from evenhand.operators.denoising import estimate_true_counts
-from evenhand.operators.noise import RandomizedResponse, epsilon
+from evenhand.operators.noise import SECRET_SETTING, SECRET_VARIABLE, RandomizedResponse, epsilon
 from evenhand.plans import cleaning, privacy, scoring
 from evenhand.plans.private_reports import estimate_true_shares
 from evenhand.sources.outputs import Outputs
-from tests.comparing import assert_binomial, keyed
+from tests.comparing import assert_binomial, keyed, plan_of, setting
 
 
 @pytest.mark.parametrize(("keep", "expected"), [(1.0, [0, 1, 1, None]), (0.0, [1, 0, 0, None])])
@@ -33,6 +33,18 @@ def test_noise_depends_on_the_secret_and_not_on_the_layout(spark):
     assert "hidden" not in repr(RandomizedResponse("hidden"))
 
 
+def test_nothing_is_released_without_a_secret(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with setting(spark, SECRET_SETTING, ""):
+        with pytest.raises(ValueError, match="needs a secret"):
+            privacy.publish_private_table(spark, small_tables, str(tmp_path))
+        # This secret is made up for the test.
+        monkeypatch.setenv(SECRET_VARIABLE, "from-the-environment")
+        assert RandomizedResponse.from_session(spark).secret == "from-the-environment"
+        noised = privacy.randomized_response_bits(spark, small_tables)
+    assert not list(tmp_path.iterdir()) and "from-the-environment" not in plan_of(noised)
+
+
 def test_epsilon_is_that_of_the_more_telling_answer():
     assert epsilon(0.9) == approx(math.log(9))
     assert epsilon(0.9, 0.75) == approx(math.log(7.5))
