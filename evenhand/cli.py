@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 from evenhand.census import FIELDS
 from evenhand.queries import QUERIES
 from evenhand.runtime import build_session
-from evenhand.sources.deliveries import check_lines, read_delivery_files, typed_records
+from evenhand.sources import deliveries
 from evenhand.sources.outputs import Outputs
 from evenhand.sources.tables import read_table
 
@@ -28,6 +29,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("--output", help="folder for the result and all else that the job stores")
     run.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    run.add_argument(
+        "--option",
+        action="append",
+        default=[],
+        metavar="NAME=JSON",
+        help="a further argument of the query, such as keep_one=0.8",
+    )
     run.set_defaults(command=_run)
 
     load = commands.add_parser("import-files", help="make census_lines from .csv and .data files")
@@ -48,8 +56,11 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     spark, query = _session(arguments), QUERIES[arguments.query]
-    stores = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, arguments.tables, **({"output_dir": arguments.output} if stores else {}))
+    given = (option.split("=", 1) for option in arguments.option)
+    options = {name: json.loads(value) for name, value in given}
+    if "output_dir" in inspect.signature(query).parameters:
+        options["output_dir"] = arguments.output
+    result = query(spark, arguments.tables, **options)
     if arguments.output is not None:
         result = Outputs(spark, arguments.output).write("result", result)
     result.orderBy(*result.columns).show(arguments.show, truncate=60)
@@ -57,9 +68,11 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _import_files(arguments: argparse.Namespace) -> None:
     spark, tables_dir = _session(arguments), arguments.tables
-    read_delivery_files(spark, arguments.files).write.parquet(f"{tables_dir}/census_lines.parquet")
+    lines = deliveries.read_delivery_files(spark, arguments.files)
+    lines.write.parquet(f"{tables_dir}/census_lines.parquet")
     if arguments.records:
-        typed = typed_records(check_lines(read_table(spark, tables_dir, "census_lines")))
+        checked = deliveries.check_lines(read_table(spark, tables_dir, "census_lines"))
+        typed = deliveries.typed_records(deliveries.parsed_lines(checked))
         records = typed.selectExpr("line_id AS row_id", *FIELDS, "now() AS recorded_at")
         records.write.parquet(f"{tables_dir}/census_records.parquet")
 

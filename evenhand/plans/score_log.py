@@ -148,7 +148,7 @@ def upsert_current_scores(
 
 
 _LABELS_SCHEMA = (
-    "row_id bigint, record struct<label int>, "
+    "row_id bigint, record struct<load_no int, label int>, "
     "winner struct<confirmed_at timestamp, update_id bigint, label int>"
 )
 
@@ -156,7 +156,10 @@ _LABELS_SCHEMA = (
 def merge_label_updates(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the census labels as ground truth, and merge confirmed and corrected incomes in."""
+    """Store the census labels as ground truth, and merge confirmed and corrected incomes in.
+
+    A further run into the same ``output_dir`` replaces the census labels and keeps the updates.
+    """
 
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("row_id").agg(
@@ -166,11 +169,13 @@ def merge_label_updates(
     records = read_table(spark, tables_dir, "census_records")
     winners = current_labels(labelled_updates(read_table(spark, tables_dir, "label_updates")))
     table = Outputs(spark, output_dir).batch_table("labels", _LABELS_SCHEMA, merge)
-    table.add_next(
-        records.select("row_id", F.struct(census.income_label().alias("label")).alias("record"))
-    )
+    load_no = (table.last_batch() or 0) + 1
+    record = F.struct(F.lit(load_no).alias("load_no"), census.income_label().alias("label"))
+    table.add(load_no, records.select("row_id", record.alias("record")))
     table.add_next(winners.selectExpr("row_id", "struct(confirmed_at, update_id, label) AS winner"))
-    return table.read().selectExpr(
+    still_there = F.when(F.col("record.load_no") == load_no, F.col("record"))
+    merged = table.read().withColumn("record", still_there)
+    return merged.where("record IS NOT NULL OR winner IS NOT NULL").selectExpr(
         "row_id",
         "record.label AS old_label",
         "coalesce(winner.label, record.label) AS label",

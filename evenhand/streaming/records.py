@@ -6,7 +6,7 @@ from evenhand import census
 from evenhand.operators.cleaning import deduplicate
 from evenhand.operators.noise import RandomizedResponse
 from evenhand.plans.scoring import predictions
-from evenhand.runtime import concurrently, spread
+from evenhand.runtime import concurrently, materialize, spread
 from evenhand.sources import deliveries
 from evenhand.sources.outputs import Outputs
 from evenhand.sources.stored_models import stored_models
@@ -19,8 +19,8 @@ def stream_ingest_deliveries(
 ) -> DataFrame:
     """Take arriving lines of both dialects into one typed table without duplicates."""
 
-    def distinct_records(checked: DataFrame) -> DataFrame:
-        return deduplicate(deliveries.typed_records(checked), "line_id", census.CONTENT_FIELDS)
+    def distinct_records(parsed: DataFrame) -> DataFrame:
+        return deduplicate(deliveries.typed_records(parsed), "line_id", census.CONTENT_FIELDS)
 
     def merge(rows: DataFrame) -> DataFrame:
         return deduplicate(rows, "line_id", census.CONTENT_FIELDS, copies="n_copies")
@@ -28,15 +28,15 @@ def stream_ingest_deliveries(
     outputs = Outputs(spark, output_dir)
     lines = stream_table(spark, tables_dir, "census_lines")
     quarantine = outputs.batch_table("quarantine", deliveries.QUARANTINE_SCHEMA)
-    schema = distinct_records(deliveries.check_lines(lines)).schema
+    schema = distinct_records(deliveries.parsed_lines(deliveries.check_lines(lines))).schema
     table = outputs.batch_table("distinct_records", schema, merge)
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
-        checked = deliveries.check_lines(spread(batch))
+        parsed = materialize(deliveries.parsed_lines(deliveries.check_lines(spread(batch))))
         concurrently(
             spark,
-            lambda: quarantine.add(batch_no, deliveries.rejected_lines(checked)),
-            lambda: table.add(batch_no, distinct_records(checked)),
+            lambda: quarantine.add(batch_no, deliveries.rejected_lines(parsed)),
+            lambda: table.add(batch_no, distinct_records(parsed)),
         )
 
     for_each_batch(lines, outputs, "distinct_records", ingest)
@@ -55,12 +55,15 @@ def stream_score_records(
 
 
 def stream_privatize_records(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    keep: float = census.TRUTH_PROBABILITY,
 ) -> DataFrame:
     """Randomize age band and sex as records arrive, so that only protected values are stored."""
     answers = stream_table(spark, tables_dir, "census_records").select(
         "row_id", "recorded_at", census.AGE_BANDS.of("age").alias("age_band"), "sex"
     )
     noise = RandomizedResponse.from_session(spark)
-    released = noise.privatize_answers(answers, census.PRIVATE_ANSWERS, census.TRUTH_PROBABILITY)
+    released = noise.privatize_answers(answers, census.PRIVATE_ANSWERS, keep)
     return append_to_table(released, Outputs(spark, output_dir), "private_answers")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from evenhand.plans import ingestion, score_log, scoring
 from evenhand.sources.csv_folder import read_csv_folder
-from evenhand.sources.deliveries import HEADER, read_delivery_files
+from evenhand.sources.deliveries import HEADER, cut_lines, read_delivery_files, with_integers
 from evenhand.sources.outputs import BatchTable, Outputs
 from tests.brute_force import people
 from tests.comparing import keyed
@@ -137,3 +137,32 @@ def test_quarantined_scores_match_their_counts(spark, odd_tables, tmp_path):
         reason: sum(row[f"n_{reason}"] for row in counts)
         for reason in ("bad_p1", "unknown_row", "no_label")
     }
+
+
+def test_the_newest_census_gives_the_old_labels(spark, tmp_path):
+    def merged(run: str, incomes: dict) -> dict:
+        records = [{"row_id": row_id, "income": income} for row_id, income in incomes.items()]
+        tables = write_tables(tmp_path / run, census_records=records, label_updates=[])
+        result = score_log.merge_label_updates(spark, tables, str(tmp_path / "out"))
+        return dict(result.select("row_id", "old_label").collect())
+
+    assert merged("first", {1: ">50K", 2: ">50K", 3: ">50K"}) == {1: 1, 2: 1, 3: 1}
+    assert merged("second", {1: "<=50K", 2: None}) == {1: 0, 2: None}
+
+
+def test_every_integer_that_fits_is_kept(spark):
+    gains = {str(10**18): True, str(-(2**63)): True, "0" * 30: True, str(2**63): False, "+1": False}
+    line = "39, Owner, 7, School, 9, Unwed, Clerk, Wife, North, Female, {}, 0, 40, Velmora, <=50K"
+    rows = [(no, "a.data", no, line.format(gain)) for no, gain in enumerate(gains)]
+    lines = spark.createDataFrame(rows, ["line_id", "file_name", "line_no", "line_text"])
+    kept = with_integers(cut_lines(lines)).where("status = 'complete'").collect()
+    assert [row.capital_gain for row in kept] == [int(gain) for gain in gains if gains[gain]]
+
+
+def test_a_strict_load_refuses_a_wrong_header(spark, tmp_path):
+    swapped = ",".join(HEADER).replace("capital-gain,capital-loss", "capital-loss,capital-gain")
+    lines = rows_of("census_lines", [(1, "a.csv", 1, swapped)])
+    tables = write_tables(tmp_path, census_lines=lines)
+    with pytest.raises(ValueError, match="a.csv"):
+        ingestion.ingest_typed_csv(spark, tables, str(tmp_path / "out"), strict=True)
+    assert not (tmp_path / "out").exists()
