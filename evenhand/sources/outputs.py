@@ -60,10 +60,14 @@ class Outputs:
         return self.spark.read.parquet(versions[max(versions)])
 
     def batch_table(
-        self, name: str, schema: str | StructType, merge: Merge | None = None
+        self,
+        name: str,
+        schema: str | StructType,
+        merge: Merge | None = None,
+        sorted_by: str | None = None,
     ) -> "BatchTable":
         """A table that is built up from numbered batches."""
-        return BatchTable(self.folder / name, schema, merge)
+        return BatchTable(self.folder / name, schema, merge, sorted_by)
 
 
 class BatchTable:
@@ -72,13 +76,21 @@ class BatchTable:
     ``merge`` reduces rows with one key to a single row of the same schema, for example by keeping
     the latest or by adding counts; it must be associative. That makes adding a batch an upsert
     that costs only as much as the batch: rows are merged on reading, and now and then the merged
-    table is stored as a snapshot. Without ``merge`` batches are appended.
+    table is stored as a snapshot. Without ``merge`` batches are appended. With ``sorted_by``, rows
+    are stored in the order of that column, so that a filter on it skips most of them.
     """
 
-    def __init__(self, folder: Folder, schema: str | StructType, merge: Merge | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str | StructType,
+        merge: Merge | None = None,
+        sorted_by: str | None = None,
+    ) -> None:
         self._spark = folder.spark
         self._schema = schema
         self._merge = merge
+        self._sorted_by = sorted_by
         self._batches = _NumberedFolders(folder, "batch")
         self._snapshots = _NumberedFolders(folder, "snapshot")
 
@@ -91,9 +103,9 @@ class BatchTable:
         parts = self._parts()
         if parts and batch_no <= max(parts):
             return
-        self._batches.save(batch_no, rows.write.format("parquet"))
+        self._batches.save(batch_no, self._writer(rows))
         if self._merge is not None and self._needs_snapshot(parts):
-            self._snapshots.save(batch_no, self.read().write.format("parquet"))
+            self._snapshots.save(batch_no, self._writer(self.read()))
 
     def add_next(self, rows: DataFrame) -> None:
         """Take in rows as a further batch; safe to repeat only if ``merge`` ignores repeats."""
@@ -111,6 +123,9 @@ class BatchTable:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (rows.sort(self._sorted_by) if self._sorted_by else rows).write.format("parquet")
+
     def _needs_snapshot(self, parts: dict[int, str]) -> bool:
         """Waiting until a table has grown by half keeps all rewriting in proportion to its size."""
         if len(parts) < MIN_PARTS_TO_MERGE:

@@ -15,9 +15,10 @@ from evenhand.functions.values import utc_date
 from evenhand.operators.crosstabs import with_valid_answers
 from evenhand.operators.denoising import estimate_true_counts
 from evenhand.operators.errors import CONFIDENT_LEVEL
+from evenhand.operators.key_ranges import covering_ranges
 from evenhand.plans.score_log import current_labels, current_scores, labelled_updates
-from evenhand.runtime import concurrently
-from evenhand.sources.outputs import Merge, Outputs
+from evenhand.runtime import concurrently, materialize
+from evenhand.sources.outputs import BatchTable, Merge, Outputs
 from evenhand.sources.tables import read_table, stream_table
 from evenhand.streaming.running import for_each_batch, upsert_first_arrivals
 
@@ -108,33 +109,40 @@ def stream_late_label_accuracy(
     """Keep each model's confusion counts current while scores and labels arrive in any order.
 
     For the records that a batch touches, the cells they were in are counted down and the cells
-    they are in now are counted up. All other records are left alone.
+    they are in now are counted up. Their stored rows are read once, from the ranges of row_id
+    that the batch touches. All other records are left alone.
     """
     outputs, merge = Outputs(spark, output_dir), _adding_counts("model_id", "label", "prediction")
     scores = _valid_scores(spark, tables_dir)
     labels = labelled_updates(stream_table(spark, tables_dir, "label_updates"))
-    stored_scores = outputs.batch_table("latest_scores", scores.schema, current_scores)
-    stored_labels = outputs.batch_table("latest_labels", labels.schema, current_labels)
+    stored_scores = outputs.batch_table("latest_scores", scores.schema, current_scores, "row_id")
+    stored_labels = outputs.batch_table("latest_labels", labels.schema, current_labels, "row_id")
     counts = outputs.batch_table(
         "confusion_counts", "model_id bigint, label int, prediction int, count bigint", merge
     )
 
-    def cells(touched: DataFrame, before: int, sign: int) -> DataFrame:
-        own_scores, own_labels = (
-            table.unmerged(before).join(touched, "row_id", "left_semi")
-            for table in (stored_scores, stored_labels)
-        )
+    def cells(own_scores: DataFrame, own_labels: DataFrame, sign: int) -> DataFrame:
         pairs = current_scores(own_scores).join(current_labels(own_labels), "row_id")
         return pairs.withColumns({"prediction": prediction(), "count": F.lit(sign)})
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        concurrently(
+        touched = batch.select("row_id").distinct()
+        near = covering_ranges(batch, "row_id") if batch_no else F.lit(False)
+
+        def take_in(table: BatchTable, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+            """Store the arrivals; return the touched records' rows without and with them."""
+            fresh = materialize(arrivals)
+            table.add(batch_no, fresh)
+            stored = table.unmerged(before=batch_no).where(near)
+            earlier = materialize(stored.join(touched, "row_id", "left_semi"))
+            return earlier, earlier.unionByName(fresh)
+
+        (old_scores, new_scores), (old_labels, new_labels) = concurrently(
             spark,
-            lambda: stored_scores.add(batch_no, current_scores(batch.select(*scores.columns))),
-            lambda: stored_labels.add(batch_no, current_labels(batch.select(*labels.columns))),
+            lambda: take_in(stored_scores, current_scores(batch.select(*scores.columns))),
+            lambda: take_in(stored_labels, current_labels(batch.select(*labels.columns))),
         )
-        touched = batch.select("row_id").distinct()
-        moves = cells(touched, batch_no, -1).unionByName(cells(touched, batch_no + 1, 1))
+        moves = cells(old_scores, old_labels, -1).unionByName(cells(new_scores, new_labels, 1))
         counts.add(batch_no, merge(moves))
 
     both = scores.unionByName(labels, allowMissingColumns=True)

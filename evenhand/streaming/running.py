@@ -7,9 +7,9 @@ a stream must remember is kept in stored tables instead, where it burdens no exe
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from evenhand.operators.key_ranges import covering_ranges
 from evenhand.runtime import concurrently, materialize
 from evenhand.sources.outputs import Merge, Outputs
 
@@ -38,19 +38,16 @@ def upsert_first_arrivals(
 ) -> DataFrame:
     """Keep a table of merged summaries in which rows with one key, all copies, count once.
 
-    Copies within a batch collapse before the shuffle. Earlier keys are read only within the range
-    of the batch's own, which lets Parquet skip most of them when keys rise with time.
+    Copies within a batch collapse before the shuffle. Earlier keys are stored in order, and read
+    only in the ranges that the batch's own keys touch.
     """
     table = outputs.batch_table(name, summarize(stream).schema, merge)
-    seen = outputs.batch_table(
-        f"{name}_keys", stream.select(key).schema, lambda keys: keys.sort(key)
-    )
+    seen = outputs.batch_table(f"{name}_keys", stream.select(key).schema, lambda keys: keys, key)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         fresh = batch.distinct()
         if batch_no > 0:
-            lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-            earlier = seen.unmerged(before=batch_no).where(F.col(key).between(lowest, highest))
+            earlier = seen.unmerged(before=batch_no).where(covering_ranges(batch, key))
             fresh = fresh.join(earlier, key, "left_anti")
         fresh = materialize(fresh)
         concurrently(

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from evenhand import census
+from evenhand.operators.key_ranges import covering_ranges
 from evenhand.queries import QUERIES
 from evenhand.sources.outputs import BatchTable, Outputs
 from evenhand.sources.tables import BATCH_BYTES_SETTING
@@ -103,3 +104,15 @@ def test_streamed_answers_are_swapped_one_time_in_ten(spark, medium_tables):
         assert set(true[name][swapped]) == set(pair)
         for answer in pair:
             assert_binomial(swapped[true[name] == answer].sum(), (true[name] == answer).sum(), 0.1)
+
+
+def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path):
+    n_rows = 3_000_000
+    state = Outputs(spark, str(tmp_path)).batch_table("state", "id bigint", sorted_by="id")
+    state.add(0, spark.range(n_rows).selectExpr(f"id * 7919 % {n_rows} AS id"))
+    keys = [-(2**62), 5, 1_500_000, *range(n_rows - 15_000, n_rows + 15_000, 3), 2**62]
+    batch = spark.createDataFrame(pd.DataFrame({"id": keys}))
+    near = state.unmerged().where(covering_ranges(batch, "id"))
+    assert {row.id for row in near.collect()} >= {key for key in keys if 0 <= key < n_rows}
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.longMetric("numOutputRows").value() < n_rows / 20
