@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenhand.functions.aggregates import quality, share_or_zero
@@ -95,6 +95,34 @@ def _merge_runs(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     )
 
 
+def calibration(
+    scored: DataFrame, by: Sequence[str], label: str = "label", n_bins: int = 20
+) -> DataFrame:
+    """Per group and equally wide bin of ``p1``, the mean probability and the share of positives.
+
+    The group's ``calibration_error``, the mean gap between the two, and its ``brier_score`` stand
+    in each of its rows. A probability of 1 falls in the last bin.
+    """
+    bin_no = F.least(1 + F.floor(n_bins * F.col("p1")), F.lit(n_bins)).cast("int")
+    bins = scored.groupBy(*by, bin_no.alias("bin_no")).agg(
+        F.count("*").alias("n"),
+        F.avg("p1").alias("mean_p1"),
+        F.avg(label).alias("positive_share"),
+        F.avg(F.pow(F.col("p1") - F.col(label), 2)).alias("_squared_error"),
+    )
+
+    def in_group(mean: Column) -> Column:
+        group = Window.partitionBy(*by)
+        return F.sum(mean * F.col("n")).over(group) / F.sum("n").over(group)
+
+    return bins.withColumns(
+        {
+            "calibration_error": in_group(F.expr("abs(mean_p1 - positive_share)")),
+            "brier_score": in_group(F.col("_squared_error")),
+        }
+    ).drop("_squared_error")
+
+
 def early_stopping(curve: DataFrame, by: Sequence[str], patience: int = 50) -> DataFrame:
     """Mark, on ``auc`` by ``round_no``, the rounds that early stopping reaches and the best one.
 

@@ -8,6 +8,7 @@ from evenhand.functions.aggregates import DISPARITY_COLUMNS, QUALITY_COLUMNS, qu
 from evenhand.functions.shapes import stacked
 from evenhand.operators import fairness
 from evenhand.operators.comparison import with_baseline
+from evenhand.operators.metrics import calibration
 from evenhand.plans.cleaning import read_clean_flags
 from evenhand.plans.score_log import audited_rows
 from evenhand.runtime import materialize
@@ -26,6 +27,12 @@ def fairness_intersectional(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fairness.group_parity(rows, ["model_id", "holdout"])
 
 
+def calibration_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare each model's probabilities with the true share of high incomes, by sex."""
+    rows = audited_rows(spark, tables_dir).where("sex_male IS NOT NULL")
+    return calibration(rows, ["model_id", "sex_male"])
+
+
 def label_bias_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how unequal the true labels already are, by sex, by age and by both."""
     groups = {

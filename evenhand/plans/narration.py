@@ -14,6 +14,7 @@ from evenhand.sources.outputs import Outputs
 from evenhand.sources.stored_models import load_encoders
 from evenhand.sources.tables import read_table
 
+_LOGS = ("completion_log", "second_completion_log")
 _NARRATIONS_SCHEMA = (
     "request_id bigint, model_id bigint, row_id bigint, "
     "attempt int, outcome string, explanation string"
@@ -65,7 +66,7 @@ def narration_feature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoders = load_encoders(read_table(spark, tables_dir, "model_features"))
     requests = read_table(spark, tables_dir, "explain_requests").select("request_id", "model_id")
     narrations = _narrations_with(
-        spark, tables_dir, requests.where(F.col("model_id").isin(*encoders))
+        parse_completions(spark, tables_dir), requests.where(F.col("model_id").isin(*encoders))
     )
     known = by_model_id(
         {model_id: literal(encoder.names) for model_id, encoder in encoders.items()}
@@ -74,16 +75,29 @@ def narration_feature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def narration_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set every contribution that a narration states beside the true one, with a verdict."""
-    requests = Requests.read(spark, tables_dir)
-    models = requests.models
-    names = models.choose(lambda model: literal(model.encoder.names))
-    explained = requests.cases().withColumn("parts", feature_contributions(models))
+    """Set every contribution that a narration of either log states beside the true one."""
+    return checked_claims(Requests.read(spark, tables_dir), all_replies(spark, tables_dir))
+
+
+def all_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed replies of both logs, each once."""
+    first, second = (read_table(spark, tables_dir, name) for name in _LOGS)
+    parsed = narration.parse_replies(first.union(second))
+    return parsed.drop("http_status", "body").distinct()
+
+
+def checked_claims(requests: Requests, replies: DataFrame) -> DataFrame:
+    """Each claim in the replies to answerable requests, with the ``actual`` value and a verdict.
+
+    A claim is faithful if it is the true contribution, rounded to as many decimals as it shows.
+    """
+    explained = requests.cases().withColumn("parts", feature_contributions(requests.models))
     truths = requests.answer(explained, "parts.contribution AS contributions")
-    place = F.array_position(names, F.col("feature")).cast("int")
+    claims = narration.claims(_narrations_with(replies, truths))
     return (
-        narration.claims(_narrations_with(spark, tables_dir, truths))
-        .withColumn("actual", F.get("contributions", place - 1))
+        Lookup.of(requests.models.feature_names())
+        .join(claims, ["model_id", "feature"], "left")
+        .withColumn("actual", F.get("contributions", "feature_no"))
         .selectExpr(
             "response_id",
             "claim_no",
@@ -92,7 +106,7 @@ def narration_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
             "claimed",
             "actual",
             """CASE WHEN actual IS NULL THEN 'unknown_feature'
-                    WHEN abs(claimed - actual) <= 0.0001 THEN 'faithful'
+                    WHEN abs(claimed - actual) <= pow(10, -decimals) / 2 + 1e-12 THEN 'faithful'
                     WHEN claimed * round(actual, 12) < 0 THEN 'wrong_sign'
                     ELSE 'wrong_size'
                END AS verdict""",
@@ -100,8 +114,7 @@ def narration_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _narrations_with(spark: SparkSession, tables_dir: str, per_request: DataFrame) -> DataFrame:
+def _narrations_with(replies: DataFrame, per_request: DataFrame) -> DataFrame:
     """The usable narrations, each with its request's row; a request may have very many replies."""
-    narrations = parse_completions(spark, tables_dir).where("outcome = 'ok'")
-    joined = Lookup.of(per_request).join(narrations, ["request_id"])
+    joined = Lookup.of(per_request).join(replies.where("outcome = 'ok'"), ["request_id"])
     return joined.select("response_id", *per_request.columns, "explanation")

@@ -1,6 +1,6 @@
 """What can be learned from answers that people randomized on their own devices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand import census
@@ -10,27 +10,33 @@ from evenhand.functions.values import above_flag, text_or_marker
 from evenhand.operators.crosstabs import cell_errors, margin_errors, with_valid_answers
 from evenhand.operators.denoising import corrected_rate, estimate_true_counts
 from evenhand.operators.fairness import parity_by_grouping
-from evenhand.plans.score_log import audited_rows, current_scores
+from evenhand.plans.score_log import current_scores
 from evenhand.sources.tables import read_table
 
 
-def answer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per person with a record and a report: the true answers, and the ``noised_`` ones sent."""
+def answer_pairs(
+    spark: SparkSession, tables_dir: str, condition: Column | str = "true"
+) -> DataFrame:
+    """Per person with a record and a report: the true answers, and the ``noised_`` ones sent.
+
+    Only records that meet ``condition`` count.
+    """
     is_aged = above_flag("age", census.AGE_BANDS.edges[1])
     true_band = F.get(F.lit(list(census.AGE_BANDS.labels)), is_aged).alias("age_band")
-    truth = read_table(spark, tables_dir, "census_records").select("row_id", true_band, "sex")
+    records = read_table(spark, tables_dir, "census_records")
+    truth = records.where(condition).select("row_id", true_band, "sex")
     reports = _reports(spark, tables_dir).toDF("row_id", "noised_age_band", "noised_sex")
     return truth.join(reports, "row_id")
 
 
 def crosstab_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the reported age-by-sex counts with the true counts of the same people."""
-    return cell_errors(_valid_pairs(spark, tables_dir), PRIVATE_ANSWERS)
+    return cell_errors(_valid(answer_pairs(spark, tables_dir)), PRIVATE_ANSWERS)
 
 
 def crosstab_margin_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare each age band's and each sex's total before and after noise, against the limit."""
-    return margin_errors(_valid_pairs(spark, tables_dir), PRIVATE_ANSWERS)
+    return margin_errors(_valid(answer_pairs(spark, tables_dir)), PRIVATE_ANSWERS)
 
 
 def estimate_true_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +51,9 @@ def estimate_true_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def true_attribute_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure fairness towards all but aged men on the reported groups and on the true ones."""
-    rows = audited_rows(spark, tables_dir).join(_valid_pairs(spark, tables_dir), "row_id")
+    labelled = _valid(answer_pairs(spark, tables_dir, F.isnotnull(census.income_label())))
+    scores = current_scores(read_table(spark, tables_dir, "score_log").drop("holdout"))
+    rows = scores.withColumn("prediction", prediction()).join(labelled, "row_id")
     groupings = {
         "noised": F.expr("int(noised_sex = 'Male' AND noised_age_band = 'Aged')"),
         "true": F.expr("int(sex = 'Male' AND age_band = 'Aged')"),
@@ -79,9 +87,9 @@ def noise_corrected_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = read_table(spark, tables_dir, "private_reports")
-    return reports.select("row_id", "age_band", "sex").distinct()
+    return reports.select("row_id", "age_band", "sex").dropDuplicates(["row_id"])
 
 
-def _valid_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _valid(pairs: DataFrame) -> DataFrame:
     reported = {f"noised_{name}": pair for name, pair in PRIVATE_ANSWERS.items()}
-    return with_valid_answers(answer_pairs(spark, tables_dir), PRIVATE_ANSWERS | reported)
+    return with_valid_answers(pairs, PRIVATE_ANSWERS | reported)

@@ -1,10 +1,13 @@
 """Every query and job by name, for the command line."""
 
 from evenhand.jobs import (
+    answer_requests,
+    choose_and_release,
     classify_and_audit,
     explain_private_model,
     private_error_analysis,
     private_fair_audit,
+    train_store_score,
 )
 from evenhand.plans import (
     cleaning,
@@ -29,6 +32,9 @@ _ALL = (
     private_fair_audit.private_fair_audit_job,
     private_error_analysis.private_error_analysis_job,
     explain_private_model.explain_private_model_job,
+    train_store_score.train_store_score_job,
+    choose_and_release.choose_and_release_job,
+    answer_requests.answer_requests_job,
     ingestion.ingest_typed_csv,
     ingestion.ingest_positional_fields,
     ingestion.validate_delivered_files,
@@ -70,6 +76,7 @@ _ALL = (
     evaluation.privacy_utility_report,
     fairness.fairness_by_sex,
     fairness.fairness_intersectional,
+    fairness.calibration_by_sex,
     fairness.mitigation_report,
     fairness.label_bias_audit,
     fairness.fairness_by_slice,
@@ -110,6 +117,7 @@ _ALL = (
     explanations.ale_categorical,
     explanations.local_surrogate_weights,
     explanations.counterfactual_search,
+    explanations.model_agnostic_counterfactuals,
     explanations.single_edit_counterfactuals,
     explanations.counterfactual_diff,
     explanations.recourse_by_group,

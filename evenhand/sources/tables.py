@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from evenhand import census
 from evenhand.sources.folders import Folder
 
+_REPLIES = (
+    "response_id bigint, request_id bigint, http_status int, body string, responded_at timestamp"
+)
+
 SCHEMAS = {
     "census_records": f"row_id bigint, {census.FIELDS_SCHEMA}, recorded_at timestamp",
     "census_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
@@ -15,10 +19,8 @@ SCHEMAS = {
     "label_updates": "update_id bigint, row_id bigint, income string, confirmed_at timestamp",
     "private_reports": "row_id bigint, age_band string, sex string, reported_at timestamp",
     "explain_requests": "request_id bigint, row_id bigint, model_id bigint, requested_at timestamp",
-    "completion_log": (
-        "response_id bigint, request_id bigint, http_status int, body string, "
-        "responded_at timestamp"
-    ),
+    "completion_log": _REPLIES,
+    "second_completion_log": _REPLIES,
     "model_registry": (
         "model_id bigint, model_name string, model_type string, trained_on string, "
         "debiased_for string, baseline_id bigint"

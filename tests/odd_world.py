@@ -110,6 +110,9 @@ def build() -> dict[str, list[dict]]:
             ((no, hot_id(), draw.choice([7, 7, 7, 8, 8, 8, 1]), START) for no in range(60)),
         ),
         "completion_log": repeated("completion_log", _replies()),
+        "second_completion_log": rows_of(
+            "second_completion_log", ((-1 - no, no, *rest) for no, _, *rest in _replies()[:30])
+        ),
         "model_registry": rows_of(
             "model_registry",
             [

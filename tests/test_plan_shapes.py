@@ -5,10 +5,13 @@ import re
 import pytest
 
 from evenhand.queries import QUERIES
+from tests.comparing import plan_of, setting
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture(autouse=True)
+def as_on_large_tables(spark):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 @pytest.mark.parametrize(
@@ -21,8 +24,11 @@ def plan_of(df) -> str:
         ("dedup_census", 1),
         ("missing_value_profile", 1),
         ("parse_completions", 1),
-        ("fairness_by_sex", 2),
-        ("fairness_threshold_sweep", 3),
+        ("fairness_by_sex", 4),
+        ("calibration_by_sex", 5),
+        ("crosstab_cell_errors", 3),
+        ("true_attribute_audit", 5),
+        ("fairness_threshold_sweep", 5),
     ],
 )
 def test_native_queries_stay_in_the_jvm_with_few_shuffles(spark, small_tables, name, most_shuffles):
@@ -40,3 +46,7 @@ def test_audits_prune_filter_and_reduce_scores_before_the_shuffle(spark, small_t
 
 def test_filtering_on_a_score_does_not_score_twice(spark, small_tables):
     assert plan_of(QUERIES["recourse_by_group"](spark, small_tables)).count("ArrowEvalPython") == 1
+
+
+def test_the_audit_on_true_groups_reads_the_census_once(spark, small_tables):
+    assert plan_of(QUERIES["true_attribute_audit"](spark, small_tables)).count("FileScan") == 3
