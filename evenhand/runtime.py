@@ -51,6 +51,11 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new place in the shared folder."""
+    return (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -59,7 +64,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_as_parquet(df: DataFrame) -> DataFrame:
     """The same for a wide table that is read often: it is far smaller, and readers skip columns."""
-    path = (shared_folder(df.sparkSession) / f"scratch-{uuid.uuid4().hex}").path
+    path = scratch_path(df.sparkSession, "scratch")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

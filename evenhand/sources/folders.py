@@ -15,6 +15,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def address(self) -> str:
+        """The path with its file system spelled out, for readers other than Spark."""
+        files, location = self._resolve()
+        return files.makeQualified(location).toString()
+
     def exists(self) -> bool:
         files, location = self._resolve()
         return files.exists(location)
@@ -39,7 +44,7 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        return files.makeQualified(location).toString()
+        return (self / name).address()
 
     def _resolve(self):
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

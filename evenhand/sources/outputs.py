@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from evenhand.runtime import concurrently, shared_folder, small_table
+from evenhand.runtime import concurrently, scratch_path, small_table
 from evenhand.sources.folders import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -31,10 +31,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
-        if output_dir is None:
-            self.folder = shared_folder(spark) / f"outputs-{uuid.uuid4().hex}"
-        else:
-            self.folder = Folder(spark, output_dir)
+        self.folder = Folder(spark, output_dir or scratch_path(spark, "outputs"))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with ``df``, all at once, and return it as read back."""
