@@ -21,17 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenhand.llm.arrays import find, offsets_of, owners, sums
-from evenhand.llm.blocks import (
-    BLOCK_BYTES,
-    Block,
-    scratch_path,
-    shard_count,
-    store_blocks,
-    with_corpus_totals,
-)
+from evenhand.llm.blocks import BLOCK_BYTES, Block, shard_count, store_blocks, with_corpus_totals
 from evenhand.llm.columns import named
 from evenhand.llm.words import LOWER_AT_WHITE_SPACE
-from evenhand.runtime import materialize_as_parquet
+from evenhand.runtime import materialize_as_parquet, scratch_path
 
 _SCORES = "n_tokens bigint, n_unknown bigint, target_bits double, background_bits double"
 
@@ -82,7 +75,7 @@ def cross_entropy_difference(
     """
     mark = F.coalesce(named(in_target), F.lit(False))
     attributes = F.struct(named(key).alias("id"), mark.alias("in_target"))
-    path = scratch_path(docs, "words")
+    path = scratch_path(docs.sparkSession, "words")
     blocks = store_blocks(docs, attributes, text, LOWER_AT_WHITE_SPACE, path, block_bytes)
     vocabulary = docs.sparkSession.sparkContext.broadcast(_fit_vocabulary(blocks, min_share))
     key_field = blocks.schema["documents"].dataType.elementType["id"]

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenhand.llm.arrays import bounded_slices, merged_intervals, offsets_of, ranges
-from evenhand.llm.blocks import BLOCK_BYTES, scratch_path, store_blocks
+from evenhand.llm.blocks import BLOCK_BYTES, store_blocks
 from evenhand.llm.columns import identified, named, text_of
 from evenhand.llm.postings import Postings, posting_gaps
 from evenhand.llm.words import LOWER_WITHOUT_PUNCTUATION, Words
 from evenhand.operators.lookup import Lookup
-from evenhand.runtime import materialize_and_measure, ship_library
+from evenhand.runtime import materialize_and_measure, scratch_path, ship_library
 
 QUERY_BYTES = 4 * 2**20
 _MATCHES_AT_ONCE = 2**19
@@ -47,7 +47,7 @@ class PositionalIndex:
         block_bytes: int = BLOCK_BYTES,
     ) -> "PositionalIndex":
         """Index every word of every document in a new folder, by default in the shared one."""
-        path = path or scratch_path(docs, "postings")
+        path = path or scratch_path(docs.sparkSession, "postings")
         attributes, rule = F.struct(named(key)), LOWER_WITHOUT_PUNCTUATION
         return cls(store_blocks(docs, attributes, text, rule, path, block_bytes, posting_gaps))
 

@@ -1,5 +1,6 @@
 """Files that tasks write and read themselves, in any store that Arrow can open by its address."""
 
+import re
 import uuid
 from contextlib import AbstractContextManager
 from urllib.parse import quote
@@ -48,4 +49,4 @@ class RangeReader(AbstractContextManager):
 
 def _resolve(folder: str) -> tuple[FileSystem, str]:
     # Spark takes the characters of an address literally, where Arrow expects them escaped.
-    return FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, safe="/:@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.llm import bpe, language, personal_data, quality
-from evenhand.llm.blocks import scratch_path
 from evenhand.llm.cross_entropy import cross_entropy_difference
 from evenhand.llm.decontamination import PositionalIndex
 from evenhand.llm.embeddings import near_duplicate_vectors
@@ -21,7 +20,7 @@ from evenhand.llm.simhash import near_duplicate_groups
 from evenhand.llm.substrings import remove_repeated_passages
 from evenhand.llm.warc import Archive
 from evenhand.operators.lookup import Lookup
-from evenhand.runtime import spread
+from evenhand.runtime import scratch_path, spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -94,7 +93,7 @@ def archive_round_trip(
 ) -> DataFrame:
     """Archive all pages, look every URL up in the index, and describe the records read back."""
     pages = read_table(spark, tables_dir, "pages")
-    archive = Archive.write(pages, archive_dir or scratch_path(pages, "archive"))
+    archive = Archive.write(pages, archive_dir or scratch_path(spark, "archive"))
     return archive.read(archive.lookup(pages)).select(
         "page_id",
         F.length("payload").cast("bigint").alias("payload_bytes"),

@@ -25,17 +25,11 @@ from pyspark.sql.types import StructType
 
 from evenhand.llm.arrays import merged_intervals, offsets_of, owners, ranges, run_offsets, scrambled
 from evenhand.llm.batches import lists, portions, streamed_groups
-from evenhand.llm.blocks import (
-    BLOCK_BYTES,
-    Block,
-    scratch_path,
-    shard_count,
-    store_blocks,
-    with_corpus_totals,
-)
+from evenhand.llm.blocks import BLOCK_BYTES, Block, shard_count, store_blocks, with_corpus_totals
 from evenhand.llm.columns import named
 from evenhand.llm.fm_index import FMIndex
 from evenhand.llm.words import AT_WHITE_SPACE, Words, spaced
+from evenhand.runtime import scratch_path
 
 _PASSAGES = "text_hash bigint, block bigint, start int, end int, shard bigint, passage binary"
 _RESULTS = (
@@ -68,7 +62,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("A window needs at least one word")
     attributes = F.struct(named(key).alias("id"), F.xxhash64(named(text)).alias("text_hash"))
-    path = scratch_path(docs, "words")
+    path = scratch_path(docs.sparkSession, "words")
     blocks = store_blocks(docs, attributes, text, AT_WHITE_SPACE, path, block_bytes)
     n_shards = shard_count(blocks, words_per_shard)
     key_field = blocks.schema["documents"].dataType.elementType["id"]

@@ -7,7 +7,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,10 +42,15 @@ _STRETCH_BYTES = 2**18
 
 @dataclass(frozen=True)
 class Archive:
-    """WARC files and their index under an absolute path or address that all executors can reach."""
+    """WARC files and their index under a full address that all executors can reach."""
 
     path: str
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Archive":
+        """An archive that was written earlier."""
+        return cls(Folder(spark, path).address())
+
     @classmethod
     def write(
         cls,
@@ -68,6 +73,7 @@ class Archive:
         An empty table gives an empty archive, and other columns are ignored, whatever their names.
         """
         spark = pages.sparkSession
+        path = Folder(spark, path).address()
         if (Folder(spark, path) / "parts").exists():
             raise FileExistsError(f"There is an archive at {path} already")
         ship_library(spark)

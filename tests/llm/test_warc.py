@@ -34,8 +34,9 @@ def plain_records(rows, min_revisit_bytes: int = 0) -> list[tuple]:
 def site(spark, tmp_path_factory) -> Archive:
     hosts = ["example.org", "blog.example.org", "example-two.org", "example.com"]
     rows = [(i, f"https://{hosts[i % 4]}/{i}", f"<p>{i % 300}</p>") for i in range(400)]
-    path = f"file://{tmp_path_factory.mktemp('site')}/my archive"
-    return Archive.write(documents(spark, rows, PAGES), path, block_lines=8, file_bytes=20_000)
+    path = f"{tmp_path_factory.mktemp('site')}/my archive"
+    Archive.write(documents(spark, rows, PAGES), path, block_lines=8, file_bytes=20_000)
+    return Archive.open(spark, path)
 
 
 def test_the_query_reads_every_page_back(spark, medium_tables):
@@ -63,7 +64,7 @@ def test_odd_pages_survive_the_round_trip(spark, either_size, tmp_path, least):
 
 
 def test_files_are_plain_warc(site):
-    files = list(Path(site.path.removeprefix("file://"), "warc").iterdir())
+    files = list(Path(site.path.removeprefix("file:"), "warc").iterdir())
     content = b"".join(gzip.decompress(file.read_bytes()) for file in files).decode()
     records = re.findall(r"WARC/1\.1\r\nWARC-Type: (\w+)\r\nWARC-Record-ID: (\S+)", content)
     kinds = [kind for kind, _ in records]
