@@ -1,8 +1,9 @@
 """From raw documents to training tokens: five stages, each reading what the last one stored.
 
 Every stage takes a session, the documents so far and the folder of the tables. All but the last
-return the columns of ``documents`` and leave any others behind. Null and empty texts, null keys,
-repeated rows and empty tables are treated as the operator of each stage describes.
+return the columns of ``documents`` and leave any others behind, whatever their names. Every stage
+reads whole texts, passes nulls in the other columns through, and turns an empty table into an empty
+one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,31 +17,50 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier scores below 0.3."""
+    """Drop the documents that the compression classifier scores below 0.3.
+
+    A null text is scored as the empty one, a score of exactly 0.3 stays, and repeated rows share
+    their fate. With too few labelled documents, all score the share of good labels.
+    """
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
     return quality.score_quality(docs, model, threshold=0.3).where("predicted = 1").select(COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by SimHash fingerprints at most four bits apart, keep the first."""
+    """Of documents linked by SimHash fingerprints at most four bits apart, keep the first.
+
+    Null and blank texts form one group. The smallest doc_id stays, a null one only if there is no
+    other, and of repeated rows just one.
+    """
     return simhash.drop_near_duplicates(docs.select(COLUMNS), shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    A shorter item must occur whole. Null and empty texts stay, and null or empty items match
+    nothing. Each row is judged by its own text, even if its doc_id is null or repeated.
+    """
     items = read_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs.select(COLUMNS), items, window=10)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and recount the characters of the texts that changed."""
+    """Replace personal data by its kind, and recount the characters of the texts that changed.
+
+    Overlapping spans get one mask. No row is dropped: null, empty and harmless texts stay as they
+    are, and repeated rows stay repeated.
+    """
     found = personal_data.find_personal_data(docs, personal_data.fit_span_classifier(docs))
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return personal_data.redact(found).withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, with digests of them and of the text they decode to."""
+    """The token ids of each document, with digests of them and of the text they decode to.
+
+    A null or empty text has no tokens and decodes to the empty text. Repeated rows stay repeated.
+    """
     tokenized = bpe.encode_and_decode(docs, load_tokenizer())
     return tokenized.select("doc_id", *token_digests(), "lang", "source", "token_ids")
 
