@@ -181,7 +181,8 @@ def _calibrate(
 ) -> LanguageModel:
     """Choose the temperature and the two rejection limits on texts that were not trained on.
 
-    Each text counts whole and as an excerpt, since long texts alone would show no mistakes.
+    The least score is set on whole texts, as those are what is judged. Temperature and familiarity
+    also take in an excerpt of each, since long texts alone may show no mistake to learn from.
     """
     texts = np.flatnonzero(sample.calibrating)
     whole_logits, whole_familiarity = model.read(words)
@@ -197,7 +198,7 @@ def _calibrate(
     temperature = min(np.geomspace(0.25, 8, 41), key=log_loss)
     probabilities = _softmax(logits / temperature + model.log_priors)
     scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
-    surest_first = np.argsort(-scores, kind="stable")
+    surest_first = np.argsort(-scores[: len(texts)], kind="stable")
     reached = np.cumsum((weights * right)[surest_first]) / np.cumsum(weights[surest_first])
     n_accepted = np.flatnonzero(reached >= precision).max(initial=-1) + 1
     surest_rejected = np.append(scores[surest_first], 0.0)[n_accepted]
