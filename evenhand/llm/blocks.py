@@ -2,7 +2,8 @@
 
 A row per word would make shuffles many times larger than the text. So a few megabytes of documents
 are one compressed row, and a block sends each shard one packed row of the keys that belong to it.
-A key is sent once per block however often it occurs, so a very frequent one burdens no shard.
+A key is sent once per block however often it occurs. A shard reads its rows twice, to add them up
+and then to answer them, and so holds only its distinct keys however many blocks ask for them.
 """
 
 from collections.abc import Callable, Iterator
@@ -109,7 +110,8 @@ def with_corpus_totals(
             "shard bigint, block bigint, keys binary, counts binary",
         )
         .repartition("shard")
-        .sortWithinPartitions("shard")
+        .withColumn("to_answer", F.explode(F.lit([0, 1])))
+        .sortWithinPartitions("shard", "to_answer")
         .mapInArrow(_replies, "shard bigint, block bigint, totals binary")
     )
 
@@ -153,14 +155,34 @@ def _requests(
 
 def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, own in streamed_groups(batches, "shard"):
-        requests = pa.concat_batches(list(own))
-        asked = [np.cumsum(unpack(keys)) for keys in requests["keys"].to_pylist()]
-        keys = np.concatenate(asked)
-        counts = np.concatenate([unpack(part) for part in requests["counts"].to_pylist()])
+        totals = _Totals()
+        for to_answer, requests in streamed_groups(own, "to_answer"):
+            for some in portions(requests, "keys", BLOCK_BYTES):
+                if to_answer:
+                    yield some.select(["shard", "block"]).append_column("totals", totals.of(some))
+                else:
+                    totals.add(some)
+
+
+class _Totals:
+    """The summed counts of a shard's sorted distinct keys."""
+
+    def __init__(self) -> None:
+        self._keys = self._counts = np.zeros(0, np.int64)
+
+    def add(self, requests: pa.RecordBatch) -> None:
+        keys = np.concatenate([self._keys, *_keys_of(requests)])
+        new_counts = map(unpack, requests["counts"].to_pylist())
+        counts = np.concatenate([self._counts.ravel(), *new_counts])
         order = np.argsort(keys)
         runs = run_offsets(keys[order])
-        totals = counts.reshape(len(keys), -1)
-        totals[order] = np.repeat(sums(totals[order], runs), np.diff(runs), axis=0)
-        parts = pairwise(offsets_of(list(map(len, asked))))
-        packed = pa.array([pack(totals[start:end]) for start, end in parts])
-        yield requests.select(["shard", "block"]).append_column("totals", packed)
+        self._keys = keys[order[runs[:-1]]]
+        self._counts = sums(counts.reshape(len(keys), -1)[order], runs)
+
+    def of(self, requests: pa.RecordBatch) -> pa.Array:
+        places = (np.searchsorted(self._keys, keys) for keys in _keys_of(requests))
+        return pa.array([pack(self._counts[own]) for own in places])
+
+
+def _keys_of(requests: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (np.cumsum(unpack(gaps)) for gaps in requests["keys"].to_pylist())
