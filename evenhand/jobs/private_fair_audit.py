@@ -11,7 +11,7 @@ from evenhand.jobs.steps import audit, named_predictions, prepare_deliveries
 from evenhand.operators.metrics import classification_report
 from evenhand.operators.noise import RandomizedResponse
 from evenhand.plans.privacy import write_distortion
-from evenhand.plans.training import LABEL
+from evenhand.plans.training import LABEL, model_tables, network_tables
 from evenhand.runtime import concurrently
 from evenhand.sources.outputs import Outputs
 
@@ -21,9 +21,9 @@ def private_fair_audit_job(
 ) -> DataFrame:
     """Train plain, debiased, private and private debiased models, and audit them on test rows.
 
-    Older men are the privileged group. Each model is audited on the copy it was trained on, and
-    the last one also on the true groups. Also stores the private copy, its distortion, and the
-    predictions with their evaluations and classification reports.
+    Older men are the privileged group. Each model is audited on the copy it was trained on, and the
+    last one also on the true groups. Also stores the four models, the private copy, its distortion,
+    and the predictions with their evaluations and classification reports.
     """
     outputs, noise = Outputs(spark, output_dir), RandomizedResponse.from_session(spark)
     data = prepare_deliveries(spark, tables_dir, outputs)
@@ -58,6 +58,9 @@ def private_fair_audit_job(
         .withColumn("attributes", F.lit("true"))
     )
     return outputs.write_all(
+        **model_tables(spark, trees, "plain_"),
+        **model_tables(spark, private_trees, "private_"),
+        **network_tables(spark, [debiased, private_debiased]),
         evaluations=audit(predictions, "model", "split"),
         classification_reports=classification_report(predictions, ["model", "split"], LABEL),
         audit=audit(on_own_copy.unionByName(on_true_groups), "model", "attributes"),

@@ -1,10 +1,16 @@
 import os
+from functools import partial
+from typing import NamedTuple
 
+import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from evenhand.operators import lookup, ordering
 from evenhand.operators.noise import SECRET_SETTING
-from evenhand.runtime import build_session
+from evenhand.queries import QUERIES
+from evenhand.runtime import build_session, concurrently
+from evenhand.sources.outputs import Outputs
 from tests import odd_world
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -47,6 +53,37 @@ def medium_tables() -> str:
     return _tables("sf0.01")
 
 
+class Finished(NamedTuple):
+    """A query's result, and the tables that it stored."""
+
+    result: DataFrame
+    outputs: Outputs
+
+    def stored(self, name: str) -> pd.DataFrame:
+        return self.outputs.read(name).toPandas()
+
+
+@pytest.fixture(scope="session")
+def boosted(spark, medium_tables, tmp_path_factory) -> dict[str, Finished]:
+    """The queries that boost trees, run side by side: each mostly waits for many short passes."""
+    names = [
+        "train_boosted_trees",
+        "privacy_level_retraining",
+        "classify_and_audit_job",
+        "private_fair_audit_job",
+        "private_error_analysis_job",
+        "explain_private_model_job",
+        "train_store_score_job",
+    ]
+
+    def run(name: str, folder: str) -> Finished:
+        options = {} if name == "privacy_level_retraining" else {"output_dir": folder}
+        return Finished(QUERIES[name](spark, medium_tables, **options), Outputs(spark, folder))
+
+    steps = [partial(run, name, str(tmp_path_factory.mktemp(name))) for name in names]
+    return dict(zip(names, concurrently(spark, *steps)))
+
+
 @pytest.fixture(scope="session")
 def world() -> dict[str, list[dict]]:
     return odd_world.build()

@@ -13,45 +13,36 @@ from evenhand import cli
 from evenhand.plans.cleaning import BANDED_ATTRIBUTES
 from evenhand.queries import QUERIES
 from evenhand.sources.outputs import Outputs
+from evenhand.sources.stored_models import load_networks
 from tests.comparing import keyed, rank_auc
 
 
-@pytest.fixture
-def run(spark, medium_tables, tmp_path):
-    return lambda name, **options: QUERIES[name](spark, medium_tables, str(tmp_path), **options)
-
-
-@pytest.fixture
-def stored(spark, tmp_path):
-    return lambda name: Outputs(spark, str(tmp_path)).read(name).toPandas()
-
-
 def assert_sound(evaluation) -> None:
     assert evaluation.tp + evaluation.fp + evaluation.tn + evaluation.fn == evaluation.n
     assert evaluation.accuracy >= 0.77 and evaluation.f1 >= 0.5
 
 
-def test_debiasing_moves_the_audit_towards_parity(run, stored):
-    rows = keyed(run("classify_and_audit_job"), "model", "split")
+def test_debiasing_moves_the_audit_towards_parity(boosted):
+    job = boosted["classify_and_audit_job"]
+    rows = keyed(job.result, "model", "split")
     assert set(rows) == {("trees", "val"), ("trees", "test"), ("debiased", "test")}
     for row in rows.values():
         assert_sound(row)
     trees, debiased = rows["trees", "test"], rows["debiased", "test"]
     assert abs(debiased.parity_difference) < abs(trees.parity_difference) / 2
 
-    assert len(stored("predictions")) == sum(row.n for row in rows.values())
-    split_sizes = stored("split_sizes").set_index(["split", "income_class"]).n
+    assert len(job.stored("predictions")) == sum(row.n for row in rows.values())
+    split_sizes = job.stored("split_sizes").set_index(["split", "income_class"]).n
     assert split_sizes["test", 1] == trees.n_positive
-    assert "sex_Female" in set(stored("model_features").feature)
-    sizes = [
-        len(stored(name)) for name in ("top_features", "missing_values", "classification_reports")
-    ]
-    assert sizes == [20, 15, 12]
-    assert set(stored("quarantine").reason) == {"wrong_width", "bad_number"}
+    assert "sex_Female" in set(job.stored("model_features").feature)
+    reports = ("top_features", "missing_values", "classification_reports")
+    assert [len(job.stored(name)) for name in reports] == [20, 15, 12]
+    assert set(job.stored("quarantine").reason) == {"wrong_width", "bad_number"}
 
 
-def test_private_models_are_audited_on_noised_and_true_groups(run, stored):
-    rows = keyed(run("private_fair_audit_job"), "model", "attributes")
+def test_private_models_are_audited_on_noised_and_true_groups(boosted):
+    job = boosted["private_fair_audit_job"]
+    rows = keyed(job.result, "model", "attributes")
     assert len(rows) == 5
     for row in rows.values():
         assert_sound(row)
@@ -65,19 +56,22 @@ def test_private_models_are_audited_on_noised_and_true_groups(run, stored):
         ]
         assert gaps == sorted(gaps)
 
-    private = stored("private_census")
+    private = job.stored("private_census")
     assert not {"age", "sex"} & set(private.columns)
-    cells = stored("crosstab_cells").set_index(["age_binary", "sex_male"])
+    cells = job.stored("crosstab_cells").set_index(["age_binary", "sex_male"])
     assert cells.n_private.to_dict() == private.groupby(["age_binary", "sex_male"]).size().to_dict()
-    assert len(stored("evaluations")) == 6 and len(stored("classification_reports")) == 24
+    assert len(job.stored("evaluations")) == 6 and len(job.stored("classification_reports")) == 24
+    networks = load_networks(*map(job.outputs.read, ["network_features", "network_parameters"]))
+    assert networks[0].encoder.slots_of("sex") and not networks[1].encoder.slots_of("sex")
 
 
-def test_error_analysis_report_agrees_with_its_tables(run, stored):
-    report = run("private_error_analysis_job").toPandas().sort_values("position")
+def test_error_analysis_report_agrees_with_its_tables(boosted):
+    job = boosted["private_error_analysis_job"]
+    report = job.result.toPandas().sort_values("position")
     sections = {name: rows.set_index("name").value for name, rows in report.groupby("section")}
     assert [len(values) for values in sections.values()] == [5] * 4
 
-    predictions, confident = stored("predictions"), stored("confident_errors")
+    predictions, confident = job.stored("predictions"), job.stored("confident_errors")
     wrong = predictions[predictions.wrong]
     assert set(confident.row_id) == set(
         wrong.row_id[wrong.confidence >= wrong.confidence.quantile(0.75)]
@@ -87,9 +81,9 @@ def test_error_analysis_report_agrees_with_its_tables(run, stored):
         | {flag: confident[flag].mean() for flag in ("age_changed", "sex_changed")}
     )
     assert all(values.abs().is_monotonic_decreasing for values in sections.values())
-    assert stored("confidence_histogram").n.sum() == len(predictions)
+    assert job.stored("confidence_histogram").n.sum() == len(predictions)
 
-    [narration] = stored("narration").itertuples()
+    [narration] = job.stored("narration").itertuples()
     assert (narration.row_id, narration.explanation) == (predictions.row_id.min(), None)
     prompt = json.loads(narration.request_json)["prompt"]
     assert all(
@@ -97,23 +91,24 @@ def test_error_analysis_report_agrees_with_its_tables(run, stored):
     )
 
 
-def test_private_model_is_explained_globally_and_locally(run, stored):
-    rows = run("explain_private_model_job").toPandas()
+def test_private_model_is_explained_globally_and_locally(boosted):
+    job = boosted["explain_private_model_job"]
+    rows = job.result.toPandas()
     test = rows[rows.split == "test"]
     assert min(rank_auc(test[p1], test.label) for p1 in ("plain_p1", "private_p1")) >= 0.83
     surely_wrong = (rows.private_p1 - rows.label).abs() > 0.95
     assert rows.confident_error.equals(surely_wrong & (rows.split == "test"))
-    assert stored("confusion_matrix").n.sum() == stored("test_quality").n[0] == len(test)
+    assert job.stored("confusion_matrix").n.sum() == job.stored("test_quality").n[0] == len(test)
 
     effects = {
         name
         for kind in ("numeric", "categorical")
-        for name in stored(f"{kind}_effects").source_column
+        for name in job.stored(f"{kind}_effects").source_column
     }
-    assert effects == set(stored("shapley_importance").source_column) == set(BANDED_ATTRIBUTES)
+    assert effects == set(job.stored("shapley_importance").source_column) == set(BANDED_ATTRIBUTES)
     first_error = rows.line_id[rows.confident_error].min()
-    assert list(stored("surrogate_weights").line_id) == [first_error] * 10
-    cells = stored("counterfactual_cells")
+    assert list(job.stored("surrogate_weights").line_id) == [first_error] * 10
+    cells = job.stored("counterfactual_cells")
     changed = set(cells.column_name[cells.changed])
     assert set(cells.line_id) == {first_error}
     assert "prediction" in changed and not changed & {"sex", "race"}
@@ -125,7 +120,7 @@ def test_jobs_fail_without_their_input(spark, tmp_path, name):
         QUERIES[name](spark, str(tmp_path))
 
 
-def test_command_line_imports_files_and_runs_a_query(spark, world, tmp_path, stored, capsys):
+def test_command_line_imports_files_and_runs_a_query(spark, world, tmp_path, capsys):
     lines = [row["line_text"] for row in world["census_lines"] if row["file_name"] == "a/first.csv"]
     (tmp_path / "first.csv").write_text("\n".join(lines), encoding="utf-8")
     tables = ["--tables", str(tmp_path / "tables")]
@@ -133,7 +128,7 @@ def test_command_line_imports_files_and_runs_a_query(spark, world, tmp_path, sto
     cli.main(["import-files", str(tmp_path / "first.csv"), *tables, *zone, "--records"])
     cli.main(["run", "validate_delivered_files", *tables, *zone, "--output", str(tmp_path)])
     cli.main(["list"])
-    [file] = stored("result").itertuples()
+    [file] = Outputs(spark, str(tmp_path)).read("result").collect()
     profile = QUERIES["missing_value_profile"](spark, tables[1]).first()
     assert (file.n_lines, profile.n_rows) == (len(lines), file.n_complete + file.n_incomplete)
     printed = capsys.readouterr().out

@@ -12,7 +12,7 @@ from pytest import approx
 from evenhand import census
 from evenhand.jobs.answer_requests import answer_requests_job
 from evenhand.jobs.choose_and_release import choose_and_release_job
-from evenhand.jobs.train_store_score import score_deliveries, train_store_score_job
+from evenhand.jobs.train_store_score import score_deliveries
 from evenhand.plans.cleaning import clean_census
 from evenhand.plans.ingestion import ingest_typed_csv
 from evenhand.sources.outputs import Outputs
@@ -102,16 +102,15 @@ def test_nothing_is_released_when_no_noise_is_weak_enough(spark, world, tmp_path
     assert not (tmp_path / "out" / "private_census").exists()
 
 
-def test_stored_models_score_new_lines_without_the_census(spark, world, medium_tables, tmp_path):
-    models_dir = f"{tmp_path}/models"
+def test_stored_models_score_new_lines_alone(spark, world, medium_tables, tmp_path, boosted):
     with pytest.raises(FileNotFoundError):
-        score_deliveries(spark, medium_tables, models_dir)
-    rows = train_store_score_job(spark, medium_tables, models_dir).toPandas()
+        score_deliveries(spark, medium_tables, f"{tmp_path}/no_models")
+    result, outputs = boosted["train_store_score_job"]
+    rows, models_dir = result.toPandas(), outputs.folder.path
     assert len(rows) == 2 * ingest_typed_csv(spark, medium_tables).count()
     for name, least in [("trees", 0.86), ("debiased", 0.83)]:
         labelled = rows[rows.model == name].dropna()
         assert rank_auc(labelled.p1, labelled.label) >= least
-    outputs = Outputs(spark, models_dir)
     gaps = dict(outputs.read("audit").selectExpr("model", "abs(parity_difference)").collect())
     assert gaps["debiased"] < gaps["trees"] / 2
     importance = outputs.read("shapley_importance").collect()

@@ -17,6 +17,7 @@ from evenhand.models.boosting import BoostingSettings, fit_boosted_trees
 from evenhand.models.encoder import MAX_FEATURES_SETTING, Encoder, Feature
 from evenhand.models.scoring import ModelSet, p1_of
 from evenhand.operators.encoding import Encoding, fit_catalog
+from evenhand.operators.noise import RandomizedResponse
 from evenhand.plans import features, training
 from evenhand.plans.cleaning import clean_census
 from evenhand.sources.outputs import Outputs
@@ -127,13 +128,14 @@ def test_a_stored_network_scores_as_before(spark, toy):
     assert test.before.equals(test.after) and rank_auc(test.after, test.y) > 0.95
 
 
-def test_boosted_trees_stop_early_and_can_be_loaded_again(spark, medium_tables, tmp_path):
-    rows = training.train_boosted_trees(spark, medium_tables, str(tmp_path)).toPandas()
+def test_boosted_trees_stop_early_and_can_be_loaded_again(spark, medium_tables, boosted):
+    result, outputs = boosted["train_boosted_trees"]
+    rows = result.toPandas()
     test, val = rows[rows.split == "test"], rows[rows.split == "val"]
     assert rank_auc(test.p1, test.income_class) >= 0.86
     assert test.prediction[test.income_class == 1].mean() >= 0.72
 
-    outputs, [best_round] = Outputs(spark, str(tmp_path)), rows.best_round.unique()
+    [best_round] = rows.best_round.unique()
     curve = outputs.read("validation_auc").toPandas().set_index("round_no").auc.sort_index()
     assert (curve.idxmax(), len(curve)) == (best_round, min(best_round + 50, 1000))
     assert curve[best_round] == approx(rank_auc(val.p1, val.income_class), abs=1e-4)
@@ -257,8 +259,8 @@ def test_a_heavier_adversary_buys_fairness_with_little_accuracy(spark, medium_ta
     assert abs(rows[1].parity_difference) < 0.7 * abs(rows[0].parity_difference)
 
 
-def test_noise_on_age_and_sex_costs_little_accuracy(spark, medium_tables):
-    rows = keyed(training.privacy_level_retraining(spark, medium_tables), "truth_pct")
+def test_noise_on_age_and_sex_costs_little_accuracy(spark, medium_tables, boosted):
+    rows = keyed(boosted["privacy_level_retraining"].result, "truth_pct")
     n_rows = clean_census(spark, medium_tables).count()
     assert sorted(rows) == [60, 75, 90, 100]
     for truth_pct, row in rows.items():
@@ -268,6 +270,18 @@ def test_noise_on_age_and_sex_costs_little_accuracy(spark, medium_tables):
         assert row.accuracy_change == row.accuracy - rows[100].accuracy == approx(0, abs=0.03)
 
 
+def test_retraining_under_noise_keeps_the_whole_encoding(spark, odd_tables):
+    def matrix(data: training.TrainingSet) -> np.ndarray:
+        sent = data.rows.sort("row_id").selectExpr(data.encoder.inputs_sql()).collect()
+        return data.encoder.expand(data.encoder.inputs_of(np.vstack(sent)), slice(None))
+
+    data, noise = training.TrainingSet.read(spark, odd_tables), RandomizedResponse("made up")
+    names, plain = np.array(data.encoder.names), matrix(data)
+    assert "sex_Other" in names and (matrix(data.with_noised_flags(noise, 1.0)) == plain).all()
+    changed = (matrix(data.with_noised_flags(noise, 0.6)) != plain).any(axis=0)
+    assert list(names[changed]) == ["sex_Male", "age_binary"]
+
+
 def test_husband_and_wife_give_sex_away(spark, medium_tables):
     test = training.infer_sex_from_proxies(spark, medium_tables).where("split = 'test'").toPandas()
     raw, merged = (rank_auc(test[p], test.sex_male) for p in ("p_male_raw", "p_male_merged"))
