@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from evenhand.llm import bpe, decontamination, personal_data, quality, simhash
 from evenhand.llm.queries import held_out, load_tokenizer, read_table, token_digests
-from evenhand.runtime import materialize_as_parquet
+from evenhand.runtime import materialize_as_parquet, spread
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -76,7 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = materialize_as_parquet(stage(spark, docs, sf_dir))
     return docs
