@@ -8,7 +8,6 @@ proposes it. Tasks return counts and spanning forests, never the pairs themselve
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from math import ceil, log2
 
 import numpy as np
@@ -17,11 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.llm.arrays import run_offsets
+from evenhand.llm.arrays import ranges, run_offsets
 from evenhand.llm.batches import portions, sizes_of
 from evenhand.llm.columns import named
 from evenhand.llm.components import Forest, smallest_linked_ids
-from evenhand.llm.subspaces import Cells, Subspaces, squared_gaps
+from evenhand.llm.subspaces import Cells, RangeScreen, Subspaces, squared_lengths
 from evenhand.operators.lookup import Lookup
 from evenhand.runtime import materialize, ship_library
 
@@ -98,7 +97,7 @@ def _matrices(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rows = np.flatnonzero(lengths == n_dims)
         matrix = vectors.take(rows).flatten().to_numpy().astype(float).reshape(-1, n_dims)
         _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-        yield rows, np.ldexp(matrix, -exponents)
+        yield rows, matrix * 2.0 ** -np.clip(exponents, -1000, 1000)
 
 
 def _halvings(n_rows: float, most: float) -> int:
@@ -170,7 +169,7 @@ class _Tile:
         self._rows, self._subspaces = rows, subspaces
         self._nodes, self._at_home = rows["node"].to_numpy(), rows["at_home"].to_numpy()
         [(_, self._vectors)] = _matrices(rows["vector"].combine_chunks())
-        self._squares = np.einsum("ij,ij->i", self._vectors, self._vectors)
+        self._squares = squared_lengths(self._vectors)
         self._blocks = subspaces.blocks(self._vectors)[: rows["block"][0].as_py() + 1]
 
     def links(self) -> pa.Table:
@@ -191,25 +190,26 @@ class _Tile:
         if not len(residents):
             return
         points = self._blocks[-1]
-        at_home, probing = points[residents], points[probes]
+        at_home, screen = points[residents], RangeScreen(points[probes], self._budget(points))
         leaves = Cells.fit(at_home, _halvings(len(residents), _LEAF_ROWS)).homes(at_home)
         order = np.argsort(leaves)
-        for start, end in pairwise(run_offsets(leaves[order])):
-            leaf = residents[order[start:end]]
-            gaps = squared_gaps(probing, points[leaf].min(axis=0), points[leaf].max(axis=0))
-            near = probes[gaps <= self._budget(points)]
+        # Equal points cannot be parted by a median, so leaves are also cut by their size.
+        places_in_leaf = ranges(0, np.diff(run_offsets(leaves[order])))
+        starts = np.flatnonzero(places_in_leaf % _LEAF_ROWS == 0)
+        for leaf in np.split(residents[order], starts[1:]):
+            near = probes[screen.near(points[leaf])]
             for first in range(0, len(near), _PROBES_AT_ONCE):
                 yield leaf, near[first : first + _PROBES_AT_ONCE]
 
     def _verified(self, residents: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The true links among this block's candidates that no earlier block proposes."""
         pairs = self._within(self._blocks[-1], residents, probes)
+        products = (self._vectors[probes] @ self._vectors[residents].T)[pairs]
+        lengths = np.sqrt(np.outer(self._squares[probes], self._squares[residents])[pairs])
+        np.place(pairs, pairs.copy(), products / lengths >= self._subspaces.threshold)
         probes, pairs = _paired(probes, pairs)
         # Two residents are each other's probes, and only one of the two meetings counts.
         pairs &= ~self._at_home[probes, None] | (self._nodes[probes, None] < self._nodes[residents])
-        products = self._vectors[probes] @ self._vectors[residents].T
-        lengths = np.sqrt(np.outer(self._squares[probes], self._squares[residents]))
-        pairs &= products / lengths >= self._subspaces.threshold
         for earlier in self._blocks[:-1]:
             probes, pairs = _paired(probes, pairs)
             if len(probes):
@@ -220,9 +220,8 @@ class _Tile:
     def _within(self, points: np.ndarray, residents: np.ndarray, probes: np.ndarray) -> np.ndarray:
         """By probe and resident, whether the two are within the budget in this block."""
         left, right = points[probes], points[residents]
-        closeness = left @ (2 * right.T)
-        closeness -= np.square(right).sum(axis=1)
-        return closeness >= np.square(left).sum(axis=1, keepdims=True) - self._budget(points)
+        closeness = left @ (2 * right.T) - squared_lengths(right)
+        return closeness >= squared_lengths(left)[:, None] - self._budget(points)
 
     def _budget(self, points: np.ndarray) -> float:
         return self._subspaces.budget(points, self._vectors.shape[1])

@@ -27,20 +27,42 @@ class Subspaces:
         """
         n_dims = vectors.shape[1]
         signs = np.random.default_rng(n_dims).choice([-1.0, 1.0], n_dims)
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        spectrum = np.fft.fft(units * signs, norm="ortho")
-        cuts = range(self.block_dims, n_dims, self.block_dims)
-        return list(map(np.ascontiguousarray, np.hsplit(spectrum.real - spectrum.imag, cuts)))
+        half = np.fft.rfft(vectors * signs, norm="ortho")
+        mirrored = half[:, 1 : (n_dims + 1) // 2]
+        rotated = np.hstack([half.real - half.imag, mirrored.real + mirrored.imag])
+        rotated /= np.sqrt(squared_lengths(vectors))[:, None]
+        return np.hsplit(rotated, range(self.block_dims, n_dims, self.block_dims))
 
     def budget(self, block: np.ndarray, n_dims: int) -> float:
         """A block's share of the greatest squared distance."""
         return (2 - 2 * self.threshold) * block.shape[1] / n_dims + _SLACK
 
 
-def squared_gaps(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """The squared distance from each point to a box."""
-    gaps = points - np.clip(points, lows, highs)
-    return np.einsum("ij,ij->i", gaps, gaps)
+def squared_lengths(points: np.ndarray) -> np.ndarray:
+    """The squared length of each row."""
+    return np.einsum("ij,ij->i", points, points)
+
+
+class RangeScreen:
+    """Finds the probes that may lie within a budget of any point of a small leaf.
+
+    It works in single precision, with a margin wider than its rounding, so it misses none.
+    """
+
+    def __init__(self, probes: np.ndarray, budget: float) -> None:
+        self._budget = budget + 1e-6 * (probes.shape[1] + 8)
+        # With two more rows, one product gives the budget less the squared distance.
+        rows = [*probes.T, np.ones(len(probes)), self._budget - squared_lengths(probes)]
+        self._columns = np.array(rows, np.float32)
+
+    def near(self, leaf: np.ndarray) -> np.ndarray:
+        """The places of those probes; only the ones near the leaf's box meet its points."""
+        box, axes = leaf.T.astype(np.float32), self._columns[:-2]
+        gaps = axes - np.clip(axes, box.min(axis=1, keepdims=True), box.max(axis=1, keepdims=True))
+        places = np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= self._budget)
+        factors = np.column_stack([2 * leaf, -squared_lengths(leaf), np.ones(len(leaf))])
+        room = factors.astype(np.float32) @ self._columns.take(places, axis=1)
+        return places[room.max(axis=0) >= 0]
 
 
 @dataclass(frozen=True)
@@ -84,7 +106,8 @@ class Cells:
         rows, boxes = np.arange(len(points)), np.ones(len(points), np.int64)
         for levels_left in reversed(range(self.depth)):
             rows, boxes = np.repeat(rows, 2), (2 * boxes[:, None] + [0, 1]).ravel()
-            near = squared_gaps(points[rows], self.lows[boxes], self.highs[boxes]) <= budget
-            near &= boxes >= homes[rows] >> levels_left
+            own = points[rows]
+            gaps = own - np.clip(own, self.lows[boxes], self.highs[boxes])
+            near = (squared_lengths(gaps) <= budget) & (boxes >= homes[rows] >> levels_left)
             rows, boxes = rows[near], boxes[near]
         return rows, boxes, boxes == homes[rows]
