@@ -15,7 +15,7 @@ from evenhand.llm import capture_index, warc_records
 from evenhand.llm.columns import named, text_of
 from evenhand.llm.files import RangeReader, create_file, unique_name
 from evenhand.operators.lookup import Lookup
-from evenhand.runtime import materialize_as_parquet, ship_library
+from evenhand.runtime import materialize, materialize_as_parquet, ship_library
 from evenhand.sources.folders import Folder
 
 _WRITTEN = pa.schema(
@@ -37,7 +37,7 @@ _RECORD = pa.schema(
     }
 )
 _BATCH_ROWS, _BATCH_BYTES = 4096, 4 * 2**20
-_STRETCH_BYTES = 2**18
+_STRETCH_BYTES, _TASK_BYTES = 2**18, 2**26
 
 
 @dataclass(frozen=True)
@@ -122,11 +122,14 @@ class Archive:
         ``payload``. A revisit gets the payload and, as ``refers_to``, the page id of its original.
         """
         ship_library(captures.sparkSession)
+        wanted = materialize(captures.select("url", "place", "payload_place"))
+        # Tasks are sized by the bytes that they will fetch, not by these short rows.
+        [n_bytes] = wanted.select(F.sum("payload_place.length")).first()
+        n_cores = captures.sparkSession.sparkContext.defaultParallelism
         stretch = F.floor(F.col("place.offset") / _STRETCH_BYTES)
         read_records = partial(_read_records, folder=f"{self.path}/warc")
         return (
-            captures.select("url", "place", "payload_place")
-            .repartition("place.file", stretch)
+            wanted.repartition(max((n_bytes or 0) // _TASK_BYTES, n_cores), "place.file", stretch)
             .sortWithinPartitions("place.file", "place.offset")
             .mapInArrow(read_records, from_arrow_schema(_RECORD))
         )
