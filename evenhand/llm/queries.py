@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """True for the fifth of all documents whose labels no classifier may learn from."""
+    """True for a fifth of the documents, and null without a doc_id; neither kind is learned."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
 
 
