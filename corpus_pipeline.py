@@ -2,8 +2,7 @@
 
 Every stage takes a session, the documents so far and the folder of the tables. All but the last
 return the columns of ``documents`` and leave any others behind, whatever their names. Every stage
-reads whole texts, passes nulls in the other columns through, and turns an empty table into an empty
-one.
+reads whole texts and passes nulls in the other columns through. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
