@@ -265,10 +265,14 @@ def _check_supported(description: dict) -> None:
         refused.append("a model other than BPE")
     if not pre_split or re.search('"add_prefix_space": true|Metaspace', json.dumps(pre_split)):
         refused.append("a pre-tokenizer that is absent or adds spaces")
+    if re.search('"type": "(Strip|Prepend)"', json.dumps(description.get("normalizer"))):
+        refused.append("a normalizer that changes the ends of a text")
     if (description.get("decoder") or {"type": "ByteLevel"})["type"] != "ByteLevel":
         refused.append("a decoder other than ByteLevel")
     for token in description["added_tokens"]:
         if any(token.get(option) for option in ("single_word", "lstrip", "rstrip", "normalized")):
             refused.append(f"the matching options of {token['content']}")
+        if re.search(r"\S[ \n]", token["content"]):
+            refused.append(f"white space inside {token['content']}")
     if refused:
         raise ValueError(f"This tokenizer needs what is not supported: {', '.join(refused)}")

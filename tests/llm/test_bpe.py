@@ -79,3 +79,5 @@ def test_merges_that_make_better_pairs_are_taken_one_by_one():
 def test_unsupported_options_are_refused():
     with pytest.raises(ValueError, match="byte_fallback"):
         bpe.BytePairTokenizer(described(byte_fallback=True))
+    with pytest.raises(ValueError, match="ends of a text"):
+        bpe.BytePairTokenizer(described() | {"normalizer": {"type": "Prepend", "prepend": "_"}})
