@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.llm.arrays import offsets_of, owners, ranges, sums
-from evenhand.llm.batches import with_computed
+from evenhand.llm.arrays import bounded_slices, offsets_of, owners, ranges, sums
+from evenhand.llm.batches import sizes_of, with_computed
 from evenhand.llm.columns import text_of
 from evenhand.llm.sampling import LabelledSample, labelled_sample
 from evenhand.llm.words import AT_WHITE_SPACE, Words, spaced
@@ -22,6 +22,7 @@ LONGEST_SUBWORD = 4
 LONGEST_EXCERPT = 32
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _ROWS_AT_ONCE = 2**14
+_PORTION_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -118,11 +119,17 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """
     lettered = F.when(_has_letter(text), text_of(text))
     schema = "lang_pred string, score double, rejected boolean"
-    return with_computed(docs, lettered, model.predict, schema)
+    return with_computed(docs, lettered, model.predict, schema, _PORTION_BYTES)
 
 
 def subword_buckets(terms: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of each lower-cased term between two spaces, and their offsets by term."""
+    parts = bounded_slices(sizes_of(terms), _ROWS_AT_ONCE) if len(terms) else [slice(0)]
+    buckets, sizes = zip(*(_subwords(terms[part], n_buckets) for part in parts))
+    return np.concatenate(buckets), offsets_of(np.concatenate(sizes))
+
+
+def _subwords(terms: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     content = " " + spaced(terms)[0].decode(errors="replace").lower() + " " * LONGEST_SUBWORD
     characters = np.frombuffer(content.encode("utf-32-le"), "<u4")
     spaces = np.flatnonzero(characters == ord(" "))[: len(terms) + 1]
@@ -134,7 +141,7 @@ def subword_buckets(terms: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.nda
         hashes = (hashes + characters[last : last + n_starts]) * _GOLDEN_RATIO
         buckets[:, last] = (hashes >> 32) * np.uint64(n_buckets) >> 32
     fitting = np.arange(LONGEST_SUBWORD) < room[:, None]
-    return buckets[fitting], offsets_of(np.minimum(room, LONGEST_SUBWORD))[spaces]
+    return buckets[fitting], sums(np.minimum(room, LONGEST_SUBWORD), spaces)
 
 
 def _descend(
@@ -152,11 +159,12 @@ def _descend(
     chances = 1 / np.bincount(sample.labels[fitting])[sample.labels[fitting]]
     shape = (settings.steps, settings.batch_size)
     for step, texts in enumerate(random.choice(fitting, shape, p=chances / chances.sum())):
-        batch = _excerpts(words, texts, random)
-        sizes = term_sizes[batch.codes]
-        subwords = buckets[ranges(term_offsets[batch.codes], sizes)]
+        positions, offsets = _excerpts(words, texts, random)
+        terms = words.codes[positions]
+        sizes = term_sizes[terms]
+        subwords = buckets[ranges(term_offsets[terms], sizes)]
         used, columns = np.unique(subwords, return_inverse=True)
-        cells = np.repeat(owners(batch.lengths), sizes) * len(used) + columns
+        cells = np.repeat(owners(np.diff(offsets)), sizes) * len(used) + columns
         shares = np.bincount(cells, minlength=len(texts) * len(used)).astype(np.float32)
         shares = shares.reshape(len(texts), -1)
         shares /= shares.sum(axis=1, keepdims=True)
@@ -185,10 +193,11 @@ def _calibrate(
     also take in an excerpt of each, since long texts alone may show no mistake to learn from.
     """
     texts = np.flatnonzero(sample.calibrating)
-    whole_logits, whole_familiarity = model.read(words)
-    excerpt_logits, excerpt_familiarity = model.read(_excerpts(words, texts, random))
-    logits = np.vstack([whole_logits[texts], excerpt_logits])
-    familiarity = np.concatenate([whole_familiarity[texts], excerpt_familiarity])
+    excerpts = words.joined(*_excerpts(words, texts, random))
+    examples = pa.concat_arrays([sample.texts.take(texts), excerpts])
+    parts = bounded_slices(sizes_of(examples), _PORTION_BYTES)
+    read = (model.read(Words.of(examples[part], AT_WHITE_SPACE)) for part in parts)
+    logits, familiarity = map(np.concatenate, zip(*read))
     labels, weights = np.tile(sample.labels[texts], 2), np.tile(sample.calibration_weights(), 2)
 
     def log_loss(temperature: float) -> float:
@@ -210,12 +219,12 @@ def _calibrate(
     )
 
 
-def _excerpts(words: Words, texts: np.ndarray, random: np.random.Generator) -> Words:
-    """A random run of words from each of the texts; short runs are likelier than long ones."""
+def _excerpts(words: Words, texts: np.ndarray, random: np.random.Generator) -> tuple:
+    """Positions and offsets of a random run of words from each text; short runs are likelier."""
     available = words.offsets[texts + 1] - words.offsets[texts]
     lengths = np.minimum(available, (LONGEST_EXCERPT ** random.random(len(texts))).astype(int) + 1)
     starts = words.offsets[texts] + random.integers(available - lengths + 1)
-    return Words(words.terms, words.codes[ranges(starts, lengths)], offsets_of(lengths))
+    return ranges(starts, lengths), offsets_of(lengths)
 
 
 def _summed_rows(table: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
