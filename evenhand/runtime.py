@@ -1,6 +1,7 @@
 """What jobs need from the cluster: a session, shared storage, parallelism and this package."""
 
 import io
+import os
 import tempfile
 import threading
 import uuid
@@ -24,16 +25,26 @@ _ARCHIVE_PREFIX = "evenhand-library-"
 
 
 def build_session(app_name: str = "evenhand", **settings: str) -> SparkSession:
-    """A session with the settings this library works best with, plus the given ones."""
+    """A session with the settings this library works best with, plus the given ones.
+
+    A local master talks to its Python workers through Unix sockets: over TCP, most short tasks wait
+    40 ms for a delayed acknowledgement, which is longer than a pass of training takes.
+    """
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
+    if os.name == "posix" and _is_local(settings.get("spark.master", "")):
+        defaults["spark.python.unix.domain.socket.enabled"] = "true"
     return SparkSession.builder.appName(app_name).config(map=defaults | settings).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -43,7 +54,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     with _SETUP_LOCK:
         path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if path is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
             path = tempfile.mkdtemp(prefix="evenhand-")
         if context.getCheckpointDir() is None:
