@@ -49,6 +49,10 @@ class Outputs:
         writes = (partial(self.write, name, df) for name, df in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
+    def has(self, name: str) -> bool:
+        """Whether a table has a finished version."""
+        return bool(_NumberedFolders(self.folder / name, "version").finished())
+
     def read(self, name: str) -> DataFrame:
         """The newest finished version of a table."""
         versions = _NumberedFolders(self.folder / name, "version").finished()
