@@ -4,12 +4,18 @@ A row per word would make shuffles many times larger than the text. So a few meg
 are one compressed row, and a block sends each shard one packed row of the keys that belong to it.
 A key is sent once per block however often it occurs. A shard reads its rows twice, to add them up
 and then to answer them, and so holds only its distinct keys however many blocks ask for them.
+
+Shards grow in number with the corpus, and a block that wrote to a million of them would be back at
+a row per key. Beyond ``MAX_FAN_OUT`` shards, keys therefore travel in several hops, as in a
+butterfly all-reduce (Zhao and Canny 2014): a relay adds up one share of the keys of some senders,
+asks for their totals in turn, and hands the answers back.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
+from math import ceil, log
 from typing import Protocol
 
 import numpy as np
@@ -25,6 +31,9 @@ from evenhand.llm.words import Words, pack_terms, unpack_terms
 from evenhand.runtime import ship_library
 
 BLOCK_BYTES = 4 * 2**20
+MAX_FAN_OUT = 512
+_REQUESTS = "shard bigint, sender bigint, keys binary, counts binary"
+_REPLIES = "shard bigint, sender bigint, totals binary"
 
 
 @dataclass(frozen=True)
@@ -104,53 +113,95 @@ def with_corpus_totals(
     blocks: DataFrame, tally: Callable[[Block], Tally], schema: StructType | str, n_shards: int
 ) -> DataFrame:
     """Add up every block's tally over the corpus, and let each block finish with the totals."""
-    replies = (
-        blocks.mapInArrow(
-            partial(_requests, tally=tally, n_shards=n_shards),
-            "shard bigint, block bigint, keys binary, counts binary",
-        )
-        .repartition("shard")
-        .withColumn("to_answer", F.explode(F.lit([0, 1])))
-        .sortWithinPartitions("shard", "to_answer")
-        .mapInArrow(_replies, "shard bigint, block bigint, totals binary")
-    )
+    hop = _Hop.first(n_shards)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in Block.all_in(batch):
+                own = tally(block)
+                if len(own.keys):
+                    yield hop.requests(block.number, own.keys, own.counts)
 
     def finish(stored: pa.Table, answers: pa.Table) -> pa.Table:
         [own] = map(tally, Block.all_in(stored))
-        totals = np.empty_like(own.counts)
-        if len(answers):
-            parts = map(unpack, answers.sort_by("shard")["totals"].to_pylist())
-            order, _ = _by_shard(own.keys, n_shards)
-            totals[order] = np.concatenate(list(parts)).reshape(totals.shape)
-        return own.finish(totals)
-
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(finish, schema)
-
-
-def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    shards = scrambled(keys.view(np.uint64)) % np.uint64(n_shards)
-    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-    return order, shards[order].astype(np.int64)
-
-
-def _requests(
-    batches: Iterator[pa.RecordBatch], tally: Callable[[Block], Tally], n_shards: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in Block.all_in(batch):
-            own = tally(block)
-            order, shards = _by_shard(own.keys, n_shards)
-            offsets = run_offsets(shards)
-            parts = [order[start:end] for start, end in pairwise(offsets)]
-            if parts:
-                yield pa.record_batch(
-                    {
-                        "shard": shards[offsets[:-1]],
-                        "block": np.full(len(parts), block.number),
-                        "keys": [pack(np.diff(own.keys[part], prepend=0)) for part in parts],
-                        "counts": [pack(own.counts[part]) for part in parts],
-                    }
-                )
+        return own.finish(hop.totals(own.keys, answers) if len(answers) else own.counts)
+
+    replies = _answered(blocks.mapInArrow(ask, _REQUESTS), hop)
+    return blocks.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(finish, schema)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """A step that brings each key into the run of ``span`` shards that holds its own."""
+
+    n_shards: int
+    fan_out: int
+    span: int
+
+    @classmethod
+    def first(cls, n_shards: int) -> "_Hop":
+        """The first of the fewest equal hops that reach at least so many shards."""
+        n_hops = max(ceil(log(n_shards, MAX_FAN_OUT)), 1)
+        fan_out = ceil(n_shards ** (1 / n_hops))
+        return cls(fan_out**n_hops, fan_out, fan_out ** (n_hops - 1))
+
+    def following(self) -> "_Hop":
+        return replace(self, span=self.span // self.fan_out)
+
+    def requests(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """A packed row for each run of shards. A hash of the sender picks the one that gets it."""
+        order, runs = self._by_run(keys)
+        offsets = run_offsets(runs)
+        parts = [order[start:end] for start, end in pairwise(offsets)]
+        place_in_run = int(scrambled(np.array([sender], np.uint64))[0]) % self.span
+        return pa.record_batch(
+            {
+                "shard": runs[offsets[:-1]] * self.span + place_in_run,
+                "sender": np.full(len(parts), sender),
+                "keys": [pack(np.diff(keys[part], prepend=0)) for part in parts],
+                "counts": [pack(counts[part]) for part in parts],
+            }
+        )
+
+    def totals(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """The answers to a sender's requests, as a row for each of its keys."""
+        parts = map(unpack, answers.sort_by("shard")["totals"].to_pylist())
+        received = np.concatenate(list(parts)).reshape(len(keys), -1)
+        totals = np.empty(received.shape, np.int64)
+        totals[self._by_run(keys)[0]] = received
+        return totals
+
+    def _by_run(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        runs = scrambled(keys.view(np.uint64)) % np.uint64(self.n_shards) // np.uint64(self.span)
+        order = np.argsort(runs.astype(np.min_scalar_type(self.n_shards)), kind="stable")
+        return order, runs[order].astype(np.int64)
+
+
+def _answered(requests: DataFrame, hop: _Hop) -> DataFrame:
+    """A reply to each request: from its shard after the last hop, and otherwise through a relay."""
+    if hop.span == 1:
+        return (
+            requests.repartition("shard")
+            .withColumn("to_answer", F.explode(F.lit([0, 1])))
+            .sortWithinPartitions("shard", "to_answer")
+            .mapInArrow(_replies, _REPLIES)
+        )
+    onward = hop.following()
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        relay, own = asked["shard"][0].as_py(), _Totals()
+        own.add(asked)
+        return pa.table(onward.requests(relay, own.keys, own.counts))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        own = _Totals()
+        own.add(asked)
+        own.counts = onward.totals(own.keys, answers)
+        return own.replies(asked)
+
+    relays = requests.groupBy("shard")
+    answers = _answered(relays.applyInArrow(pass_on, _REQUESTS), onward)
+    return relays.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _REPLIES)
 
 
 def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +210,7 @@ def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for to_answer, requests in streamed_groups(own, "to_answer"):
             for some in portions(requests, "keys", BLOCK_BYTES):
                 if to_answer:
-                    yield some.select(["shard", "block"]).append_column("totals", totals.of(some))
+                    yield totals.replies(some)
                 else:
                     totals.add(some)
 
@@ -168,21 +219,22 @@ class _Totals:
     """The summed counts of a shard's sorted distinct keys."""
 
     def __init__(self) -> None:
-        self._keys = self._counts = np.zeros(0, np.int64)
+        self.keys = self.counts = np.zeros(0, np.int64)
 
-    def add(self, requests: pa.RecordBatch) -> None:
-        keys = np.concatenate([self._keys, *_keys_of(requests)])
+    def add(self, requests: pa.RecordBatch | pa.Table) -> None:
+        keys = np.concatenate([self.keys, *_keys_of(requests)])
         new_counts = map(unpack, requests["counts"].to_pylist())
-        counts = np.concatenate([self._counts.ravel(), *new_counts])
+        counts = np.concatenate([self.counts.ravel(), *new_counts])
         order = np.argsort(keys)
         runs = run_offsets(keys[order])
-        self._keys = keys[order[runs[:-1]]]
-        self._counts = sums(counts.reshape(len(keys), -1)[order], runs)
+        self.keys = keys[order[runs[:-1]]]
+        self.counts = sums(counts.reshape(len(keys), -1)[order], runs)
 
-    def of(self, requests: pa.RecordBatch) -> pa.Array:
-        places = (np.searchsorted(self._keys, keys) for keys in _keys_of(requests))
-        return pa.array([pack(self._counts[own]) for own in places])
+    def replies(self, requests: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
+        places = (np.searchsorted(self.keys, keys) for keys in _keys_of(requests))
+        totals = pa.array([pack(self.counts[own]) for own in places])
+        return requests.select(["shard", "sender"]).append_column("totals", totals)
 
 
-def _keys_of(requests: pa.RecordBatch) -> Iterator[np.ndarray]:
+def _keys_of(requests: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
     return (np.cumsum(unpack(gaps)) for gaps in requests["keys"].to_pylist())
