@@ -30,7 +30,13 @@ CAPTURES_PER_PART = 2_000_000
 _PLACE = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 # ``payload_place`` is where the record that holds the payload lies: for a revisit, its original.
 CAPTURE = pa.schema(
-    {"key": pa.string(), "url": pa.string(), "place": _PLACE, "payload_place": _PLACE}
+    {
+        "key": pa.string(),
+        "timestamp": pa.string(),
+        "url": pa.string(),
+        "place": _PLACE,
+        "payload_place": _PLACE,
+    }
 )
 _BEFORE_HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\.)?"
 _HOST_PATH_QUERY = _BEFORE_HOST + r"([^/?#:]*)[^/?#]*/?([^?#]*)\??([^#]*)"
@@ -60,13 +66,13 @@ def domain_range(url: Column) -> list[Column]:
     return [F.concat(host, F.lit(")")), F.concat(host, F.lit("-"))]
 
 
-def write_index(captures: DataFrame, path: str, timestamp: str, block_lines: int) -> None:
+def write_index(captures: DataFrame, path: str, block_lines: int) -> None:
     """Sort stored rows of the ``CAPTURE`` schema into an index. A frequent key spans many parts."""
     n_cores = captures.sparkSession.sparkContext.defaultParallelism
     n_parts = min(max(captures.count() // CAPTURES_PER_PART + 1, n_cores), MAX_PARTS)
-    order = ["key", "place"]
+    order = ["key", "timestamp", "place"]
     ordered = captures.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    write_part = partial(_write_part, folder=f"{path}/index", timestamp=timestamp, size=block_lines)
+    write_part = partial(_write_part, folder=f"{path}/index", size=block_lines)
     parts = ordered.mapInArrow(write_part, "first_key string, last_key string, name string")
     parts.write.parquet(f"{path}/parts")
 
@@ -88,7 +94,7 @@ def search_index(ranges: DataFrame, path: str) -> DataFrame:
 
 
 def _write_part(
-    batches: Iterator[pa.RecordBatch], folder: str, timestamp: str, size: int
+    batches: Iterator[pa.RecordBatch], folder: str, size: int
 ) -> Iterator[pa.RecordBatch]:
     captures = (row for batch in batches for row in batch.to_pylist())
     block = list(islice(captures, size))
@@ -100,15 +106,18 @@ def _write_part(
         create_file(folder, f"{name}.idx") as directory,
     ):
         while block:
-            keys = [capture.pop("key") for capture in block]
-            lines = (f"{key} {timestamp} {json.dumps(rest)}\n" for key, rest in zip(keys, block))
-            member = gzip.compress("".join(lines).encode(), 4, mtime=0)
+            keys = [capture["key"] for capture in block]
+            member = gzip.compress("".join(_line(**own) for own in block).encode(), 4, mtime=0)
             directory.write(f"{keys[0]} {blocks.tell()} {len(member)}\n".encode())
             blocks.write(member)
             block = list(islice(captures, size))
     yield pa.record_batch({"first_key": [first_key], "last_key": [keys[-1]], "name": [name]})
 
 
+def _line(key: str, timestamp: str, **rest) -> str:
+    return f"{key} {timestamp} {json.dumps(rest)}\n"
+
+
 def _route(batches: Iterator[pa.RecordBatch], parts: Broadcast) -> Iterator[pa.RecordBatch]:
     """Send each range to the parts that it overlaps."""
     first_keys, last_keys = ([part[side] for part in parts.value] for side in (0, 1))
@@ -147,8 +156,8 @@ class IndexPart:
         first, end = (bisect_left(self._directory, [key]) for key in (low, high))
         # The block before the first one that starts in the range may end in it.
         for lines in map(self._block, range(max(first - 1, 0), end)):
-            for key, _, rest in lines[bisect_left(lines, [low]) : bisect_left(lines, [high])]:
-                yield {"key": key, **json.loads(rest)}
+            for key, when, rest in lines[bisect_left(lines, [low]) : bisect_left(lines, [high])]:
+                yield {"key": key, "timestamp": when, **json.loads(rest)}
 
     def _read_block(self, number: int) -> list[list[str]]:
         _, offset, length = self._directory[number]

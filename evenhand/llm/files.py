@@ -18,6 +18,12 @@ def create_file(folder: str, name: str) -> pa.NativeFile:
     return store.open_output_stream(f"{path}/{name}", compression=None, buffer_size=2**20)
 
 
+def open_file(folder: str, name: str) -> pa.NativeFile:
+    """Open a file for reading its stored bytes from start to end."""
+    store, path = _resolve(folder)
+    return store.open_input_stream(f"{path}/{name}", compression=None, buffer_size=2**20)
+
+
 def unique_name(suffix: str) -> str:
     """A name that no other attempt of any task uses.
 

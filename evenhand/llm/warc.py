@@ -1,5 +1,7 @@
-"""Web archives: writing pages as WARC files, and reading them back through a capture index."""
+"""Web archives: writing or indexing WARC files, and reading pages back through a capture index."""
 
+import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -13,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from evenhand.llm import capture_index, warc_records
 from evenhand.llm.columns import named, text_of
-from evenhand.llm.files import RangeReader, create_file, unique_name
+from evenhand.llm.files import RangeReader, create_file, open_file, unique_name
 from evenhand.operators.lookup import Lookup
 from evenhand.runtime import materialize, materialize_as_parquet, ship_library
 from evenhand.sources.folders import Folder
@@ -21,6 +23,7 @@ from evenhand.sources.folders import Folder
 _WRITTEN = pa.schema(
     {
         "url": pa.string(),
+        "date": pa.string(),
         "place": capture_index.CAPTURE.field("place").type,
         "shared_record": pa.string(),
         "is_response": pa.bool_(),
@@ -42,14 +45,35 @@ _STRETCH_BYTES, _TASK_BYTES = 2**18, 2**26
 
 @dataclass(frozen=True)
 class Archive:
-    """WARC files and their index under a full address that all executors can reach."""
+    """An index at ``path`` of the WARC ``files``; both are addresses that all executors reach."""
 
     path: str
+    files: str
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Archive":
-        """An archive that was written earlier."""
-        return cls(Folder(spark, path).address())
+    def open(cls, spark: SparkSession, path: str, files: str | None = None) -> "Archive":
+        """An archive that was written earlier, or an earlier index of the folder ``files``."""
+        return cls(*(Folder(spark, own).address() for own in (path, files or f"{path}/warc")))
+
+    @classmethod
+    def index(
+        cls, spark: SparkSession, files: str, path: str, block_lines: int = 1024
+    ) -> "Archive":
+        """Index the responses and revisits of all ``.warc.gz`` files below a folder, in place.
+
+        The files may come from any crawler that compresses each record by itself, and are only
+        read. A revisit leads to the first response with its payload digest. Repeated captures all
+        stay, a missing URL is null, and a folder without such files gives an empty index. A damaged
+        file is an error that names it.
+        """
+        archive = cls._new(spark, path, files)
+        listed = spark.read.load(
+            files, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+        )
+        names = listed.select(F.substr("path", F.lit(len(archive.files) + 2)).alias("name"))
+        scan_files = partial(_scan_files, folder=archive.files)
+        archive._write_index(names.mapInArrow(scan_files, from_arrow_schema(_WRITTEN)), block_lines)
+        return archive
 
     @classmethod
     def write(
@@ -72,41 +96,22 @@ class Archive:
         is an empty payload, a null URL is recorded as ``about:blank``, and no payload is cut short.
         An empty table gives an empty archive, and other columns are ignored, whatever their names.
         """
-        spark = pages.sparkSession
-        path = Folder(spark, path).address()
-        if (Folder(spark, path) / "parts").exists():
-            raise FileExistsError(f"There is an archive at {path} already")
-        ship_library(spark)
+        archive = cls._new(pages.sparkSession, path)
         moment = (captured_at or datetime.now()).astimezone(timezone.utc)
         rows = pages.select(named(key).cast("bigint"), named(url), text_of(html).cast("binary"))
         write_files = partial(
             _write_files,
-            folder=f"{path}/warc",
+            folder=archive.files,
             date=f"{moment:%Y-%m-%dT%H:%M:%SZ}",
             file_bytes=file_bytes,
         )
-        written = materialize_as_parquet(
-            _with_originals(rows.toDF("page_id", "url", "payload"), min_revisit_bytes).mapInArrow(
-                write_files, from_arrow_schema(_WRITTEN)
-            )
-        )
-        revisited = (
-            written.where("is_response AND shared_record IS NOT NULL")
-            .groupBy("shared_record")
-            .agg(F.min("place").alias("payload_place"))
-        )
-        captures = Lookup.of(revisited).join(written, ["shared_record"], "left").select(
-            capture_index.url_key(F.col("url")).alias("key"),
-            "url",
-            "place",
-            F.coalesce("payload_place", "place").alias("payload_place"),
-        )
-        timestamp = f"{moment:%Y%m%d%H%M%S}"
-        capture_index.write_index(materialize_as_parquet(captures), path, timestamp, block_lines)
-        return cls(path)
+        marked = _with_originals(rows.toDF("page_id", "url", "payload"), min_revisit_bytes)
+        written = marked.mapInArrow(write_files, from_arrow_schema(_WRITTEN))
+        archive._write_index(written, block_lines)
+        return archive
 
     def lookup(self, urls: DataFrame, url: str = "url", whole_domain: bool = False) -> DataFrame:
-        """The captures of the given URLs: their ``key``, ``url``, ``place`` and ``payload_place``.
+        """The URLs' captures: ``key``, ``timestamp``, ``url``, ``place`` and ``payload_place``.
 
         URLs match by :func:`capture_index.url_key`, and those with one key are asked once. With
         ``whole_domain``, each distinct host finds all captures on it and on the hosts below it.
@@ -120,6 +125,8 @@ class Archive:
 
         Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest`` and
         ``payload``. A revisit gets the payload and, as ``refers_to``, the page id of its original.
+        If that lies in another archive, they and the digest are null. Payloads are the bytes as
+        they were transferred, and a recorded digest is checked if it is SHA-1 in base 32.
         """
         ship_library(captures.sparkSession)
         wanted = materialize(captures.select("url", "place", "payload_place"))
@@ -127,13 +134,36 @@ class Archive:
         [n_bytes] = wanted.select(F.sum("payload_place.length")).first()
         n_cores = captures.sparkSession.sparkContext.defaultParallelism
         stretch = F.floor(F.col("place.offset") / _STRETCH_BYTES)
-        read_records = partial(_read_records, folder=f"{self.path}/warc")
+        read_records = partial(_read_records, folder=self.files)
         return (
             wanted.repartition(max((n_bytes or 0) // _TASK_BYTES, n_cores), "place.file", stretch)
             .sortWithinPartitions("place.file", "place.offset")
             .mapInArrow(read_records, from_arrow_schema(_RECORD))
         )
 
+    @classmethod
+    def _new(cls, spark: SparkSession, path: str, files: str | None = None) -> "Archive":
+        if (Folder(spark, path) / "parts").exists():
+            raise FileExistsError(f"There is an archive at {path} already")
+        ship_library(spark)
+        return cls.open(spark, path, files)
+
+    def _write_index(self, records: DataFrame, block_lines: int) -> None:
+        records = materialize_as_parquet(records)
+        revisited = (
+            records.where("is_response AND shared_record IS NOT NULL")
+            .groupBy("shared_record")
+            .agg(F.min("place").alias("payload_place"))
+        )
+        captures = Lookup.of(revisited).join(records, ["shared_record"], "left").select(
+            capture_index.url_key(F.col("url")).alias("key"),
+            F.rpad(F.regexp_replace("date", "[^0-9]", ""), 14, "0").alias("timestamp"),
+            "url",
+            "place",
+            F.coalesce("payload_place", "place").alias("payload_place"),
+        )
+        capture_index.write_index(materialize_as_parquet(captures), self.path, block_lines)
+
 
 def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the ``original`` of each shared payload. Only hashes are grouped, combined per task."""
@@ -173,6 +203,7 @@ def _write_files(
                     holder = fields.get("WARC-Refers-To", fields["WARC-Record-ID"])
                     yield {
                         "url": row["url"],
+                        "date": date,
                         "place": (name, offset, len(member)),
                         "shared_record": holder if shared else None,
                         "is_response": page == original,
@@ -187,13 +218,34 @@ def _write_files(
         yield pa.RecordBatch.from_pylist(some, _WRITTEN)
 
 
+def _scan_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        with open_file(folder, name) as file:
+            captures = (
+                {
+                    "url": fields.get("WARC-Target-URI", "").strip("<>") or None,
+                    "date": fields.get("WARC-Date", ""),
+                    "place": (name, offset, length),
+                    "shared_record": fields.get("WARC-Payload-Digest"),
+                    "is_response": fields["WARC-Type"] == "response",
+                }
+                for offset, length, fields in warc_records.scan_records(file)
+                if fields.get("WARC-Type") in ("response", "revisit")
+            )
+            try:
+                while some := list(islice(captures, _BATCH_ROWS)):
+                    yield pa.RecordBatch.from_pylist(some, _WRITTEN)
+            except (ValueError, zlib.error) as error:
+                raise ValueError(f"Cannot index {folder}/{name}: {error}") from error
+
+
 def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     with RangeReader(folder) as files:
         for batch in batches:
             records, size = [], 0
             for capture in batch.to_pylist():
                 records.append(_read_record(files, **capture))
-                size += len(records[-1]["payload"])
+                size += len(records[-1]["payload"] or b"")
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(records, _RECORD)
                     records, size = [], 0
@@ -202,12 +254,16 @@ def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
 
 def _read_record(files: RangeReader, url: str | None, place: dict, payload_place: dict) -> dict:
     fields, payload = warc_records.parse_record(files.read(*place.values()))
-    original = {}
-    if fields["WARC-Type"] == "revisit":
+    original, digest = {}, None
+    if fields["WARC-Type"] == "revisit" and payload_place == place:
+        payload = None
+    elif fields["WARC-Type"] == "revisit":
         original, payload = warc_records.parse_record(files.read(*payload_place.values()))
-    digest = warc_records.payload_digest(payload)
-    if fields["WARC-Payload-Digest"] != f"sha1:{digest}":
-        raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest")
+    if payload is not None:
+        digest = warc_records.payload_digest(payload)
+        recorded = re.fullmatch("sha1:([A-Z2-7]{32})", fields.get("WARC-Payload-Digest", ""))
+        if recorded and recorded[1] != digest:
+            raise ValueError(f"The payload of the record at {place} does not match its digest")
     page_id, refers_to = (own.get(warc_records.PAGE_ID_FIELD) for own in (fields, original))
     return {
         "page_id": page_id and int(page_id),

@@ -3,12 +3,23 @@
 import base64
 import gzip
 import hashlib
+import re
 import uuid
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "WARC-Page-ID"
 _BLANK_LINE = b"\r\n\r\n"
+# Field names may come in any case; these are the usual spellings of the ones that are read.
+_READ_FIELDS = """
+Content-Length WARC-Date WARC-Payload-Digest WARC-Record-ID WARC-Target-URI WARC-Type
+""".split()
+_SPELLINGS = {name.lower(): name for name in _READ_FIELDS}
+_MAX_HEADER_BYTES = 2**24
+_READ_BYTES = 2**13
 
 
 def payload_digest(payload: bytes) -> str:
@@ -66,13 +77,37 @@ def page_record(
 
 def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
     """The fields and the HTTP payload of one compressed record. A damaged one is an error."""
-    header, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = header.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    length = int(fields.get("Content-Length", 0))
-    if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
+    content = gzip.decompress(member)
+    fields, block_start = _parse_header(content, len(content))
+    return fields, content[block_start : -len(_BLANK_LINE)].partition(_BLANK_LINE)[2]
+
+
+def scan_records(file: BinaryIO) -> Iterator[tuple[int, int, dict[str, str]]]:
+    """The offset, compressed length and fields of each record of a file; payloads are not kept."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(_READ_BYTES):
+        inflater, start, length, size = zlib.decompressobj(wbits=31), b"", 0, 0
+        while not inflater.eof:
+            if not (piece := unread or file.read(_READ_BYTES)):
+                raise ValueError("The file ends in the middle of a record")
+            inflated, unread = inflater.decompress(piece), inflater.unused_data
+            length, size = length + len(piece) - len(unread), size + len(inflated)
+            if len(start) < _MAX_HEADER_BYTES and _BLANK_LINE not in start:
+                start += inflated
+        yield offset, length, _parse_header(start, size)[0]
+        offset += length
+
+
+def _parse_header(start: bytes, size: int) -> tuple[dict[str, str], int]:
+    """The fields of a record of ``size`` bytes that starts so, and where its block begins."""
+    header = start[: start.find(_BLANK_LINE)]
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n")
+    pairs = (line.partition(":") for line in lines)
+    fields = {_SPELLINGS.get(name.lower(), name): value.strip() for name, _, value in pairs}
+    expected = len(header) + int(fields.get("Content-Length", 0)) + 2 * len(_BLANK_LINE)
+    if not version.startswith("WARC/") or size != expected:
         raise ValueError("These bytes are not exactly one WARC record")
-    return fields, rest[:length].partition(_BLANK_LINE)[2]
+    return fields, len(header) + len(_BLANK_LINE)
 
 
 def _record(fields: dict[str, str], block: bytes) -> bytes:

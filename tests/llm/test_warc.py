@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import re
 from pathlib import Path
 
@@ -115,3 +116,60 @@ def test_a_cut_record_is_refused():
     # This record is damaged on purpose.
     with pytest.raises(ValueError):
         parse_record(gzip.compress(gzip.decompress(member)[:-6]))
+
+
+def crawled(kind: str, url: str, body: bytes, *lines: str) -> bytes:
+    """A made-up record in the looser spelling of other crawlers."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + body
+    header = ["WARC/1.0", f"warc-type:{kind}", f"WARC-Target-URI:\r\n <{url}>", *lines]
+    header.append(f"content-length: {len(block)}")
+    return gzip.compress("\r\n".join(header).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def test_indexing_written_files_again_gives_the_same_records(spark, site, tmp_path):
+    Archive.index(spark, site.files, f"{tmp_path}/index", block_lines=8)
+    again = Archive.open(spark, f"{tmp_path}/index", site.files)
+    hosts = documents(spark, [("org",), ("com",)], "url string")
+    found, expected = (own.read(own.lookup(hosts, whole_domain=True)) for own in (again, site))
+    assert in_any_order(found.collect()) == in_any_order(expected.collect())
+    assert found.count() == 400
+
+
+def test_files_of_other_crawlers_are_indexed_in_place(spark, tmp_path):
+    long, url = random.Random(0).randbytes(100_000), "http://example.org/"
+    digest = "WARC-Payload-Digest: sha256:made-up"
+    (tmp_path / "crawl/later part").mkdir(parents=True)
+    (tmp_path / "crawl/notes.txt").write_text("not an archive")
+    (tmp_path / "crawl/a.warc.gz").write_bytes(
+        crawled("request", url, b"")
+        + crawled("response", url, long, digest, "WARC-Date: 2024-01-02T03:04:05.678Z")
+        + crawled("response", f"{url}empty", b"")
+    )
+    (tmp_path / "crawl/later part/b.warc.gz").write_bytes(
+        crawled("revisit", url, b"", digest, "WARC-Date: 2025-01-01T00:00:00Z")
+        + crawled("revisit", f"{url}gone", b"", "WARC-Payload-Digest: sha256:elsewhere")
+    )
+    archive = Archive.index(spark, f"{tmp_path}/crawl/", f"{tmp_path}/index")
+    captures = archive.lookup(documents(spark, [(url,)], "url string"), whole_domain=True)
+    times = sorted(row.timestamp for row in captures.collect() if row.url == url)
+    assert times == ["20240102030405", "20250101000000"]
+    found = archive.read(captures).select("url", "record_type", "payload").collect()
+    expected = [(url, "response", long), (url, "revisit", long)]
+    expected += [(f"{url}empty", "response", b""), (f"{url}gone", "revisit", None)]
+    assert in_any_order(found) == in_any_order(expected)
+
+
+def test_a_folder_without_archives_gives_an_empty_index(spark, tmp_path):
+    (tmp_path / "crawl").mkdir()
+    archive = Archive.index(spark, f"{tmp_path}/crawl", f"{tmp_path}/index")
+    assert archive.lookup(documents(spark, [("u",)], "url string")).collect() == []
+
+
+@pytest.mark.parametrize("damage", ["cut", "glued"])
+def test_a_damaged_file_is_named(spark, tmp_path, damage):
+    member = crawled("response", "u", b"payload")
+    # These files are damaged on purpose.
+    content = member[:-9] if damage == "cut" else gzip.compress(2 * gzip.decompress(member))
+    (tmp_path / "bad.warc.gz").write_bytes(member + content)
+    with pytest.raises(Exception, match="Cannot index .*bad.warc.gz"):
+        Archive.index(spark, str(tmp_path), f"{tmp_path}/index")
