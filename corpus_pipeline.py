@@ -5,12 +5,16 @@ return the columns of ``documents`` and leave any others behind, whatever their
 reads whole texts and passes nulls in the other columns through. An empty table stays empty.
 """
 
+import argparse
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.llm import bpe, decontamination, personal_data, quality, simhash
 from evenhand.llm.queries import held_out, load_tokenizer, read_table, token_digests
-from evenhand.runtime import materialize_as_parquet, spread
+from evenhand.runtime import build_session, spread
+from evenhand.sources.outputs import Outputs
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -73,9 +77,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as Parquet under the stage's name.
+
+    ``output_dir`` holds one run, and is by default a new folder in the shared one. With ``resume``,
+    a run that was stopped goes on after its last finished stage; its tables must not have changed.
+    """
+    outputs = Outputs(spark, output_dir)
+    if outputs.folder.names() and not resume:
+        raise FileExistsError(f"{output_dir} is not empty: resume its run, or take a new folder")
     docs = spread(read_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize_as_parquet(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if outputs.has(name):
+            docs = outputs.read(name)
+        else:
+            docs = outputs.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def attrition(spark: SparkSession, sf_dir: str, output_dir: str, by: str = "lang") -> DataFrame:
+    """Per ``lang`` or ``source``, how many documents a finished run had after each stage.
+
+    It shows whether a filter takes far more from one part of the corpus than from the others.
+    """
+    outputs = Outputs(spark, output_dir)
+    tables = {"documents": read_table(spark, sf_dir, "documents")}
+    tables |= {f"after_{name}": outputs.read(name) for name, _ in STAGES}
+    marked = (table.select(by, F.lit(name).alias("stage")) for name, table in tables.items())
+    counts = (F.count_if(F.col("stage") == name).alias(name) for name in tables)
+    return reduce(DataFrame.union, marked).groupBy(by).agg(*counts)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``, and print its attrition."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are finished")
+    arguments = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    run(spark, arguments.tables, arguments.output, arguments.resume)
+    attrition(spark, arguments.tables, arguments.output).orderBy(F.desc("documents")).show()
+
+
+if __name__ == "__main__":
+    main()
