@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pytest
 from tokenizers import Tokenizer
@@ -6,7 +7,14 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from evenhand.llm import queries
 from evenhand.runtime import materialize_as_parquet
-from tests.llm.corpus import ODD_TEXTS, contamination, documents, simhash_groups, table_rows
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    contamination,
+    documents,
+    in_any_order,
+    simhash_groups,
+    table_rows,
+)
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -49,3 +57,28 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, small_tables, name, s
     assert result.count() == len(rows) - 3 * (name == "near_duplicates")
     assert name == "tokens" or result.columns == corpus_pipeline.COLUMNS
     assert stage(spark, documents(spark, [], DOCUMENTS), small_tables).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_last_stage(spark, small_tables, tmp_path, monkeypatch):
+    def broken(spark, docs, sf_dir):
+        return docs.where("raise_error('stopped on purpose') IS NULL")
+
+    stages, folder = corpus_pipeline.STAGES, str(tmp_path)
+    failing = [(name, broken) for name, _ in stages]
+    expected = corpus_pipeline.run(spark, small_tables).collect()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run(spark, small_tables, folder)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, small_tables, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    resumed = corpus_pipeline.run(spark, small_tables, folder, resume=True).collect()
+    assert in_any_order(resumed) == in_any_order(expected)
+
+    report = corpus_pipeline.attrition(spark, small_tables, folder).collect()
+    given = Counter(row["lang"] for row in table_rows(small_tables, "documents"))
+    assert {row.lang: row.documents for row in report} == given
+    for lang, *counts in report:
+        assert counts == sorted(counts, reverse=True)
+        assert counts[-1] == sum(row.lang == lang for row in expected)
