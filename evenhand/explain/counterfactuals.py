@@ -7,8 +7,9 @@ stands for all the others, so the search is exact and its cost per case depends
 A *case* is a row with a ``model_id``, a key and the attributes, with null for missing ones.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -22,8 +23,8 @@ from evenhand.explain.edit_search import EditSearch
 from evenhand.functions.features import EQUALS
 from evenhand.functions.predictions import prediction
 from evenhand.functions.shapes import stacked
-from evenhand.functions.values import literal, number_as_text
-from evenhand.models.scoring import Edit, ModelSet, as_lists, inputs_of, split_by_model
+from evenhand.functions.values import MISSING_TEXT, number_as_text
+from evenhand.models.scoring import Model, ModelSet, as_lists, inputs_of, split_by_model
 from evenhand.models.trees import TreeEnsemble
 from evenhand.operators.lookup import Lookup
 from evenhand.operators.ordering import top_rows
@@ -208,19 +209,11 @@ def recourse(
     records: DataFrame, models: ModelSet, columns: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Per model and group, how many denied records another category in one column would pass."""
-    options = {
-        model_id: [
-            Edit(feature.source_column, literal(feature.category))
-            for feature in model.encoder.features
-            if feature.kind == EQUALS and feature.source_column in columns
-        ]
-        for model_id, model in models.models.items()
-    }
+    n_options = models.apply(partial(_working_options, columns=columns), "int")
     return (
         models.for_each_model(spread(records))
-        .withColumn("p1s", models.edited_p1(options))
-        .where("p1s[0] <= 0.5")
-        .withColumn("n_options", F.expr("size(filter(p1s, p1 -> p1 > 0.5))"))
+        .withColumn("n_options", n_options)
+        .where(F.isnotnull("n_options"))
         .groupBy("model_id", *by)
         .agg(
             F.expr("count(*) AS n_denied"),
@@ -229,3 +222,29 @@ def recourse(
             F.expr("avg(n_options) AS mean_options"),
         )
     )
+
+
+def _working_options(model: Model, inputs: np.ndarray, columns: Sequence[str]) -> pa.Array:
+    """For each denied row, how many categories of the columns would pass it; else null."""
+
+    def passes(rows: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-model.margins(rows))) > 0.5
+
+    passed = passes(inputs)
+    denied, n_options = inputs[~passed], np.zeros(len(inputs), np.int32)
+    for (slot_no, level), n_categories in _distinct_options(model, columns).items():
+        edited = denied.copy(order="F")
+        edited[:, slot_no] = level
+        n_options[~passed] += n_categories * passes(edited)
+    return pa.array(n_options, mask=passed)
+
+
+def _distinct_options(model: Model, columns: Sequence[str]) -> Counter:
+    """The categories of the columns by slot and level. Those that no tree tests share level 0."""
+    encoder, options = model.encoder, Counter()
+    for feature, slot_no, level in zip(encoder.features, encoder.slot_of, encoder.level_of):
+        if feature.kind == EQUALS and feature.source_column in columns:
+            untested = isinstance(model, TreeEnsemble) and level not in model.bins.tops[slot_no]
+            missing = feature.category in (None, MISSING_TEXT)
+            options[slot_no, 0 if untested or missing else level] += 1
+    return options

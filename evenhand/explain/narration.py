@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from evenhand.explain.tree_shapley import TIE_DECIMALS, strongest_contributions
 from evenhand.functions.values import stripped
 from evenhand.models.scoring import ModelSet
+from evenhand.operators.lookup import Lookup
 from evenhand.runtime import ship_library
 
 # The fixed lines of the prompt, and the settings of the completion request.
@@ -161,21 +162,24 @@ def claims(narrations: DataFrame) -> DataFrame:
     )
 
 
-def check_claims(narrations: DataFrame, known_features: Column) -> DataFrame:
-    """Count the contributions that each ``explanation`` claims, and flag invented ones."""
+def check_claims(narrations: DataFrame, features: DataFrame) -> DataFrame:
+    """Count the contributions that each ``explanation`` claims, and flag invented ones.
+
+    The other columns of ``narrations`` must tell them apart, and include a ``model_id``.
+    ``features`` lists each ``feature`` of each model.
+    """
+    known = features.select("model_id", "feature", F.lit(True).alias("_known")).distinct()
+    named = F.explode_outer(F.regexp_extract_all("explanation", F.lit(_CLAIM)))
+    unknown = F.when(F.isnull("_known"), F.col("feature"))
+    own = [name for name in narrations.columns if name != "explanation"]
     return (
-        narrations.withColumns(
-            {
-                "_claims": F.regexp_extract_all("explanation", F.lit(_CLAIM)),
-                "_known": known_features,
-            }
-        )
-        .withColumn("_unknown", F.expr("filter(_claims, name -> NOT array_contains(_known, name))"))
-        .selectExpr(
-            "* EXCEPT (_claims, _known, _unknown)",
-            "size(_claims) AS n_claims",
-            "size(_unknown) AS n_unknown",
-            "sort_array(array_distinct(_unknown)) AS unknown_features",
-            f"size(_unknown) > 0 OR size(_claims) > {PROMPT_FEATURES} AS suspect",
+        Lookup.of(known)
+        .join(narrations.select(*own, named.alias("feature")), ["model_id", "feature"], "left")
+        .groupBy(*own)
+        .agg(
+            F.count("feature").cast("int").alias("n_claims"),
+            F.count(unknown).cast("int").alias("n_unknown"),
+            F.sort_array(F.collect_set(unknown)).alias("unknown_features"),
         )
+        .withColumn("suspect", F.expr(f"n_unknown > 0 OR n_claims > {PROMPT_FEATURES}"))
     )

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from evenhand.explain import narration
 from evenhand.explain.tree_shapley import feature_contributions
-from evenhand.functions.values import literal
-from evenhand.models.scoring import by_model_id
 from evenhand.operators.latest import latest
 from evenhand.operators.lookup import Lookup
 from evenhand.plans.explanations import Requests
 from evenhand.sources.outputs import Outputs
-from evenhand.sources.stored_models import load_encoders
 from evenhand.sources.tables import read_table
 
 _LOGS = ("completion_log", "second_completion_log")
@@ -63,15 +60,13 @@ def parse_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def narration_feature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag narrations that cite features the model lacks, or more than the prompt held."""
-    encoders = load_encoders(read_table(spark, tables_dir, "model_features"))
+    features = read_table(spark, tables_dir, "model_features")
     requests = read_table(spark, tables_dir, "explain_requests").select("request_id", "model_id")
+    of_stored = Lookup.of(features.select("model_id").distinct()).join(requests, ["model_id"])
     narrations = _narrations_with(
-        parse_completions(spark, tables_dir), requests.where(F.col("model_id").isin(*encoders))
+        parse_completions(spark, tables_dir), of_stored.select(*requests.columns)
     )
-    known = by_model_id(
-        {model_id: literal(encoder.names) for model_id, encoder in encoders.items()}
-    )
-    return narration.check_claims(narrations, known).drop("explanation")
+    return narration.check_claims(narrations, features)
 
 
 def narration_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
