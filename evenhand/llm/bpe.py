@@ -27,6 +27,7 @@ REMEMBERED_FRAGMENTS = 2**19
 REMEMBERED_BYTES = 2**25
 _PORTION_BYTES = 2**21
 _FRAGMENTS_AT_ONCE = 2**14
+_LONG_WORD_REACHES = 4
 
 
 @dataclass(frozen=True)
@@ -35,12 +36,14 @@ class Merges:
 
     ``layered`` holds if every rule ranks after all rules that make its parts, as training leaves
     them. A merge then never makes a better pair, so all best pairs of a word can merge at once.
+    ``reach`` is then the most symbols that one token is made of.
     """
 
     keys: np.ndarray
     ranks: np.ndarray
     results: np.ndarray
     layered: bool
+    reach: int
 
     @classmethod
     def of(cls, rules: list[tuple[int, int, int]]) -> "Merges":
@@ -51,7 +54,11 @@ class Merges:
         np.maximum.at(made_at, results, ranks)
         order = np.lexsort((-ranks, keys))
         layered = bool((np.maximum(made_at[left], made_at[right]) < ranks).all())
-        return cls(keys[order], np.append(order, len(rules)), np.append(results[order], 0), layered)
+        sizes = {}
+        for first, second, result in rules:
+            sizes[result] = max(sizes.get(first, 1) + sizes.get(second, 1), sizes.get(result, 1))
+        by_key = keys[order], np.append(order, len(rules)), np.append(results[order], 0)
+        return cls(*by_key, layered, max(sizes.values(), default=1))
 
     def apply(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge until no rule fits. ``words`` numbers each symbol's word, before and after."""
@@ -68,7 +75,10 @@ class Merges:
             staying = lowest < no_rule
             finished.append((symbols[~staying], words[~staying]))
 
-            merging = self._leftmost(np.flatnonzero(staying & (ranks == lowest)), words)
+            best = ranks == lowest
+            if self.layered and np.diff(offsets).max() > _LONG_WORD_REACHES * self.reach:
+                best |= self._best_within_reach(ranks) & (ranks < no_rule)
+            merging = self._leftmost(np.flatnonzero(staying & best), words)
             symbols[merging] = self.results[rules[merging]]
             rules[merging] = -1
             staying[merging + 1] = False
@@ -80,6 +90,18 @@ class Merges:
         order = np.argsort(words, kind="stable")
         return symbols[order], words[order]
 
+    def _best_within_reach(self, ranks: np.ndarray) -> np.ndarray:
+        """Marks the pairs that are sure to merge, as no better one is near enough to take a part.
+
+        They need not wait their turn, which in a very long word would take a round for each rank.
+        A run of equal pairs is paired off from its left end, so it is marked whole or not at all.
+        """
+        lowest, covered = np.pad(ranks.astype(np.int32), self.reach, "edge"), 1
+        while step := min(covered, 2 * self.reach + 1 - covered):
+            lowest, covered = np.minimum(lowest[step:], lowest[:-step]), covered + step
+        runs = run_offsets(ranks)
+        return np.repeat(np.logical_and.reduceat(ranks == lowest, runs[:-1]), np.diff(runs))
+
     def _leftmost(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The best pairs that merge in this round; in a run like ``aaaa`` every second one."""
         if not self.layered:

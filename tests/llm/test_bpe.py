@@ -1,5 +1,7 @@
 import json
 import os
+import random
+import string
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from evenhand.llm import bpe, queries
+from evenhand.llm.arrays import find
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, prose, sha256, table_rows
 
 PIECES = [*" \n\t\r\u00a0\u0301\u2003'aAΣİé1.", "'s", "'LL", "  "]
@@ -63,6 +66,23 @@ def test_odd_rows_are_encoded_and_then_decoded(spark, both):
     assert bpe.encode_and_decode(documents(spark, []), own).collect() == []
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, "acgt", "aaaah", "!!!.-=", "漢字かなéы"])
+def test_very_long_words_are_encoded_as_by_the_library(both, alphabet):
+    draw = random.Random(3)
+    jumbled = "".join(draw.choices(alphabet, k=20_000))
+    in_runs = "".join(own * draw.choice([1, 2, 3, 70, 301]) for own in jumbled[:200])
+    found = both[0].encode(pa.array([jumbled, in_runs])).to_pylist()
+    assert found == [published_round_trip(both[1], text)[0] for text in (jumbled, in_runs)]
+
+
+def test_a_very_long_word_does_not_take_a_round_for_each_rank(monkeypatch):
+    searches = []
+    monkeypatch.setattr(bpe, "find", lambda *keys: searches.append(1) or find(*keys))
+    word = "".join(random.Random(4).choices(string.ascii_lowercase, k=100_000))
+    queries.load_tokenizer().encode(pa.array([word]))
+    assert len(searches) < 200
+
+
 def test_null_and_unknown_ids_are_skipped(both):
     decoded = both[0].decode(pa.array([None, [], [64, None, -1, 10**6, 160]], pa.list_(pa.int32())))
     assert decoded.to_pylist() == ["", "", both[1].decode([64, 160])]
