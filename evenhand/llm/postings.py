@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,35 @@ def posting_gaps(words: Words) -> np.ndarray:
     return np.concatenate([sizes, gaps])
 
 
+@dataclass(frozen=True)
+class _PhraseTree:
+    """Phrases with their terms in order of rarity, so that equal beginnings are intersected once.
+
+    Overlapping windows mostly share their rarest terms, and phrases of only frequent words share
+    long lists. The roots are the ``rarest_terms``. Each level holds the offsets of the children of
+    the level above, their terms, and how far after the rarest term these stand.
+    """
+
+    rarest_terms: np.ndarray
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    phrases: np.ndarray
+    rarest_offsets: np.ndarray
+
+    @classmethod
+    def of(cls, phrases: np.ndarray, list_sizes: np.ndarray) -> "_PhraseTree":
+        offsets = np.argsort(list_sizes[phrases], axis=1, kind="stable")
+        terms, shifts = np.take_along_axis(phrases, offsets, axis=1), offsets - offsets[:, :1]
+        steps = terms * (2 * phrases.shape[1]) + shifts
+        order = np.lexsort(steps.T[::-1])
+        starts_node = np.logical_or.accumulate(np.diff(steps[order], axis=0, prepend=-1) != 0, 1)
+        firsts = [np.flatnonzero(own) for own in starts_node.T]
+        levels = []
+        for depth, (above, own) in enumerate(pairwise(firsts), 1):
+            child_offsets = np.append(np.searchsorted(own, above), len(own))
+            levels.append((child_offsets, terms[order[own], depth], shifts[order[own], depth]))
+        return cls(terms[order[firsts[0]], 0], levels, order, offsets[order, 0])
+
+
 @dataclass(frozen=True)
 class Postings:
     """For each term, the sorted positions at which it occurs. Positions run on through the block.
@@ -53,30 +83,45 @@ class Postings:
         return np.searchsorted(self.text_offsets, positions, "right") - 1
 
     def search(self, phrases: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Occurrences of equally long phrases of term numbers, as (phrase, start, end) arrays.
+        """Occurrences of distinct, equally long phrases of term numbers, as (phrase, start, end).
 
         A phrase occurs where its words follow each other in one text with at most ``slop`` other
-        words between them in all. Its rarest term proposes the starts. The other lists, shifted by
-        their terms' offsets, then thin these out, rarer lists first.
+        words between them in all. The list of its rarest term proposes positions. The other lists,
+        shifted by their terms' offsets, then thin these out, rarer lists first.
         """
         possible = np.flatnonzero((phrases >= 0).all(axis=1))
-        sizes = np.diff(self.list_offsets)[phrases[possible]]
-        by_rarity = np.argsort(sizes, axis=1, kind="stable")
-        n_proposed = sizes.min(axis=1)
-        for part in bounded_slices(n_proposed * (slop + 1), _CANDIDATES_AT_ONCE):
-            own, offsets = phrases[possible[part]], by_rarity[part]
-            rows = owners(n_proposed[part])
-            rarest = own[np.arange(len(own)), offsets[:, 0]]
-            proposed = self.entries[ranges(self.list_offsets[rarest], n_proposed[part])]
-            starts = ((proposed & (2**32 - 1)) - offsets[rows, 0])[:, None] - np.arange(slop + 1)
-            rows, starts = np.divmod(np.unique((rows[:, None] << 32 | starts)[starts >= 0]), 2**32)
-            for rarity in range(1, phrases.shape[1]):
-                offset = offsets[rows, rarity]
-                near = self._next(own[rows, offset], starts + offset) <= starts + offset + slop
-                rows, starts = rows[near], starts[near]
-            rows, starts, ends = self._in_order(own, rows, starts, slop)
+        tree = _PhraseTree.of(phrases[possible], np.diff(self.list_offsets))
+        for leaves, positions in self._intersected(tree, slop):
+            rows = possible[tree.phrases[leaves]]
+            starts = (positions - tree.rarest_offsets[leaves])[:, None] - np.arange(slop + 1)
+            rows, starts = np.repeat(rows, (starts >= 0).sum(axis=1)), starts[starts >= 0]
+            rows, starts, ends = self._in_order(phrases, rows, starts, slop)
             inside = ends <= self.text_offsets[self.text_at(starts) + 1]
-            yield possible[part][rows[inside]], starts[inside], ends[inside]
+            yield rows[inside], starts[inside], ends[inside]
+
+    def _intersected(self, tree: _PhraseTree, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Leaves with the positions that every list on the way to them allows, in bounded parts."""
+        at_once, rarest = _CANDIDATES_AT_ONCE // (slop + 1), tree.rarest_terms
+        n_proposed = np.diff(self.list_offsets)[rarest]
+        for roots in bounded_slices(n_proposed, at_once):
+            proposed = self.entries[ranges(self.list_offsets[rarest[roots]], n_proposed[roots])]
+            pending = [(0, roots.start + owners(n_proposed[roots]), proposed & (2**32 - 1))]
+            while pending:
+                depth, nodes, positions = pending.pop()
+                if depth == len(tree.levels):
+                    yield nodes, positions
+                    continue
+                child_offsets, terms, shifts = tree.levels[depth]
+                n_children = child_offsets[nodes + 1] - child_offsets[nodes]
+                now = next(bounded_slices(n_children, at_once))
+                if now.stop < len(nodes):
+                    pending.append((depth, nodes[now.stop :], positions[now.stop :]))
+                nodes = ranges(child_offsets[nodes[now]], n_children[now])
+                positions = np.repeat(positions[now], n_children[now])
+                earliest = positions + shifts[nodes] - slop * (shifts[nodes] < 0)
+                near = self._next(terms[nodes], np.maximum(earliest, 0)) <= earliest + slop
+                if near.any():
+                    pending.append((depth + 1, nodes[near], positions[near]))
 
     def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Where each term next occurs, from a position on; at least 2**32 if nowhere."""

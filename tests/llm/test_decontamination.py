@@ -1,7 +1,13 @@
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from evenhand.llm import queries
+from evenhand.llm import postings, queries
+from evenhand.llm.arrays import pack
 from evenhand.llm.decontamination import PositionalIndex, drop_contaminated
+from evenhand.llm.words import AT_WHITE_SPACE, Words, pack_terms
 from tests.llm.corpus import (
     ODD_TEXTS,
     contamination,
@@ -13,6 +19,20 @@ from tests.llm.corpus import (
 )
 
 ITEMS = "item_id bigint, text string"
+FEW_TERMS = st.text("aabbc", min_size=1, max_size=40).map(" ".join)
+
+
+def words_hit(text: str, item: str, window: int, slop: int = 0) -> int:
+    """The words of one text inside any window of one item, by a search of its postings."""
+    words, asked = (Words.of(pa.array([own]), AT_WHITE_SPACE) for own in (text, item))
+    stored = pack_terms(words.terms), pack(postings.posting_gaps(words)), words.lengths
+    index, hit = postings.Postings.unpacked(*stored), np.zeros(len(words.codes), bool)
+    codes = index.numbers_of(asked.terms)[asked.codes]
+    windows = np.lib.stride_tricks.sliding_window_view(codes, min(window, len(codes)))
+    for _, starts, ends in index.search(np.unique(windows, axis=0), slop):
+        for start, end in zip(starts, ends):
+            hit[start:end] = True
+    return hit.sum()
 
 
 def test_the_query_equals_a_plain_search(spark, small_tables):
@@ -46,6 +66,28 @@ def test_phrases_and_proximity_in_a_stored_index(spark, tmp_path, window, slop,
     assert in_any_order(found) == in_any_order((*r[:3], sorted(map(str, r[3]))) for r in plain)
 
 
+@settings(max_examples=300, deadline=None)
+@given(FEW_TERMS, FEW_TERMS, st.integers(1, 6), st.integers(0, 3), st.sampled_from([1, 7, 999]))
+def test_any_search_among_few_terms_equals_a_plain_one(text, item, window, slop, at_once):
+    [(_, _, expected, _)] = contamination([(1, text)], [(1, item)], window, slop)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(postings, "_CANDIDATES_AT_ONCE", at_once)
+        assert words_hit(text, item, window, slop) == expected
+
+
+def test_phrases_of_frequent_words_share_their_intersections(monkeypatch):
+    probes, probe = [], postings.Postings._next
+
+    def counted(index, terms, positions):
+        probes.append(len(terms))
+        return probe(index, terms, positions)
+
+    monkeypatch.setattr(postings.Postings, "_next", counted)
+    assert words_hit(prose(1, 10_000, 2), prose(2, 300, 2), window=10) > 0
+    # By itself, each of some 250 phrases would probe about as often as the text has words.
+    assert sum(probes) < 250 * 10_000 / 4
+
+
 def test_matches_say_where_an_item_lies(spark):
     index = PositionalIndex.build(documents(spark, [(1, "so A b c d, and then b c d")]))
     [row] = index.contamination(documents(spark, [(8, "a b c d")], ITEMS), window=3).collect()
