@@ -2,12 +2,15 @@
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
+from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+STRETCH_BYTES = 2**18
 _OPEN_FILES = 16
 
 
@@ -48,6 +51,18 @@ class RangeReader(AbstractContextManager):
             self._files.pop(next(iter(self._files))).close()
         return file.read_at(file.size() - offset if length is None else length, offset)
 
+    def read_each(self, places: Iterable[tuple[str, int, int]]) -> Iterator[bytes]:
+        """The bytes at each (name, offset, length), for places in order of file and offset.
+
+        Those that start in one stretch of a file share a request, since a remote store takes about
+        as long for a stretch as for a few bytes.
+        """
+        for (name, _), own in groupby(places, lambda place: (place[0], place[1] // STRETCH_BYTES)):
+            starts, ends = zip(*((offset, offset + length) for _, offset, length in own))
+            first = min(starts)
+            content = self.read(name, first, max(ends) - first)
+            yield from (content[start - first : end - first] for start, end in zip(starts, ends))
+
     def __exit__(self, *error) -> None:
         for file in self._files.values():
             file.close()

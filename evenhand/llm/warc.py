@@ -2,10 +2,10 @@
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
+from functools import lru_cache, partial
 from itertools import islice
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from evenhand.llm import capture_index, warc_records
 from evenhand.llm.columns import named, text_of
-from evenhand.llm.files import RangeReader, create_file, open_file, unique_name
+from evenhand.llm.files import STRETCH_BYTES, RangeReader, create_file, open_file, unique_name
 from evenhand.operators.lookup import Lookup
 from evenhand.runtime import materialize, materialize_as_parquet, ship_library
 from evenhand.sources.folders import Folder
@@ -40,7 +40,8 @@ _RECORD = pa.schema(
     }
 )
 _BATCH_ROWS, _BATCH_BYTES = 4096, 4 * 2**20
-_STRETCH_BYTES, _TASK_BYTES = 2**18, 2**26
+_TASK_BYTES = 2**26
+_REMEMBERED_ORIGINALS = 16
 
 
 @dataclass(frozen=True)
@@ -127,13 +128,14 @@ class Archive:
         ``payload``. A revisit gets the payload and, as ``refers_to``, the page id of its original.
         If that lies in another archive, they and the digest are null. Payloads are the bytes as
         they were transferred, and a recorded digest is checked if it is SHA-1 in base 32.
+        Neighbouring records share one read, and a task remembers the originals that it last used.
         """
         ship_library(captures.sparkSession)
         wanted = materialize(captures.select("url", "place", "payload_place"))
         # Tasks are sized by the bytes that they will fetch, not by these short rows.
         [n_bytes] = wanted.select(F.sum("payload_place.length")).first()
         n_cores = captures.sparkSession.sparkContext.defaultParallelism
-        stretch = F.floor(F.col("place.offset") / _STRETCH_BYTES)
+        stretch = F.floor(F.col("place.offset") / STRETCH_BYTES)
         read_records = partial(_read_records, folder=self.files)
         return (
             wanted.repartition(max((n_bytes or 0) // _TASK_BYTES, n_cores), "place.file", stretch)
@@ -241,10 +243,12 @@ def _scan_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
 
 def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     with RangeReader(folder) as files:
+        read_original = lru_cache(_REMEMBERED_ORIGINALS)(files.read)
         for batch in batches:
-            records, size = [], 0
-            for capture in batch.to_pylist():
-                records.append(_read_record(files, **capture))
+            captures, records, size = batch.to_pylist(), [], 0
+            members = files.read_each(tuple(own["place"].values()) for own in captures)
+            for capture, member in zip(captures, members):
+                records.append(_read_record(member, read_original, **capture))
                 size += len(records[-1]["payload"] or b"")
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(records, _RECORD)
@@ -252,13 +256,15 @@ def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
             yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
-def _read_record(files: RangeReader, url: str | None, place: dict, payload_place: dict) -> dict:
-    fields, payload = warc_records.parse_record(files.read(*place.values()))
+def _read_record(
+    member: bytes, read_original: Callable, url: str | None, place: dict, payload_place: dict
+) -> dict:
+    fields, payload = warc_records.parse_record(member)
     original, digest = {}, None
     if fields["WARC-Type"] == "revisit" and payload_place == place:
         payload = None
     elif fields["WARC-Type"] == "revisit":
-        original, payload = warc_records.parse_record(files.read(*payload_place.values()))
+        original, payload = warc_records.parse_record(read_original(*payload_place.values()))
     if payload is not None:
         digest = warc_records.payload_digest(payload)
         recorded = re.fullmatch("sha1:([A-Z2-7]{32})", fields.get("WARC-Payload-Digest", ""))

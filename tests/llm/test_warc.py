@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from evenhand.llm import queries
+from evenhand.llm import queries, warc
 from evenhand.llm.capture_index import IndexPart, url_key
 from evenhand.llm.files import RangeReader
 from evenhand.llm.warc import Archive
@@ -173,3 +173,25 @@ def test_a_damaged_file_is_named(spark, tmp_path, damage):
     (tmp_path / "bad.warc.gz").write_bytes(member + content)
     with pytest.raises(Exception, match="Cannot index .*bad.warc.gz"):
         Archive.index(spark, str(tmp_path), f"{tmp_path}/index")
+
+
+def test_neighbouring_records_and_a_common_original_share_their_reads(spark, tmp_path, monkeypatch):
+    rows = [(i, f"https://example.org/{i}", f"<p>{i % 2 and i}</p>") for i in range(600)]
+    pages = documents(spark, rows, PAGES)
+    archive = Archive.write(pages, f"{tmp_path}/archive")
+    captures = archive.lookup(pages).select("url", "place", "payload_place").sort("place").toArrow()
+    reads, read = [], RangeReader.read
+    monkeypatch.setattr(RangeReader, "read", lambda *place: reads.append(place) or read(*place))
+    batches = warc._read_records(captures.to_batches(), archive.files)
+    found = [record.values() for batch in batches for record in batch.to_pylist()]
+    assert in_any_order(found) == in_any_order(plain_records(rows))
+    assert len(reads) <= 4
+
+
+def test_ranges_may_repeat_overlap_or_lie_far_apart(tmp_path):
+    content = random.Random(1).randbytes(2**20)
+    (tmp_path / "file").write_bytes(content)
+    places = [(0, 0), (5, 300_000), (5, 10), (5, 10), (2**18 - 1, 2), (2**20 - 4, 4), (9, 1)]
+    with RangeReader(tmp_path.as_uri()) as files:
+        found = list(files.read_each(("file", *place) for place in places))
+    assert found == [content[offset : offset + length] for offset, length in places]
