@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions.values import literal, quoted
@@ -47,10 +47,17 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     [hot_keys] = rows.select(key.alias("key")).freqItems(["key"], 1 / (4 * SALTS)).first()
     n_salts = F.when(key.isin(hot_keys), SALTS).otherwise(1)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*map(_hashable, rows.dtypes)), n_salts))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _hashable(column: tuple[str, str]) -> Column:
+    """A column of this name and type; Spark hashes no maps or variants, so they go as text."""
+    name, kind = column
+    value = F.col(quoted(name))
+    return value.cast("string") if "map<" in kind or "variant" in kind else value
+
+
 class ColumnLookup:
     """Figures on the values of several columns, told apart by ``source_column``.
 

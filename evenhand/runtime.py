@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from evenhand.functions.values import quoted
 from evenhand.sources.folders import Folder
@@ -92,8 +92,12 @@ def _size_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         fields = (_size_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
         return " + ".join(["16L", *fields])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _size_sql(f"map_entries({value})", ArrayType(entry))
     if isinstance(kind, ArrayType):
-        return f"16L + 32L * coalesce(array_size({value}), 0)"
+        add = f"(_bytes, _element) -> _bytes + {_size_sql('_element', kind.elementType)}"
+        return f"16L + coalesce(aggregate({value}, 0L, {add}), 0)"
     if isinstance(kind, (StringType, BinaryType)):
         return f"16L + coalesce(octet_length({value}), 0)"
     return "16L"

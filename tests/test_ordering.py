@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -83,3 +84,19 @@ def test_lookup_asks_for_a_broadcast_only_below_its_limit(spark, monkeypatch):
         table = Lookup.of(spark.range(5).selectExpr("id", f"repeat('x', {length}) AS text"))
         plan = table.join(spark.range(9), ["id"])._jdf.queryExecution().analyzed().toString()
         assert ("strategy=broadcast" in plan) == is_hinted
+
+
+def test_a_salted_join_takes_rows_with_any_other_columns(spark):
+    others = ["id AS `a.b`", "struct(map('k', id)) AS nested", "parse_json('[1]') AS parsed"]
+    rows = spark.range(600).selectExpr("id % 2 AS key", *others)
+    table = spark.range(1).selectExpr("id AS key", "7 AS figure")
+    joined = salted_join(rows, table, ["key"], "left")
+    assert joined.columns == [*rows.columns, "figure"]
+    assert dict(joined.groupBy("figure").count().collect()) == {7: 300, None: 300}
+
+
+@pytest.mark.parametrize("shape", ["array({})", "map(1, {})", "array(struct(array(NULL, {})))"])
+def test_nested_texts_count_towards_the_size_of_a_lookup(spark, shape):
+    nested = shape.format("repeat('x', 10000)")
+    table = Lookup.of(spark.range(6).selectExpr("id", f"if(id > 0, {nested}, NULL) AS nested"))
+    assert 50_000 < table.size < 51_000
