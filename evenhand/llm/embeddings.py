@@ -24,6 +24,7 @@ from evenhand.llm.subspaces import Cells, RangeScreen, Subspaces, squared_length
 from evenhand.operators.lookup import Lookup
 from evenhand.runtime import materialize, ship_library
 
+_CELL_VALUES = 2**20
 _LEAF_ROWS = 128
 _PROBES_AT_ONCE = 1024
 _VALUES_AT_ONCE = 2**16
@@ -47,8 +48,9 @@ def near_duplicate_vectors(
     and each get a row. A null key never names a group that has another key. An empty table gives no
     rows, and other columns are ignored, whatever their names.
 
-    Cells are planned for ``cell_rows`` vectors on a sample of at most ``sample_values`` numbers.
-    They only share out the work: every vector is joined, and no link is missed.
+    Cells are planned for ``cell_rows`` vectors, or for fewer if those would hold over a million
+    numbers, on a sample of at most ``sample_values`` numbers. They only share out the work: every
+    vector is joined, and no link is missed.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -61,7 +63,9 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     subspaces = Subspaces(threshold, block_dims)
-    cells = _plan_cells(nodes, subspaces, cell_rows, sample_values)
+    n_nodes, longest = nodes.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    cell_rows = min(cell_rows, max(_CELL_VALUES // longest, 1))
+    cells = _plan_cells(nodes, n_nodes, subspaces, cell_rows, max(sample_values // longest, 1))
     found = materialize(
         _tiles(nodes.drop("first_id"), subspaces, cells, cell_rows)
         .groupBy("n_dims", "block", "cell", "resident_part", "probe_part")
@@ -105,11 +109,9 @@ def _halvings(n_rows: float, most: float) -> int:
 
 
 def _plan_cells(
-    nodes: DataFrame, subspaces: Subspaces, cell_rows: int, sample_values: int
+    nodes: DataFrame, n_nodes: int, subspaces: Subspaces, cell_rows: int, n_sampled: int
 ) -> Broadcast:
     """The cells of each (vector length, block). A length that the sample lacks has one cell."""
-    n_nodes, longest = nodes.select(F.count("*"), F.max(F.size("vector"))).first()
-    n_sampled = max(sample_values // (longest or 1), 1)
     draw = F.pmod(F.xxhash64("vector"), max(n_nodes, 1))
     sample = nodes.where(draw < n_sampled).select("vector").limit(n_sampled).toArrow()
     cells = {}

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from evenhand.llm import queries
+from evenhand.llm import embeddings, queries
 from evenhand.llm.embeddings import near_duplicate_vectors
 from evenhand.llm.subspaces import Subspaces
 from tests.llm.corpus import documents, groups_of, in_any_order, smallest_id, table_rows
@@ -66,3 +66,16 @@ def test_the_rotation_keeps_cosines(n_dims):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     rotated = np.hstack(Subspaces(0.9, 8).blocks(vectors))
     assert rotated @ rotated.T == pytest.approx(units @ units.T, abs=1e-12)
+
+
+def test_longer_vectors_get_smaller_tiles_and_the_same_links(spark, monkeypatch):
+    halves = np.random.default_rng(0).normal(size=(60, 32))
+    rows = enumerate(np.vstack([halves, 3 * halves]).tolist())
+    vectors = documents(spark, rows, "vec_id bigint, embedding array<double>")
+    dealt, deal = [], embeddings._tiles
+    monkeypatch.setattr(embeddings, "_CELL_VALUES", 8 * 32)
+    monkeypatch.setattr(embeddings, "_tiles", lambda *given: dealt.append(deal(*given)) or dealt[0])
+    found = near_duplicate_vectors(vectors).collect()
+    assert sorted(found) == [(i, 1, i % 60, i < 60) for i in range(120)]
+    sizes = dealt[0].groupBy("block", "cell", "resident_part", "probe_part").count()
+    assert max(row["count"] for row in sizes.collect()) < 60
