@@ -96,7 +96,7 @@ def _size_sql(value: str, kind: DataType) -> str:
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
         return _size_sql(f"map_entries({value})", ArrayType(entry))
     if isinstance(kind, ArrayType):
-        add = f"(_bytes, _element) -> _bytes + {_size_sql('_element', kind.elementType)}"
+        add = f"(_bytes, _element) -> _bytes + 16L + {_size_sql('_element', kind.elementType)}"
         return f"16L + coalesce(aggregate({value}, 0L, {add}), 0)"
     if isinstance(kind, (StringType, BinaryType)):
         return f"16L + coalesce(octet_length({value}), 0)"
