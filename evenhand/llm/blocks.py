@@ -38,11 +38,15 @@ _REPLIES = "shard bigint, sender bigint, totals binary"
 
 @dataclass(frozen=True)
 class Block:
-    """Some documents of a corpus: a struct of attributes for each, and their words."""
+    """Some documents of a corpus: a struct of attributes for each, and their words.
+
+    ``entries`` are the structs of a column of that name, if one was joined to the stored block.
+    """
 
     number: int
     documents: pa.StructArray
     words: Words
+    entries: pa.StructArray | None = None
 
     @classmethod
     def all_in(cls, rows: pa.RecordBatch | pa.Table) -> Iterator["Block"]:
@@ -51,7 +55,8 @@ class Block:
             terms, codes = (rows[name][row].as_py() for name in ("terms", "content"))
             offsets = offsets_of(rows["lengths"][row].values.to_numpy())
             words = Words(unpack_terms(terms), unpack(codes), offsets)
-            yield cls(rows["block"][row].as_py(), rows["documents"][row].values, words)
+            entries = rows["entries"][row].values if "entries" in rows.column_names else None
+            yield cls(rows["block"][row].as_py(), rows["documents"][row].values, words, entries)
 
 
 class Tally(Protocol):

@@ -13,9 +13,11 @@ each document would look familiar to every model that was counted on it.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,20 +26,28 @@ from evenhand.llm.arrays import find, offsets_of, owners, sums
 from evenhand.llm.blocks import BLOCK_BYTES, Block, shard_count, store_blocks, with_corpus_totals
 from evenhand.llm.columns import named
 from evenhand.llm.words import LOWER_AT_WHITE_SPACE
+from evenhand.operators.ordering import numbered
 from evenhand.runtime import materialize_as_parquet, scratch_path
 
+MIN_COUNT = 2
+_MAX_TOKENS = isqrt(2**63)
+_MODELS = ["in_target", "in_background"]
 _SCORES = "n_tokens bigint, n_unknown bigint, target_bits double, background_bits double"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Sorted 64-bit hashes of the known words; the unknown word and the text boundary follow them.
+    """The part of the vocabulary that every task holds: sorted 64-bit hashes of the frequent words.
 
-    ``counts`` has a row per token, with its count in the target and in the background.
+    Tokens are numbered in this order: frequent words, the unknown word, the text boundary, rare
+    words. ``counts`` has a row for all but the rare words, with the count in the target and in the
+    background. ``size`` is the number of all tokens, and ``totals`` are the sums of all counts.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
+    size: int
+    totals: np.ndarray
 
     @property
     def unknown(self) -> int:
@@ -47,6 +57,18 @@ class Vocabulary:
     def boundary(self) -> int:
         return len(self.hashes) + 1
 
+    def look_up(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The token and the counts of each of a block's terms, and then those of the boundary."""
+        hashes = block.words.term_hashes().view(np.int64)
+        tokens = np.append(find(self.hashes, hashes), self.boundary)
+        counts = self.counts[tokens]
+        if block.entries is not None:
+            words, rare_tokens, *rare_counts = (part.to_numpy() for part in block.entries.flatten())
+            order = np.argsort(hashes)
+            terms = order[np.searchsorted(hashes[order], words)]
+            tokens[terms], counts[terms] = rare_tokens, np.column_stack(rare_counts)
+        return tokens, counts
+
 
 def cross_entropy_difference(
     docs: DataFrame,
@@ -61,10 +83,11 @@ def cross_entropy_difference(
     """Score how much more each document resembles the target than the corpus as a whole.
 
     The boolean column ``in_target`` marks the target; null is false. To select for an outside
-    corpus, add its rows with that mark. The vocabulary holds the words that occur twice in the
-    target and make up ``min_share`` of it, so it cannot exceed ``1 / min_share`` words. All other
-    words count, and are scored, as one unknown word. Pair counts cover all documents and stay
-    spread over the cluster.
+    corpus, add its rows with that mark. The vocabulary holds every word that occurs at least twice
+    in the target, at any size. All other words count, and are scored, as one unknown word.
+    ``min_share`` changes no score: the words that make up so much of the target, at most
+    ``1 / min_share`` of them, are broadcast. The counts of rarer words and of all pairs cover all
+    documents too, and stay spread over the cluster.
 
     Returns one row per document: ``key``, ``n_tokens`` (its words and its end), ``n_unknown``, the
     mean losses ``target_bits`` and ``background_bits``, and ``score``, the first minus the second.
@@ -77,10 +100,11 @@ def cross_entropy_difference(
     attributes = F.struct(named(key).alias("id"), mark.alias("in_target"))
     path = scratch_path(docs.sparkSession, "words")
     blocks = store_blocks(docs, attributes, text, LOWER_AT_WHITE_SPACE, path, block_bytes)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(_fit_vocabulary(blocks, min_share))
+    frequent, rare = _fit_vocabulary(blocks, min_share)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(frequent)
     key_field = blocks.schema["documents"].dataType.elementType["id"]
     scores = with_corpus_totals(
-        blocks,
+        blocks if rare is None else _with_rare_words(blocks, rare, vocabulary),
         lambda block: _Pairs(block, vocabulary.value, prior),
         StructType([key_field, *StructType.fromDDL(_SCORES)]),
         shard_count(blocks, words_per_shard),
@@ -95,12 +119,12 @@ class _Pairs:
     def __init__(self, block: Block, vocabulary: Vocabulary, prior: float) -> None:
         self._block, self._vocabulary, self._prior = block, vocabulary, prior
         words = block.words
-        ids = find(vocabulary.hashes, words.term_hashes().view(np.int64))[words.codes]
-        self._tokens = np.insert(ids, words.offsets[1:], vocabulary.boundary)
-        self._contexts = np.roll(self._tokens, 1)
+        tokens, self._term_counts = vocabulary.look_up(block)
+        self._terms = np.insert(words.codes, words.offsets[1:], len(words.terms))
+        self._tokens = tokens[self._terms]
         self._texts = owners(words.lengths + 1)
         self._in_target = _target_marks(block)[self._texts]
-        pairs = self._contexts * len(vocabulary.counts) + self._tokens
+        pairs = np.roll(self._tokens, 1) * vocabulary.size + self._tokens
         self.keys, self._pairs = np.unique(pairs, return_inverse=True)
         self.counts = _counts_by_model(self._pairs, self._in_target, len(self.keys))
 
@@ -110,18 +134,19 @@ class _Pairs:
         own_pairs, own_tokens = self._in_own_text(self._pairs), self._in_own_text(self._tokens)
         # A text starts as often as it ends, so a token is a context as often as it is predicted.
         own_contexts, own_size = np.roll(own_tokens, 1), n_tokens[self._texts]
-        sizes = np.maximum(self._vocabulary.counts.sum(axis=0), 1)
+        vocabulary = self._vocabulary
+        sizes = np.maximum(vocabulary.totals, 1)
 
         def mean_bits(model: int, counted: np.ndarray | bool) -> np.ndarray:
-            counts = self._vocabulary.counts[:, model]
+            counts = self._term_counts[self._terms, model]
             prior = self._prior * sizes[model] / sizes[0]
-            alone = counts[self._tokens] - counted * own_tokens + 1
-            alone = alone / (counts.sum() - counted * own_size + len(counts))
+            alone = counts - counted * own_tokens + 1
+            alone = alone / (vocabulary.totals[model] - counted * own_size + vocabulary.size)
             together = totals[self._pairs, model] - counted * own_pairs + prior * alone
-            context = counts[self._contexts] - counted * own_contexts + prior
+            context = np.roll(counts, 1) - counted * own_contexts + prior
             return sums(np.log2(context / together), offsets) / n_tokens
 
-        unknown = self._tokens == self._vocabulary.unknown
+        unknown = self._tokens == vocabulary.unknown
         return pa.table(
             {
                 "id": self._block.documents.field("id"),
@@ -139,23 +164,57 @@ class _Pairs:
         return counts[places]
 
 
-def _fit_vocabulary(blocks: DataFrame, min_share: float) -> Vocabulary:
-    models = ["in_target", "in_background"]
-    summed = [F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in models]
+def _fit_vocabulary(blocks: DataFrame, min_share: float) -> tuple[Vocabulary, DataFrame | None]:
+    """The frequent words, and a table of the rare ones with their tokens, if there are any."""
+    summed = [F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in _MODELS]
     counts = materialize_as_parquet(
         blocks.mapInArrow(_word_counts, "word bigint, in_target bigint, in_background bigint")
         .groupBy("word")
         .agg(*summed)
     )
-    n_words = counts.agg(*summed).first()
     n_texts = blocks.select(
         F.size(F.filter("documents", lambda document: document.in_target)), F.size("documents")
     )
-    least = max(2, min_share * n_words.in_target)
-    known = counts.where(F.col("in_target") >= least).toArrow().sort_by("word")
-    of_known = np.column_stack([known[model].to_numpy() for model in models])
-    others = [np.array(n_words) - of_known.sum(axis=0), n_texts.toDF(*models).agg(*summed).first()]
-    return Vocabulary(known["word"].to_numpy(), np.vstack([of_known, *others]))
+    of_boundary = n_texts.toDF(*_MODELS).agg(*summed).first()
+    is_known = F.col("in_target") >= MIN_COUNT
+    unknown = (F.coalesce(F.sum(F.when(~is_known, F.col(model))), F.lit(0)) for model in _MODELS)
+    *n_words, of_unknown, n_known = counts.agg(
+        *summed, F.array(*unknown), F.count_if(is_known)
+    ).first()
+    if n_known + 2 > _MAX_TOKENS:
+        raise ValueError(f"The pairs of {n_known:,} words cannot be numbered in 63 bits")
+
+    is_frequent = F.col("in_target") >= min_share * n_words[0]
+    frequent = counts.where(is_known & is_frequent).toArrow().sort_by("word")
+    of_frequent = np.column_stack([frequent[model].to_numpy() for model in _MODELS])
+    held = np.vstack([of_frequent, of_unknown, of_boundary])
+    totals = np.add(n_words, of_boundary)
+    vocabulary = Vocabulary(frequent["word"].to_numpy(), held, n_known + 2, totals)
+    if len(frequent) == n_known:
+        return vocabulary, None
+    rare = numbered(counts.where(is_known & ~is_frequent), [], ["word"], "token")
+    return vocabulary, materialize_as_parquet(rare.withColumn("token", F.col("token") + len(held)))
+
+
+def _with_rare_words(blocks: DataFrame, rare: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Give each block the ``entries`` of its own rare words; it asks for a word only once."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = vocabulary.value
+        for batch in batches:
+            for block in Block.all_in(batch):
+                hashes = block.words.term_hashes().view(np.int64)
+                others = hashes[find(frequent.hashes, hashes) == frequent.unknown]
+                columns = [np.full(len(others), block.number), others]
+                yield pa.record_batch(columns, ["block", "word"])
+
+    entries = (
+        blocks.mapInArrow(ask, "block bigint, word bigint")
+        .join(rare, "word")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("word", "token", *_MODELS)).alias("entries"))
+    )
+    return blocks.join(entries, "block", "left")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,12 +12,11 @@ SCHEMA = "doc_id bigint, text string, wanted boolean"
 UNKNOWN, BOUNDARY = 0, 1
 
 
-def plain_scores(rows, min_share=5e-7, prior=1000.0) -> list[tuple]:
+def plain_scores(rows, prior=1000.0) -> list[tuple]:
     """Each document's losses under models that are counted on all the other documents."""
     texts = [split(lowered(text)) for _, text, _ in rows]
     in_target = Counter(word for row, words in zip(rows, texts) if row[2] for word in words)
-    least = max(2, min_share * in_target.total())
-    known = {word for word, n in in_target.items() if n >= least}
+    known = {word for word, n in in_target.items() if n >= 2}
     tokens = [[w if w in known else UNKNOWN for w in words] + [BOUNDARY] for words in texts]
 
     def counted(own):
@@ -70,7 +69,20 @@ def test_odd_rows_in_many_blocks_and_shards(spark):
     rows += [rows[12], (None, texts[13], True)]
     settings = {"min_share": 0.003, "block_bytes": 999, "words_per_shard": 5_000}
     found = cross_entropy_difference(documents(spark, rows, SCHEMA), "wanted", **settings)
-    assert_close(found.collect(), plain_scores(rows, min_share=0.003))
+    assert_close(found.collect(), plain_scores(rows))
+
+
+@pytest.mark.parametrize("min_share", [0.01, 1.0])
+def test_rare_target_words_are_told_from_junk(spark, either_size, min_share):
+    rows = [(i, prose(i, 100, 20), i % 2 == 0) for i in range(20)]
+    rows += [(20, "rare term", True), (21, "rare term once", True)]
+    rows += [(22, "rare term", False), (23, "junk words", False)]
+    docs = documents(spark, rows, SCHEMA)
+    found = cross_entropy_difference(docs, "wanted", min_share=min_share, block_bytes=999).collect()
+    by_id = {row.doc_id: row for row in found}
+    assert [by_id[doc_id].n_unknown for doc_id in (21, 22, 23)] == [1, 0, 2]
+    assert by_id[22].score < by_id[23].score
+    assert_close(found, plain_scores(rows))
 
 
 def test_unmarked_documents_like_the_target_score_lowest(spark):
