@@ -6,13 +6,20 @@ from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pytest import approx
 
 from evenhand import census
+from evenhand.functions.features import EQUALS
+from evenhand.jobs import train_store_score
 from evenhand.jobs.answer_requests import answer_requests_job
 from evenhand.jobs.choose_and_release import choose_and_release_job
-from evenhand.jobs.train_store_score import score_deliveries
+from evenhand.jobs.train_store_score import StoredModels, score_deliveries
+from evenhand.models.adversarial import Network
+from evenhand.models.encoder import Encoder, Feature
+from evenhand.models.scoring import ModelSet
+from evenhand.models.trees import Node, TreeEnsemble
 from evenhand.plans.cleaning import clean_census
 from evenhand.plans.ingestion import ingest_typed_csv
 from evenhand.sources.outputs import Outputs
@@ -102,6 +109,37 @@ def test_nothing_is_released_when_no_noise_is_weak_enough(spark, world, tmp_path
     assert not (tmp_path / "out" / "private_census").exists()
 
 
+def test_importance_counts_groups_of_a_single_line(spark, monkeypatch, tmp_path):
+    n, names = 6_000, list(census.TEXT_ATTRIBUTES)
+    lines = spark.range(n).selectExpr(
+        "id AS line_id",
+        "if(id % 2 = 0, '>50K', '<=50K') AS income",
+        *(f"if(id = {no}, 'rare', 'common') AS {name}" for no, name in enumerate(names)),
+        *(f"1 AS {name}" for name in census.ATTRIBUTES if name not in names),
+    )
+    # Under both models, the margin is the number of rare values in the line.
+    encoder = Encoder(Feature(name, name, EQUALS, "rare") for name in names)
+    stumps = [
+        Node(no, 0.5, Node(cover=n - 1), Node(value=1.0, cover=1), cover=n)
+        for no in range(len(names))
+    ]
+    network = Network(encoder, np.array([*[1.0] * len(names), 0, 1, 0, 0, 0, 0]))
+    models = ModelSet(spark, {0: TreeEnsemble(encoder, stumps), 1: network})
+    seen = [(name, "common", n) for name in names]
+    categories = spark.createDataFrame(seen, "source_column string, category string, n bigint")
+    stored = StoredModels(models, dict.fromkeys(names, "common"), categories)
+    monkeypatch.setattr(StoredModels, "load", lambda *_: stored)
+    monkeypatch.setattr(train_store_score, "load_csv_deliveries", lambda *_: lines)
+
+    folder = str(tmp_path)
+    score_deliveries(spark, folder, folder, folder)
+    found = keyed(Outputs(spark, folder).read("shapley_importance"), "model", "source_column")
+    exact = 2 * (n - 1) / n**2
+    for name in names:
+        assert found["trees", name].mean_abs_contribution == approx(exact)
+        assert found["debiased", name].mean_abs_contribution == approx(exact, rel=0.25)
+
+
 def test_stored_models_score_new_lines_alone(spark, world, medium_tables, tmp_path, boosted):
     with pytest.raises(FileNotFoundError):
         score_deliveries(spark, medium_tables, f"{tmp_path}/no_models")
