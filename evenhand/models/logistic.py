@@ -88,7 +88,7 @@ def _fit_with_newton(shards: RDD, encoder: Encoder, penalty: float) -> LogisticM
     best, step, lowest = np.zeros_like(penalties), np.zeros_like(penalties), np.inf
     while True:
         tried = best - step
-        loss, gradient, hessian = sharding.total(shards, partial(derivatives, tried))
+        loss, gradient, hessian = sharding.total(shards, partial(map, partial(derivatives, tried)))
         objective = loss + penalties @ tried**2
         if objective > lowest + _TOLERANCE:
             step /= 2
