@@ -1,7 +1,7 @@
 """Find out how much fairness survives when a model is debiased on randomized attributes."""
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +33,9 @@ def private_fair_audit_job(
 
     trees, (debiased,), private_trees, (private_debiased,), _ = concurrently(
         spark,
-        plain.fit_trees,
+        partial(plain.fit_trees, n_fits=2),
         plain.fit_networks,
-        private.fit_trees,
+        partial(private.fit_trees, n_fits=2),
         private.fit_networks,
         lambda: write_distortion(outputs, data.rows, noise),
     )
