@@ -95,7 +95,7 @@ def _readable_rows(spark: SparkSession, tables_dir: str, outputs: Outputs) -> Da
 
 def _fit(rows: DataFrame) -> BoostedTrees:
     encoder = Encoder.from_catalog(fit_catalog(rows, BANDED_ENCODINGS))
-    return fit_boosted_trees(rows, encoder, "label", _KEY)
+    return fit_boosted_trees(rows, encoder, "label", _KEY, n_fits=2)
 
 
 def _write_explanations(outputs: Outputs, rows: DataFrame, models: ModelSet) -> None:
