@@ -5,6 +5,8 @@ import re
 import pytest
 
 from evenhand.queries import QUERIES
+from evenhand.sources import deliveries
+from evenhand.sources.tables import SCHEMAS
 from tests.comparing import plan_of, setting
 
 
@@ -50,3 +52,10 @@ def test_filtering_on_a_score_does_not_score_twice(spark, small_tables):
 
 def test_the_audit_on_true_groups_reads_the_census_once(spark, small_tables):
     assert plan_of(QUERIES["true_attribute_audit"](spark, small_tables)).count("FileScan") == 3
+
+
+def test_the_code_that_parses_lines_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    lines = spark.createDataFrame([], SCHEMAS["census_lines"])
+    deliveries.parsed_lines(deliveries.check_lines(lines)).explain("codegen")
+    method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_bytes)) < 8000 / 2
